@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from costlens.model import CostReportData
 from costlens.plans import benchmarks as bm
 from costlens.plans import cells as cl
+from costlens.plans import analytics as an
+from costlens.plans import expenses as ex
+from costlens.plans import valuation as va
 from costlens.plans import kpis as kp
+from costlens.plans import master as ms
+from costlens.plans import registry as rg
+from costlens.plans import quality as qa
+from costlens.plans import scorecard as sc
+from costlens.plans.benchmarks import BENCHMARK_KPIS
+from costlens.sources.feeds import profile
 
 
 def _data(spark: SparkSession, folder: str) -> CostReportData:
@@ -156,6 +165,313 @@ def benchmark_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return bm.benchmark_inventory(_data(spark, folder).benchmarks)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "CostReportData", "bm", "cl", "kp", "annotations",
-}]
+
+# master data
+def report_identification(spark: SparkSession, folder: str) -> DataFrame:
+    return _data(spark, folder).identification
+
+
+def annual_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return _data(spark, folder).snapshot
+
+
+def hospital_master(spark: SparkSession, folder: str) -> DataFrame:
+    return _data(spark, folder).master
+
+
+def identifier_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _data(spark, folder).history
+
+
+def name_changes(spark: SparkSession, folder: str) -> DataFrame:
+    d = _data(spark, folder)
+    return ms.name_changes(d.latest_report, d.identification)
+
+
+def changes_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return ms.changes_summary(_data(spark, folder).history)
+
+
+def merge_provider_file(spark: SparkSession, folder: str) -> DataFrame:
+    return _data(spark, folder).directory
+
+
+def master_quality_score(spark: SparkSession, folder: str) -> DataFrame:
+    return _data(spark, folder).quality_scores
+
+
+def quality_score_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return ms.quality_score_bands(_data(spark, folder).quality_scores)
+
+
+def provider_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    d = _data(spark, folder)
+    return ms.provider_coverage(d.cost_reports, d.provider_file)
+
+
+def search_directory(spark: SparkSession, folder: str) -> DataFrame:
+    d = _data(spark, folder)
+    return ms.search_directory(d.directory, d.master)
+
+
+def directory_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return ms.directory_summary(_data(spark, folder).directory)
+
+
+def hospitals_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    return ms.hospitals_by_status(_data(spark, folder).master)
+
+
+# data quality
+def validate_report_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.validate_report_headers(_data(spark, folder).cost_reports)
+
+
+def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
+    d = _data(spark, folder)
+    return qa.unmatched_codes(d.latest_cells_of(qa.LABELLED_STATEMENTS), d.code_names)
+
+
+def data_availability(spark: SparkSession, folder: str) -> DataFrame:
+    d = _data(spark, folder)
+    return qa.data_availability(d.loaded_tables(), d.latest_cells)
+
+
+def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.table_inventory(_data(spark, folder).loaded_tables())
+
+
+def presence_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.presence_matrix(_data(spark, folder).latest_report)
+
+
+def worksheet_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.worksheet_summary(_data(spark, folder).latest_cells)
+
+
+def incomplete_years(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.incomplete_years(_data(spark, folder).latest_report)
+
+
+def required_worksheets(spark: SparkSession, folder: str) -> DataFrame:
+    d = _data(spark, folder)
+    return qa.required_worksheets(d.latest_report, d.latest_cells_of(qa.REQUIRED_WORKSHEETS))
+
+
+def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.reconcile_totals(_data(spark, folder).latest_cells)
+
+
+def balance_check(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.balance_check(_data(spark, folder).latest_cells_of(["G000000"]))
+
+
+def income_check(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.income_check(_data(spark, folder).latest_cells_of(["G300000"]))
+
+
+def fund_balance_roll(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.fund_balance_roll(_data(spark, folder).latest_cells_of(["G100000"]))
+
+
+def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profile(_data(spark, folder).report_cells)
+
+
+def kpi_fill_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.kpi_fill_rates(_data(spark, folder).extended_kpis, BENCHMARK_KPIS)
+
+
+# analyst views
+def kpi_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return an.kpi_outliers(_data(spark, folder).kpis)
+
+
+def kpi_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    return an.kpi_moving_average(_data(spark, folder).financials)
+
+
+def rank_and_quartile(spark: SparkSession, folder: str) -> DataFrame:
+    d = _data(spark, folder)
+    return an.rank_and_quartile(d.financials, d.metadata)
+
+
+def top_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return an.top_accounts(_data(spark, folder).balance_sheet)
+
+
+def top_cost_centers(spark: SparkSession, folder: str) -> DataFrame:
+    return an.top_cost_centers(_data(spark, folder).costs_a000)
+
+
+def cost_share(spark: SparkSession, folder: str) -> DataFrame:
+    return an.cost_share(_data(spark, folder).costs_a000)
+
+
+def department_costs(spark: SparkSession, folder: str) -> DataFrame:
+    return an.department_costs(_data(spark, folder).costs_b100)
+
+
+def account_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return an.account_summary(_data(spark, folder).balance_sheet)
+
+
+def statement_table(spark: SparkSession, folder: str) -> DataFrame:
+    return an.statement_table(_data(spark, folder).balance_sheet)
+
+
+def statement_tree(spark: SparkSession, folder: str) -> DataFrame:
+    return an.statement_tree(_data(spark, folder).balance_sheet)
+
+
+def revenue_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return an.revenue_by_year(_data(spark, folder).patient_revenue)
+
+
+def worksheet_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return an.worksheet_matrix(_data(spark, folder).costs_a000)
+
+
+def overhead_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return an.overhead_matrix(_data(spark, folder).costs_b100)
+
+
+def margin_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return an.margin_trend(_data(spark, folder).income_statement_wide)
+
+
+def common_size_statement(spark: SparkSession, folder: str) -> DataFrame:
+    return an.common_size_statement(_data(spark, folder).latest_cells_of(["G300000"]))
+
+
+def revenue_cagr(spark: SparkSession, folder: str) -> DataFrame:
+    return an.revenue_cagr(_data(spark, folder).financials)
+
+
+def period_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return an.period_flags(_data(spark, folder).income_statement_wide)
+
+
+def format_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    return an.format_amounts(_data(spark, folder).latest_cells_of(["G300000"]))
+
+
+def clean_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return an.clean_labels(_data(spark, folder).code_names)
+
+
+# scorecards
+def performance_priority(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.performance_priority(_data(spark, folder).best_benchmarks)
+
+
+def performance_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return _data(spark, folder).trends
+
+
+def kpi_series(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.kpi_series(_data(spark, folder).extended_kpis)
+
+
+def kpi_history(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.kpi_history(_data(spark, folder).extended_kpis)
+
+
+def hospital_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.hospital_comparison(_data(spark, folder).extended_kpis)
+
+
+def hospital_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    d = _data(spark, folder)
+    return sc.hospital_scorecard(d.best_benchmarks, d.trends, d.quartiles)
+
+
+def recheck_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    d = _data(spark, folder)
+    return sc.recheck_ratios(d.kpis, d.financials)
+
+
+def provider_options(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.provider_options(_data(spark, folder).latest_cells)
+
+
+# expenses and utilisation
+def load_expense_detail(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.load_expense_detail(_data(spark, folder).latest_cells_of(["A000000"]))
+
+
+def utilization_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.utilization_kpis(_data(spark, folder).latest_cells_of(ex.UTILIZATION_WORKSHEETS))
+
+
+# valuation
+def _valuation(spark: SparkSession, folder: str):
+    d = _data(spark, folder)
+    cells = d.latest_cells_of(va.VALUATION_WORKSHEETS)
+    bs = va.balance_sheet_wide(cells)
+    inc = va.income_statement_ebitda(cells)
+    cf = va.derived_cash_flow(bs, inc)
+    return d, bs, inc, cf
+
+
+def balance_sheet_wide(spark: SparkSession, folder: str) -> DataFrame:
+    return va.balance_sheet_wide(_data(spark, folder).latest_cells_of(["G000000"]))
+
+
+def income_statement_ebitda(spark: SparkSession, folder: str) -> DataFrame:
+    return va.income_statement_ebitda(_data(spark, folder).latest_cells_of(va.VALUATION_WORKSHEETS))
+
+
+def derived_cash_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return _valuation(spark, folder)[3]
+
+
+def valuation_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    _, bs, inc, cf = _valuation(spark, folder)
+    return va.valuation_metrics(inc, bs, cf)
+
+
+def valuation_screen(spark: SparkSession, folder: str) -> DataFrame:
+    _, bs, inc, cf = _valuation(spark, folder)
+    return va.valuation_screen(va.valuation_metrics(inc, bs, cf))
+
+
+def valuation_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    return va.valuation_sensitivity(_data(spark, folder).income_statement_wide)
+
+
+def value_range(spark: SparkSession, folder: str) -> DataFrame:
+    d, _, inc, _ = _valuation(spark, folder)
+    return va.value_range(inc, d.directory.select("provider_ccn", "beds"))
+
+
+def cash_check(spark: SparkSession, folder: str) -> DataFrame:
+    _, bs, _, cf = _valuation(spark, folder)
+    return va.cash_check(cf, bs)
+
+
+def ratio_range_flags(spark: SparkSession, folder: str) -> DataFrame:
+    _, bs, inc, cf = _valuation(spark, folder)
+    return va.ratio_range_flags(va.valuation_metrics(inc, bs, cf))
+
+
+# KPI hierarchy
+def _tree_values(spark: SparkSession, folder: str) -> DataFrame:
+    d = _data(spark, folder)
+    return rg.kpi_tree_values(d.latest_cells_of(rg.term_worksheets()), rg.kpi_terms(spark), rg.kpi_metadata(spark))
+
+
+def kpi_tree_values(spark: SparkSession, folder: str) -> DataFrame:
+    return _tree_values(spark, folder)
+
+
+def kpi_hierarchy_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return rg.hierarchy_paths(rg.hierarchies(spark), rg.kpi_metadata(spark), _tree_values(spark, folder))
+
+
+def versus_target(spark: SparkSession, folder: str) -> DataFrame:
+    return rg.versus_target(_tree_values(spark, folder), rg.kpi_metadata(spark))
+
+
+def kpi_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return rg.kpi_drivers(_tree_values(spark, folder), rg.hierarchies(spark))

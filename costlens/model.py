@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from costlens.plans import benchmarks as bm
 from costlens.plans import cells as cl
 from costlens.plans import kpis as kp
+from costlens.plans import master as ms
+from costlens.plans import scorecard as sc
 from costlens.plans import statements as st
 from costlens.sources.feeds import read_table
 
@@ -152,3 +154,47 @@ class CostReportData:
     @cached_property
     def best_benchmarks(self) -> DataFrame:
         return bm.best_benchmark(self.extended_kpis, self.metadata, self.benchmarks)
+
+    @cached_property
+    def quartiles(self) -> DataFrame:
+        return bm.kpi_quartile(self.best_benchmarks)
+
+    @cached_property
+    def trends(self) -> DataFrame:
+        return sc.performance_trend(self.extended_kpis)
+
+    # master data
+    @cached_property
+    def identification(self) -> DataFrame:
+        return ms.report_identification(self.report_texts)
+
+    @cached_property
+    def snapshot(self) -> DataFrame:
+        return ms.annual_snapshot(self.cost_reports)
+
+    @cached_property
+    def master(self) -> DataFrame:
+        return ms.hospital_master(self.snapshot)
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return ms.identifier_history(self.snapshot)
+
+    @cached_property
+    def directory(self) -> DataFrame:
+        return ms.merge_provider_file(self.master, self.provider_file)
+
+    @cached_property
+    def quality_scores(self) -> DataFrame:
+        return ms.master_quality_score(self.directory, self.master)
+
+    def loaded_tables(self) -> dict[str, DataFrame]:
+        """The six loaded statement tables by name."""
+        return {
+            "load_balance_sheet": self.balance_sheet,
+            "load_fund_balance_changes": self.fund_balance_changes,
+            "load_patient_revenue": self.patient_revenue,
+            "load_revenue_expenses": self.revenue_expenses,
+            "load_costs_a000": self.costs_a000,
+            "load_costs_b100": self.costs_b100,
+        }
