@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from costlens.model import CostReportData
 from costlens.plans import benchmarks as bm
 from costlens.plans import cells as cl
+from costlens.plans import accounts as ac
 from costlens.plans import analytics as an
 from costlens.plans import expenses as ex
 from costlens.plans import valuation as va
@@ -20,7 +21,10 @@ from costlens.plans import master as ms
 from costlens.plans import registry as rg
 from costlens.plans import quality as qa
 from costlens.plans import scorecard as sc
+from costlens.plans import statements as st
 from costlens.plans.benchmarks import BENCHMARK_KPIS
+from costlens.session import scratch_path
+from costlens.sinks.parquet import replace_years, write_long
 from costlens.sources.feeds import profile
 
 
@@ -475,3 +479,61 @@ def versus_target(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return rg.kpi_drivers(_tree_values(spark, folder), rg.hierarchies(spark))
+
+
+# raw extracts
+def extract_report(spark: SparkSession, folder: str, report_id: int = 99000001,
+                   worksheet: str = "A000000") -> DataFrame:
+    """All raw cells of one report and worksheet, as delivered (repeats included)."""
+    cells = _data(spark, folder).report_cells
+    return cells.filter((F.col("report_id") == report_id) & (F.col("worksheet") == worksheet))
+
+
+# published datasets
+WORKSHEET_TABLE_COLUMNS = [
+    "state_code", "fiscal_year", "provider_ccn", "fy_begin_date", "fy_end_date", "worksheet", "line_code",
+    "col_code", "report_name", "line_name", "column_name", "cell_value",
+]
+
+
+def _run_path(spark: SparkSession, name: str) -> str:
+    import uuid
+
+    return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def build_worksheet_tables(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Publish every governed cell as one dataset partitioned by state and fiscal year, one file per partition.
+
+    Writes to ``out_path`` (default: a new folder under the shared
+    checkpoint folder) and returns the published rows read back.
+    """
+    d = _data(spark, folder)
+    table = st.build_worksheet_tables(d.report_cells, d.cost_reports, d.code_names)
+    path = out_path or _run_path(spark, "worksheet_tables")
+    write_long(table, path, ["state_code", "fiscal_year"], files_per_partition=1)
+    schema = table.schema
+    return spark.read.schema(schema).parquet(path).select(*WORKSHEET_TABLE_COLUMNS)
+
+
+def reload_fiscal_years(spark: SparkSession, folder: str, years=(2023, 2024),
+                        table_path: str | None = None) -> DataFrame:
+    """Rewrite the balance-sheet partitions of the chosen fiscal years; other years stay untouched.
+
+    Without ``table_path`` a full load is written first to a new folder
+    under the shared checkpoint folder, as the table a reload starts from.
+    Returns the whole table after the reload.
+    """
+    d = _data(spark, folder)
+    bs = d.balance_sheet
+    path = table_path
+    if path is None:
+        path = _run_path(spark, "balance_sheet")
+        write_long(bs, path, ["fiscal_year", "state_code"])
+    replace_years(bs, path, years)
+    return spark.read.schema(bs.schema).parquet(path).select(*bs.columns)
+
+
+def parse_account_labels(spark: SparkSession, folder: str) -> DataFrame:
+    d = _data(spark, folder)
+    return ac.parse_account_labels(d.balance_sheet, d.patient_revenue, d.costs_a000)

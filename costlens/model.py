@@ -19,6 +19,7 @@ from costlens.plans import kpis as kp
 from costlens.plans import master as ms
 from costlens.plans import scorecard as sc
 from costlens.plans import statements as st
+from costlens.session import checkpoint_dir
 from costlens.sources.feeds import read_table
 
 FEEDS = ["cost_reports", "report_cells", "report_texts", "code_names", "state_codes", "provider_file"]
@@ -30,10 +31,20 @@ LATE_KPI_WORKSHEETS = ["S100001", "G300000", "S300001"]
 class CostReportData:
     """Feed tables of one folder (or given frames) plus lazily derived tables."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, frames: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, frames: dict[str, DataFrame] | None = None,
+                 cut_lineage: bool = True):
         self.spark = spark
         self.folder = folder
         self._frames = dict(frames or {})
+        self.cut_lineage = cut_lineage
+
+    def _materialize(self, df: DataFrame) -> DataFrame:
+        """Write a small derived table (one row per provider-year or smaller) to the shared checkpoint
+        folder and continue from it, so later plans start from its files instead of re-deriving it."""
+        if not self.cut_lineage:
+            return df
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     def feed(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -119,9 +130,9 @@ class CostReportData:
 
     @cached_property
     def financials(self) -> DataFrame:
-        return kp.hospital_financials(
-            self.balance_sheet, self.patient_revenue, self.revenue_expenses, self.fund_balance_changes
-        )
+        return self._materialize(kp.hospital_financials_single_pass(
+            self.report_cells, self.cost_reports, self.code_names
+        ))
 
     @cached_property
     def kpis(self) -> DataFrame:
@@ -145,15 +156,16 @@ class CostReportData:
 
     @cached_property
     def extended_kpis(self) -> DataFrame:
-        return kp.extend_kpis(self.kpis, self.per_discharge, self.ccr, self.bad_debt, self.receivables)
+        return self._materialize(
+            kp.extend_kpis(self.kpis, self.per_discharge, self.ccr, self.bad_debt, self.receivables))
 
     @cached_property
     def benchmarks(self) -> DataFrame:
-        return bm.peer_benchmarks(self.extended_kpis, self.metadata)
+        return self._materialize(bm.peer_benchmarks(self.extended_kpis, self.metadata))
 
     @cached_property
     def best_benchmarks(self) -> DataFrame:
-        return bm.best_benchmark(self.extended_kpis, self.metadata, self.benchmarks)
+        return self._materialize(bm.best_benchmark(self.extended_kpis, self.metadata, self.benchmarks))
 
     @cached_property
     def quartiles(self) -> DataFrame:

@@ -7,5 +7,5 @@ v AS (SELECT report_id,
       FROM cost_reports)
 SELECT report_id, ccn_ok AND fy_ok AND st_ok AND status_ok AS is_valid,
        list_filter([CASE WHEN NOT ccn_ok THEN 'ccn' END, CASE WHEN NOT fy_ok THEN 'fiscal_year' END,
-                    CASE WHEN NOT st_ok THEN 'state' END, CASE WHEN NOT status_ok THEN 'status' END], x -> x IS NOT NULL) AS reasons
+                    CASE WHEN NOT st_ok THEN 'state' END, CASE WHEN NOT status_ok THEN 'status' END], lambda x: x IS NOT NULL) AS reasons
 FROM v
