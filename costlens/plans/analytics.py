@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.labels import clean_label, format_compact, format_millions, is_subtotal
+from costlens.operators.ranking import ntile_of, ranked
 
 PY = ["provider_ccn", "fiscal_year"]
 YEARS = list(range(2011, 2025))
@@ -53,15 +54,20 @@ def kpi_moving_average(fin: DataFrame) -> DataFrame:
 
 
 def rank_and_quartile(fin: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Revenue rank and quartile within each year, with the state-year mean revenue."""
+    """Revenue rank and quartile within each year, with the state-year mean revenue.
+
+    Rank and quartile come from the bucketed ranking operator (no task sorts
+    a whole year); the state mean is an aggregate joined back by key.
+    """
     v = fin.select(*PY, "total_revenue").filter(F.col("total_revenue").isNotNull()).join(
         metadata.select("provider_ccn", "state_code"), "provider_ccn")
-    y = Window.partitionBy("fiscal_year")
-    return v.select(
+    r = ranked(v, ["fiscal_year"], "total_revenue", descending=True, tie_breaker=["provider_ccn"])
+    means = v.groupBy("state_code", "fiscal_year").agg(F.avg("total_revenue").alias("state_mean"))
+    return r.join(means, ["state_code", "fiscal_year"]).select(
         *PY, "total_revenue",
-        F.rank().over(y.orderBy(F.col("total_revenue").desc())).alias("revenue_rank"),
-        F.ntile(4).over(y.orderBy(F.col("total_revenue").desc(), F.col("provider_ccn"))).alias("quartile"),
-        F.avg("total_revenue").over(Window.partitionBy("state_code", "fiscal_year")).alias("state_mean"),
+        F.col("rank").alias("revenue_rank"),
+        ntile_of("row_number", "group_size", 4).alias("quartile"),
+        "state_mean",
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.codes import hospital_type, normalize_ccn, state_of_ccn
 from costlens.operators.benchmarks import peer_statistics, to_long
+from costlens.operators.ranking import ranked
 
 PY = ["provider_ccn", "fiscal_year"]
 
@@ -114,15 +115,20 @@ def peer_compare(kpis: DataFrame, metadata: DataFrame, metric: str = "operating_
 
 
 def rank_in_state(kpis: DataFrame, metadata: DataFrame, metric: str = "operating_margin_pct") -> DataFrame:
-    """Rank within state-year (descending) and percent ranks within state-year and year."""
+    """Rank within state-year (descending) and percent ranks within state-year and year.
+
+    Ranks come from the bucketed ranking operator, so neither a large state
+    nor a whole year is sorted in one task.
+    """
     v = _metric_with_state(kpis, metadata, metric)
-    sy = Window.partitionBy("state_code", "fiscal_year")
-    y = Window.partitionBy("fiscal_year")
-    return v.select(
+    r = ranked(v, ["state_code", "fiscal_year"], "value", descending=True, prefix="sd_")
+    r = ranked(r, ["state_code", "fiscal_year"], "value", prefix="sa_")
+    r = ranked(r, ["fiscal_year"], "value", prefix="na_")
+    return r.select(
         "provider_ccn", "fiscal_year", "state_code",
-        F.rank().over(sy.orderBy(F.col("value").desc())).alias("state_rank"),
-        (F.percent_rank().over(sy.orderBy("value")) * 100.0).alias("state_pct_rank"),
-        (F.percent_rank().over(y.orderBy("value")) * 100.0).alias("national_pct_rank"),
+        F.col("sd_rank").alias("state_rank"),
+        (F.col("sa_percent_rank") * 100.0).alias("state_pct_rank"),
+        (F.col("na_percent_rank") * 100.0).alias("national_pct_rank"),
     )
 
 
