@@ -537,3 +537,7 @@ def reload_fiscal_years(spark: SparkSession, folder: str, years=(2023, 2024),
 def parse_account_labels(spark: SparkSession, folder: str) -> DataFrame:
     d = _data(spark, folder)
     return ac.parse_account_labels(d.balance_sheet, d.patient_revenue, d.costs_a000)
+
+
+def income_statement_long(spark: SparkSession, folder: str) -> DataFrame:
+    return st.income_statement_long(_data(spark, folder).latest_cells_of([st.REVENUE_EXPENSES]))
