@@ -103,3 +103,31 @@ def hospital_type_sql_function() -> str:
         "CASE WHEN NOT (lpad(trim(ccn), 6, '0') RLIKE '^[0-9]{6}$') OR ccn IS NULL THEN 'Unknown' "
         f"{cases} ELSE 'Other' END"
     )
+
+
+# Alternative hospital type by the first two digits of the provider number, as
+# (highest prefix, label) checked in order; 13 and 33 are single prefixes.
+PREFIX_TYPE_RULES = [
+    (2, "Short Term Acute Care"),
+    (4, "Rehabilitation"),
+    (6, "Psychiatric"),
+]
+
+
+def hospital_type_prefix(ccn) -> Column:
+    """Hospital type read from the first two digits (an alternative rule; not the default).
+
+    Prefixes up to 02 acute, up to 04 rehabilitation, up to 06 psychiatric,
+    13 swing bed, up to 22 long term care, 33 critical access, else Other;
+    a non-numeric number gives 'Unknown'. The two digits are the state code
+    under the default rule, so the labels are not comparable with
+    :func:`hospital_type`.
+    """
+    norm = normalize_ccn(ccn)
+    prefix = F.substring(norm, 1, 2).cast("int")
+    expr = None
+    for hi, label in PREFIX_TYPE_RULES:
+        expr = F.when(prefix <= hi, label) if expr is None else expr.when(prefix <= hi, label)
+    expr = (expr.when(prefix == 13, "Swing Bed").when(prefix <= 22, "Long Term Care")
+            .when(prefix == 33, "Critical Access Hospital").otherwise("Other"))
+    return F.when(norm.rlike("^[0-9]{6}$"), expr).otherwise(F.lit("Unknown"))

@@ -54,3 +54,11 @@ def test_hospital_type(spark, ccn, expected):
 
 def test_state_from_unpadded_number(spark):
     assert one_col(spark, ["14000", "014000"], lambda c: state_of_ccn(normalize_ccn(c)), "string") == ["01", "01"]
+
+
+def test_prefix_rule_is_offered_separately(spark):
+    from costlens.functions.codes import hospital_type_prefix
+
+    got = one_col(spark, ["010001", "330001", "130001", "210001", "050001", "x"], hospital_type_prefix, "string")
+    assert got == ["Short Term Acute Care", "Critical Access Hospital", "Swing Bed", "Long Term Care",
+                   "Psychiatric", "Unknown"]
