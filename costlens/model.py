@@ -128,11 +128,14 @@ class CostReportData:
     def metadata(self) -> DataFrame:
         return bm.hospital_metadata(self.cost_reports)
 
+    @cached_property
+    def kpi_inputs(self) -> DataFrame:
+        """All per-provider-year KPI inputs from one pass over the cell feed (checkpointed)."""
+        return self._materialize(kp.kpi_inputs(self.report_cells, self.cost_reports, self.code_names))
+
     @cached_property
     def financials(self) -> DataFrame:
-        return self._materialize(kp.hospital_financials_single_pass(
-            self.report_cells, self.cost_reports, self.code_names
-        ))
+        return kp.financials_from_inputs(self.kpi_inputs)
 
     @cached_property
     def kpis(self) -> DataFrame:
@@ -140,24 +143,23 @@ class CostReportData:
 
     @cached_property
     def receivables(self) -> DataFrame:
-        return kp.net_receivables(self.balance_sheet, self.financials)
+        return kp.receivables_from_inputs(self.kpi_inputs)
 
     @cached_property
     def bad_debt(self) -> DataFrame:
-        return kp.bad_debt_charity(self.late_kpi_cells)
+        return kp.bad_debt_from_inputs(self.kpi_inputs)
 
     @cached_property
     def ccr(self) -> DataFrame:
-        return kp.medicare_ccr(self.late_kpi_cells)
+        return kp.ccr_from_inputs(self.kpi_inputs)
 
     @cached_property
     def per_discharge(self) -> DataFrame:
-        return kp.expense_per_discharge(self.late_kpi_cells, self.financials)
+        return kp.per_discharge_from_inputs(self.kpi_inputs)
 
     @cached_property
     def extended_kpis(self) -> DataFrame:
-        return self._materialize(
-            kp.extend_kpis(self.kpis, self.per_discharge, self.ccr, self.bad_debt, self.receivables))
+        return self._materialize(kp.extended_from_inputs(self.kpi_inputs))
 
     @cached_property
     def benchmarks(self) -> DataFrame:

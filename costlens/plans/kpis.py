@@ -301,3 +301,161 @@ def hospital_financials_single_pass(report_cells: DataFrame, cost_reports: DataF
         *PY, *FINANCIAL_COLUMNS[:-1],
         F.coalesce(reported, F.col("total_revenue") - F.col("total_operating_expenses")).alias("net_income"),
     )
+
+
+# Worksheets feeding the KPI table: the four statements, uncompensated care
+# and statistics.
+KPI_INPUT_SHEETS = ["G000000", "G100000", "G200000", "G300000", "S100001", "S300001"]
+RECEIVABLE_ACCOUNT = "Accounts Receivable"
+ALLOWANCE_PATTERN = "Allowances%Receivable"
+
+
+def kpi_inputs(report_cells: DataFrame, cost_reports: DataFrame, code_names: DataFrame) -> DataFrame:
+    """Every per-provider-year input of the KPI table in one aggregate over one pass of the cell feed.
+
+    The six worksheets are scanned once and shuffled once; the governed
+    cells are resolved unrolled (balance sheet, fund-balance changes,
+    uncompensated care, statistics, income line 00300) and rolled (patient
+    revenue, revenue and expenses) from that shuffle. One aggregate on
+    provider-year then yields the financial sums, the receivable rows (as a
+    set, so a repeated account and value counts once; a provider-year holds
+    a handful of them), the uncompensated-care parts, the reported
+    cost-to-charge ratio and the adjusted discharges. No filter on the
+    worksheet follows the shared shuffle, so Spark reuses it for both
+    resolutions.
+    """
+    from costlens.functions.codes import roll_code
+    from costlens.operators.dimensions import attach_labels, unique_labels
+    from costlens.operators.filings import resolve_latest
+    from costlens.plans.cells import CELL_KEY, REPORT_CARRY, filed_cells
+
+    filed = filed_cells(report_cells, cost_reports, KPI_INPUT_SHEETS)
+    unrolled = resolve_latest(filed, CELL_KEY, ["cell_value"])
+    rolled = resolve_latest(
+        filed.withColumns({"line_code": roll_code("line_code"), "col_code": roll_code("col_code")})
+        .groupBy(*CELL_KEY, *REPORT_CARRY).agg(F.sum("cell_value").alias("cell_value")),
+        CELL_KEY, ["cell_value"],
+    )
+    labels = unique_labels(code_names)
+    label_cols = ["level1", "level2", "level3", "acc_name", "line_name"]
+    ws, line, col, v = F.col("worksheet"), F.col("line_code"), F.col("col_code"), F.col("cell_value")
+
+    def tagged(df, kind):
+        src = (
+            F.when((ws == "G000000") & (v != 0), "bs").when(ws == "G100000", "fbc")
+            if kind == "u" else
+            F.when((ws == "G200000") & (v != 0), "rev").when((ws == "G300000") & (v != 0), "exp")
+        )
+        return attach_labels(df, labels, columns=label_cols).select(
+            *PY, "worksheet", "line_code", "col_code", F.lit(kind).alias("kind"), src.alias("src"),
+            *label_cols, v.alias("v"))
+
+    rows = tagged(unrolled, "u").unionByName(tagged(rolled, "r"))
+    v = F.col("v")
+    u = F.col("kind") == "u"
+    l1, l2, l3, acc, name = (F.col(c) for c in label_cols)
+    assets, liabilities = l2 == "Assets", l2 == "Liabilities"
+    s10 = u & (ws == "S100001") & line.isin("02000", "02500", "02600")
+    receivable = (F.col("src") == "bs") & ((acc == RECEIVABLE_ACCOUNT) | acc.like(ALLOWANCE_PATTERN))
+
+    def s10_sum(cond):
+        return F.sum(F.when(s10, F.when(cond, v).otherwise(F.lit(0.0))))
+
+    return rows.groupBy(*PY).agg(
+        _src_sum("bs", assets & l3.contains("Current")).alias("current_assets"),
+        _src_sum("bs", assets & l3.contains("Fixed")).alias("fixed_assets"),
+        _src_sum("bs", assets).alias("total_assets"),
+        _src_sum("bs", liabilities & l3.contains("Current")).alias("current_liabilities"),
+        _src_sum("bs", liabilities).alias("total_liabilities"),
+        _src_sum("bs", (l1 == "Fund Balances") | (l2 == "Fund Balances")).alias("fund_balance"),
+        _src_sum("bs", acc.contains("Cash") | acc.contains("Marketable")).alias("cash_and_securities"),
+        _src_sum("bs", acc.contains("receivable")).alias("accounts_receivable"),
+        _src_sum("rev", name.contains("Inpatient")).alias("inpatient_revenue"),
+        _src_sum("rev", name.contains("Outpatient")).alias("outpatient_revenue"),
+        _src_sum("rev").alias("total_revenue"),
+        _src_sum("exp").alias("total_operating_expenses"),
+        _src_sum("fbc", acc == NET_INCOME_ACCOUNT).alias("__ni"),
+        F.max(F.col("src").isNotNull()).alias("has_statement"),
+        F.collect_set(F.when(receivable, F.struct(acc.alias("acc"), v.alias("v")))).alias("receivable_rows"),
+        s10_sum((line == "02000") & (col == "00300")).alias("charity"),
+        s10_sum(line == "02500").alias("bad_debt"),
+        s10_sum((line == "02600") & (col == "00100")).alias("recoveries"),
+        F.sum(F.when(u & (ws == "G300000") & (line == "00300") & (v > 0), v)).alias("net_patient_revenue"),
+        F.max(F.when(u & (ws == "S100001") & (line == "00100") & (col == "00100") & (v > 0) & (v < 1.5), v))
+        .alias("medicare_ccr"),
+        F.max(F.when(u & (ws == "S300001") & (line == "01400") & (col == "01500") & (v > 0), v))
+        .alias("adjusted_discharges"),
+    )
+
+
+def financials_from_inputs(inputs: DataFrame) -> DataFrame:
+    """hospital_financials rows from the KPI inputs."""
+    reported = F.when(F.col("__ni") != 0, F.col("__ni"))
+    return inputs.filter(F.col("has_statement")).select(
+        *PY, *FINANCIAL_COLUMNS[:-1],
+        F.coalesce(reported, F.col("total_revenue") - F.col("total_operating_expenses")).alias("net_income"),
+    )
+
+
+def _receivable_sum(pred) -> Column:
+    return F.aggregate(F.filter("receivable_rows", pred), F.lit(0.0), lambda acc, x: acc + x["v"])
+
+
+def receivables_from_inputs(inputs: DataFrame) -> DataFrame:
+    """net_receivables rows from the KPI inputs."""
+    gross = _receivable_sum(lambda x: x["acc"] == RECEIVABLE_ACCOUNT)
+    allow = _receivable_sum(lambda x: x["acc"].like(ALLOWANCE_PATTERN))
+    r = inputs.filter(F.col("has_statement")).select(
+        *PY, gross.alias("__gross"), allow.alias("__allow"), "total_revenue").filter(F.col("__gross") > 0)
+    nr = F.greatest(F.col("__gross") + F.col("__allow"), F.lit(0.0))
+    tr = F.col("total_revenue")
+    return r.select(*PY, nr.alias("net_receivables"),
+                    F.when((nr > 0) & (tr > 0), nr / (tr / 365.0)).alias("ar_days"))
+
+
+def bad_debt_from_inputs(inputs: DataFrame) -> DataFrame:
+    """bad_debt_charity rows from the KPI inputs."""
+    npr = F.col("net_patient_revenue")
+    pct_col = (F.col("charity") + F.col("bad_debt") - F.col("recoveries")) / npr * 100.0
+    return inputs.filter(F.col("charity").isNotNull() & (npr > 0)).select(
+        *PY, "charity", "bad_debt", "recoveries", "net_patient_revenue", pct_col.alias("bad_debt_charity_pct"),
+    ).filter(F.col("bad_debt_charity_pct").between(0, 100))
+
+
+def ccr_from_inputs(inputs: DataFrame) -> DataFrame:
+    """medicare_ccr rows from the KPI inputs."""
+    return inputs.filter(F.col("medicare_ccr").isNotNull()).select(*PY, "medicare_ccr")
+
+
+def per_discharge_from_inputs(inputs: DataFrame) -> DataFrame:
+    """expense_per_discharge rows from the KPI inputs (one per financials row)."""
+    return inputs.filter(F.col("has_statement")).select(
+        *PY, "adjusted_discharges",
+        F.try_divide(F.col("total_operating_expenses"), F.col("adjusted_discharges"))
+        .alias("expense_per_adjusted_discharge"),
+    )
+
+
+def extended_from_inputs(inputs: DataFrame) -> DataFrame:
+    """The extended KPI table from the KPI inputs, without joins."""
+    base = financials_from_inputs(inputs)
+    kpis = kpis_from_financials(base.select("*"))
+    late = inputs.filter(F.col("has_statement"))
+    gross = _receivable_sum(lambda x: x["acc"] == RECEIVABLE_ACCOUNT)
+    allow = _receivable_sum(lambda x: x["acc"].like(ALLOWANCE_PATTERN))
+    nr = F.when(gross > 0, F.greatest(gross + allow, F.lit(0.0)))
+    tr, npr = F.col("total_revenue"), F.col("net_patient_revenue")
+    bd = (F.col("charity") + F.col("bad_debt") - F.col("recoveries")) / npr * 100.0
+    late = late.select(
+        *PY,
+        F.try_divide(F.col("total_operating_expenses"), F.col("adjusted_discharges"))
+        .alias("expense_per_adjusted_discharge"),
+        "medicare_ccr",
+        F.when(F.col("charity").isNotNull() & (npr > 0) & bd.between(0, 100), bd).alias("bad_debt_charity_pct"),
+        nr.alias("net_receivables"),
+        F.when((nr > 0) & (tr > 0), nr / (tr / 365.0)).alias("__ar"),
+    )
+    j = kpis.join(late, PY)
+    cols = [F.coalesce(F.col("__ar"), F.col("ar_days")).alias("ar_days") if c == "ar_days" else F.col(c)
+            for c in kpis.columns]
+    return j.select(*cols, *LATE_KPI_COLUMNS)

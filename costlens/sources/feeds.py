@@ -100,10 +100,12 @@ SCHEMAS = {
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name, cast to its types; absent columns become null."""
-    present = set(df.columns)
+    present = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
-        if field.name in present:
+        if field.name in present and present[field.name] == field.dataType:
+            cols.append(F.col(field.name))
+        elif field.name in present:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
