@@ -238,11 +238,12 @@ def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_availability(spark: SparkSession, folder: str) -> DataFrame:
     d = _data(spark, folder)
-    return qa.data_availability(d.loaded_tables(), d.latest_cells)
+    return qa.data_availability_from_counts(qa.statement_row_counts(d.report_cells, d.cost_reports))
 
 
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    return qa.table_inventory(_data(spark, folder).loaded_tables())
+    d = _data(spark, folder)
+    return qa.table_inventory_from_counts(qa.statement_row_counts(d.report_cells, d.cost_reports))
 
 
 def presence_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -175,3 +175,83 @@ def kpi_fill_rates(kpis: DataFrame, kpi_names: Sequence[str]) -> DataFrame:
     ])).alias("s")).select("s.*")
     return stacked.withColumn(
         "fill_pct", F.when(F.col("rows") > 0, F.col("filled") / F.col("rows") * 100.0))
+
+
+# The loaded statement tables: (table, worksheet, resolved unrolled or rolled, zero values dropped).
+LOADED_TABLES = [
+    ("load_balance_sheet", "G000000", "u", True),
+    ("load_fund_balance_changes", "G100000", "u", False),
+    ("load_patient_revenue", "G200000", "r", True),
+    ("load_revenue_expenses", "G300000", "r", True),
+    ("load_costs_a000", "A000000", "r", False),
+    ("load_costs_b100", "B000001", "r", False),
+]
+
+
+def statement_row_counts(report_cells: DataFrame, cost_reports: DataFrame) -> DataFrame:
+    """Rows each loaded table holds per provider-year, for every provider-year with governed cells.
+
+    One scan and one shuffle of the cell feed serve every table: cells are
+    resolved once unrolled and once rolled from the shared shuffle and
+    counted with conditions (never filtered by worksheet, which would give
+    each table its own scan). Computed cost-allocation columns are counted
+    from per-line sums as in the cost-allocation load.
+    """
+    from costlens.functions.codes import roll_code
+    from costlens.operators.filings import resolve_latest
+    from costlens.plans.cells import CELL_KEY, REPORT_CARRY, filed_cells
+    from costlens.plans.statements import EXTRA_COLUMN, SUBTOTAL_COLUMN, SUBTOTAL_COLUMNS, TOTAL_COLUMN
+
+    filed = filed_cells(report_cells, cost_reports)
+    unrolled = resolve_latest(filed, CELL_KEY, ["cell_value"]).withColumn("kind", F.lit("u"))
+    rolled = resolve_latest(
+        filed.withColumns({"line_code": roll_code("line_code"), "col_code": roll_code("col_code")})
+        .groupBy(*CELL_KEY, *REPORT_CARRY).agg(F.sum("cell_value").alias("cell_value")),
+        CELL_KEY, ["cell_value"],
+    ).withColumn("kind", F.lit("r"))
+    rows = unrolled.unionByName(rolled)
+    ws, col, v, kind = F.col("worksheet"), F.col("col_code"), F.col("cell_value"), F.col("kind")
+
+    def is_row(sheet, k, drop_zero):
+        cond = (kind == k) & (ws == sheet)
+        return cond & (v != 0) if drop_zero else cond
+
+    b100 = is_row("B000001", "r", False)
+    in_sub = col.isin(SUBTOTAL_COLUMNS)
+    per_line = rows.groupBy(*PY, "kind", "worksheet", "line_code").agg(
+        *[F.count(F.when(is_row(sheet, k, dz), 1)).alias(name) for name, sheet, k, dz in LOADED_TABLES],
+        F.sum(F.when(b100 & in_sub, v)).alias("__sub"),
+        F.sum(F.when(b100 & (col == EXTRA_COLUMN), v)).alias("__extra"),
+        F.max(b100 & (in_sub | (col == EXTRA_COLUMN))).alias("__contributes"),
+        F.max(b100 & (col == SUBTOTAL_COLUMN)).alias("__has_sub"),
+        F.max(b100 & (col == TOTAL_COLUMN)).alias("__has_total"),
+    )
+    sub = F.coalesce(F.col("__sub"), F.lit(0.0))
+    total = sub + F.coalesce(F.col("__extra"), F.lit(0.0))
+    computed = (
+        F.when(F.col("__contributes") & (sub != 0) & ~F.col("__has_sub"), 1).otherwise(0)
+        + F.when(F.col("__contributes") & (total != 0) & ~F.col("__has_total"), 1).otherwise(0)
+    )
+    names = [name for name, *_ in LOADED_TABLES]
+    per_line = per_line.withColumn("load_costs_b100", F.col("load_costs_b100") + computed)
+    return per_line.groupBy(*PY).agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
+
+
+def data_availability_from_counts(counts: DataFrame) -> DataFrame:
+    """data_availability rows from per-provider-year table counts."""
+    names = [name for name, *_ in LOADED_TABLES]
+    stacked = counts.select(*PY, F.explode(F.array(*[
+        F.struct(F.lit(n).alias("table_name"), F.col(n).alias("records")) for n in names
+    ])).alias("s")).select("s.table_name", *PY, F.col("s.records").cast("bigint").alias("records"))
+    return stacked.withColumn("band", availability_band("records"))
+
+
+def table_inventory_from_counts(counts: DataFrame) -> DataFrame:
+    """table_inventory rows from per-provider-year table counts."""
+    stacked = data_availability_from_counts(counts).filter(F.col("records") > 0)
+    return stacked.groupBy("table_name").agg(
+        F.sum("records").cast("bigint").alias("rows"),
+        F.count_distinct("provider_ccn").alias("hospitals"),
+        F.min("fiscal_year").alias("first_year"),
+        F.max("fiscal_year").alias("last_year"),
+    )

@@ -45,7 +45,7 @@ def load_fund_balance_changes(report_cells: DataFrame, cost_reports: DataFrame,
     return _leveled(cells, code_names)
 
 
-def _named(cells: DataFrame, code_names: DataFrame, prefix: str | None) -> DataFrame:
+def _named(cells: DataFrame, code_names: DataFrame, prefix: str | None, carry=()) -> DataFrame:
     labelled = attach_labels(cells, unique_labels(code_names), columns=["line_name", "column_name"])
 
     def clean(c):
@@ -57,6 +57,7 @@ def _named(cells: DataFrame, code_names: DataFrame, prefix: str | None) -> DataF
         clean("line_name").alias("line_name"),
         clean("column_name").alias("column_name"),
         "cell_value",
+        *carry,
     )
 
 
@@ -92,39 +93,46 @@ def load_costs_b100(report_cells: DataFrame, cost_reports: DataFrame, code_names
     02600 = computed 02400 + 02500 (missing counts as 0). Computed rows of 0
     are dropped; a reported 02400 or 02600 wins over the computed one. A
     computed row carries the report of the best-ranked filing among the rows
-    it sums.
+    it sums. One aggregate per line yields the sums, whether 02400 or 02600
+    was reported, the line name and that report, so the computed rows need
+    no join back.
     """
     rolled = rolled_latest_cells(report_cells, cost_reports, [COSTS_B100])
-    named = _named(rolled, code_names, None)
+    named = _named(rolled, code_names, None, carry=["report_status", "process_date"])
     line_key = ["provider_ccn", "state_code", "fiscal_year", "line_code"]
-    col = F.col("col_code")
+    col, v = F.col("col_code"), F.col("cell_value")
     in_sub = col.isin(SUBTOTAL_COLUMNS)
-    summed = rolled.filter(in_sub | (col == EXTRA_COLUMN)).groupBy(*line_key).agg(
-        F.sum(F.when(in_sub, F.col("cell_value")).otherwise(0.0)).alias("__sub"),
-        F.sum(F.when(col == EXTRA_COLUMN, F.col("cell_value")).otherwise(0.0)).alias("__extra"),
-        F.max_by("report_id", F.struct(
-            F.coalesce(F.col("report_status"), F.lit(-1)),
-            F.coalesce(F.col("process_date"), F.lit("0001-01-01").cast("date")),
-            F.col("report_id"),
-        )).alias("report_id"),
+    contributes = in_sub | (col == EXTRA_COLUMN)
+    best = F.struct(
+        F.coalesce(F.col("report_status"), F.lit(-1)),
+        F.coalesce(F.col("process_date"), F.lit("0001-01-01").cast("date")),
+        F.col("report_id"),
     )
-    computed = summed.select(
-        *line_key,
-        "report_id",
+    lines = named.groupBy(*line_key).agg(
+        F.sum(F.when(in_sub, v)).alias("__sub"),
+        F.sum(F.when(col == EXTRA_COLUMN, v)).alias("__extra"),
+        F.max(F.when(contributes, best)).alias("__best"),
+        F.max(col == SUBTOTAL_COLUMN).alias("__has_sub"),
+        F.max(col == TOTAL_COLUMN).alias("__has_total"),
+        F.min("line_name").alias("line_name"),
+    ).filter(F.col("__best").isNotNull())
+    sub = F.coalesce(F.col("__sub"), F.lit(0.0))
+    total = sub + F.coalesce(F.col("__extra"), F.lit(0.0))
+    computed = lines.select(
+        *line_key, F.col("__best")["report_id"].alias("report_id"), "line_name",
         F.explode(F.array(
-            F.struct(F.lit(SUBTOTAL_COLUMN).alias("col_code"), F.col("__sub").alias("cell_value"),
-                     F.lit("Subtotal").alias("column_name")),
-            F.struct(F.lit(TOTAL_COLUMN).alias("col_code"), (F.col("__sub") + F.col("__extra")).alias("cell_value"),
-                     F.lit("Total").alias("column_name")),
+            F.struct(F.lit(SUBTOTAL_COLUMN).alias("col_code"), F.lit("Subtotal").alias("column_name"),
+                     sub.alias("cell_value"), F.col("__has_sub").alias("reported")),
+            F.struct(F.lit(TOTAL_COLUMN).alias("col_code"), F.lit("Total").alias("column_name"),
+                     total.alias("cell_value"), F.col("__has_total").alias("reported")),
         )).alias("c"),
-    ).select(*line_key, "report_id", "c.col_code", "c.column_name", "c.cell_value").filter(F.col("cell_value") != 0)
-    reported = named.filter(col.isin(SUBTOTAL_COLUMN, TOTAL_COLUMN)).select(*line_key, "col_code")
-    computed = computed.join(reported, line_key + ["col_code"], "left_anti")
-    line_names = named.groupBy(*line_key).agg(F.min("line_name").alias("line_name"))
-    computed = computed.join(line_names, line_key, "left").select(
-        *STATEMENT_ID, "line_name", "column_name", "cell_value", F.lit(True).alias("is_computed")
+    ).filter((F.col("c.cell_value") != 0) & ~F.col("c.reported")).select(
+        *STATEMENT_ID[:4], "line_code", "c.col_code", "line_name", "c.column_name", "c.cell_value",
+        F.lit(True).alias("is_computed"),
     )
-    return named.withColumn("is_computed", F.lit(False)).unionByName(computed)
+    reported = named.select(*STATEMENT_ID, "line_name", "column_name", "cell_value")
+    return reported.withColumn("is_computed", F.lit(False)).unionByName(computed.select(
+        *STATEMENT_ID, "line_name", "column_name", "cell_value", "is_computed"))
 
 
 def load_income_statement_wide(report_cells: DataFrame, cost_reports: DataFrame) -> DataFrame:

@@ -40,3 +40,18 @@ def test_key_is_unique_on_odd_tables(spark, odd, name):
     keys = KEYS[name]
     dup = df.groupBy(*keys).count().filter(F.col("count") > 1)
     assert dup.count() == 0, name
+
+
+def test_single_pass_counts_equal_loaded_tables(spark, odd):
+    from costlens.model import CostReportData
+    from costlens.plans import quality as qa
+
+    from .frames import assert_same_rows
+
+    d = CostReportData(spark, odd)
+    direct = qa.data_availability(d.loaded_tables(), d.latest_cells).toPandas()
+    single = qa.data_availability_from_counts(qa.statement_row_counts(d.report_cells, d.cost_reports)).toPandas()
+    assert_same_rows(single[list(direct.columns)], direct, "availability")
+    inv = qa.table_inventory(d.loaded_tables()).toPandas()
+    inv1 = qa.table_inventory_from_counts(qa.statement_row_counts(d.report_cells, d.cost_reports)).toPandas()
+    assert_same_rows(inv1[list(inv.columns)], inv, "inventory")
