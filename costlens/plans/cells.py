@@ -209,3 +209,10 @@ def rolled_latest_cells(
         ["report_id", "cell_value", "report_status", "process_date"],
     )
     return resolved.select(*CELL_COLUMNS)
+
+
+def dropped_code_counts(report_cells: DataFrame, worksheets: Sequence[str] | None = None) -> DataFrame:
+    """Per worksheet, how many cells were dropped for a non-numeric line or column code."""
+    cells = report_cells if worksheets is None else report_cells.filter(F.col("worksheet").isin(list(worksheets)))
+    bad = ~(code_is_valid("line_code") & code_is_valid("col_code"))
+    return cells.groupBy("worksheet").agg(F.count(F.when(F.coalesce(bad, F.lit(True)), 1)).alias("dropped_codes"))

@@ -316,3 +316,11 @@ def directory_summary(merged: DataFrame) -> DataFrame:
 def hospitals_by_status(master: DataFrame) -> DataFrame:
     """Number of master hospitals per status, type and state."""
     return master.groupBy("status", "hospital_type", "state_code").agg(F.count(F.lit(1)).alias("hospitals"))
+
+
+def export_master(master: DataFrame, folder: str) -> None:
+    """CSV exports of the master table and of active hospitals, ordered by provider number."""
+    from costlens.sinks.parquet import write_csv
+
+    write_csv(master, f"{folder}/hospital_master", ["provider_ccn"])
+    write_csv(master.filter(F.col("status") == "Active"), f"{folder}/active_hospitals", ["provider_ccn"])

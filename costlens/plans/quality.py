@@ -255,3 +255,9 @@ def table_inventory_from_counts(counts: DataFrame) -> DataFrame:
         F.min("fiscal_year").alias("first_year"),
         F.max("fiscal_year").alias("last_year"),
     )
+
+
+def quarantined_headers(cost_reports: DataFrame) -> DataFrame:
+    """Report headers failing a rule, with the reasons, kept aside from the loads."""
+    checked = validate_report_headers(cost_reports)
+    return cost_reports.join(checked.filter(~F.col("is_valid")).select("report_id", "reasons"), "report_id")

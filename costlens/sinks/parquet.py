@@ -55,3 +55,33 @@ def replace_slice(base: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
 def write_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
     """Ordered CSV export with a header row (one file per task; order holds across files)."""
     df.orderBy(*order).write.mode("overwrite").option("header", True).csv(path)
+
+
+def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace a derived table (KPI table, benchmark table, master) at ``path``."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Append rows whose keys are not yet in the table at ``path``; returns the rows appended.
+
+    Appending the same rows twice adds nothing the second time, so a rerun
+    of a history job never duplicates entries.
+    """
+    from pyspark.sql.utils import AnalysisException
+
+    from costlens.session import checkpoint_dir
+
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    try:
+        existing = spark.read.schema(df.schema).parquet(path).select(*keys)
+        new = df.join(existing, list(keys), "left_anti")
+    except AnalysisException:
+        new = df
+    new = new.checkpoint(eager=True)
+    new.write.mode("append").parquet(path)
+    return new
