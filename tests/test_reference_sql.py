@@ -1,4 +1,8 @@
-"""Every query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every query with reference SQL returns the same rows as DuckDB over the same tables.
+
+Checked on the sf0.01 tables and on the odd tables (nulls, repeated rows,
+repeated keys).
+"""
 
 import pytest
 
@@ -10,9 +14,11 @@ from .frames import assert_same_rows, duck
 NAMES = reference_sql_names()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, sf001, name):
+def test_query_matches_reference_sql(spark, data_root, folder, name):
+    path = str(data_root / folder)
     job = getattr(jobs, name)
-    actual = job(spark, sf001).toPandas()
-    expected = duck(sf001).execute(reference_sql(name)).df()
+    actual = job(spark, path).toPandas()
+    expected = duck(path).execute(reference_sql(name)).df()
     assert_same_rows(actual, expected, name)
