@@ -542,3 +542,29 @@ def parse_account_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def income_statement_long(spark: SparkSession, folder: str) -> DataFrame:
     return st.income_statement_long(_data(spark, folder).latest_cells_of([st.REVENUE_EXPENSES]))
+
+
+STATEMENT_TABLES = {
+    "load_balance_sheet": load_balance_sheet,
+    "load_fund_balance_changes": load_fund_balance_changes,
+    "load_patient_revenue": load_patient_revenue,
+    "load_revenue_expenses": load_revenue_expenses,
+    "load_costs_a000": load_costs_a000,
+    "load_costs_b100": load_costs_b100,
+    "load_income_statement_wide": load_income_statement_wide,
+}
+
+
+def publish_statements(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
+    """Write every long statement table under ``out_root/<table>`` partitioned by fiscal year and state.
+
+    Reruns replace the partitions they produce. Returns the inventory of the
+    written tables (rows, hospitals, year span) read back from the files.
+    """
+    frames = {}
+    for name, job in STATEMENT_TABLES.items():
+        path = f"{out_root}/{name}"
+        df = job(spark, folder)
+        write_long(df, path, ["fiscal_year", "state_code"])
+        frames[name] = spark.read.schema(df.schema).parquet(path)
+    return qa.table_inventory(frames)

@@ -36,3 +36,17 @@ def test_reload_replaces_only_chosen_years_and_is_idempotent(spark, sf001):
     replace_years(bs, path, [2020])
     again = spark.read.schema(bs.schema).parquet(path).select(*bs.columns).toPandas()
     assert_same_rows(again, full, "reload 2020")
+
+
+def test_publish_statements_round_trip(spark, sf001):
+    out = tempfile.mkdtemp(prefix="publish-test-")
+    inv = {r.table_name: r.rows for r in jobs.publish_statements(spark, sf001, out).collect()}
+    assert inv["load_balance_sheet"] == jobs.load_balance_sheet(spark, sf001).count()
+    assert glob.glob(os.path.join(out, "load_costs_b100", "fiscal_year=*", "state_code=*"))
+
+
+def test_command_line_lists_jobs():
+    from costlens.__main__ import job_names
+
+    names = job_names()
+    assert "peer_benchmarks" in names and "publish_statements" not in names
