@@ -205,3 +205,8 @@ def export_reports(frames: Mapping[str, DataFrame], path: str) -> None:
     """Write several report frames as CSV folders under one export folder."""
     for name, df in frames.items():
         df.write.mode("overwrite").option("header", True).csv(f"{path}/{name}")
+
+
+def only_states(df: DataFrame, states: Sequence[str], ccn: str = "provider_ccn") -> DataFrame:
+    """Rows of providers in the given states (state digits of the normalised provider number)."""
+    return df.filter(state_of_ccn(normalize_ccn(ccn)).isin(list(states)))

@@ -228,3 +228,13 @@ def profile(df: DataFrame) -> DataFrame:
         for c in df.columns
     ])).alias("p")
     return wide.select(stack).select("p.*")
+
+
+def read_long(spark: SparkSession, path: str, merge: bool = False) -> DataFrame:
+    """Read a published long table with its partition columns restored.
+
+    ``merge=True`` unions differing file schemas by column name (columns
+    missing in some files are null there).
+    """
+    reader = spark.read.option("mergeSchema", merge)
+    return reader.parquet(path)

@@ -62,3 +62,16 @@ def test_availability_matrix(spark):
     assert m == {"t1": (5, 7), "t2": (0, 1)}
     assert counts.select(lk.describe("table_name", "fiscal_year")).first()[0] == "t1 - 2020"
     assert counts.select(F.lit(1)).count() == 3
+
+
+def test_only_states_and_read_long(spark, tmp_path):
+    from costlens.sources.feeds import read_long
+
+    df = spark.createDataFrame([("14000",), ("050001",), (" 100001 ",)], "provider_ccn string")
+    assert {r.provider_ccn for r in lk.only_states(df, ["01", "10"]).collect()} == {"14000", " 100001 "}
+    a = spark.createDataFrame([(2020, "x", 1.0)], "fiscal_year int, k string, v double")
+    b = spark.createDataFrame([(2021, "y", 2.0, "new")], "fiscal_year int, k string, v double, extra string")
+    a.write.partitionBy("fiscal_year").parquet(str(tmp_path / "t"))
+    b.write.mode("append").partitionBy("fiscal_year").parquet(str(tmp_path / "t"))
+    merged = read_long(spark, str(tmp_path / "t"), merge=True)
+    assert set(merged.columns) == {"k", "v", "extra", "fiscal_year"} and merged.count() == 2
