@@ -397,7 +397,8 @@ def recheck_ratios(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def provider_options(spark: SparkSession, folder: str) -> DataFrame:
-    return sc.provider_options(_data(spark, folder).latest_cells)
+    d = _data(spark, folder)
+    return sc.provider_options(cl.governed_provider_years(d.report_cells, d.cost_reports))
 
 
 # expenses and utilisation

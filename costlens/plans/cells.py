@@ -216,3 +216,13 @@ def dropped_code_counts(report_cells: DataFrame, worksheets: Sequence[str] | Non
     cells = report_cells if worksheets is None else report_cells.filter(F.col("worksheet").isin(list(worksheets)))
     bad = ~(code_is_valid("line_code") & code_is_valid("col_code"))
     return cells.groupBy("worksheet").agg(F.count(F.when(F.coalesce(bad, F.lit(True)), 1)).alias("dropped_codes"))
+
+
+def governed_provider_years(report_cells: DataFrame, cost_reports: DataFrame) -> DataFrame:
+    """Provider-years that have at least one governed cell.
+
+    Resolution never removes a key, so these are the provider-years of valid
+    cells with a header; the distinct is combined on the map side, so only
+    a few rows per task are shuffled instead of every cell.
+    """
+    return _filed(report_cells, cost_reports, None).select("provider_ccn", "fiscal_year").distinct()
