@@ -260,7 +260,9 @@ def incomplete_years(spark: SparkSession, folder: str) -> DataFrame:
 
 def required_worksheets(spark: SparkSession, folder: str) -> DataFrame:
     d = _data(spark, folder)
-    return qa.required_worksheets(d.latest_report, d.latest_cells_of(qa.REQUIRED_WORKSHEETS))
+    present = cl.governed_keys(d.report_cells, d.cost_reports, ["provider_ccn", "fiscal_year", "worksheet"],
+                               qa.REQUIRED_WORKSHEETS)
+    return qa.required_worksheets(d.latest_report, present)
 
 
 def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -225,4 +225,10 @@ def governed_provider_years(report_cells: DataFrame, cost_reports: DataFrame) ->
     cells with a header; the distinct is combined on the map side, so only
     a few rows per task are shuffled instead of every cell.
     """
-    return _filed(report_cells, cost_reports, None).select("provider_ccn", "fiscal_year").distinct()
+    return governed_keys(report_cells, cost_reports, ["provider_ccn", "fiscal_year"])
+
+
+def governed_keys(report_cells: DataFrame, cost_reports: DataFrame, keys: Sequence[str],
+                  worksheets: Sequence[str] | None = None) -> DataFrame:
+    """Distinct values of ``keys`` (provider-year level or coarser) over governed cells, without resolving them."""
+    return _filed(report_cells, cost_reports, worksheets).select(*keys).distinct()
