@@ -50,3 +50,11 @@ def test_command_line_lists_jobs():
 
     names = job_names()
     assert "peer_benchmarks" in names and "publish_statements" not in names
+
+
+def test_command_line_run_writes_the_job(spark, sf001):
+    from costlens.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-test-"), "meta")
+    main(["run", "hospital_metadata", "--feeds", sf001, "--out", out])
+    assert spark.read.parquet(out).count() == jobs.hospital_metadata(spark, sf001).count()
