@@ -10,18 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.model import CostReportData
-from costlens.plans import benchmarks as bm
-from costlens.plans import cells as cl
 from costlens.plans import accounts as ac
 from costlens.plans import analytics as an
+from costlens.plans import benchmarks as bm
+from costlens.plans import cells as cl
 from costlens.plans import expenses as ex
-from costlens.plans import valuation as va
 from costlens.plans import kpis as kp
 from costlens.plans import master as ms
-from costlens.plans import registry as rg
 from costlens.plans import quality as qa
+from costlens.plans import registry as rg
 from costlens.plans import scorecard as sc
 from costlens.plans import statements as st
+from costlens.plans import valuation as va
 from costlens.plans.benchmarks import BENCHMARK_KPIS
 from costlens.session import scratch_path
 from costlens.sinks.parquet import replace_years, write_long
@@ -57,63 +57,78 @@ def latest_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # statements
 def load_balance_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Long balance sheet (G000000) of governed cells, zeros dropped, with account labels."""
     return _data(spark, folder).balance_sheet
 
 
 def load_fund_balance_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Long fund-balance changes (G100000), zeros kept, with labels."""
     return _data(spark, folder).fund_balance_changes
 
 
 def load_patient_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Long patient revenue (G200000) rolled to parent lines, with cleaned names."""
     return _data(spark, folder).patient_revenue
 
 
 def load_revenue_expenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Long revenue and expenses (G300000) rolled to parent lines, with cleaned names."""
     return _data(spark, folder).revenue_expenses
 
 
 def load_costs_a000(spark: SparkSession, folder: str) -> DataFrame:
+    """Long expense trial balance (A000000) rolled to parent cost centres, zeros kept."""
     return _data(spark, folder).costs_a000
 
 
 def load_costs_b100(spark: SparkSession, folder: str) -> DataFrame:
+    """Long cost allocation (B000001) with computed subtotal and total columns."""
     return _data(spark, folder).costs_b100
 
 
 def load_income_statement_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """One income-statement row per provider-year with operating and net margins."""
     return _data(spark, folder).income_statement_wide
 
 
 # KPIs
 def hospital_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """State code and hospital type of every provider number."""
     return _data(spark, folder).metadata
 
 
 def hospital_financials(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly financial sums per provider behind the KPIs."""
     return _data(spark, folder).financials
 
 
 def hospital_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly KPI table per provider: margins, liquidity, efficiency, leverage, returns, growth."""
     return _data(spark, folder).kpis
 
 
 def prior_year_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth of revenue, expenses and net income against exactly the previous fiscal year."""
     return kp.prior_year_growth(_data(spark, folder).financials)
 
 
 def net_receivables(spark: SparkSession, folder: str) -> DataFrame:
+    """Net patient receivables and AR days recomputed from them."""
     return _data(spark, folder).receivables
 
 
 def bad_debt_charity(spark: SparkSession, folder: str) -> DataFrame:
+    """Bad debt plus charity care net of recoveries as a share of net patient revenue."""
     return _data(spark, folder).bad_debt
 
 
 def medicare_ccr(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported Medicare cost-to-charge ratio per provider-year."""
     return _data(spark, folder).ccr
 
 
 def expense_per_discharge(spark: SparkSession, folder: str) -> DataFrame:
+    """Operating expense per adjusted discharge per provider-year."""
     return _data(spark, folder).per_discharge
 
 
@@ -125,140 +140,171 @@ def extend_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 # benchmarks
 def peer_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, quartiles and mean of the benchmarked KPIs at four peer levels per year."""
     return _data(spark, folder).benchmarks
 
 
 def approx_peer_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """Peer benchmarks with sketch-based quartiles (0.1% rank error) for very large groups."""
     d = _data(spark, folder)
     return bm.peer_benchmarks(d.extended_kpis, d.metadata, approximate=True, accuracy=1000)
 
 
 def state_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Operating-margin statistics per state and year."""
     d = _data(spark, folder)
     return bm.state_stats(d.kpis, d.metadata)
 
 
 def peer_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hospital's operating margin against its state and national peers."""
     d = _data(spark, folder)
     return bm.peer_compare(d.kpis, d.metadata)
 
 
 def rank_in_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Operating-margin rank within state-year and percent ranks in state and nation."""
     d = _data(spark, folder)
     return bm.rank_in_state(d.kpis, d.metadata)
 
 
 def best_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Most specific existing benchmark of every hospital KPI value."""
     return _data(spark, folder).best_benchmarks
 
 
 def kpi_quartile(spark: SparkSession, folder: str) -> DataFrame:
+    """Direction-aware quartile label of every hospital KPI value."""
     return bm.kpi_quartile(_data(spark, folder).best_benchmarks)
 
 
 def peer_hierarchy_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Peer counts checked to shrink as benchmark groups get more specific."""
     return bm.peer_hierarchy_check(_data(spark, folder).benchmarks)
 
 
 def missing_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI, year and state combinations with values but no state benchmark."""
     d = _data(spark, folder)
     return bm.missing_benchmarks(d.extended_kpis, d.metadata, d.benchmarks)
 
 
 def benchmark_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, years and levels of the benchmark table per KPI."""
     return bm.benchmark_inventory(_data(spark, folder).benchmarks)
 
 
 
 # master data
 def report_identification(spark: SparkSession, folder: str) -> DataFrame:
+    """Hospital name and address of each report from its identification cells."""
     return _data(spark, folder).identification
 
 
 def annual_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Identity snapshot of each hospital and fiscal year from its governing report."""
     return _data(spark, folder).snapshot
 
 
 def hospital_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Current-state master row per hospital with reporting span and status."""
     return _data(spark, folder).master
 
 
 def identifier_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Change log of NPI and control type across fiscal years."""
     return _data(spark, folder).history
 
 
 def name_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Hospital name changes across fiscal years, ignoring case and spacing."""
     d = _data(spark, folder)
     return ms.name_changes(d.latest_report, d.identification)
 
 
 def changes_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and span of identifier changes per hospital."""
     return ms.changes_summary(_data(spark, folder).history)
 
 
 def merge_provider_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Hospital master merged with the provider-of-services file, tagged by source."""
     return _data(spark, folder).directory
 
 
 def master_quality_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Completeness score and band of each merged directory row."""
     return _data(spark, folder).quality_scores
 
 
 def quality_score_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of hospitals and mean score per completeness band."""
     return ms.quality_score_bands(_data(spark, folder).quality_scores)
 
 
 def provider_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider numbers found in the cost reports, the provider file, or both."""
     d = _data(spark, folder)
     return ms.provider_coverage(d.cost_reports, d.provider_file)
 
 
 def search_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Directory rows filtered by states, types, statuses and free text."""
     d = _data(spark, folder)
     return ms.search_directory(d.directory, d.master)
 
 
 def directory_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline counts of the merged directory."""
     return ms.directory_summary(_data(spark, folder).directory)
 
 
 def hospitals_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Master hospitals counted by status, type and state."""
     return ms.hospitals_by_status(_data(spark, folder).master)
 
 
 # data quality
 def validate_report_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report header with the validation rules it fails."""
     return qa.validate_report_headers(_data(spark, folder).cost_reports)
 
 
 def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement cell codes that have no label."""
     d = _data(spark, folder)
     return qa.unmatched_codes(d.latest_cells_of(qa.LABELLED_STATEMENTS), d.code_names)
 
 
 def data_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each loaded table per provider-year, with availability bands."""
     d = _data(spark, folder)
     return qa.data_availability_from_counts(qa.statement_row_counts(d.report_cells, d.cost_reports))
 
 
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, hospitals and year span of each loaded table."""
     d = _data(spark, folder)
     return qa.table_inventory_from_counts(qa.statement_row_counts(d.report_cells, d.cost_reports))
 
 
 def presence_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """0/1 matrix of the fiscal years each provider filed for."""
     return qa.presence_matrix(_data(spark, folder).latest_report)
 
 
 def worksheet_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Governed cells and providers per worksheet, state and year."""
     return qa.worksheet_summary(_data(spark, folder).latest_cells)
 
 
 def incomplete_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Providers that reported fewer than five fiscal years."""
     return qa.incomplete_years(_data(spark, folder).latest_report)
 
 
 def required_worksheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Required worksheets present or missing per governing report."""
     d = _data(spark, folder)
     present = cl.governed_keys(d.report_cells, d.cost_reports, ["provider_ccn", "fiscal_year", "worksheet"],
                                qa.REQUIRED_WORKSHEETS)
@@ -266,149 +312,184 @@ def required_worksheets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail sub-lines summed to their parent line and compared with it."""
     return qa.reconcile_totals(_data(spark, folder).latest_cells)
 
 
 def balance_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance sheets whose assets differ from liabilities plus fund balances."""
     return qa.balance_check(_data(spark, folder).latest_cells_of(["G000000"]))
 
 
 def income_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported net income against its recomputation from income-statement parts."""
     return qa.income_check(_data(spark, folder).latest_cells_of(["G300000"]))
 
 
 def fund_balance_roll(spark: SparkSession, folder: str) -> DataFrame:
+    """Beginning, ending and change of the general fund balance."""
     return qa.fund_balance_roll(_data(spark, folder).latest_cells_of(["G100000"]))
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Record, non-null and distinct counts per column of the cell feed."""
     return profile(_data(spark, folder).report_cells)
 
 
 def kpi_fill_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How many KPI rows carry a value for each benchmarked KPI."""
     return qa.kpi_fill_rates(_data(spark, folder).extended_kpis, BENCHMARK_KPIS)
 
 
 # analyst views
 def kpi_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider-years whose operating margin lies beyond two standard deviations."""
     return an.kpi_outliers(_data(spark, folder).kpis)
 
 
 def kpi_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-year moving averages and running revenue per hospital."""
     return an.kpi_moving_average(_data(spark, folder).financials)
 
 
 def rank_and_quartile(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue rank and quartile within each year, with the state mean."""
     d = _data(spark, folder)
     return an.rank_and_quartile(d.financials, d.metadata)
 
 
 def top_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Five largest balance-sheet accounts per provider-year (ties kept)."""
     return an.top_accounts(_data(spark, folder).balance_sheet)
 
 
 def top_cost_centers(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty largest cost centres over all hospitals per year (ties kept)."""
     return an.top_cost_centers(_data(spark, folder).costs_a000)
 
 
 def cost_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cost centre's share of its hospital's net expenses."""
     return an.cost_share(_data(spark, folder).costs_a000)
 
 
 def department_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Fully loaded cost per department and year over all hospitals."""
     return an.department_costs(_data(spark, folder).costs_b100)
 
 
 def account_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance-sheet totals by fund, class and sub-class per year."""
     return an.account_summary(_data(spark, folder).balance_sheet)
 
 
 def statement_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Multi-year balance-sheet statement, one column per fiscal year."""
     return an.statement_table(_data(spark, folder).balance_sheet)
 
 
 def statement_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance-sheet totals at four depths per provider-year."""
     return an.statement_tree(_data(spark, folder).balance_sheet)
 
 
 def revenue_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Patient revenue per provider and line summed by year."""
     return an.revenue_by_year(_data(spark, folder).patient_revenue)
 
 
 def worksheet_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Expense trial balance as a cost-centre by column matrix."""
     return an.worksheet_matrix(_data(spark, folder).costs_a000)
 
 
 def overhead_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost allocation with overhead centres as columns."""
     return an.overhead_matrix(_data(spark, folder).costs_b100)
 
 
 def margin_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Operating margin of all hospitals together per fiscal year."""
     return an.margin_trend(_data(spark, folder).income_statement_wide)
 
 
 def common_size_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Income-statement lines as percentages of total patient revenue."""
     return an.common_size_statement(_data(spark, folder).latest_cells_of(["G300000"]))
 
 
 def revenue_cagr(spark: SparkSession, folder: str) -> DataFrame:
+    """Compound annual revenue growth between 2019 and 2023."""
     return an.revenue_cagr(_data(spark, folder).financials)
 
 
 def period_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Pandemic-era fiscal years marked in the income statement."""
     return an.period_flags(_data(spark, folder).income_statement_wide)
 
 
 def format_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Income-statement amounts formatted in millions and compact form."""
     return an.format_amounts(_data(spark, folder).latest_cells_of(["G300000"]))
 
 
 def clean_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Code-name labels with prefixes removed and subtotal lines flagged."""
     return an.clean_labels(_data(spark, folder).code_names)
 
 
 # scorecards
 def performance_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap to the peer median and urgency of every hospital KPI."""
     return sc.performance_priority(_data(spark, folder).best_benchmarks)
 
 
 def performance_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Direction of each KPI over the provider's two latest years."""
     return _data(spark, folder).trends
 
 
 def kpi_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Last five yearly values of each KPI per hospital as an ordered series."""
     return sc.kpi_series(_data(spark, folder).extended_kpis)
 
 
 def kpi_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly history of the operating margin for every hospital, oldest first."""
     return sc.kpi_history(_data(spark, folder).extended_kpis)
 
 
 def hospital_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest-year KPIs of every hospital side by side."""
     return sc.hospital_comparison(_data(spark, folder).extended_kpis)
 
 
 def hospital_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked scorecard of the six strategic KPIs of every hospital's latest year."""
     d = _data(spark, folder)
     return sc.hospital_scorecard(d.best_benchmarks, d.trends, d.quartiles)
 
 
 def recheck_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored ratios compared with a recomputation from their parts."""
     d = _data(spark, folder)
     return sc.recheck_ratios(d.kpis, d.financials)
 
 
 def provider_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider pick-list with type, state and years reported."""
     d = _data(spark, folder)
     return sc.provider_options(cl.governed_provider_years(d.report_cells, d.cost_reports))
 
 
 # expenses and utilisation
 def load_expense_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Trial-balance expense columns tagged with their expense category."""
     return ex.load_expense_detail(_data(spark, folder).latest_cells_of(["A000000"]))
 
 
 def utilization_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Census, occupancy, length of stay and revenue and cost per day and discharge."""
     return ex.utilization_kpis(_data(spark, folder).latest_cells_of(ex.UTILIZATION_WORKSHEETS))
 
 
@@ -423,42 +504,51 @@ def _valuation(spark: SparkSession, folder: str):
 
 
 def balance_sheet_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Named balance-sheet lines totalled over fund columns, with net amounts."""
     return va.balance_sheet_wide(_data(spark, folder).latest_cells_of(["G000000"]))
 
 
 def income_statement_ebitda(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide income statement with depreciation, interest, EBITDA and margins."""
     return va.income_statement_ebitda(_data(spark, folder).latest_cells_of(va.VALUATION_WORKSHEETS))
 
 
 def derived_cash_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Cash-flow statement derived from consecutive balance sheets and income."""
     return _valuation(spark, folder)[3]
 
 
 def valuation_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Margins, returns, liquidity, leverage, turnover and growth for valuation."""
     _, bs, inc, cf = _valuation(spark, folder)
     return va.valuation_metrics(inc, bs, cf)
 
 
 def valuation_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Hospitals passing the valuation screen, with value and quality score."""
     _, bs, inc, cf = _valuation(spark, folder)
     return va.valuation_screen(va.valuation_metrics(inc, bs, cf))
 
 
 def valuation_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Scenario grid of revenue, expense, margin and multiple per hospital."""
     return va.valuation_sensitivity(_data(spark, folder).income_statement_wide)
 
 
 def value_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Value ranges from size-based EBITDA multiples or revenue multiples."""
     d, _, inc, _ = _valuation(spark, folder)
     return va.value_range(inc, d.directory.select("provider_ccn", "beds"))
 
 
 def cash_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Derived cash movement reconciled with the balance-sheet cash change."""
     _, bs, _, cf = _valuation(spark, folder)
     return va.cash_check(cf, bs)
 
 
 def ratio_range_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider-years with valuation ratios outside plausible ranges."""
     _, bs, inc, cf = _valuation(spark, folder)
     return va.ratio_range_flags(va.valuation_metrics(inc, bs, cf))
 
@@ -470,18 +560,22 @@ def _tree_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_tree_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Value of every KPI of the 78-KPI hierarchy per provider-year."""
     return _tree_values(spark, folder)
 
 
 def kpi_hierarchy_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI hierarchies flattened: parent, children, lineage, descendants."""
     return rg.hierarchy_paths(rg.hierarchies(spark), rg.kpi_metadata(spark), _tree_values(spark, folder))
 
 
 def versus_target(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI values against their target ranges."""
     return rg.versus_target(_tree_values(spark, folder), rg.kpi_metadata(spark))
 
 
 def kpi_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Child KPIs of each KPI with their values and recent series."""
     return rg.kpi_drivers(_tree_values(spark, folder), rg.hierarchies(spark))
 
 
@@ -539,11 +633,13 @@ def reload_fiscal_years(spark: SparkSession, folder: str, years=(2023, 2024),
 
 
 def parse_account_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Composed account names of the statements split into parts and flags."""
     d = _data(spark, folder)
     return ac.parse_account_labels(d.balance_sheet, d.patient_revenue, d.costs_a000)
 
 
 def income_statement_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Income-statement cells with line names, sections and key-metric flags."""
     return st.income_statement_long(_data(spark, folder).latest_cells_of([st.REVENUE_EXPENSES]))
 
 
