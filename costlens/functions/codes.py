@@ -78,7 +78,7 @@ def hospital_type(ccn) -> Column:
     that is not six digits after normalising gives 'Unknown'.
     """
     norm = normalize_ccn(ccn)
-    suffix = F.substring(norm, 3, 4).cast("int")
+    suffix = F.substring(norm, 3, 4).try_cast("int")
     expr = None
     for lo, hi, label in HOSPITAL_TYPE_RANGES:
         cond = suffix.between(lo, hi)
@@ -124,7 +124,7 @@ def hospital_type_prefix(ccn) -> Column:
     :func:`hospital_type`.
     """
     norm = normalize_ccn(ccn)
-    prefix = F.substring(norm, 1, 2).cast("int")
+    prefix = F.substring(norm, 1, 2).try_cast("int")
     expr = None
     for hi, label in PREFIX_TYPE_RULES:
         expr = F.when(prefix <= hi, label) if expr is None else expr.when(prefix <= hi, label)

@@ -98,7 +98,7 @@ def top_n(df: DataFrame, order: str, n: int, descending: bool = True) -> DataFra
 
 def order_by_code(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Order by the numeric value of text codes."""
-    return df.orderBy(*[F.col(c).cast("int") for c in cols])
+    return df.orderBy(*[F.col(c).try_cast("int") for c in cols])
 
 
 def key_sets(a: DataFrame, b: DataFrame, key: str) -> dict[str, DataFrame]:

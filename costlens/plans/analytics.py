@@ -89,7 +89,7 @@ def top_cost_centers(costs: DataFrame, n: int = 20, col_code: str = "00700") ->
 
 def cost_share(costs: DataFrame, col_code: str = "00700", below_line: int = 11800) -> DataFrame:
     """Each cost centre's share of its provider-year total (total lines excluded)."""
-    c = costs.filter((F.col("col_code") == col_code) & (F.col("line_code").cast("int") < below_line))
+    c = costs.filter((F.col("col_code") == col_code) & (F.col("line_code").try_cast("int") < below_line))
     tot = F.sum("cell_value").over(Window.partitionBy(*PY))
     return c.select(*PY, "line_code", "cell_value",
                     F.when(tot != 0, F.col("cell_value") / tot * 100.0).alias("share_pct"))

@@ -21,11 +21,11 @@ REQUIRED_WORKSHEETS = ["G000000", "G100000", "G200000", "G300000", "A000000", "S
 def validate_report_headers(cost_reports: DataFrame) -> DataFrame:
     """Each header with the rules it fails (ccn, fiscal_year, state, status, in that order)."""
     ccn = F.trim(F.col("provider_ccn"))
-    ccn_ok = ccn.rlike("^[0-9]{1,6}$") & ccn.cast("int").between(1, 999999)
+    ccn_ok = ccn.rlike("^[0-9]{1,6}$") & ccn.try_cast("int").between(1, 999999)
     fy = fiscal_year_of("fy_end")
     fy_ok = fy.isNotNull() & fy.between(2000, 2030)
     state = F.substring(normalize_ccn("provider_ccn"), 1, 2)
-    state_ok = state.rlike("^[0-9]{2}$") & state.cast("int").between(1, 99)
+    state_ok = state.rlike("^[0-9]{2}$") & state.try_cast("int").between(1, 99)
     status_ok = F.col("report_status").isNotNull()
     reasons = F.array_compact(F.array(
         F.when(~F.coalesce(ccn_ok, F.lit(False)), F.lit("ccn")),
