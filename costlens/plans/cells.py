@@ -39,7 +39,8 @@ CELL_COLUMNS = [
     "report_id", "provider_ccn", "state_code", "fiscal_year", "worksheet",
     "line_code", "col_code", "cell_value", "report_status", "process_date",
 ]
-REPORT_CARRY = ["report_id", "state_code", "report_status", "process_date", "filing_rank"]
+# Attributes of the filing a cell came from; constant within (provider-year, filing rank).
+REPORT_ATTRS = ["report_id", "report_status", "process_date"]
 
 
 def report_headers(cost_reports: DataFrame) -> DataFrame:
@@ -137,6 +138,17 @@ def _filed(report_cells: DataFrame, cost_reports: DataFrame, worksheets) -> Data
     return valid_cells(report_cells, worksheets).join(reports, "report_id")
 
 
+def _per_filing(df: DataFrame, value) -> DataFrame:
+    """Aggregate to one row per (cell key, filing) with the filing's attributes.
+
+    The filing rank identifies the report within its provider-year, so the
+    report attributes are constant in each group and carried as fixed-width
+    ``max`` aggregates instead of widening the grouping key.
+    """
+    return df.groupBy(*CELL_KEY, "filing_rank").agg(
+        value.alias("cell_value"), *[F.max(c).alias(c) for c in REPORT_ATTRS])
+
+
 def filed_cells(
     report_cells: DataFrame,
     cost_reports: DataFrame,
@@ -148,11 +160,21 @@ def filed_cells(
     latest filing needs no further shuffle.
     """
     joined = _filed(report_cells, cost_reports, worksheets)
-    return (
-        joined.repartition(*CELL_KEY)
-        .groupBy(*CELL_KEY, *REPORT_CARRY)
-        .agg(F.max("cell_value").alias("cell_value"))
-    )
+    return _per_filing(joined.repartition(*CELL_KEY), F.max("cell_value"))
+
+
+def roll_filed(filed: DataFrame) -> DataFrame:
+    """Per filing, sub-lines rolled into parent line and column codes and summed.
+
+    A partial aggregate: a report with very many sub-lines under one parent
+    line is combined on the map side before the shuffle.
+    """
+    rolled = filed.withColumns({"line_code": roll_code("line_code"), "col_code": roll_code("col_code")})
+    return _per_filing(rolled, F.sum("cell_value"))
+
+
+def _with_state(df: DataFrame) -> DataFrame:
+    return df.withColumn("state_code", state_of_ccn("provider_ccn"))
 
 
 def normalized_cells(
@@ -177,12 +199,8 @@ def latest_cells(
 ) -> DataFrame:
     """Per provider, fiscal year and cell code, the value of the governing filing."""
     filed = filed_cells(report_cells, cost_reports, worksheets)
-    resolved = resolve_latest(
-        filed,
-        CELL_KEY + ["state_code"],
-        ["report_id", "cell_value", "report_status", "process_date"],
-    )
-    return resolved.select(*CELL_COLUMNS)
+    resolved = resolve_latest(filed, CELL_KEY, ["report_id", "cell_value", "report_status", "process_date"])
+    return _with_state(resolved).select(*CELL_COLUMNS)
 
 
 def rolled_latest_cells(
@@ -193,22 +211,12 @@ def rolled_latest_cells(
     """Sub-lines rolled into parent codes within each filing, then the governing filing's sum.
 
     Line and column codes drop their last two digits (``00101`` -> ``00100``)
-    and values are summed per filing and rolled key. The roll-up is a
-    partial aggregate, so a report with very many sub-lines under one parent
-    line is combined on the map side before the shuffle.
+    and values are summed per filing and rolled key (see :func:`roll_filed`).
     """
     filed = filed_cells(report_cells, cost_reports, worksheets)
-    rolled = (
-        filed.withColumns({"line_code": roll_code("line_code"), "col_code": roll_code("col_code")})
-        .groupBy(*CELL_KEY, *REPORT_CARRY)
-        .agg(F.sum("cell_value").alias("cell_value"))
-    )
-    resolved = resolve_latest(
-        rolled,
-        CELL_KEY + ["state_code"],
-        ["report_id", "cell_value", "report_status", "process_date"],
-    )
-    return resolved.select(*CELL_COLUMNS)
+    resolved = resolve_latest(roll_filed(filed), CELL_KEY,
+                              ["report_id", "cell_value", "report_status", "process_date"])
+    return _with_state(resolved).select(*CELL_COLUMNS)
 
 
 def dropped_code_counts(report_cells: DataFrame, worksheets: Sequence[str] | None = None) -> DataFrame:

@@ -251,15 +251,13 @@ def hospital_financials_single_pass(report_cells: DataFrame, cost_reports: DataF
     """
     from costlens.operators.dimensions import attach_labels, unique_labels
     from costlens.operators.filings import resolve_latest
-    from costlens.plans.cells import CELL_KEY, REPORT_CARRY, filed_cells
-    from costlens.functions.codes import roll_code
+    from costlens.plans.cells import CELL_KEY, filed_cells, roll_filed
 
     filed = filed_cells(report_cells, cost_reports, STATEMENT_SHEETS)
     carry = ["cell_value"]
     unrolled = resolve_latest(filed, CELL_KEY, carry)
     rolled = resolve_latest(
-        filed.withColumns({"line_code": roll_code("line_code"), "col_code": roll_code("col_code")})
-        .groupBy(*CELL_KEY, *REPORT_CARRY).agg(F.sum("cell_value").alias("cell_value")),
+        roll_filed(filed),
         CELL_KEY, carry,
     )
     labels = unique_labels(code_names)
@@ -324,16 +322,14 @@ def kpi_inputs(report_cells: DataFrame, cost_reports: DataFrame, code_names: Dat
     worksheet follows the shared shuffle, so Spark reuses it for both
     resolutions.
     """
-    from costlens.functions.codes import roll_code
     from costlens.operators.dimensions import attach_labels, unique_labels
     from costlens.operators.filings import resolve_latest
-    from costlens.plans.cells import CELL_KEY, REPORT_CARRY, filed_cells
+    from costlens.plans.cells import CELL_KEY, filed_cells, roll_filed
 
     filed = filed_cells(report_cells, cost_reports, KPI_INPUT_SHEETS)
     unrolled = resolve_latest(filed, CELL_KEY, ["cell_value"])
     rolled = resolve_latest(
-        filed.withColumns({"line_code": roll_code("line_code"), "col_code": roll_code("col_code")})
-        .groupBy(*CELL_KEY, *REPORT_CARRY).agg(F.sum("cell_value").alias("cell_value")),
+        roll_filed(filed),
         CELL_KEY, ["cell_value"],
     )
     labels = unique_labels(code_names)

@@ -197,16 +197,14 @@ def statement_row_counts(report_cells: DataFrame, cost_reports: DataFrame) -> Da
     each table its own scan). Computed cost-allocation columns are counted
     from per-line sums as in the cost-allocation load.
     """
-    from costlens.functions.codes import roll_code
     from costlens.operators.filings import resolve_latest
-    from costlens.plans.cells import CELL_KEY, REPORT_CARRY, filed_cells
+    from costlens.plans.cells import CELL_KEY, filed_cells, roll_filed
     from costlens.plans.statements import EXTRA_COLUMN, SUBTOTAL_COLUMN, SUBTOTAL_COLUMNS, TOTAL_COLUMN
 
     filed = filed_cells(report_cells, cost_reports)
     unrolled = resolve_latest(filed, CELL_KEY, ["cell_value"]).withColumn("kind", F.lit("u"))
     rolled = resolve_latest(
-        filed.withColumns({"line_code": roll_code("line_code"), "col_code": roll_code("col_code")})
-        .groupBy(*CELL_KEY, *REPORT_CARRY).agg(F.sum("cell_value").alias("cell_value")),
+        roll_filed(filed),
         CELL_KEY, ["cell_value"],
     ).withColumn("kind", F.lit("r"))
     rows = unrolled.unionByName(rolled)
