@@ -1,47 +1 @@
-w AS (SELECT provider_ccn, state_code, fiscal_year,
-  sum(CASE WHEN line_code = '00100' THEN cell_value END) AS cash,
-  sum(CASE WHEN line_code = '00200' THEN cell_value END) AS temporary_investments,
-  sum(CASE WHEN line_code = '00300' THEN cell_value END) AS notes_receivable,
-  sum(CASE WHEN line_code = '00400' THEN cell_value END) AS accounts_receivable_gross,
-  sum(CASE WHEN line_code = '00500' THEN cell_value END) AS other_receivable,
-  sum(CASE WHEN line_code = '00600' THEN cell_value END) AS allowance_doubtful_accounts,
-  sum(CASE WHEN line_code = '00700' THEN cell_value END) AS inventory,
-  sum(CASE WHEN line_code = '00800' THEN cell_value END) AS prepaid_expenses,
-  sum(CASE WHEN line_code = '00900' THEN cell_value END) AS other_current_assets,
-  sum(CASE WHEN line_code = '01100' THEN cell_value END) AS total_current_assets,
-  sum(CASE WHEN line_code = '01200' THEN cell_value END) AS land,
-  sum(CASE WHEN line_code = '01300' THEN cell_value END) AS land_improvements,
-  sum(CASE WHEN line_code = '01500' THEN cell_value END) AS buildings_gross,
-  sum(CASE WHEN line_code = '01600' THEN cell_value END) AS buildings_accumulated_depreciation,
-  sum(CASE WHEN line_code = '02000' THEN cell_value END) AS major_movable_equipment,
-  sum(CASE WHEN line_code = '02100' THEN cell_value END) AS equipment_accumulated_depreciation,
-  sum(CASE WHEN line_code = '03000' THEN cell_value END) AS total_ppe_net,
-  sum(CASE WHEN line_code = '03100' THEN cell_value END) AS investments,
-  sum(CASE WHEN line_code = '03200' THEN cell_value END) AS marketable_securities,
-  sum(CASE WHEN line_code = '03500' THEN cell_value END) AS total_other_assets,
-  sum(CASE WHEN line_code = '03600' THEN cell_value END) AS total_assets,
-  sum(CASE WHEN line_code = '03700' THEN cell_value END) AS accounts_payable,
-  sum(CASE WHEN line_code = '03800' THEN cell_value END) AS salaries_payable,
-  sum(CASE WHEN line_code = '03900' THEN cell_value END) AS payroll_taxes_payable,
-  sum(CASE WHEN line_code = '04000' THEN cell_value END) AS short_term_debt,
-  sum(CASE WHEN line_code = '04100' THEN cell_value END) AS deferred_income,
-  sum(CASE WHEN line_code = '04300' THEN cell_value END) AS other_current_liabilities,
-  sum(CASE WHEN line_code = '04500' THEN cell_value END) AS mortgage_payable,
-  sum(CASE WHEN line_code = '04600' THEN cell_value END) AS notes_payable,
-  sum(CASE WHEN line_code = '04700' THEN cell_value END) AS unsecured_loans,
-  sum(CASE WHEN line_code = '04900' THEN cell_value END) AS other_long_term_liabilities,
-  sum(CASE WHEN line_code = '05000' THEN cell_value END) AS total_long_term_liabilities,
-  sum(CASE WHEN line_code = '05100' THEN cell_value END) AS total_liabilities,
-  sum(CASE WHEN line_code = '05200' THEN cell_value END) AS general_fund_balance,
-  sum(CASE WHEN line_code = '05300' THEN cell_value END) AS specific_purpose_fund_balance,
-  sum(CASE WHEN line_code = '05900' THEN cell_value END) AS total_fund_balances,
-  sum(CASE WHEN line_code = '06000' THEN cell_value END) AS total_liabilities_and_equity,
-  sum(CASE WHEN line_code BETWEEN '03700' AND '04400' THEN cell_value END) AS total_current_liabilities
-  FROM latest WHERE worksheet = 'G000000' AND col_code IN ('00100', '00200', '00300', '00400') GROUP BY ALL)
-SELECT provider_ccn, state_code, fiscal_year, cash, temporary_investments, notes_receivable, accounts_receivable_gross, other_receivable, allowance_doubtful_accounts, inventory, prepaid_expenses, other_current_assets, total_current_assets, land, land_improvements, buildings_gross, buildings_accumulated_depreciation, major_movable_equipment, equipment_accumulated_depreciation, total_ppe_net, investments, marketable_securities, total_other_assets, total_assets, accounts_payable, salaries_payable, payroll_taxes_payable, short_term_debt, deferred_income, other_current_liabilities, mortgage_payable, notes_payable, unsecured_loans, other_long_term_liabilities, total_long_term_liabilities, total_liabilities, general_fund_balance, specific_purpose_fund_balance, total_fund_balances, total_liabilities_and_equity, total_current_liabilities,
-  accounts_receivable_gross + coalesce(allowance_doubtful_accounts, 0) AS accounts_receivable_net,
-  buildings_gross - abs(coalesce(buildings_accumulated_depreciation, 0)) AS buildings_net,
-  major_movable_equipment - abs(coalesce(equipment_accumulated_depreciation, 0)) AS equipment_net,
-  coalesce(mortgage_payable, 0) + coalesce(notes_payable, 0) + coalesce(unsecured_loans, 0) AS long_term_debt,
-  total_assets - total_liabilities - total_fund_balances AS balance_check
-FROM w
+SELECT * FROM bsw

@@ -1,28 +1 @@
-w AS (SELECT provider_ccn, state_code, fiscal_year,
-  max(CASE WHEN line_code = '00100' THEN cell_value END) AS total_patient_revenue_gross,
-  max(CASE WHEN line_code = '00200' THEN cell_value END) AS total_deductions_from_revenue,
-  max(CASE WHEN line_code = '00300' THEN cell_value END) AS net_patient_revenue,
-  max(CASE WHEN line_code = '00400' THEN cell_value END) AS total_operating_expenses,
-  max(CASE WHEN line_code = '00500' THEN cell_value END) AS operating_income,
-  max(CASE WHEN line_code = '00600' THEN cell_value END) AS investment_income,
-  max(CASE WHEN line_code = '02100' THEN cell_value END) AS ehr_incentive_payments,
-  max(CASE WHEN line_code = '01800' THEN cell_value END) AS other_nonoperating_income,
-  max(CASE WHEN line_code = '02500' THEN cell_value END) AS total_other_income,
-  max(CASE WHEN line_code = '02800' THEN cell_value END) AS other_expenses,
-  max(CASE WHEN line_code = '02900' THEN cell_value END) AS net_income,
-  max(CASE WHEN line_code = '01500' THEN cell_value END) AS l1500, max(CASE WHEN line_code = '01700' THEN cell_value END) AS l1700,
-  max(CASE WHEN line_code = '02200' THEN cell_value END) AS l2200, max(CASE WHEN line_code = '02450' THEN cell_value END) AS l2450
-  FROM latest WHERE worksheet = 'G300000' AND col_code = '00100' GROUP BY ALL),
-dep AS (SELECT provider_ccn, fiscal_year, sum(cell_value) AS d FROM latest
-        WHERE worksheet = 'A700001' AND line_code = '20000' AND col_code IN ('00900','01000','01100','01200','01300','01400') GROUP BY ALL),
-intr AS (SELECT provider_ccn, fiscal_year, cell_value AS i FROM latest
-         WHERE worksheet = 'A000000' AND line_code = '11300' AND col_code = '00300'),
-j AS (SELECT w.*, coalesce(dep.d, 0) AS depreciation_expense, coalesce(intr.i, 0) AS interest_expense
-      FROM w LEFT JOIN dep USING (provider_ccn, fiscal_year) LEFT JOIN intr USING (provider_ccn, fiscal_year))
-SELECT provider_ccn, state_code, fiscal_year, total_patient_revenue_gross, total_deductions_from_revenue, net_patient_revenue, total_operating_expenses, operating_income, investment_income, ehr_incentive_payments, other_nonoperating_income, total_other_income, other_expenses, net_income,
-  l1500 + l1700 AS donations_and_grants, l2200 + l2450 AS covid_relief_funds,
-  depreciation_expense, interest_expense, net_income + depreciation_expense + interest_expense AS ebitda,
-  CASE WHEN net_patient_revenue <> 0 THEN operating_income / net_patient_revenue END * 100 AS operating_margin_pct,
-  CASE WHEN net_patient_revenue <> 0 THEN net_income / net_patient_revenue END * 100 AS net_margin_pct,
-  CASE WHEN net_patient_revenue <> 0 THEN (net_income + depreciation_expense + interest_expense) / net_patient_revenue END * 100 AS ebitda_margin_pct
-FROM j
+SELECT * FROM isw
