@@ -393,4 +393,68 @@ SELECT provider_ccn, state_code, fiscal_year, total_patient_revenue_gross, total
   CASE WHEN net_patient_revenue <> 0 THEN net_income / net_patient_revenue END * 100 AS net_margin_pct,
   CASE WHEN net_patient_revenue <> 0 THEN (net_income + depreciation_expense + interest_expense) / net_patient_revenue END * 100 AS ebitda_margin_pct
 FROM isw_j
+),
+cf AS (
+  SELECT c.provider_ccn, c.state_code, c.fiscal_year, i.net_income, i.depreciation_expense AS dep,
+    -(coalesce(c.accounts_receivable_net, 0) - coalesce(p.accounts_receivable_net, 0)) AS ch_ar,
+    -(coalesce(c.inventory, 0) - coalesce(p.inventory, 0)) AS ch_inv,
+    -(coalesce(c.prepaid_expenses, 0) - coalesce(p.prepaid_expenses, 0)) AS ch_pre,
+    coalesce(c.accounts_payable, 0) - coalesce(p.accounts_payable, 0) AS ch_ap,
+    coalesce(c.salaries_payable, 0) - coalesce(p.salaries_payable, 0) AS ch_acc,
+    (coalesce(c.other_current_liabilities, 0) - coalesce(p.other_current_liabilities, 0))
+      - (coalesce(c.total_other_assets, 0) - coalesce(p.total_other_assets, 0)) AS ch_other,
+    coalesce(c.total_ppe_net, 0) - coalesce(p.total_ppe_net, 0) AS d_ppe,
+    -(coalesce(c.investments, 0) - coalesce(p.investments, 0)) AS ch_invest,
+    coalesce(c.long_term_debt, 0) - coalesce(p.long_term_debt, 0) AS ch_ltd,
+    coalesce(c.short_term_debt, 0) - coalesce(p.short_term_debt, 0) AS ch_std,
+    coalesce(c.cash, 0) - coalesce(p.cash, 0) AS d_cash,
+    p.provider_ccn IS NOT NULL AS has_prior
+  FROM bsw c
+  LEFT JOIN bsw p ON p.provider_ccn = c.provider_ccn AND p.fiscal_year = c.fiscal_year - 1
+  LEFT JOIN isw i ON i.provider_ccn = c.provider_ccn AND i.fiscal_year = c.fiscal_year
+),
+cfs AS (
+  SELECT provider_ccn, state_code, fiscal_year, net_income, dep AS depreciation_and_amortization,
+    ch_ar AS change_in_accounts_receivable, ch_inv AS change_in_inventory, ch_pre AS change_in_prepaid_expenses,
+    ch_ap AS change_in_accounts_payable, ch_acc AS change_in_accrued_liabilities,
+    ch_other AS change_in_other_working_capital,
+    net_income + dep + ch_ar + ch_inv + ch_pre + ch_ap + ch_acc AS cash_flow_from_operations,
+    -(d_ppe + dep) AS capital_expenditures, ch_invest AS change_in_investments,
+    -(d_ppe + dep) + ch_invest AS cash_flow_from_investing,
+    ch_ltd AS change_in_long_term_debt, ch_std AS change_in_short_term_debt,
+    ch_ltd + ch_std AS cash_flow_from_financing, d_cash AS net_change_in_cash,
+    net_income + dep + ch_ar + ch_inv + ch_pre + ch_ap + ch_acc - (d_ppe + dep) AS free_cash_flow,
+    has_prior
+  FROM cf
+),
+vm AS (
+  SELECT i.provider_ccn, i.state_code, i.fiscal_year, i.net_patient_revenue, i.operating_income, i.net_income, i.ebitda,
+    b.total_assets, b.total_liabilities, b.total_fund_balances AS total_equity,
+    b.total_current_assets - b.total_current_liabilities AS net_working_capital,
+    c.cash_flow_from_operations AS operating_cash_flow, c.free_cash_flow,
+    i.operating_margin_pct AS operating_margin, i.net_margin_pct AS net_margin, i.ebitda_margin_pct AS ebitda_margin,
+    CASE WHEN b.total_assets <> 0 THEN i.net_income / b.total_assets END * 100 AS return_on_assets,
+    CASE WHEN b.total_fund_balances <> 0 THEN i.net_income / b.total_fund_balances END * 100 AS return_on_equity,
+    CASE WHEN b.total_current_liabilities <> 0 THEN b.total_current_assets / b.total_current_liabilities END AS current_ratio,
+    CASE WHEN b.total_current_liabilities <> 0
+         THEN (b.cash + b.temporary_investments + b.accounts_receivable_net) / b.total_current_liabilities END AS quick_ratio,
+    CASE WHEN i.total_operating_expenses / 365 <> 0 THEN b.cash / (i.total_operating_expenses / 365) END AS days_cash_on_hand,
+    CASE WHEN b.total_fund_balances <> 0 THEN b.total_liabilities / b.total_fund_balances END AS debt_to_equity,
+    CASE WHEN b.total_assets <> 0 THEN b.total_liabilities / b.total_assets END AS debt_to_assets,
+    CASE WHEN i.interest_expense <> 0 THEN i.ebitda / i.interest_expense END AS debt_service_coverage_ratio,
+    CASE WHEN b.total_assets <> 0 THEN i.net_patient_revenue / b.total_assets END AS asset_turnover,
+    CASE WHEN b.accounts_receivable_net <> 0 THEN i.net_patient_revenue / b.accounts_receivable_net END AS receivables_turnover,
+    CASE WHEN (CASE WHEN b.accounts_receivable_net <> 0 THEN i.net_patient_revenue / b.accounts_receivable_net END) <> 0
+         THEN 365.0 / (i.net_patient_revenue / b.accounts_receivable_net) END AS days_in_receivables,
+    CASE WHEN coalesce(pi.net_patient_revenue, 0) <> 0
+         THEN (i.net_patient_revenue - coalesce(pi.net_patient_revenue, 0)) / coalesce(pi.net_patient_revenue, 0) END * 100 AS revenue_growth_rate,
+    CASE WHEN coalesce(pi.ebitda, 0) <> 0
+         THEN (i.ebitda - coalesce(pi.ebitda, 0)) / coalesce(pi.ebitda, 0) END * 100 AS ebitda_growth_rate,
+    CASE WHEN coalesce(pb.total_assets, 0) <> 0
+         THEN (b.total_assets - coalesce(pb.total_assets, 0)) / coalesce(pb.total_assets, 0) END * 100 AS asset_growth_rate
+  FROM isw i
+  JOIN bsw b ON b.provider_ccn = i.provider_ccn AND b.fiscal_year = i.fiscal_year
+  LEFT JOIN isw pi ON pi.provider_ccn = i.provider_ccn AND pi.fiscal_year = i.fiscal_year - 1
+  LEFT JOIN bsw pb ON pb.provider_ccn = i.provider_ccn AND pb.fiscal_year = i.fiscal_year - 1
+  LEFT JOIN cfs c ON c.provider_ccn = i.provider_ccn AND c.fiscal_year = i.fiscal_year
 )

@@ -1,36 +1,3 @@
-cf AS (
-  SELECT c.provider_ccn, c.state_code, c.fiscal_year, i.net_income, i.depreciation_expense AS dep,
-    -(coalesce(c.accounts_receivable_net, 0) - coalesce(p.accounts_receivable_net, 0)) AS ch_ar,
-    -(coalesce(c.inventory, 0) - coalesce(p.inventory, 0)) AS ch_inv,
-    -(coalesce(c.prepaid_expenses, 0) - coalesce(p.prepaid_expenses, 0)) AS ch_pre,
-    coalesce(c.accounts_payable, 0) - coalesce(p.accounts_payable, 0) AS ch_ap,
-    coalesce(c.salaries_payable, 0) - coalesce(p.salaries_payable, 0) AS ch_acc,
-    (coalesce(c.other_current_liabilities, 0) - coalesce(p.other_current_liabilities, 0))
-      - (coalesce(c.total_other_assets, 0) - coalesce(p.total_other_assets, 0)) AS ch_other,
-    coalesce(c.total_ppe_net, 0) - coalesce(p.total_ppe_net, 0) AS d_ppe,
-    -(coalesce(c.investments, 0) - coalesce(p.investments, 0)) AS ch_invest,
-    coalesce(c.long_term_debt, 0) - coalesce(p.long_term_debt, 0) AS ch_ltd,
-    coalesce(c.short_term_debt, 0) - coalesce(p.short_term_debt, 0) AS ch_std,
-    coalesce(c.cash, 0) - coalesce(p.cash, 0) AS d_cash,
-    p.provider_ccn IS NOT NULL AS has_prior
-  FROM bsw c
-  LEFT JOIN bsw p ON p.provider_ccn = c.provider_ccn AND p.fiscal_year = c.fiscal_year - 1
-  LEFT JOIN isw i ON i.provider_ccn = c.provider_ccn AND i.fiscal_year = c.fiscal_year
-),
-cfs AS (
-  SELECT provider_ccn, state_code, fiscal_year, net_income, dep AS depreciation_and_amortization,
-    ch_ar AS change_in_accounts_receivable, ch_inv AS change_in_inventory, ch_pre AS change_in_prepaid_expenses,
-    ch_ap AS change_in_accounts_payable, ch_acc AS change_in_accrued_liabilities,
-    ch_other AS change_in_other_working_capital,
-    net_income + dep + ch_ar + ch_inv + ch_pre + ch_ap + ch_acc AS cash_flow_from_operations,
-    -(d_ppe + dep) AS capital_expenditures, ch_invest AS change_in_investments,
-    -(d_ppe + dep) + ch_invest AS cash_flow_from_investing,
-    ch_ltd AS change_in_long_term_debt, ch_std AS change_in_short_term_debt,
-    ch_ltd + ch_std AS cash_flow_from_financing, d_cash AS net_change_in_cash,
-    net_income + dep + ch_ar + ch_inv + ch_pre + ch_ap + ch_acc - (d_ppe + dep) AS free_cash_flow,
-    has_prior
-  FROM cf
-)
 SELECT provider_ccn, fiscal_year,
   cash_flow_from_operations + cash_flow_from_investing + cash_flow_from_financing AS calculated_cash_change,
   net_change_in_cash AS actual_cash_change,

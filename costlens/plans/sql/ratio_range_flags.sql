@@ -1,0 +1,8 @@
+SELECT provider_ccn, fiscal_year, state_code,
+  operating_margin, CASE WHEN operating_margin < -50 OR operating_margin > 50 THEN 'OUT_OF_RANGE' ELSE 'OK' END AS operating_margin_flag,
+  ebitda_margin, CASE WHEN ebitda_margin < -50 OR ebitda_margin > 50 THEN 'OUT_OF_RANGE' ELSE 'OK' END AS ebitda_margin_flag,
+  current_ratio, CASE WHEN current_ratio < 0 OR current_ratio > 10 THEN 'OUT_OF_RANGE' ELSE 'OK' END AS current_ratio_flag,
+  debt_to_equity, CASE WHEN debt_to_equity < 0 OR debt_to_equity > 20 THEN 'OUT_OF_RANGE' ELSE 'OK' END AS debt_to_equity_flag
+FROM vm
+WHERE coalesce(operating_margin < -50 OR operating_margin > 50, FALSE) OR coalesce(ebitda_margin < -50 OR ebitda_margin > 50, FALSE)
+   OR coalesce(current_ratio < 0 OR current_ratio > 10, FALSE) OR coalesce(debt_to_equity < 0 OR debt_to_equity > 20, FALSE)

@@ -1,0 +1,9 @@
+SELECT provider_ccn, state_code, fiscal_year, net_patient_revenue / 1e6 AS npr_millions, ebitda / 1e6 AS ebitda_millions,
+  ebitda_margin, operating_margin, current_ratio, debt_to_equity, days_cash_on_hand,
+  ebitda * 8.0 / 1e6 AS estimated_value_millions,
+  CAST((CASE WHEN ebitda_margin > 12 THEN 2 WHEN ebitda_margin > 7 THEN 1 ELSE 0 END)
+     + (CASE WHEN current_ratio > 2.0 THEN 2 WHEN current_ratio > 1.5 THEN 1 ELSE 0 END)
+     + (CASE WHEN days_cash_on_hand > 100 THEN 2 WHEN days_cash_on_hand > 50 THEN 1 ELSE 0 END)
+     + (CASE WHEN debt_to_equity < 1.0 THEN 2 WHEN debt_to_equity < 2.0 THEN 1 ELSE 0 END) AS INTEGER) AS financial_quality_score
+FROM vm
+WHERE net_patient_revenue > 50000000 AND ebitda > 0 AND ebitda_margin > 5 AND current_ratio > 1.0
