@@ -161,15 +161,12 @@ def load_income_statement_wide(report_cells: DataFrame, cost_reports: DataFrame)
 
 
 def build_worksheet_tables(report_cells: DataFrame, cost_reports: DataFrame, code_names: DataFrame) -> DataFrame:
-    """Every governed cell of every worksheet with period dates and labels."""
+    """Every governed cell of every worksheet with the governing report's period dates and labels."""
     cells = latest_cells(report_cells, cost_reports)
-    periods = ranked_reports(cost_reports).select(
-        "report_id",
-        F.col("fy_begin_date"),
-        F.col("fy_end_date"),
-    )
+    periods = ranked_reports(cost_reports).filter(F.col("filing_rank") == 1).select(
+        "provider_ccn", "fiscal_year", "fy_begin_date", "fy_end_date")
     labelled = attach_labels(
-        cells.join(periods, "report_id", "left"),
+        cells.join(periods, ["provider_ccn", "fiscal_year"], "left"),
         unique_labels(code_names),
         columns=["report_name", "line_name", "column_name"],
     )
