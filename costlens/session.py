@@ -9,6 +9,7 @@ used to cut lineage.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -50,17 +51,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach. Only when the setting is absent (local runs and
-    tests) a fresh folder is made under the system temporary directory and
-    recorded in the session so later calls agree.
+    every executor can reach; without that setting a cluster session is
+    refused, since a folder of one machine loses data there. Only a local
+    session without the setting gets a fresh folder under the system
+    temporary directory, and later calls return the same one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="costlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if configured:
+        if current is None:
+            context.setCheckpointDir(configured)
+        return configured
+    if current is None:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="costlens-ckpt-"))
+        current = context.getCheckpointDir()
+    return current
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
