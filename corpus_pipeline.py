@@ -14,13 +14,13 @@ from costlens.llm.mixing import mix
 from costlens.llm.packing import pack
 from costlens.llm.pii import mask_pii
 from costlens.llm.queries import ranks_path
-from costlens.llm.quality_rules import apply_rules
+from costlens.llm.quality_rules import passing
 from costlens.llm.simhash import first_of_each_group
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail a quality rule."""
-    return apply_rules(docs).filter("kept").select(*docs.columns)
+    return passing(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -120,3 +120,13 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "t
         value(rule) > rule.high if rule.high is not None else F.lit(False))
     failed = F.array_compact(F.array(*[F.when(outside(rule), F.lit(rule.measure)) for rule in rules]))
     return measured(docs, text).withColumn("failed_rules", failed).withColumn("kept", F.size("failed_rules") == 0)
+
+
+def passing(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass all rules, with their own columns.
+
+    The row number keeps Spark from moving the filter below the measures,
+    where it would compute them once for every time a rule mentions them.
+    """
+    judged = apply_rules(docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("_text")), rules, "_text")
+    return judged.withColumn("_number", F.monotonically_increasing_id()).filter("kept and _number >= 0").select("row.*")

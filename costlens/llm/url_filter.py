@@ -52,7 +52,7 @@ def with_parts(pages: DataFrame, url: str = "url") -> DataFrame:
 
 def rule_for(rules: tuple[UrlRule, ...]) -> Column:
     """The longest rule that fits ``host`` and ``path``, as a struct of ``site`` and ``verdict``; null if none fits."""
-    chosen = F.lit(None)
+    chosen = F.lit(None).cast("struct<site:string,verdict:string>")
     for rule in sorted(rules, key=lambda r: len(r.site)):
         host = F.concat(F.lit("."), F.col("host")).endswith("." + rule.host)
         fits = host & F.col("path").startswith(rule.path)
