@@ -164,7 +164,7 @@ def _filled(kind: Kind, min_score: float) -> Callable[[Column], Column]:
 
         def piece(gap: Column, i: Column) -> Column:
             sure = F.lit(True) if kind.always else F.lit(kind.score) + _context_bonus(gap, kind) >= min_score
-            tag = lambda match: F.when(kind.confirm(match) & sure, F.lit(f"[{kind.name.upper()}]")).otherwise(match)
+            tag = lambda match: F.when(match.isNotNull() & kind.confirm(match) & sure, F.lit(f"[{kind.name.upper()}]")).otherwise(match)
             return F.concat(gap, F.coalesce(let(F.get(found, i), tag), F.lit("")))
 
         return F.array_join(F.transform(gaps, piece), "")
