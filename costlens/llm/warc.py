@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costlens.llm.common import stored
+
 VERSION = b"WARC/1.1\r\n"
 #: What stands between two records; no record of these archives holds it inside.
 BETWEEN = b"\r\n\r\n" + VERSION
@@ -79,6 +81,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     rows = pages.select(F.col(key).alias("key"), F.coalesce(url, F.lit("")).alias("url"), F.coalesce(payload, F.lit("")).alias("payload"))
     rows = rows.withColumn("sha1", digest(F.col("payload")))
     copied = rows.groupBy("sha1").agg(F.min("key").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    copied = stored(copied, "copied-payloads")  # as a table of known size it can go to the payloads, not they to it
     rows = rows.join(copied, "sha1", "left").select(
         F.col("key").cast("string"), "url", "payload", "sha1", F.when(F.col("first") != F.col("key"), F.col("first").cast("string")).alias("first"))
 
