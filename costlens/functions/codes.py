@@ -18,30 +18,30 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def code_is_valid(c, width: int = CODE_WIDTH) -> Column:
-    """True when a worksheet line or column code is all digits after trimming.
+def _filled(value: Column, width: int) -> Column:
+    """Left-pad with zeros up to ``width``; longer values stay whole."""
+    return F.lpad(value, F.greatest(F.lit(width), F.length(value)), F.lit("0"))
 
-    Codes longer than ``width`` digits cannot be represented in the padded
-    form and count as invalid.
-    """
-    t = F.trim(_col(c))
-    return t.rlike("^[0-9]+$") & (F.length(t) <= width)
+
+def code_is_valid(c) -> Column:
+    """True when a worksheet line or column code is all digits after trimming."""
+    return F.trim(_col(c)).rlike("^[0-9]+$")
 
 
 def pad_code(c, width: int = CODE_WIDTH) -> Column:
     """Trim and left-pad a code with zeros: ``'100'`` and ``' 00100'`` give ``'00100'``."""
-    return F.lpad(F.trim(_col(c)), width, "0")
+    return _filled(F.trim(_col(c)), width)
 
 
 def roll_code(c, step: int = 100, width: int = CODE_WIDTH) -> Column:
     """Roll a padded numeric code down to its parent: ``'00101'`` gives ``'00100'``."""
-    n = F.col(c).cast("int") if isinstance(c, str) else c.cast("int")
-    return F.lpad((F.floor(n / step) * step).cast("int").cast("string"), width, "0")
+    n = _col(c).try_cast("decimal(38,0)")
+    return _filled((n - n % step).cast("decimal(38,0)").cast("string"), width)
 
 
 def normalize_ccn(c) -> Column:
-    """Provider number as six characters: trimmed, left-padded with zeros."""
-    return F.lpad(F.trim(_col(c)), CCN_WIDTH, "0")
+    """Provider number trimmed and left-padded with zeros to six characters; a longer one stays whole."""
+    return _filled(F.trim(_col(c)), CCN_WIDTH)
 
 
 def state_of_ccn(ccn) -> Column:
@@ -94,13 +94,13 @@ def hospital_type_sql_function() -> str:
     ``hospital_type(ccn)`` with the same rule as :func:`hospital_type`.
     """
     cases = " ".join(
-        f"WHEN CAST(substring(lpad(trim(ccn), 6, '0'), 3, 4) AS INT) BETWEEN {lo} AND {hi} "
+        f"WHEN CAST(substring(lpad(trim(ccn), greatest(6, length(trim(ccn))), '0'), 3, 4) AS INT) BETWEEN {lo} AND {hi} "
         f"THEN '{label.replace(chr(39), chr(39) * 2)}'"
         for lo, hi, label in HOSPITAL_TYPE_RANGES
     )
     return (
         "CREATE OR REPLACE TEMPORARY FUNCTION hospital_type(ccn STRING) RETURNS STRING RETURN "
-        "CASE WHEN NOT (lpad(trim(ccn), 6, '0') RLIKE '^[0-9]{6}$') OR ccn IS NULL THEN 'Unknown' "
+        "CASE WHEN NOT (lpad(trim(ccn), greatest(6, length(trim(ccn))), '0') RLIKE '^[0-9]{6}$') OR ccn IS NULL THEN 'Unknown' "
         f"{cases} ELSE 'Other' END"
     )
 

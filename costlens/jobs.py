@@ -15,6 +15,7 @@ from costlens.plans import analytics as an
 from costlens.plans import benchmarks as bm
 from costlens.plans import cells as cl
 from costlens.plans import expenses as ex
+from costlens.plans import kpi_terms as kt
 from costlens.plans import kpis as kp
 from costlens.plans import master as ms
 from costlens.plans import quality as qa
@@ -560,8 +561,17 @@ def _tree_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_tree_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Value of every KPI of the 78-KPI hierarchy per provider-year."""
-    return _tree_values(spark, folder)
+    """Value of every KPI in the term table for every provider-year, from report and settlement cells together."""
+    d = _data(spark, folder)
+    settlement = spark.read.parquet(f"{folder}/settlement_cells.parquet")
+    feed = d.report_cells.unionByName(settlement.select(*d.report_cells.columns))
+    cells = cl.latest_cells(feed, d.cost_reports)
+    return kt.values_from_terms(cells, spark.read.parquet(f"{folder}/kpi_terms.parquet"))
+
+
+def net_revenue_from_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Net patient revenue rebuilt from gross revenue and allowances, with its difference from the reported figure."""
+    return kt.net_revenue_from_parts(_data(spark, folder).latest_cells_of(["G300000"]))
 
 
 def kpi_hierarchy_paths(spark: SparkSession, folder: str) -> DataFrame:

@@ -245,13 +245,13 @@ def data_availability_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def table_inventory_from_counts(counts: DataFrame) -> DataFrame:
-    """table_inventory rows from per-provider-year table counts."""
-    stacked = data_availability_from_counts(counts).filter(F.col("records") > 0)
-    return stacked.groupBy("table_name").agg(
+    """table_inventory rows from per-provider-year table counts; a table without records has 0 rows and no years."""
+    filled = lambda name: F.when(F.col("records") > 0, F.col(name))
+    return data_availability_from_counts(counts).groupBy("table_name").agg(
         F.sum("records").cast("bigint").alias("rows"),
-        F.count_distinct("provider_ccn").alias("hospitals"),
-        F.min("fiscal_year").alias("first_year"),
-        F.max("fiscal_year").alias("last_year"),
+        F.count_distinct(filled("provider_ccn")).alias("hospitals"),
+        F.min(filled("fiscal_year")).alias("first_year"),
+        F.max(filled("fiscal_year")).alias("last_year"),
     )
 
 

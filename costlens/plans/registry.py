@@ -81,7 +81,8 @@ KPIS = [
      [t(A7, ALL_LINES, 9)], [t(A7, ALL_LINES, 1)], "terms"),
     ("Interest_Expense_Ratio", 3, "Capital_Cost_Pct_of_Expenses", "%", False, None, None, None, None,
      [t(A, 113, 2)], [t(A, (1, 3), 7)], "terms"),
-    ("AR_Days", 1, None, "days", False, 9, 7, 40, 50, [t(G, 4), t(G, 6)], [t(G3, 3)], "rule"),
+    ("AR_Days", 1, None, "days", False, 9, 7, 40, 50,
+     [t(G, 4, 1, 365.0), t(G, 6, 1, 365.0)], [t(G3, 3)], "rule"),
     ("Denial_Rate", 2, "AR_Days", "%", False, 8, 6, 5, 10, [], [], "no source"),
     ("Medicare_Denial_Pct", 3, "Denial_Rate", "%", False, None, None, None, None, [], [], "no source"),
     ("Non_Medicare_Adjustment_Pct", 3, "Denial_Rate", "%", False, None, None, None, None, [], [], "needs rule"),

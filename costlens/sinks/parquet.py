@@ -41,10 +41,15 @@ def write_long(
     writer.partitionBy(*cols).parquet(path)
 
 
-def replace_years(df: DataFrame, path: str, years: Sequence[int],
-                  partition_by: Sequence[str] = ("fiscal_year", "state_code")) -> None:
-    """Rewrite only the partitions of the given fiscal years from ``df``; other years stay as they are."""
-    write_long(df.filter(F.col("fiscal_year").isin(list(years))), path, partition_by)
+def replace_years(df: DataFrame, path: str, years: Sequence[int], within: Sequence[str] = ("state_code",)) -> None:
+    """Rewrite the given fiscal years of a table partitioned by ``fiscal_year`` and then ``within``.
+
+    Each year's folder is overwritten as a whole, so partitions without rows
+    in ``df`` disappear; other years stay as they are.
+    """
+    for year in years:
+        rows = df.filter(F.col("fiscal_year") == year).drop("fiscal_year").sortWithinPartitions(*within)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*within).parquet(f"{path}/fiscal_year={year}")
 
 
 def replace_slice(base: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

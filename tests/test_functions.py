@@ -38,7 +38,7 @@ def test_clean_label_and_subtotal(spark):
 
 def test_codes(spark):
     raw = ["100", " 00101", "1250", "O0100", "ABC", "00100", "123456", None]
-    assert one_col(spark, raw, code_is_valid, "string") == [True, True, True, False, False, True, False, None]
+    assert one_col(spark, raw, code_is_valid, "string") == [True, True, True, False, False, True, True, None]
     assert one_col(spark, raw[:3], pad_code, "string") == ["00100", "00101", "01250"]
 
 
