@@ -2,8 +2,8 @@
 -- Each query file is appended to these definitions; unused ones are ignored.
 rpt AS (
   SELECT report_id,
-         lpad(trim(provider_ccn), greatest(6, length(trim(provider_ccn))), '0') AS provider_ccn,
-         substr(lpad(trim(provider_ccn), greatest(6, length(trim(provider_ccn))), '0'), 1, 2) AS state_code,
+         lpad(trim(provider_ccn), CAST(greatest(6, length(trim(provider_ccn))) AS INTEGER), '0') AS provider_ccn,
+         substr(lpad(trim(provider_ccn), CAST(greatest(6, length(trim(provider_ccn))) AS INTEGER), '0'), 1, 2) AS state_code,
          CAST(year(try_strptime(fy_end, '%m/%d/%Y')) AS INTEGER) AS fiscal_year,
          report_status,
          CAST(try_strptime(process_date, '%m/%d/%Y') AS DATE) AS process_date,
@@ -21,8 +21,8 @@ rk AS (
 ),
 vcells AS (
   SELECT report_id, worksheet,
-         lpad(trim(line_code), greatest(5, length(trim(line_code))), '0') AS line_code,
-         lpad(trim(col_code), greatest(5, length(trim(col_code))), '0') AS col_code,
+         lpad(trim(line_code), CAST(greatest(5, length(trim(line_code))) AS INTEGER), '0') AS line_code,
+         lpad(trim(col_code), CAST(greatest(5, length(trim(col_code))) AS INTEGER), '0') AS col_code,
          cell_value
   FROM report_cells
   WHERE worksheet IS NOT NULL AND cell_value IS NOT NULL
@@ -198,15 +198,15 @@ kpis AS (
   WINDOW w AS (PARTITION BY provider_ccn ORDER BY fiscal_year)
 ),
 meta AS (
-  SELECT DISTINCT lpad(trim(provider_ccn), greatest(6, length(trim(provider_ccn))), '0') AS provider_ccn,
-         substr(lpad(trim(provider_ccn), greatest(6, length(trim(provider_ccn))), '0'), 1, 2) AS state_code,
-         CASE WHEN NOT regexp_full_match(lpad(trim(provider_ccn), greatest(6, length(trim(provider_ccn))), '0'), '[0-9]{6}') THEN 'Unknown'
-              WHEN CAST(substr(lpad(trim(provider_ccn), greatest(6, length(trim(provider_ccn))), '0'), 3, 4) AS INTEGER) BETWEEN 1 AND 899 THEN 'Short Term Acute Care'
-              WHEN CAST(substr(lpad(trim(provider_ccn), greatest(6, length(trim(provider_ccn))), '0'), 3, 4) AS INTEGER) BETWEEN 1300 AND 1399 THEN 'Critical Access'
-              WHEN CAST(substr(lpad(trim(provider_ccn), greatest(6, length(trim(provider_ccn))), '0'), 3, 4) AS INTEGER) BETWEEN 2000 AND 2299 THEN 'Long Term'
-              WHEN CAST(substr(lpad(trim(provider_ccn), greatest(6, length(trim(provider_ccn))), '0'), 3, 4) AS INTEGER) BETWEEN 3025 AND 3099 THEN 'Rehabilitation'
-              WHEN CAST(substr(lpad(trim(provider_ccn), greatest(6, length(trim(provider_ccn))), '0'), 3, 4) AS INTEGER) BETWEEN 3300 AND 3399 THEN 'Children''s'
-              WHEN CAST(substr(lpad(trim(provider_ccn), greatest(6, length(trim(provider_ccn))), '0'), 3, 4) AS INTEGER) BETWEEN 4000 AND 4499 THEN 'Psychiatric'
+  SELECT DISTINCT lpad(trim(provider_ccn), CAST(greatest(6, length(trim(provider_ccn))) AS INTEGER), '0') AS provider_ccn,
+         substr(lpad(trim(provider_ccn), CAST(greatest(6, length(trim(provider_ccn))) AS INTEGER), '0'), 1, 2) AS state_code,
+         CASE WHEN NOT regexp_full_match(lpad(trim(provider_ccn), CAST(greatest(6, length(trim(provider_ccn))) AS INTEGER), '0'), '[0-9]{6}') THEN 'Unknown'
+              WHEN CAST(substr(lpad(trim(provider_ccn), CAST(greatest(6, length(trim(provider_ccn))) AS INTEGER), '0'), 3, 4) AS INTEGER) BETWEEN 1 AND 899 THEN 'Short Term Acute Care'
+              WHEN CAST(substr(lpad(trim(provider_ccn), CAST(greatest(6, length(trim(provider_ccn))) AS INTEGER), '0'), 3, 4) AS INTEGER) BETWEEN 1300 AND 1399 THEN 'Critical Access'
+              WHEN CAST(substr(lpad(trim(provider_ccn), CAST(greatest(6, length(trim(provider_ccn))) AS INTEGER), '0'), 3, 4) AS INTEGER) BETWEEN 2000 AND 2299 THEN 'Long Term'
+              WHEN CAST(substr(lpad(trim(provider_ccn), CAST(greatest(6, length(trim(provider_ccn))) AS INTEGER), '0'), 3, 4) AS INTEGER) BETWEEN 3025 AND 3099 THEN 'Rehabilitation'
+              WHEN CAST(substr(lpad(trim(provider_ccn), CAST(greatest(6, length(trim(provider_ccn))) AS INTEGER), '0'), 3, 4) AS INTEGER) BETWEEN 3300 AND 3399 THEN 'Children''s'
+              WHEN CAST(substr(lpad(trim(provider_ccn), CAST(greatest(6, length(trim(provider_ccn))) AS INTEGER), '0'), 3, 4) AS INTEGER) BETWEEN 4000 AND 4499 THEN 'Psychiatric'
               ELSE 'Other' END AS hospital_type
   FROM cost_reports
 ),

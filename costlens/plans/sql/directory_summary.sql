@@ -16,13 +16,13 @@ pf AS (
 dir AS (
   SELECT coalesce(m.provider_ccn, f.provider_ccn) AS provider_ccn,
          CASE WHEN m.provider_ccn IS NOT NULL THEN m.hospital_type ELSE
-           CASE WHEN NOT regexp_full_match(lpad(trim(f.provider_ccn), greatest(6, length(trim(f.provider_ccn))), '0'), '[0-9]{6}') THEN 'Unknown'
-                WHEN CAST(substr(lpad(trim(f.provider_ccn), greatest(6, length(trim(f.provider_ccn))), '0'), 3, 4) AS INTEGER) BETWEEN 1 AND 899 THEN 'Short Term Acute Care'
-                WHEN CAST(substr(lpad(trim(f.provider_ccn), greatest(6, length(trim(f.provider_ccn))), '0'), 3, 4) AS INTEGER) BETWEEN 1300 AND 1399 THEN 'Critical Access'
-                WHEN CAST(substr(lpad(trim(f.provider_ccn), greatest(6, length(trim(f.provider_ccn))), '0'), 3, 4) AS INTEGER) BETWEEN 2000 AND 2299 THEN 'Long Term'
-                WHEN CAST(substr(lpad(trim(f.provider_ccn), greatest(6, length(trim(f.provider_ccn))), '0'), 3, 4) AS INTEGER) BETWEEN 3025 AND 3099 THEN 'Rehabilitation'
-                WHEN CAST(substr(lpad(trim(f.provider_ccn), greatest(6, length(trim(f.provider_ccn))), '0'), 3, 4) AS INTEGER) BETWEEN 3300 AND 3399 THEN 'Children''s'
-                WHEN CAST(substr(lpad(trim(f.provider_ccn), greatest(6, length(trim(f.provider_ccn))), '0'), 3, 4) AS INTEGER) BETWEEN 4000 AND 4499 THEN 'Psychiatric'
+           CASE WHEN NOT regexp_full_match(lpad(trim(f.provider_ccn), CAST(greatest(6, length(trim(f.provider_ccn))) AS INTEGER), '0'), '[0-9]{6}') THEN 'Unknown'
+                WHEN CAST(substr(lpad(trim(f.provider_ccn), CAST(greatest(6, length(trim(f.provider_ccn))) AS INTEGER), '0'), 3, 4) AS INTEGER) BETWEEN 1 AND 899 THEN 'Short Term Acute Care'
+                WHEN CAST(substr(lpad(trim(f.provider_ccn), CAST(greatest(6, length(trim(f.provider_ccn))) AS INTEGER), '0'), 3, 4) AS INTEGER) BETWEEN 1300 AND 1399 THEN 'Critical Access'
+                WHEN CAST(substr(lpad(trim(f.provider_ccn), CAST(greatest(6, length(trim(f.provider_ccn))) AS INTEGER), '0'), 3, 4) AS INTEGER) BETWEEN 2000 AND 2299 THEN 'Long Term'
+                WHEN CAST(substr(lpad(trim(f.provider_ccn), CAST(greatest(6, length(trim(f.provider_ccn))) AS INTEGER), '0'), 3, 4) AS INTEGER) BETWEEN 3025 AND 3099 THEN 'Rehabilitation'
+                WHEN CAST(substr(lpad(trim(f.provider_ccn), CAST(greatest(6, length(trim(f.provider_ccn))) AS INTEGER), '0'), 3, 4) AS INTEGER) BETWEEN 3300 AND 3399 THEN 'Children''s'
+                WHEN CAST(substr(lpad(trim(f.provider_ccn), CAST(greatest(6, length(trim(f.provider_ccn))) AS INTEGER), '0'), 3, 4) AS INTEGER) BETWEEN 4000 AND 4499 THEN 'Psychiatric'
                 ELSE 'Other' END END AS hospital_type,
          CASE WHEN m.provider_ccn IS NOT NULL THEN m.status
               WHEN f.trmntn_exprtn_dt IS NULL THEN 'Active' ELSE 'Terminated' END AS status,

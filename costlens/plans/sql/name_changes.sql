@@ -1,5 +1,5 @@
 ident AS (SELECT report_id, min(nullif(trim(item_text), '')) AS hospital_name FROM report_texts
-          WHERE worksheet = 'S200001' AND lpad(trim(line_code), greatest(5, length(trim(line_code))), '0') = '00300' AND lpad(trim(col_code), greatest(5, length(trim(col_code))), '0') = '00100'
+          WHERE worksheet = 'S200001' AND lpad(trim(line_code), CAST(greatest(5, length(trim(line_code))) AS INTEGER), '0') = '00300' AND lpad(trim(col_code), CAST(greatest(5, length(trim(col_code))) AS INTEGER), '0') = '00100'
           GROUP BY report_id),
 nm AS (SELECT r.provider_ccn, r.fiscal_year, trim(i.hospital_name) AS shown,
               lower(regexp_replace(trim(i.hospital_name), '\s+', ' ', 'g')) AS k

@@ -1,4 +1,4 @@
-t AS (SELECT report_id, lpad(trim(line_code), greatest(5, length(trim(line_code))), '0') AS l, lpad(trim(col_code), greatest(5, length(trim(col_code))), '0') AS c,
+t AS (SELECT report_id, lpad(trim(line_code), CAST(greatest(5, length(trim(line_code))) AS INTEGER), '0') AS l, lpad(trim(col_code), CAST(greatest(5, length(trim(col_code))) AS INTEGER), '0') AS c,
              nullif(trim(item_text), '') AS txt
       FROM report_texts WHERE worksheet = 'S200001')
 SELECT report_id,
