@@ -134,9 +134,8 @@ def expense_per_discharge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extend_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The late KPIs by provider-year (the full extended table is ``CostReportData.extended_kpis``)."""
-    ext = _data(spark, folder).extended_kpis
-    return ext.select("provider_ccn", "fiscal_year", "ar_days", *kp.LATE_KPI_COLUMNS)
+    """KPI table with the late KPIs added and receivable days from net receivables."""
+    return _data(spark, folder).extended_kpis
 
 
 # benchmarks
@@ -166,7 +165,7 @@ def peer_compare(spark: SparkSession, folder: str) -> DataFrame:
 def rank_in_state(spark: SparkSession, folder: str) -> DataFrame:
     """Operating-margin rank within state-year and percent ranks in state and nation."""
     d = _data(spark, folder)
-    return bm.rank_in_state(d.kpis, d.metadata)
+    return bm.rank_in_state(d.extended_kpis, d.metadata)
 
 
 def best_benchmark(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,63 +494,54 @@ def utilization_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # valuation
-def _valuation(spark: SparkSession, folder: str):
-    d = _data(spark, folder)
-    cells = d.latest_cells_of(va.VALUATION_WORKSHEETS)
-    bs = va.balance_sheet_wide(cells)
-    inc = va.income_statement_ebitda(cells)
-    cf = va.derived_cash_flow(bs, inc)
-    return d, bs, inc, cf
+def _accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return va.valuation_accounts(_data(spark, folder).latest_cells_of(va.VALUATION_WORKSHEETS))
 
 
 def balance_sheet_wide(spark: SparkSession, folder: str) -> DataFrame:
-    """Named balance-sheet lines totalled over fund columns, with net amounts."""
+    """Named balance-sheet lines totalled over all funds, with net amounts."""
     return va.balance_sheet_wide(_data(spark, folder).latest_cells_of(["G000000"]))
 
 
 def income_statement_ebitda(spark: SparkSession, folder: str) -> DataFrame:
     """Wide income statement with depreciation, interest, EBITDA and margins."""
-    return va.income_statement_ebitda(_data(spark, folder).latest_cells_of(va.VALUATION_WORKSHEETS))
+    return va.income_statement_ebitda(_data(spark, folder).latest_cells_of(["G300000", "A700001", "A000000"]))
 
 
 def derived_cash_flow(spark: SparkSession, folder: str) -> DataFrame:
-    """Cash-flow statement derived from consecutive balance sheets and income."""
-    return _valuation(spark, folder)[3]
+    """Operating, investing and financing cash flows from consecutive balance sheets and income."""
+    return va.derived_cash_flow(_accounts(spark, folder))
 
 
 def valuation_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Margins, returns, liquidity, leverage, turnover and growth for valuation."""
-    _, bs, inc, cf = _valuation(spark, folder)
-    return va.valuation_metrics(inc, bs, cf)
+    return va.valuation_metrics(_accounts(spark, folder))
 
 
 def valuation_screen(spark: SparkSession, folder: str) -> DataFrame:
-    """Hospitals passing the valuation screen, with value and quality score."""
-    _, bs, inc, cf = _valuation(spark, folder)
-    return va.valuation_screen(va.valuation_metrics(inc, bs, cf))
+    """Profitable hospital years of good quality, with an estimated value."""
+    return va.valuation_screen(valuation_metrics(spark, folder))
 
 
 def valuation_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
-    """Scenario grid of revenue, expense, margin and multiple per hospital."""
-    return va.valuation_sensitivity(_data(spark, folder).income_statement_wide)
+    """Every hospital's income, EBITDA and value under a grid of changes."""
+    return va.valuation_sensitivity(_accounts(spark, folder))
 
 
 def value_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Value ranges from size-based EBITDA multiples or revenue multiples."""
-    d, _, inc, _ = _valuation(spark, folder)
-    return va.value_range(inc, d.directory.select("provider_ccn", "beds"))
+    """Low and high value of every hospital year by size and result."""
+    beds = _data(spark, folder).directory.select("provider_ccn", "beds")
+    return va.value_range(_accounts(spark, folder), beds)
 
 
 def cash_check(spark: SparkSession, folder: str) -> DataFrame:
     """Derived cash movement reconciled with the balance-sheet cash change."""
-    _, bs, _, cf = _valuation(spark, folder)
-    return va.cash_check(cf, bs)
+    return va.cash_check(_data(spark, folder).latest_cells_of(["G000000", "G300000"]))
 
 
 def ratio_range_flags(spark: SparkSession, folder: str) -> DataFrame:
-    """Provider-years with valuation ratios outside plausible ranges."""
-    _, bs, inc, cf = _valuation(spark, folder)
-    return va.ratio_range_flags(va.valuation_metrics(inc, bs, cf))
+    """Valuation ratios outside plausible ranges."""
+    return va.ratio_range_flags(valuation_metrics(spark, folder))
 
 
 # KPI hierarchy

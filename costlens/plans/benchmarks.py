@@ -117,19 +117,16 @@ def peer_compare(kpis: DataFrame, metadata: DataFrame, metric: str = "operating_
 def rank_in_state(kpis: DataFrame, metadata: DataFrame, metric: str = "operating_margin_pct") -> DataFrame:
     """Rank within state-year (descending) and percent ranks within state-year and year.
 
-    Ranks come from the bucketed ranking operator, so neither a large state
-    nor a whole year is sorted in one task.
+    Each ranking runs on the values alone and they are joined by provider-year,
+    so none repeats another's work. Ranks come from the bucketed ranking
+    operator: neither a large state nor a whole year is sorted in one task.
     """
-    v = _metric_with_state(kpis, metadata, metric)
-    r = ranked(v, ["state_code", "fiscal_year"], "value", descending=True, prefix="sd_")
-    r = ranked(r, ["state_code", "fiscal_year"], "value", prefix="sa_")
-    r = ranked(r, ["fiscal_year"], "value", prefix="na_")
-    return r.select(
-        "provider_ccn", "fiscal_year", "state_code",
-        F.col("sd_rank").alias("state_rank"),
-        (F.col("sa_percent_rank") * 100.0).alias("state_pct_rank"),
-        (F.col("na_percent_rank") * 100.0).alias("national_pct_rank"),
-    )
+    values = _metric_with_state(kpis, metadata, metric)
+    state = ["state_code", "fiscal_year"]
+    best_first = ranked(values, state, "value", descending=True).select(*PY, "state_code", F.col("rank").alias("state_rank"))
+    percent = lambda group, name: ranked(values, group, "value").select(*PY, (F.col("percent_rank") * 100.0).alias(name))
+    return best_first.join(percent(state, "state_pct_rank"), PY).join(percent(["fiscal_year"], "national_pct_rank"), PY).select(
+        *PY, "state_code", "state_rank", "state_pct_rank", "national_pct_rank")
 
 
 def best_benchmark(kpis: DataFrame, metadata: DataFrame, benchmarks: DataFrame) -> DataFrame:

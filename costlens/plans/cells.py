@@ -182,8 +182,12 @@ def normalized_cells(
     cost_reports: DataFrame,
     worksheets: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Every valid cell with its provider, state, fiscal year, status and process date."""
-    joined = _filed(report_cells, cost_reports, worksheets)
+    """Every valid cell with its provider, state, fiscal year, status and process date.
+
+    Cells are dealt out by report and code, so one report with a large share of
+    all cells is spread over many tasks.
+    """
+    joined = _filed(report_cells, cost_reports, worksheets).repartition("report_id", "worksheet", "line_code", "col_code")
     return (
         joined.groupBy("report_id", "worksheet", "line_code", "col_code",
                        "provider_ccn", "state_code", "fiscal_year", "report_status", "process_date")

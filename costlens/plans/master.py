@@ -168,8 +168,8 @@ FILE_FIELDS = [
 
 
 def hospital_file_rows(provider_file: DataFrame) -> DataFrame:
-    """Hospital rows of the provider file (category code starting with '0'), one per trimmed number."""
-    f = provider_file.filter(F.col("prvdr_ctgry_cd").startswith("0")).withColumn(
+    """Hospital rows of the provider file (category '01'), one per trimmed number."""
+    f = provider_file.filter(F.col("prvdr_ctgry_cd") == "01").withColumn(
         "provider_ccn", F.trim(F.col("prvdr_num")))
     w = Window.partitionBy("provider_ccn").orderBy(F.col("prvdr_num").asc())
     return f.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")

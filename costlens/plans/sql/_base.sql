@@ -314,147 +314,4 @@ best AS (
 snap AS (
   SELECT provider_ccn, fiscal_year, npi, control_type, report_status, geographic_code, fy_begin_date, fy_end_date
   FROM rk WHERE filing_rank = 1
-),
-bsw_w AS (SELECT provider_ccn, state_code, fiscal_year,
-  sum(CASE WHEN line_code = '00100' THEN cell_value END) AS cash,
-  sum(CASE WHEN line_code = '00200' THEN cell_value END) AS temporary_investments,
-  sum(CASE WHEN line_code = '00300' THEN cell_value END) AS notes_receivable,
-  sum(CASE WHEN line_code = '00400' THEN cell_value END) AS accounts_receivable_gross,
-  sum(CASE WHEN line_code = '00500' THEN cell_value END) AS other_receivable,
-  sum(CASE WHEN line_code = '00600' THEN cell_value END) AS allowance_doubtful_accounts,
-  sum(CASE WHEN line_code = '00700' THEN cell_value END) AS inventory,
-  sum(CASE WHEN line_code = '00800' THEN cell_value END) AS prepaid_expenses,
-  sum(CASE WHEN line_code = '00900' THEN cell_value END) AS other_current_assets,
-  sum(CASE WHEN line_code = '01100' THEN cell_value END) AS total_current_assets,
-  sum(CASE WHEN line_code = '01200' THEN cell_value END) AS land,
-  sum(CASE WHEN line_code = '01300' THEN cell_value END) AS land_improvements,
-  sum(CASE WHEN line_code = '01500' THEN cell_value END) AS buildings_gross,
-  sum(CASE WHEN line_code = '01600' THEN cell_value END) AS buildings_accumulated_depreciation,
-  sum(CASE WHEN line_code = '02000' THEN cell_value END) AS major_movable_equipment,
-  sum(CASE WHEN line_code = '02100' THEN cell_value END) AS equipment_accumulated_depreciation,
-  sum(CASE WHEN line_code = '03000' THEN cell_value END) AS total_ppe_net,
-  sum(CASE WHEN line_code = '03100' THEN cell_value END) AS investments,
-  sum(CASE WHEN line_code = '03200' THEN cell_value END) AS marketable_securities,
-  sum(CASE WHEN line_code = '03500' THEN cell_value END) AS total_other_assets,
-  sum(CASE WHEN line_code = '03600' THEN cell_value END) AS total_assets,
-  sum(CASE WHEN line_code = '03700' THEN cell_value END) AS accounts_payable,
-  sum(CASE WHEN line_code = '03800' THEN cell_value END) AS salaries_payable,
-  sum(CASE WHEN line_code = '03900' THEN cell_value END) AS payroll_taxes_payable,
-  sum(CASE WHEN line_code = '04000' THEN cell_value END) AS short_term_debt,
-  sum(CASE WHEN line_code = '04100' THEN cell_value END) AS deferred_income,
-  sum(CASE WHEN line_code = '04300' THEN cell_value END) AS other_current_liabilities,
-  sum(CASE WHEN line_code = '04500' THEN cell_value END) AS mortgage_payable,
-  sum(CASE WHEN line_code = '04600' THEN cell_value END) AS notes_payable,
-  sum(CASE WHEN line_code = '04700' THEN cell_value END) AS unsecured_loans,
-  sum(CASE WHEN line_code = '04900' THEN cell_value END) AS other_long_term_liabilities,
-  sum(CASE WHEN line_code = '05000' THEN cell_value END) AS total_long_term_liabilities,
-  sum(CASE WHEN line_code = '05100' THEN cell_value END) AS total_liabilities,
-  sum(CASE WHEN line_code = '05200' THEN cell_value END) AS general_fund_balance,
-  sum(CASE WHEN line_code = '05300' THEN cell_value END) AS specific_purpose_fund_balance,
-  sum(CASE WHEN line_code = '05900' THEN cell_value END) AS total_fund_balances,
-  sum(CASE WHEN line_code = '06000' THEN cell_value END) AS total_liabilities_and_equity,
-  sum(CASE WHEN line_code BETWEEN '03700' AND '04400' THEN cell_value END) AS total_current_liabilities
-  FROM latest WHERE worksheet = 'G000000' AND col_code IN ('00100', '00200', '00300', '00400') GROUP BY ALL),
-bsw AS (
-SELECT provider_ccn, state_code, fiscal_year, cash, temporary_investments, notes_receivable, accounts_receivable_gross, other_receivable, allowance_doubtful_accounts, inventory, prepaid_expenses, other_current_assets, total_current_assets, land, land_improvements, buildings_gross, buildings_accumulated_depreciation, major_movable_equipment, equipment_accumulated_depreciation, total_ppe_net, investments, marketable_securities, total_other_assets, total_assets, accounts_payable, salaries_payable, payroll_taxes_payable, short_term_debt, deferred_income, other_current_liabilities, mortgage_payable, notes_payable, unsecured_loans, other_long_term_liabilities, total_long_term_liabilities, total_liabilities, general_fund_balance, specific_purpose_fund_balance, total_fund_balances, total_liabilities_and_equity, total_current_liabilities,
-  accounts_receivable_gross + coalesce(allowance_doubtful_accounts, 0) AS accounts_receivable_net,
-  buildings_gross - abs(coalesce(buildings_accumulated_depreciation, 0)) AS buildings_net,
-  major_movable_equipment - abs(coalesce(equipment_accumulated_depreciation, 0)) AS equipment_net,
-  coalesce(mortgage_payable, 0) + coalesce(notes_payable, 0) + coalesce(unsecured_loans, 0) AS long_term_debt,
-  total_assets - total_liabilities - total_fund_balances AS balance_check
-FROM bsw_w
-),
-isw_w AS (SELECT provider_ccn, state_code, fiscal_year,
-  max(CASE WHEN line_code = '00100' THEN cell_value END) AS total_patient_revenue_gross,
-  max(CASE WHEN line_code = '00200' THEN cell_value END) AS total_deductions_from_revenue,
-  max(CASE WHEN line_code = '00300' THEN cell_value END) AS net_patient_revenue,
-  max(CASE WHEN line_code = '00400' THEN cell_value END) AS total_operating_expenses,
-  max(CASE WHEN line_code = '00500' THEN cell_value END) AS operating_income,
-  max(CASE WHEN line_code = '00600' THEN cell_value END) AS investment_income,
-  max(CASE WHEN line_code = '02100' THEN cell_value END) AS ehr_incentive_payments,
-  max(CASE WHEN line_code = '01800' THEN cell_value END) AS other_nonoperating_income,
-  max(CASE WHEN line_code = '02500' THEN cell_value END) AS total_other_income,
-  max(CASE WHEN line_code = '02800' THEN cell_value END) AS other_expenses,
-  max(CASE WHEN line_code = '02900' THEN cell_value END) AS net_income,
-  max(CASE WHEN line_code = '01500' THEN cell_value END) AS l1500, max(CASE WHEN line_code = '01700' THEN cell_value END) AS l1700,
-  max(CASE WHEN line_code = '02200' THEN cell_value END) AS l2200, max(CASE WHEN line_code = '02450' THEN cell_value END) AS l2450
-  FROM latest WHERE worksheet = 'G300000' AND col_code = '00100' GROUP BY ALL),
-isw_dep AS (SELECT provider_ccn, fiscal_year, sum(cell_value) AS d FROM latest
-        WHERE worksheet = 'A700001' AND line_code = '20000' AND col_code IN ('00900','01000','01100','01200','01300','01400') GROUP BY ALL),
-isw_intr AS (SELECT provider_ccn, fiscal_year, cell_value AS i FROM latest
-         WHERE worksheet = 'A000000' AND line_code = '11300' AND col_code = '00300'),
-isw_j AS (SELECT w.*, coalesce(dep.d, 0) AS depreciation_expense, coalesce(intr.i, 0) AS interest_expense
-      FROM isw_w w LEFT JOIN isw_dep dep USING (provider_ccn, fiscal_year) LEFT JOIN isw_intr intr USING (provider_ccn, fiscal_year)),
-isw AS (
-SELECT provider_ccn, state_code, fiscal_year, total_patient_revenue_gross, total_deductions_from_revenue, net_patient_revenue, total_operating_expenses, operating_income, investment_income, ehr_incentive_payments, other_nonoperating_income, total_other_income, other_expenses, net_income,
-  l1500 + l1700 AS donations_and_grants, l2200 + l2450 AS covid_relief_funds,
-  depreciation_expense, interest_expense, net_income + depreciation_expense + interest_expense AS ebitda,
-  CASE WHEN net_patient_revenue <> 0 THEN operating_income / net_patient_revenue END * 100 AS operating_margin_pct,
-  CASE WHEN net_patient_revenue <> 0 THEN net_income / net_patient_revenue END * 100 AS net_margin_pct,
-  CASE WHEN net_patient_revenue <> 0 THEN (net_income + depreciation_expense + interest_expense) / net_patient_revenue END * 100 AS ebitda_margin_pct
-FROM isw_j
-),
-cf AS (
-  SELECT c.provider_ccn, c.state_code, c.fiscal_year, i.net_income, i.depreciation_expense AS dep,
-    -(coalesce(c.accounts_receivable_net, 0) - coalesce(p.accounts_receivable_net, 0)) AS ch_ar,
-    -(coalesce(c.inventory, 0) - coalesce(p.inventory, 0)) AS ch_inv,
-    -(coalesce(c.prepaid_expenses, 0) - coalesce(p.prepaid_expenses, 0)) AS ch_pre,
-    coalesce(c.accounts_payable, 0) - coalesce(p.accounts_payable, 0) AS ch_ap,
-    coalesce(c.salaries_payable, 0) - coalesce(p.salaries_payable, 0) AS ch_acc,
-    (coalesce(c.other_current_liabilities, 0) - coalesce(p.other_current_liabilities, 0))
-      - (coalesce(c.total_other_assets, 0) - coalesce(p.total_other_assets, 0)) AS ch_other,
-    coalesce(c.total_ppe_net, 0) - coalesce(p.total_ppe_net, 0) AS d_ppe,
-    -(coalesce(c.investments, 0) - coalesce(p.investments, 0)) AS ch_invest,
-    coalesce(c.long_term_debt, 0) - coalesce(p.long_term_debt, 0) AS ch_ltd,
-    coalesce(c.short_term_debt, 0) - coalesce(p.short_term_debt, 0) AS ch_std,
-    coalesce(c.cash, 0) - coalesce(p.cash, 0) AS d_cash,
-    p.provider_ccn IS NOT NULL AS has_prior
-  FROM bsw c
-  LEFT JOIN bsw p ON p.provider_ccn = c.provider_ccn AND p.fiscal_year = c.fiscal_year - 1
-  LEFT JOIN isw i ON i.provider_ccn = c.provider_ccn AND i.fiscal_year = c.fiscal_year
-),
-cfs AS (
-  SELECT provider_ccn, state_code, fiscal_year, net_income, dep AS depreciation_and_amortization,
-    ch_ar AS change_in_accounts_receivable, ch_inv AS change_in_inventory, ch_pre AS change_in_prepaid_expenses,
-    ch_ap AS change_in_accounts_payable, ch_acc AS change_in_accrued_liabilities,
-    ch_other AS change_in_other_working_capital,
-    net_income + dep + ch_ar + ch_inv + ch_pre + ch_ap + ch_acc AS cash_flow_from_operations,
-    -(d_ppe + dep) AS capital_expenditures, ch_invest AS change_in_investments,
-    -(d_ppe + dep) + ch_invest AS cash_flow_from_investing,
-    ch_ltd AS change_in_long_term_debt, ch_std AS change_in_short_term_debt,
-    ch_ltd + ch_std AS cash_flow_from_financing, d_cash AS net_change_in_cash,
-    net_income + dep + ch_ar + ch_inv + ch_pre + ch_ap + ch_acc - (d_ppe + dep) AS free_cash_flow,
-    has_prior
-  FROM cf
-),
-vm AS (
-  SELECT i.provider_ccn, i.state_code, i.fiscal_year, i.net_patient_revenue, i.operating_income, i.net_income, i.ebitda,
-    b.total_assets, b.total_liabilities, b.total_fund_balances AS total_equity,
-    b.total_current_assets - b.total_current_liabilities AS net_working_capital,
-    c.cash_flow_from_operations AS operating_cash_flow, c.free_cash_flow,
-    i.operating_margin_pct AS operating_margin, i.net_margin_pct AS net_margin, i.ebitda_margin_pct AS ebitda_margin,
-    CASE WHEN b.total_assets <> 0 THEN i.net_income / b.total_assets END * 100 AS return_on_assets,
-    CASE WHEN b.total_fund_balances <> 0 THEN i.net_income / b.total_fund_balances END * 100 AS return_on_equity,
-    CASE WHEN b.total_current_liabilities <> 0 THEN b.total_current_assets / b.total_current_liabilities END AS current_ratio,
-    CASE WHEN b.total_current_liabilities <> 0
-         THEN (b.cash + b.temporary_investments + b.accounts_receivable_net) / b.total_current_liabilities END AS quick_ratio,
-    CASE WHEN i.total_operating_expenses / 365 <> 0 THEN b.cash / (i.total_operating_expenses / 365) END AS days_cash_on_hand,
-    CASE WHEN b.total_fund_balances <> 0 THEN b.total_liabilities / b.total_fund_balances END AS debt_to_equity,
-    CASE WHEN b.total_assets <> 0 THEN b.total_liabilities / b.total_assets END AS debt_to_assets,
-    CASE WHEN i.interest_expense <> 0 THEN i.ebitda / i.interest_expense END AS debt_service_coverage_ratio,
-    CASE WHEN b.total_assets <> 0 THEN i.net_patient_revenue / b.total_assets END AS asset_turnover,
-    CASE WHEN b.accounts_receivable_net <> 0 THEN i.net_patient_revenue / b.accounts_receivable_net END AS receivables_turnover,
-    CASE WHEN (CASE WHEN b.accounts_receivable_net <> 0 THEN i.net_patient_revenue / b.accounts_receivable_net END) <> 0
-         THEN 365.0 / (i.net_patient_revenue / b.accounts_receivable_net) END AS days_in_receivables,
-    CASE WHEN coalesce(pi.net_patient_revenue, 0) <> 0
-         THEN (i.net_patient_revenue - coalesce(pi.net_patient_revenue, 0)) / coalesce(pi.net_patient_revenue, 0) END * 100 AS revenue_growth_rate,
-    CASE WHEN coalesce(pi.ebitda, 0) <> 0
-         THEN (i.ebitda - coalesce(pi.ebitda, 0)) / coalesce(pi.ebitda, 0) END * 100 AS ebitda_growth_rate,
-    CASE WHEN coalesce(pb.total_assets, 0) <> 0
-         THEN (b.total_assets - coalesce(pb.total_assets, 0)) / coalesce(pb.total_assets, 0) END * 100 AS asset_growth_rate
-  FROM isw i
-  JOIN bsw b ON b.provider_ccn = i.provider_ccn AND b.fiscal_year = i.fiscal_year
-  LEFT JOIN isw pi ON pi.provider_ccn = i.provider_ccn AND pi.fiscal_year = i.fiscal_year - 1
-  LEFT JOIN bsw pb ON pb.provider_ccn = i.provider_ccn AND pb.fiscal_year = i.fiscal_year - 1
-  LEFT JOIN cfs c ON c.provider_ccn = i.provider_ccn AND c.fiscal_year = i.fiscal_year
 )

@@ -10,7 +10,7 @@ mst AS (
 ),
 pf AS (
   SELECT trim(prvdr_num) AS provider_ccn, * EXCLUDE (prvdr_num) FROM provider_file
-  WHERE prvdr_ctgry_cd LIKE '0%'
+  WHERE prvdr_ctgry_cd = '01'
   QUALIFY row_number() OVER (PARTITION BY trim(prvdr_num) ORDER BY prvdr_num) = 1
 ),
 dir AS (

@@ -1,2 +1 @@
-SELECT provider_ccn, fiscal_year, ar_days, expense_per_adjusted_discharge, medicare_ccr, bad_debt_charity_pct, net_receivables
-FROM ext
+SELECT * FROM ext

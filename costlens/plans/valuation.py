@@ -1,419 +1,281 @@
-"""Valuation views: wide statements, EBITDA, a cash-flow statement derived from
-consecutive balance sheets, valuation ratios, screens, scenarios and checks.
+"""Valuation of hospitals: yearly accounts, cash flows, ratios, screens and scenarios.
 
-Statements are pivoted from governed cells with conditional aggregates (one
-shuffle on provider-year). Year-over-year steps join a table to itself on
-``fiscal_year = prior.fiscal_year + 1``, an equi-join on provider and year,
-so a gap year never counts as the prior year.
+All amounts of a provider-year come from one aggregate over its governed
+cells. Year-on-year figures look at the row before it and count only when that
+row is exactly one year earlier, so a gap or a first year gives null, never a
+whole balance sheet as one year's movement.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from costlens.functions.ratios import growth_pct, pct, ratio
+
 PY = ["provider_ccn", "fiscal_year"]
 
-# Balance-sheet lines, as (name, line code). Amounts are totals over the fund
-# columns (general, specific purpose, endowment and plant fund).
-BALANCE_SHEET_LINES = [
-    ("cash", "00100"),
-    ("temporary_investments", "00200"),
-    ("notes_receivable", "00300"),
-    ("accounts_receivable_gross", "00400"),
-    ("other_receivable", "00500"),
-    ("allowance_doubtful_accounts", "00600"),
-    ("inventory", "00700"),
-    ("prepaid_expenses", "00800"),
-    ("other_current_assets", "00900"),
-    ("total_current_assets", "01100"),
-    ("land", "01200"),
-    ("land_improvements", "01300"),
-    ("buildings_gross", "01500"),
-    ("buildings_accumulated_depreciation", "01600"),
-    ("major_movable_equipment", "02000"),
-    ("equipment_accumulated_depreciation", "02100"),
-    ("total_ppe_net", "03000"),
-    ("investments", "03100"),
-    ("marketable_securities", "03200"),
-    ("total_other_assets", "03500"),
-    ("total_assets", "03600"),
-    ("accounts_payable", "03700"),
-    ("salaries_payable", "03800"),
-    ("payroll_taxes_payable", "03900"),
-    ("short_term_debt", "04000"),
-    ("deferred_income", "04100"),
-    ("other_current_liabilities", "04300"),
-    ("mortgage_payable", "04500"),
-    ("notes_payable", "04600"),
-    ("unsecured_loans", "04700"),
-    ("other_long_term_liabilities", "04900"),
-    ("total_long_term_liabilities", "05000"),
-    ("total_liabilities", "05100"),
-    ("general_fund_balance", "05200"),
-    ("specific_purpose_fund_balance", "05300"),
-    ("total_fund_balances", "05900"),
-    ("total_liabilities_and_equity", "06000"),
-]
-FUND_COLUMNS = ["00100", "00200", "00300", "00400"]
-# Current liabilities occupy lines 03700 to 04400.
-CURRENT_LIABILITY_LINES = ("03700", "04400")
-
-# Income-statement lines of worksheet G300000 column 00100, as (name, line code).
-INCOME_LINES = [
-    ("total_patient_revenue_gross", "00100"),
-    ("total_deductions_from_revenue", "00200"),
-    ("net_patient_revenue", "00300"),
-    ("total_operating_expenses", "00400"),
-    ("operating_income", "00500"),
-    ("investment_income", "00600"),
-    ("ehr_incentive_payments", "02100"),
-    ("other_nonoperating_income", "01800"),
-    ("total_other_income", "02500"),
-    ("other_expenses", "02800"),
-    ("net_income", "02900"),
-]
-EXTRA_INCOME_LINES = {"__l1500": "01500", "__l1700": "01700", "__l2200": "02200", "__l2450": "02450"}
+FUNDS = ("00100", "00200", "00300", "00400")
+GENERAL = ("00100",)
+
 
-# Depreciation: worksheet A700001 total line 20000 over columns 00900 to 01400.
-DEPRECIATION_SHEET, DEPRECIATION_LINE = "A700001", "20000"
-DEPRECIATION_COLUMNS = ["00900", "01000", "01100", "01200", "01300", "01400"]
-# Interest: worksheet A000000 line 11300 column 00300.
-INTEREST_SHEET, INTEREST_LINE, INTEREST_COLUMN = "A000000", "11300", "00300"
+class Amount(NamedTuple):
+    """Cells that add up to one yearly amount: lines ``first`` to ``last`` of a worksheet, in ``columns``."""
 
-VALUATION_WORKSHEETS = ["G000000", "G300000", DEPRECIATION_SHEET, INTEREST_SHEET]
+    worksheet: str
+    columns: tuple[str, ...]
+    first: str
+    last: str
 
+    @property
+    def cells(self) -> Column:
+        return (F.col("worksheet") == self.worksheet) & F.col("col_code").isin(*self.columns)
 
-def _pick(lines) -> list:
-    return [F.max(F.when(F.col("line_code") == code, F.col("cell_value"))).alias(name) for name, code in lines]
+    @property
+    def total(self) -> Column:
+        return F.sum(F.when(self.cells & F.col("line_code").between(self.first, self.last), F.col("cell_value")))
 
 
-def _fund_total(lines) -> list:
-    return [F.sum(F.when(F.col("line_code") == code, F.col("cell_value"))).alias(name) for name, code in lines]
+def _line(worksheet: str, columns: tuple[str, ...], line: str) -> Amount:
+    return Amount(worksheet, columns, line, line)
+
+
+# Lines of the balance sheet, over all funds.
+BALANCE_LINES = {
+    "cash": "00100", "temporary_investments": "00200", "receivables": "00400", "inventory": "00700",
+    "prepaid": "00800", "current_assets": "01100", "land": "01200", "fixed_assets": "03000",
+    "investments": "03100", "other_assets": "03500", "total_assets": "03600", "accounts_payable": "03700",
+    "salaries_payable": "03800", "short_term_debt": "04000", "other_current_liabilities": "04300",
+    "current_liabilities": "04400", "mortgage": "04500", "notes_payable": "04600", "unsecured_loans": "04700",
+    "other_long_term": "04900", "long_term_liabilities": "05000", "total_liabilities": "05100",
+    "general_fund_balance": "05200", "fund_balances": "05900", "liabilities_and_funds": "06000",
+}
+# Net amounts: a line and the contra line that reduces it.
+NET_LINES = {"receivables_net": ("00400", "00600"), "buildings_net": ("01500", "01600"), "equipment_net": ("02000", "02100")}
+BALANCE_COLUMNS = [
+    "cash", "temporary_investments", "receivables", "receivables_net", "inventory", "prepaid", "current_assets", "land",
+    "buildings_net", "equipment_net", *list(BALANCE_LINES)[7:],
+]
+
+# Income-statement lines, depreciation of all asset classes, and interest.
+INCOME = {
+    "patient_revenue": _line("G300000", GENERAL, "00300"),
+    "operating_expenses": _line("G300000", GENERAL, "00400"),
+    "operating_income": _line("G300000", GENERAL, "00500"),
+    "other_income": _line("G300000", GENERAL, "02500"),
+    "other_expenses": _line("G300000", GENERAL, "02800"),
+    "net_income": _line("G300000", GENERAL, "02900"),
+    "depreciation": Amount("A700001", ("00900",), "00100", "00900"),
+    "interest": _line("A000000", ("00300",), "11300"),
+}
+VALUATION_WORKSHEETS = ["G000000", "G300000", "A700001", "A000000"]
 
 
-def _nz_div(n, d) -> F.Column:
-    """n / d, null when d is null or 0."""
-    return F.when(d != 0, n / d)
+def yearly_amounts(cells: DataFrame, amounts: Mapping[str, Amount]) -> DataFrame:
+    """One row per provider-year with a column per amount; null where no cell was filed."""
+    used = reduce(or_, (a.cells for a in {(a.worksheet, a.columns): a for a in amounts.values()}.values()))
+    return cells.filter(used).groupBy(*PY).agg(*[a.total.alias(name) for name, a in amounts.items()])
+
+
+def with_changes(accounts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``before_<name>``: the amount of exactly the previous fiscal year, else null."""
+    years = Window.partitionBy("provider_ccn").orderBy("fiscal_year")
+    follows = F.lag("fiscal_year").over(years) == F.col("fiscal_year") - 1
+    return accounts.select("*", *[F.when(follows, F.lag(n).over(years)).alias(f"before_{n}") for n in names])
+
+
+def _rise(name: str) -> Column:
+    return F.col(name) - F.col(f"before_{name}")
 
 
 def balance_sheet_wide(cells: DataFrame) -> DataFrame:
-    """Named balance-sheet lines totalled over fund columns, with net amounts and a balance check."""
-    g = cells.filter((F.col("worksheet") == "G000000") & F.col("col_code").isin(FUND_COLUMNS))
-    lo, hi = CURRENT_LIABILITY_LINES
-    w = g.groupBy("provider_ccn", "state_code", "fiscal_year").agg(
-        *_fund_total(BALANCE_SHEET_LINES),
-        F.sum(F.when(F.col("line_code").between(lo, hi), F.col("cell_value"))).alias("total_current_liabilities"),
-    )
-    c = F.col
+    """Balance sheet of every provider-year by named line, over all funds, with net amounts and a balance check."""
+    sheet = cells.filter(F.col("worksheet") == "G000000")
+    of = lambda line: _line("G000000", FUNDS, line).total
+    net = lambda line, contra: of(line) - F.coalesce(F.abs(of(contra)), F.lit(0.0))
+    wide = sheet.groupBy(*PY).agg(
+        *[of(line).alias(name) for name, line in BALANCE_LINES.items()],
+        *[net(*lines).alias(name) for name, lines in NET_LINES.items()])
+    check = F.col("total_assets") - F.col("total_liabilities") - F.col("fund_balances")
+    return wide.select(*PY, *BALANCE_COLUMNS, check.alias("balance_check"))
 
-    def z(name):
-        return F.coalesce(c(name), F.lit(0.0))
 
-    return w.select(
-        "provider_ccn", "state_code", "fiscal_year",
-        *[c(n) for n, _ in BALANCE_SHEET_LINES], "total_current_liabilities",
-        (c("accounts_receivable_gross") + z("allowance_doubtful_accounts")).alias("accounts_receivable_net"),
-        (c("buildings_gross") - F.abs(z("buildings_accumulated_depreciation"))).alias("buildings_net"),
-        (c("major_movable_equipment") - F.abs(z("equipment_accumulated_depreciation"))).alias("equipment_net"),
-        (z("mortgage_payable") + z("notes_payable") + z("unsecured_loans")).alias("long_term_debt"),
-        (c("total_assets") - c("total_liabilities") - c("total_fund_balances")).alias("balance_check"),
-    )
+def _ebitda() -> Column:
+    return F.col("net_income") + F.col("depreciation") + F.coalesce("interest", F.lit(0.0))
 
 
 def income_statement_ebitda(cells: DataFrame) -> DataFrame:
-    """Wide income statement with depreciation, interest, EBITDA and margins."""
-    g3 = cells.filter((F.col("worksheet") == "G300000") & (F.col("col_code") == "00100"))
-    w = g3.groupBy("provider_ccn", "state_code", "fiscal_year").agg(
-        *_pick(INCOME_LINES), *_pick(EXTRA_INCOME_LINES.items()))
-    dep = cells.filter(
-        (F.col("worksheet") == DEPRECIATION_SHEET) & (F.col("line_code") == DEPRECIATION_LINE)
-        & F.col("col_code").isin(DEPRECIATION_COLUMNS)
-    ).groupBy(*PY).agg(F.sum("cell_value").alias("__dep"))
-    intr = cells.filter(
-        (F.col("worksheet") == INTEREST_SHEET) & (F.col("line_code") == INTEREST_LINE)
-        & (F.col("col_code") == INTEREST_COLUMN)
-    ).select(*PY, F.col("cell_value").alias("__int"))
-    j = w.join(dep, PY, "left").join(intr, PY, "left")
-    c = F.col
-    depreciation = F.coalesce(c("__dep"), F.lit(0.0))
-    interest = F.coalesce(c("__int"), F.lit(0.0))
-    ebitda = c("net_income") + depreciation + interest
-    npr = c("net_patient_revenue")
-    return j.select(
-        "provider_ccn", "state_code", "fiscal_year",
-        *[c(n) for n, _ in INCOME_LINES],
-        (c("__l1500") + c("__l1700")).alias("donations_and_grants"),
-        (c("__l2200") + c("__l2450")).alias("covid_relief_funds"),
-        depreciation.alias("depreciation_expense"),
-        interest.alias("interest_expense"),
-        ebitda.alias("ebitda"),
-        (_nz_div(c("operating_income"), npr) * 100).alias("operating_margin_pct"),
-        (_nz_div(c("net_income"), npr) * 100).alias("net_margin_pct"),
-        (_nz_div(ebitda, npr) * 100).alias("ebitda_margin_pct"),
-    )
-
-
-def _prior(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select("provider_ccn", (F.col("fiscal_year") + 1).alias("fiscal_year"),
-                     *[F.col(c).alias(f"p_{c}") for c in cols])
-
-
-def derived_cash_flow(bs: DataFrame, income: DataFrame) -> DataFrame:
-    """Cash-flow statement from this and the previous fiscal year's balance sheets and this year's income."""
-    cols = ["accounts_receivable_net", "inventory", "prepaid_expenses", "accounts_payable", "salaries_payable",
-            "other_current_liabilities", "total_other_assets", "total_ppe_net", "investments", "long_term_debt",
-            "short_term_debt", "cash"]
-    j = (
-        bs.select("provider_ccn", "state_code", "fiscal_year", *cols)
-        .join(_prior(bs, cols), PY, "left")
-        .join(income.select(*PY, "net_income", "depreciation_expense"), PY, "left")
-    )
-    c = F.col
+    """Income statement of every provider-year with EBITDA and margins.
 
-    def delta(name):
-        return F.coalesce(c(name), F.lit(0.0)) - F.coalesce(c(f"p_{name}"), F.lit(0.0))
-
-    ni, dep = c("net_income"), c("depreciation_expense")
-    ch_ar = -delta("accounts_receivable_net")
-    ch_inv = -delta("inventory")
-    ch_pre = -delta("prepaid_expenses")
-    ch_ap = delta("accounts_payable")
-    ch_acc = delta("salaries_payable")
-    ch_other = delta("other_current_liabilities") - delta("total_other_assets")
-    cfo = ni + dep + ch_ar + ch_inv + ch_pre + ch_ap + ch_acc
-    capex = -(delta("total_ppe_net") + dep)
-    ch_invest = -delta("investments")
-    ch_ltd = delta("long_term_debt")
-    ch_std = delta("short_term_debt")
-    return j.select(
-        "provider_ccn", "state_code", "fiscal_year", ni.alias("net_income"),
-        dep.alias("depreciation_and_amortization"),
-        ch_ar.alias("change_in_accounts_receivable"), ch_inv.alias("change_in_inventory"),
-        ch_pre.alias("change_in_prepaid_expenses"), ch_ap.alias("change_in_accounts_payable"),
-        ch_acc.alias("change_in_accrued_liabilities"), ch_other.alias("change_in_other_working_capital"),
-        cfo.alias("cash_flow_from_operations"),
-        capex.alias("capital_expenditures"), ch_invest.alias("change_in_investments"),
-        (capex + ch_invest).alias("cash_flow_from_investing"),
-        ch_ltd.alias("change_in_long_term_debt"), ch_std.alias("change_in_short_term_debt"),
-        (ch_ltd + ch_std).alias("cash_flow_from_financing"),
-        delta("cash").alias("net_change_in_cash"),
-        (cfo + capex).alias("free_cash_flow"),
-    )
-
-
-def valuation_metrics(income: DataFrame, bs: DataFrame, cash_flow: DataFrame) -> DataFrame:
-    """Margins, returns, liquidity, leverage, turnover and growth per provider-year."""
-    j = (
-        income.join(bs.drop("state_code"), PY)
-        .join(_prior(income, ["net_patient_revenue", "ebitda"]), PY, "left")
-        .join(_prior(bs, ["total_assets"]), PY, "left")
-        .join(cash_flow.select(*PY, "cash_flow_from_operations", "free_cash_flow"), PY, "left")
-    )
-    c = F.col
-    npr = c("net_patient_revenue")
-    ar_turn = _nz_div(npr, c("accounts_receivable_net"))
-
-    def growth(cur, prior):
-        p = F.coalesce(c(prior), F.lit(0.0))
-        return _nz_div(c(cur) - p, p) * 100
-
-    return j.select(
-        "provider_ccn", "state_code", "fiscal_year",
-        npr.alias("net_patient_revenue"), "operating_income", "net_income", "ebitda",
-        "total_assets", "total_liabilities", c("total_fund_balances").alias("total_equity"),
-        (c("total_current_assets") - c("total_current_liabilities")).alias("net_working_capital"),
-        c("cash_flow_from_operations").alias("operating_cash_flow"), "free_cash_flow",
-        c("operating_margin_pct").alias("operating_margin"),
-        c("net_margin_pct").alias("net_margin"),
-        c("ebitda_margin_pct").alias("ebitda_margin"),
-        (_nz_div(c("net_income"), c("total_assets")) * 100).alias("return_on_assets"),
-        (_nz_div(c("net_income"), c("total_fund_balances")) * 100).alias("return_on_equity"),
-        _nz_div(c("total_current_assets"), c("total_current_liabilities")).alias("current_ratio"),
-        _nz_div(c("cash") + c("temporary_investments") + c("accounts_receivable_net"),
-                c("total_current_liabilities")).alias("quick_ratio"),
-        _nz_div(c("cash"), c("total_operating_expenses") / 365).alias("days_cash_on_hand"),
-        _nz_div(c("total_liabilities"), c("total_fund_balances")).alias("debt_to_equity"),
-        _nz_div(c("total_liabilities"), c("total_assets")).alias("debt_to_assets"),
-        _nz_div(c("ebitda"), c("interest_expense")).alias("debt_service_coverage_ratio"),
-        _nz_div(npr, c("total_assets")).alias("asset_turnover"),
-        ar_turn.alias("receivables_turnover"),
-        _nz_div(F.lit(365.0), ar_turn).alias("days_in_receivables"),
-        growth("net_patient_revenue", "p_net_patient_revenue").alias("revenue_growth_rate"),
-        growth("ebitda", "p_ebitda").alias("ebitda_growth_rate"),
-        growth("total_assets", "p_total_assets").alias("asset_growth_rate"),
-    )
-
-
-# Screening thresholds: minimum net patient revenue, EBITDA, EBITDA margin (%),
-# current ratio; and the EBITDA multiple of the value estimate.
-SCREEN_MIN_REVENUE = 50_000_000.0
-SCREEN_MIN_EBITDA = 0.0
-SCREEN_MIN_EBITDA_MARGIN = 5.0
-SCREEN_MIN_CURRENT_RATIO = 1.0
-SCREEN_MULTIPLE = 8.0
-
-
-def quality_points(col: str, top: float, mid: float, higher_better: bool = True) -> F.Column:
-    c = F.col(col)
-    if higher_better:
-        return F.when(c > top, 2).when(c > mid, 1).otherwise(0)
-    return F.when(c < top, 2).when(c < mid, 1).otherwise(0)
-
-
-def valuation_screen(metrics: DataFrame, year: int | None = None,
-                     min_revenue: float = SCREEN_MIN_REVENUE, multiple: float = SCREEN_MULTIPLE) -> DataFrame:
-    """Hospitals passing the screen, with value at ``multiple`` x EBITDA and a 0-8 quality score."""
-    m = metrics if year is None else metrics.filter(F.col("fiscal_year") == year)
-    passed = m.filter(
-        (F.col("net_patient_revenue") > min_revenue) & (F.col("ebitda") > SCREEN_MIN_EBITDA)
-        & (F.col("ebitda_margin") > SCREEN_MIN_EBITDA_MARGIN) & (F.col("current_ratio") > SCREEN_MIN_CURRENT_RATIO)
-    )
-    score = (
-        quality_points("ebitda_margin", 12, 7) + quality_points("current_ratio", 2.0, 1.5)
-        + quality_points("days_cash_on_hand", 100, 50) + quality_points("debt_to_equity", 1.0, 2.0, False)
-    )
-    return passed.select(
-        "provider_ccn", "state_code", "fiscal_year",
-        (F.col("net_patient_revenue") / 1e6).alias("npr_millions"),
-        (F.col("ebitda") / 1e6).alias("ebitda_millions"),
-        "ebitda_margin", "operating_margin", "current_ratio", "debt_to_equity", "days_cash_on_hand",
-        (F.col("ebitda") * multiple / 1e6).alias("estimated_value_millions"),
-        score.cast("int").alias("financial_quality_score"),
-    )
-
-
-# Default scenario grid: revenue change %, expense change %, margin change
-# (percentage points) and EBITDA multiple.
-DEFAULT_SCENARIOS = [
-    (rev, exp, margin, mult)
-    for rev in (-10.0, -5.0, 0.0, 5.0, 10.0)
-    for exp in (-5.0, 0.0, 5.0)
-    for margin in (0.0, 2.0)
-    for mult in (6.0, 8.0, 10.0)
-]
+    EBITDA is net income before interest and depreciation; null where a
+    hospital filed no depreciation. No interest line means no interest.
+    """
+    income = yearly_amounts(cells, INCOME).filter(F.coalesce("patient_revenue", "operating_expenses", "net_income").isNotNull())
+    return income.withColumn("ebitda", _ebitda()).select(
+        "*", pct("operating_income", "patient_revenue").alias("operating_margin_pct"),
+        pct("net_income", "patient_revenue").alias("net_margin_pct"), pct("ebitda", "patient_revenue").alias("ebitda_margin_pct"))
 
 
-def valuation_sensitivity(income_wide: DataFrame, scenarios=None, base_multiple: float = 8.0) -> DataFrame:
-    """Every hospital's latest year crossed with a scenario grid of revenue, expense, margin and multiple.
+def valuation_accounts(cells: DataFrame) -> DataFrame:
+    """Income, balance sheet and cash flows of every provider-year, from one pass over the cells.
 
-    Operating income stands in for EBITDA. A margin change (percentage
-    points) sets operating income to the adjusted revenue times the
-    baseline margin plus the change. Scenarios are attached to each row as
-    an exploded literal array, so no join is planned.
+    Cash flows need the balance sheet of the previous fiscal year. Operations:
+    net income and depreciation less the growth of working capital without
+    cash. Investing: growth of long-lived assets, with the depreciation that hid
+    part of it. Financing: growth of long-term liabilities.
     """
-    scenarios = DEFAULT_SCENARIOS if scenarios is None else scenarios
-    latest = income_wide.withColumn(
-        "__latest", F.max("fiscal_year").over(Window.partitionBy("provider_ccn"))
-    ).filter(F.col("fiscal_year") == F.col("__latest"))
-    grid = F.array(*[
-        F.struct(F.lit(float(r)).alias("revenue_change_pct"), F.lit(float(e)).alias("expense_change_pct"),
-                 F.lit(float(m)).alias("margin_change_pts"), F.lit(float(x)).alias("multiple"))
-        for r, e, m, x in scenarios
-    ])
-    rows = latest.select(
-        "provider_ccn", "fiscal_year",
-        F.col("net_patient_revenue").alias("base_revenue"),
-        F.col("operating_expenses").alias("base_expenses"),
-        F.col("operating_income").alias("base_operating_income"),
-        F.explode(grid).alias("s"),
-    ).select("*", "s.*").drop("s")
-    c = F.col
-    adj_rev = c("base_revenue") * (1 + c("revenue_change_pct") / 100)
-    adj_exp_plain = c("base_expenses") * (1 + c("expense_change_pct") / 100)
-    base_margin = _nz_div(c("base_operating_income"), c("base_revenue")) * 100
-    adj_oi = F.when(c("margin_change_pts") != 0, adj_rev * (base_margin + c("margin_change_pts")) / 100) \
-        .otherwise(adj_rev - adj_exp_plain)
-    adj_exp = F.when(c("margin_change_pts") != 0, adj_rev - adj_oi).otherwise(adj_exp_plain)
-    out = rows.select(
-        "*", adj_rev.alias("adjusted_revenue"), adj_exp.alias("adjusted_expenses"),
-        adj_oi.alias("adjusted_operating_income"),
-    )
-    return out.select(
+    sheet = ("cash", "current_assets", "total_assets", "current_liabilities", "total_liabilities", "fixed_assets", "fund_balances")
+    amounts = INCOME | {name: _line("G000000", FUNDS, BALANCE_LINES[name]) for name in sheet}
+    amounts["receivables_gross"] = _line("G000000", FUNDS, "00400")
+    accounts = with_changes(
+        yearly_amounts(cells, amounts).withColumn("ebitda", _ebitda()), [*sheet[:5], "patient_revenue", "ebitda"])
+    working_capital = _rise("current_assets") - _rise("cash") - _rise("current_liabilities")
+    return accounts.select(
         "*",
-        c("adjusted_operating_income").alias("adjusted_ebitda"),
-        (c("adjusted_operating_income") * c("multiple")).alias("adjusted_value"),
-        (c("adjusted_operating_income") - c("base_operating_income")).alias("ebitda_change"),
-        (c("adjusted_operating_income") * c("multiple") - c("base_operating_income") * base_multiple)
-        .alias("value_change"),
-    )
-
-
-# EBITDA multiple ranges by size (certified beds), and revenue multiples when
-# EBITDA is negative: (label, min beds, max beds, low multiple, high multiple).
-EBITDA_MULTIPLE_RANGES = [
-    ("Regional (>200 beds)", 201, None, 7.0, 10.0),
-    ("Community (50-200 beds)", 50, 200, 5.0, 8.0),
-    ("Small rural (<50 beds)", 0, 49, 3.0, 6.0),
-]
-REVENUE_MULTIPLE_RANGE = ("Distressed (negative EBITDA)", 0.3, 0.7)
+        (F.col("net_income") + F.col("depreciation") - working_capital).alias("operating_cash"),
+        (_rise("current_assets") - _rise("total_assets") - F.col("depreciation")).alias("investing_cash"),
+        (_rise("total_liabilities") - _rise("current_liabilities")).alias("financing_cash"))
+
 
+def derived_cash_flow(accounts: DataFrame) -> DataFrame:
+    """Cash flow of every provider-year whose previous year has a balance sheet too."""
+    moved = F.col("operating_cash") + F.col("investing_cash") + F.col("financing_cash")
+    return accounts.filter(F.col("before_total_assets").isNotNull() & F.col("total_assets").isNotNull()).select(
+        *PY, "net_income", "depreciation", "operating_cash", "investing_cash", "financing_cash",
+        moved.alias("derived_change"), _rise("cash").alias("reported_change"))
 
-def value_range(income: DataFrame, beds: DataFrame) -> DataFrame:
-    """Low and high value estimates from size-based EBITDA multiples, or revenue multiples when EBITDA < 0.
 
-    ``beds`` holds provider_ccn and beds. Hospitals without a bed count get
-    no size band and no EBITDA-based range.
+def valuation_metrics(accounts: DataFrame) -> DataFrame:
+    """Margins, returns, liquidity, leverage, turnover, cash and growth of every provider-year with revenue.
+
+    Ratios are null where their base is missing or not positive.
     """
-    j = income.select(*PY, "net_patient_revenue", "ebitda").join(beds.select("provider_ccn", "beds"),
-                                                                   "provider_ccn", "left")
-    b = F.col("beds")
-    band = lo = hi = None
-    for label, mn, mx, low, high in EBITDA_MULTIPLE_RANGES:
-        cond = (b >= mn) if mx is None else b.between(mn, mx)
-        band = F.when(cond, label) if band is None else band.when(cond, label)
-        lo = F.when(cond, low) if lo is None else lo.when(cond, low)
-        hi = F.when(cond, high) if hi is None else hi.when(cond, high)
-    neg = F.col("ebitda") < 0
-    label, rlo, rhi = REVENUE_MULTIPLE_RANGE
-    return j.select(
-        *PY, "beds", "net_patient_revenue", "ebitda",
-        F.when(neg, F.lit(label)).otherwise(band).alias("size_band"),
-        F.when(neg, F.lit(rlo)).otherwise(lo).alias("multiple_low"),
-        F.when(neg, F.lit(rhi)).otherwise(hi).alias("multiple_high"),
-        F.when(neg, F.col("net_patient_revenue") * rlo).otherwise(F.col("ebitda") * lo).alias("value_low"),
-        F.when(neg, F.col("net_patient_revenue") * rhi).otherwise(F.col("ebitda") * hi).alias("value_high"),
-    )
-
-
-def cash_check(cash_flow: DataFrame, bs: DataFrame, warn: float = 100.0, fail: float = 1000.0) -> DataFrame:
-    """Cash movement derived from the three cash-flow sections against the balance-sheet cash change.
-
-    Only provider-years whose previous fiscal year has a balance sheet are
-    checked. Status: PASS below ``warn``, WARNING below ``fail``, else FAIL.
+    c = F.col
+    daily_cost = (c("operating_expenses") - F.coalesce("depreciation", F.lit(0.0))) / 365
+    measures = {
+        "operating_margin_pct": pct("operating_income", "patient_revenue"),
+        "net_margin_pct": pct("net_income", "patient_revenue"),
+        "ebitda_margin_pct": pct("ebitda", "patient_revenue"),
+        "return_on_assets_pct": pct("net_income", "total_assets"),
+        "return_on_equity_pct": pct("net_income", "fund_balances"),
+        "current_ratio": ratio("current_assets", "current_liabilities"),
+        "cash_ratio": ratio("cash", "current_liabilities"),
+        "days_cash": ratio("cash", daily_cost),
+        "days_receivable": ratio("receivables_gross", c("patient_revenue") / 365),
+        "liabilities_to_equity": ratio("total_liabilities", "fund_balances"),
+        "liabilities_to_assets": ratio("total_liabilities", "total_assets"),
+        "liabilities_to_ebitda": ratio("total_liabilities", "ebitda"),
+        "interest_cover": ratio("ebitda", "interest"),
+        "asset_turnover": ratio("patient_revenue", "total_assets"),
+        "fixed_asset_turnover": ratio("patient_revenue", "fixed_assets"),
+        "cash_conversion_pct": pct("operating_cash", "ebitda"),
+        "investment_rate_pct": pct(-c("investing_cash"), "patient_revenue"),
+        "revenue_growth_pct": growth_pct("patient_revenue", "before_patient_revenue"),
+        "ebitda_growth_pct": growth_pct("ebitda", "before_ebitda"),
+        "asset_growth_pct": growth_pct("total_assets", "before_total_assets"),
+    }
+    return accounts.filter(c("patient_revenue").isNotNull()).select(
+        *PY, "patient_revenue", "ebitda", *[value.alias(name) for name, value in measures.items()])
+
+
+# Points of the quality score: measure, lowest or highest good value, points. They add up to 8.
+QUALITY_FLOORS = [("ebitda_margin_pct", 8.0, 2), ("current_ratio", 1.5, 2), ("days_cash", 60.0, 2), ("revenue_growth_pct", 0.0, 1)]
+QUALITY_CEILINGS = [("liabilities_to_assets", 0.6, 1)]
+
+
+def valuation_screen(metrics: DataFrame, min_score: int = 4, multiple: float = 8.0) -> DataFrame:
+    """Profitable hospital years with a quality score of at least ``min_score`` of 8, valued at a multiple of EBITDA."""
+    won = [F.when(F.col(m) >= bound, points).otherwise(0) for m, bound, points in QUALITY_FLOORS]
+    won += [F.when(F.col(m) <= bound, points).otherwise(0) for m, bound, points in QUALITY_CEILINGS]
+    scored = metrics.filter(F.col("ebitda") > 0).withColumn("quality_score", sum(won, F.lit(0)))
+    return scored.filter(F.col("quality_score") >= min_score).select(
+        *PY, (F.col("ebitda") * multiple).alias("estimated_value"), "quality_score", "patient_revenue", "ebitda",
+        *[m for m, _, _ in QUALITY_FLOORS + QUALITY_CEILINGS])
+
+
+# Changes tried on every hospital: revenue and expenses in percent, margin in points, and the EBITDA multiple.
+REVENUE_CHANGES = (-10.0, -5.0, 0.0, 5.0, 10.0)
+EXPENSE_CHANGES = (-5.0, 0.0, 5.0)
+MARGIN_CHANGES = (0.0, 2.0)
+MULTIPLES = (6.0, 8.0, 10.0)
+
+
+def valuation_sensitivity(accounts: DataFrame) -> DataFrame:
+    """Income, EBITDA and value of every hospital's latest year under each combination of changes.
+
+    A margin change comes on top of the revenue and expense changes, as a
+    share of the changed revenue. Depreciation and interest stay as they are.
     """
-    derived = (F.col("cash_flow_from_operations") + F.col("cash_flow_from_investing")
-               + F.col("cash_flow_from_financing"))
-    prior = _prior(bs, ["cash"]).withColumn("__has_prior", F.lit(True))
-    j = cash_flow.select(*PY, derived.alias("calculated_cash_change")).join(
-        bs.select(*PY, "cash"), PY).join(prior, PY)
-    actual = F.coalesce(F.col("cash"), F.lit(0.0)) - F.coalesce(F.col("p_cash"), F.lit(0.0))
-    var = F.col("calculated_cash_change") - actual
-    a = F.abs(var)
-    return j.select(
-        *PY, "calculated_cash_change", actual.alias("actual_cash_change"), var.alias("variance"),
-        F.when(a < warn, "PASS").when(a < fail, "WARNING").otherwise("FAIL").alias("validation_status"),
-    )
-
-
-# Plausible ranges of valuation ratios: (metric, low, high).
-RATIO_RANGES = [
-    ("operating_margin", -50.0, 50.0),
-    ("ebitda_margin", -50.0, 50.0),
-    ("current_ratio", 0.0, 10.0),
-    ("debt_to_equity", 0.0, 20.0),
-]
+    latest = accounts.filter(F.col("ebitda").isNotNull()).groupBy("provider_ccn").agg(F.max_by(
+        F.struct("fiscal_year", "patient_revenue", "operating_expenses", "net_income", "ebitda"), "fiscal_year").alias("base"))
+    grid = latest.select("provider_ccn", "base.*")
+    for name, values in {"revenue_change_pct": REVENUE_CHANGES, "expense_change_pct": EXPENSE_CHANGES,
+                         "margin_change_points": MARGIN_CHANGES, "multiple": MULTIPLES}.items():
+        grid = grid.select("*", F.explode(F.array(*map(F.lit, values))).alias(name))
+    c = F.col
+    revenue = c("patient_revenue") * (1 + c("revenue_change_pct") / 100)
+    gain = (revenue - c("patient_revenue") - c("operating_expenses") * c("expense_change_pct") / 100
+            + revenue * c("margin_change_points") / 100)
+    return grid.withColumn("gain", gain).select(
+        *PY, "revenue_change_pct", "expense_change_pct", "margin_change_points", "multiple",
+        (c("net_income") + c("gain")).alias("adjusted_income"), (c("ebitda") + c("gain")).alias("adjusted_ebitda"),
+        ((c("ebitda") + c("gain")) * c("multiple")).alias("adjusted_value"))
+
+
+# EBITDA multiples by number of beds (from, low, high), and revenue multiples where EBITDA is negative.
+SIZE_MULTIPLES = [(201, 7.0, 10.0), (50, 5.0, 8.0), (0, 3.0, 6.0)]
+LOSS_MULTIPLES = (0.3, 0.7)
 
 
-def ratio_range_flags(metrics: DataFrame, rules=None) -> DataFrame:
-    """Provider-years with at least one ratio outside its plausible range, each ratio flagged."""
-    rules = RATIO_RANGES if rules is None else rules
-    flags, any_out = [], None
-    for metric, lo, hi in rules:
-        out = (F.col(metric) < lo) | (F.col(metric) > hi)
-        flags += [F.col(metric), F.when(out, "OUT_OF_RANGE").otherwise("OK").alias(f"{metric}_flag")]
-        o = F.coalesce(out, F.lit(False))
-        any_out = o if any_out is None else any_out | o
-    return metrics.filter(any_out).select("provider_ccn", "fiscal_year", "state_code", *flags)
+def value_range(accounts: DataFrame, beds: DataFrame) -> DataFrame:
+    """Low and high value of every provider-year: EBITDA times a multiple by size, or a share of revenue after a loss.
+
+    ``beds`` holds provider_ccn and beds. Without a bed count only loss-making
+    years get a value.
+    """
+    valued = accounts.filter(F.col("ebitda").isNotNull()).select(*PY, "patient_revenue", "ebitda").join(beds, "provider_ccn", "left")
+    loss = F.col("ebitda") < 0
+    by_size = lambda i: F.coalesce(*[F.when(F.col("beds") >= size[0], size[i]) for size in SIZE_MULTIPLES])
+    chosen = lambda i: F.when(loss, F.lit(LOSS_MULTIPLES[i])).otherwise(by_size(i + 1))
+    base = F.when(loss, F.col("patient_revenue")).otherwise(F.col("ebitda"))
+    return valued.select(
+        "*", F.when(loss, "revenue").otherwise("ebitda").alias("valued_by"), chosen(0).alias("low_multiple"), chosen(1).alias("high_multiple"),
+        (base * chosen(0)).alias("low_value"), (base * chosen(1)).alias("high_value"))
+
+
+def cash_check(cells: DataFrame, warn: float = 100.0, fail: float = 1000.0) -> DataFrame:
+    """Cash movement derived from income and the general fund's balance sheets against the change in its cash.
+
+    Operating, investing and financing flows together are net income less the
+    growth of all assets but cash, plus the growth of liabilities. Status by the
+    size of the difference: PASS below ``warn``, WARNING below ``fail``, else FAIL.
+    """
+    sheet = ("cash", "total_assets", "total_liabilities")
+    amounts = {name: _line("G000000", GENERAL, BALANCE_LINES[name]) for name in sheet} | {"net_income": INCOME["net_income"]}
+    years = with_changes(yearly_amounts(cells, amounts), sheet)
+    derived = F.col("net_income") - (_rise("total_assets") - _rise("cash")) + _rise("total_liabilities")
+    gap = F.abs("variance")
+    return years.select(*PY, derived.alias("derived_change"), _rise("cash").alias("actual_change")).filter(
+        F.col("derived_change").isNotNull()).withColumn("variance", F.col("derived_change") - F.col("actual_change")).withColumn(
+        "status", F.when(gap < warn, "PASS").when(gap < fail, "WARNING").otherwise("FAIL"))
+
+
+# Plausible ranges of ratios; values outside point to filing errors.
+PLAUSIBLE = {
+    "operating_margin_pct": (-50.0, 50.0), "ebitda_margin_pct": (-50.0, 50.0),
+    "current_ratio": (0.0, 10.0), "liabilities_to_equity": (0.0, 20.0),
+}
+
+
+def ratio_range_flags(metrics: DataFrame, plausible: Mapping[str, tuple[float, float]] = PLAUSIBLE) -> DataFrame:
+    """One row per provider-year and ratio that lies outside its plausible range."""
+    outside = F.array(*[
+        F.struct(F.lit(name).alias("ratio"), F.col(name).alias("value"), F.lit(low).alias("lowest"), F.lit(high).alias("highest"))
+        for name, (low, high) in plausible.items()])
+    found = metrics.select(*PY, F.explode(outside).alias("r")).select(*PY, "r.*")
+    return found.filter(~F.col("value").between(F.col("lowest"), F.col("highest")))

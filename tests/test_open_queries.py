@@ -39,25 +39,24 @@ def test_expense_categories_match_the_first_listed_rule(spark):
     assert got == [brute(x) for x in lines]
 
 
+ACCOUNTS = ("provider_ccn string, fiscal_year int, patient_revenue double, operating_expenses double, "
+            "net_income double, ebitda double")
+
+
 def test_sensitivity_arithmetic(spark):
-    inc = spark.createDataFrame(
-        [("010001", 2022, 100.0, 90.0, 10.0), ("010001", 2023, 200.0, 180.0, 20.0)],
-        "provider_ccn string, fiscal_year int, net_patient_revenue double, operating_expenses double, "
-        "operating_income double")
-    rows = valuation_sensitivity(inc, scenarios=[(10.0, 0.0, 0.0, 8.0), (0.0, 0.0, 2.0, 10.0)]).collect()
-    assert {r.fiscal_year for r in rows} == {2023}
-    plain = next(r for r in rows if r.margin_change_pts == 0.0)
-    assert abs(plain.adjusted_revenue - 220.0) < 1e-9 and abs(plain.adjusted_operating_income - 40.0) < 1e-9
-    assert abs(plain.adjusted_value - 320.0) < 1e-9 and abs(plain.value_change - (320.0 - 160.0)) < 1e-9
-    margin = next(r for r in rows if r.margin_change_pts == 2.0)
-    assert abs(margin.adjusted_operating_income - 24.0) < 1e-9 and abs(margin.adjusted_expenses - 176.0) < 1e-9
+    accounts = spark.createDataFrame([("a", 2022, 1.0, 1.0, 1.0, 1.0), ("a", 2023, 200.0, 180.0, 20.0, 30.0)], ACCOUNTS)
+    rows = {(r.revenue_change_pct, r.expense_change_pct, r.margin_change_points, r.multiple): r
+            for r in valuation_sensitivity(accounts).collect()}
+    assert len(rows) == 90 and {r.fiscal_year for r in rows.values()} == {2023}
+    same, better = rows[0.0, 0.0, 0.0, 8.0], rows[10.0, 5.0, 2.0, 10.0]
+    assert (same.adjusted_income, same.adjusted_ebitda, same.adjusted_value) == (20.0, 30.0, 240.0)
+    assert abs(better.adjusted_ebitda - (30 + 20 - 9 + 4.4)) < 1e-9 and abs(better.adjusted_value - 454.0) < 1e-9
 
 
 def test_value_ranges_by_size_and_sign(spark):
-    inc = spark.createDataFrame(
-        [("a", 2023, 1000.0, 100.0), ("b", 2023, 1000.0, 100.0), ("c", 2023, 1000.0, -5.0), ("d", 2023, 1.0, 1.0)],
-        "provider_ccn string, fiscal_year int, net_patient_revenue double, ebitda double")
+    accounts = spark.createDataFrame([(p, 2023, 1000.0, 0.0, 0.0, e) for p, e in
+                                      [("a", 100.0), ("b", 100.0), ("c", -5.0), ("d", 1.0)]], ACCOUNTS)
     beds = spark.createDataFrame([("a", 250), ("b", 30), ("c", 120)], "provider_ccn string, beds int")
-    got = {r.provider_ccn: (r.multiple_low, r.multiple_high, r.value_low) for r in value_range(inc, beds).collect()}
+    got = {r.provider_ccn: (r.low_multiple, r.high_multiple, r.low_value) for r in value_range(accounts, beds).collect()}
     assert got["a"] == (7.0, 10.0, 700.0) and got["b"] == (3.0, 6.0, 300.0)
     assert got["c"] == (0.3, 0.7, 300.0) and got["d"] == (None, None, None)

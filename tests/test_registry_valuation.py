@@ -91,19 +91,47 @@ def test_balance_check_statuses(spark):
     assert status == {"010002": "PASS", "010003": "WARNING", "010004": "FAIL"}
 
 
-def test_cash_flow_uses_exact_prior_year(spark):
-    rows = [
-        ("010001", 2019, "G000000", "00100", "00100", 100.0),
-        ("010001", 2020, "G000000", "00100", "00100", 150.0),
-        ("010001", 2022, "G000000", "00100", "00100", 400.0),
-        ("010001", 2020, "G300000", "02900", "00100", 50.0),
-    ]
-    c = cells(spark, rows)
-    cf = va.derived_cash_flow(va.balance_sheet_wide(c), va.income_statement_ebitda(c))
-    got = {r.fiscal_year: r.net_change_in_cash for r in cf.collect()}
-    assert got == {2019: 100.0, 2020: 50.0, 2022: 400.0}
-    inc = {r.fiscal_year: (r.interest_expense, r.ebitda) for r in va.income_statement_ebitda(c).collect()}
-    assert inc == {2020: (0.0, 50.0)}
+def year(y, cash, current, assets, owed_soon, owed, income=None, depreciation=None, revenue=None):
+    """Made-up cells of one hospital year."""
+    sheet = {"00100": cash, "01100": current, "03600": assets, "04400": owed_soon, "05100": owed}
+    out = [("010001", y, "G000000", line, "00100", v) for line, v in sheet.items()]
+    flows = [("G300000", "02900", "00100", income), ("G300000", "00300", "00100", revenue)]
+    # depreciation is filed by asset class: two classes of equal size here
+    flows += [("A700001", line, "00900", depreciation / 2) for line in ("00100", "00300") if depreciation is not None]
+    return out + [("010001", y, *f) for f in flows if f[3] is not None]
+
+
+YEARS = [
+    *year(2019, 100.0, 300.0, 1000.0, 200.0, 600.0, 10.0, 20.0, 500.0),
+    *year(2020, 150.0, 400.0, 1200.0, 220.0, 700.0, 50.0, 40.0, 600.0),
+    *year(2022, 400.0, 900.0, 2000.0, 300.0, 900.0, 70.0, None, 900.0),
+]
+
+
+def test_cash_flow_needs_the_previous_fiscal_year(spark):
+    flows = va.derived_cash_flow(va.valuation_accounts(cells(spark, YEARS))).collect()
+    assert [r.fiscal_year for r in flows] == [2020]  # 2019 is the first year, 2022 follows a gap
+    r = flows[0]
+    # 50 + 40 - (100 - 50 - 20); -(200 - 100) - 40; 100 - 20
+    assert (r.operating_cash, r.investing_cash, r.financing_cash) == (60.0, -140.0, 80.0)
+    assert r.derived_change == 0.0 and r.reported_change == 50.0
+    check = va.cash_check(cells(spark, YEARS)).collect()
+    assert [(c.fiscal_year, c.derived_change, c.variance, c.status) for c in check] == [(2020, 0.0, -50.0, "PASS")]
+
+
+def test_ebitda_and_growth(spark):
+    c = cells(spark, [*YEARS, ("010001", 2020, "A000000", "11300", "00300", 5.0)])
+    income = {r.fiscal_year: (r.depreciation, r.interest, r.ebitda) for r in va.income_statement_ebitda(c).collect()}
+    assert income == {2019: (20.0, None, 30.0), 2020: (40.0, 5.0, 95.0), 2022: (None, None, None)}
+    metrics = {r.fiscal_year: r for r in va.valuation_metrics(va.valuation_accounts(c)).collect()}
+    assert metrics[2019].revenue_growth_pct is None and metrics[2022].revenue_growth_pct is None
+    assert abs(metrics[2020].revenue_growth_pct - 20.0) < 1e-9 and metrics[2020].interest_cover == 19.0
+
+
+def test_metrics_read_the_cells_once(spark, sf001):
+    from costlens import jobs
+    plan = jobs.valuation_metrics(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("cell_value") and plan.count("Relation [") == 2  # cells and report headers
 
 
 def test_hospital_type_sql_function(spark):
