@@ -13,11 +13,13 @@ from costlens.model import CostReportData
 from costlens.plans import accounts as ac
 from costlens.plans import analytics as an
 from costlens.plans import benchmarks as bm
+from costlens.plans import books as bk
 from costlens.plans import cells as cl
 from costlens.plans import expenses as ex
 from costlens.plans import kpi_terms as kt
 from costlens.plans import kpis as kp
 from costlens.plans import master as ms
+from costlens.plans import outlook as ol
 from costlens.plans import quality as qa
 from costlens.plans import registry as rg
 from costlens.plans import scorecard as sc
@@ -211,6 +213,17 @@ def hospital_master(spark: SparkSession, folder: str) -> DataFrame:
     return _data(spark, folder).master
 
 
+def master_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Completeness of every master row before the provider file enriches it."""
+    return ms.master_completeness(_data(spark, folder).master)
+
+
+def address_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Address periods of every hospital, showing relocations."""
+    d = _data(spark, folder)
+    return ms.address_history(d.latest_report, d.identification)
+
+
 def identifier_history(spark: SparkSession, folder: str) -> DataFrame:
     """Change log of NPI and control type across fiscal years."""
     return _data(spark, folder).history
@@ -488,11 +501,54 @@ def load_expense_detail(spark: SparkSession, folder: str) -> DataFrame:
     return ex.load_expense_detail(_data(spark, folder).latest_cells_of(["A000000"]))
 
 
+def expense_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Final adjusted expenses of every hospital year by category, largest first."""
+    return ex.expense_by_category(load_expense_detail(spark, folder))
+
+
 def utilization_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Census, occupancy, length of stay and revenue and cost per day and discharge."""
     return ex.utilization_kpis(_data(spark, folder).latest_cells_of(ex.UTILIZATION_WORKSHEETS))
 
 
+# outlook
+def benchmark_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hospital's latest KPIs beside the benchmarks of its four peer groups."""
+    d = _data(spark, folder)
+    return ol.benchmark_levels(d.extended_kpis, d.metadata, d.benchmarks)
+
+
+def kpi_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """KPIs that slipped into a worse peer quartile since the previous reported year."""
+    return ol.kpi_alerts(_data(spark, folder).quartiles)
+
+
+def kpi_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hospital KPI projected one year ahead from its recent values."""
+    return ol.kpi_forecast(_data(spark, folder).extended_kpis)
+
+
+# statement books
+def statement_book(spark: SparkSession, folder: str) -> DataFrame:
+    """All statements with one row per cell and one column per fiscal year."""
+    d = _data(spark, folder)
+    return bk.statement_book({
+        "revenue": d.patient_revenue, "income": d.revenue_expenses, "fund_balance": d.fund_balance_changes,
+        "costs": d.costs_a000, "cost_allocation": d.costs_b100})
+
+
+def statement_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, fund-balance and cost totals by up to three label levels."""
+    d = _data(spark, folder)
+    return bk.statement_totals({"revenue": d.patient_revenue, "fund_balance": d.fund_balance_changes, "costs": d.costs_a000}, d.code_names)
+
+
+def labelled_worksheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every worksheet rolled to parent lines, with readable row and column labels."""
+    d = _data(spark, folder)
+    return bk.labelled_worksheets(cl.rolled_latest_cells(d.report_cells, d.cost_reports), d.code_names)
+
+
 # valuation
 def _accounts(spark: SparkSession, folder: str) -> DataFrame:
     return va.valuation_accounts(_data(spark, folder).latest_cells_of(va.VALUATION_WORKSHEETS))

@@ -2,87 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from costlens.functions.ratios import ratio
+
 PY = ["provider_ccn", "fiscal_year"]
 
-# Expense categories of the expense trial balance by line code: (category,
-# description, category type, line codes or inclusive (low, high) code ranges).
-# The first category whose codes contain the line wins; other lines are 'Other'.
+# Expense categories by line code of the expense trial balance: name, type, and the lines as single codes or
+# (first, last) ranges. Other lines are 'Other'.
 EXPENSE_CATEGORIES = [
-    ("Capital_Costs", "Building and Equipment Capital Costs", "Capital", ["00100", "00200", "00300"]),
-    ("Administrative_General", "Administrative and General", "General_Service", ["00500"]),
-    ("Employee_Benefits", "Employee Benefits", "General_Service", ["00400"]),
-    ("Plant_Operations", "Maintenance, Plant Operation, Laundry, Housekeeping", "General_Service",
-     ["00600", "00700", "00800", "00900"]),
-    ("Dietary_Cafeteria", "Dietary and Cafeteria", "General_Service", ["01000", "01100"]),
-    ("Nursing_Administration", "Nursing Administration", "General_Service", ["01300"]),
-    ("Medical_Records_Social", "Medical Records and Social Services", "General_Service", ["01600", "01700"]),
-    ("Inpatient_Routine", "Inpatient Routine Services (General, ICU, Subproviders)", "Revenue_Producing",
-     [("03000", "04699")]),
-    ("Radiology", "Radiology (Diagnostic, Therapeutic, CT, MRI, Nuclear)", "Ancillary",
-     ["05000", "05100", "05200", "05300", "05400"]),
-    ("Laboratory", "Laboratory (Clinical, Pathology)", "Ancillary", ["05500", "05600"]),
-    ("Blood_Storage", "Blood Storage and Processing", "Ancillary", ["05700", "05800"]),
-    ("Operating_Room", "Operating Room and Recovery Room", "Ancillary", ["06000", "06100"]),
-    ("Anesthesiology", "Anesthesiology", "Ancillary", ["06200"]),
-    ("Cardiology", "Cardiology and Cardiac Catheterization", "Ancillary", ["06400", "06500"]),
-    ("Emergency", "Emergency Services", "Outpatient", ["09100"]),
-    ("Pharmacy", "Pharmacy", "Ancillary", ["06800"]),
-    ("Physical_Therapy", "Physical Therapy", "Ancillary", ["07000"]),
-    ("Occupational_Therapy", "Occupational Therapy", "Ancillary", ["07100"]),
-    ("Speech_Pathology", "Speech Pathology", "Ancillary", ["07200"]),
-    ("Medical_Education", "Interns, Residents, and Education Programs", "Medical_Education",
-     ["02100", "02200", "02300"]),
-    ("Other_Outpatient", "Clinics, RHC, FQHC, Observation", "Outpatient",
-     ["08800", "08900", "09000", "09200", "09300"]),
-    ("Other_Reimbursable", "Dialysis, Ambulance, DME, Home Health", "Other_Reimbursable", [("09400", "10199")]),
+    ("Buildings and equipment", "Capital", ["00100", "00200", "00300"]),
+    ("Staff benefits", "Support", ["00400"]),
+    ("Administration", "Support", ["00500"]),
+    ("Plant and housekeeping", "Support", [("00600", "00900")]),
+    ("Food service", "Support", ["01000", "01100"]),
+    ("Nursing management", "Support", ["01300"]),
+    ("Records and social work", "Support", ["01600", "01700"]),
+    ("Training of staff", "Teaching", ["02100", "02200", "02300"]),
+    ("Inpatient care", "Inpatient", [("03000", "04699")]),
+    ("Imaging", "Ancillary", ["05000", "05100", "05200", "05300", "05400"]),
+    ("Laboratory", "Ancillary", ["05500", "05600"]),
+    ("Blood", "Ancillary", ["05700", "05800"]),
+    ("Surgery", "Ancillary", ["06000", "06100"]),
+    ("Anaesthesia", "Ancillary", ["06200"]),
+    ("Heart care", "Ancillary", ["06400", "06500"]),
+    ("Drugs", "Ancillary", ["06800"]),
+    ("Physical therapy", "Ancillary", ["07000"]),
+    ("Occupational therapy", "Ancillary", ["07100"]),
+    ("Speech therapy", "Ancillary", ["07200"]),
+    ("Clinics and observation", "Outpatient", ["08800", "08900", "09000", "09200", "09300"]),
+    ("Emergency", "Outpatient", ["09100"]),
+    ("Home care, dialysis and transport", "Other services", [("09400", "10199")]),
 ]
 
-# Expense columns of the trial balance and their descriptions.
-EXPENSE_COLUMNS = {"00300": "Total_Before_Adjustments", "00700": "Final_Adjusted"}
+# Expense columns of the trial balance.
+AMOUNT_KINDS = {"00300": "Total_Before_Adjustments", "00700": "Final_Adjusted"}
+# Lines that repeat the sum of the others.
+TOTAL_LINES = ["11800", "20000"]
 
 
-def _category_match(codes) -> F.Column:
+def expense_category() -> Column:
+    """Category of a line code as a struct of ``category`` and ``category_type``, without a join."""
     line = F.col("line_code")
-    singles = [c for c in codes if isinstance(c, str)]
-    cond = line.isin(singles) if singles else F.lit(False)
-    for lo, hi in (c for c in codes if not isinstance(c, str)):
-        cond = cond | line.between(lo, hi)
-    return cond
-
-
-def expense_category_columns() -> list[F.Column]:
-    """Category, description and type of a line code as column expressions (no join)."""
-    out = []
-    for idx, default in enumerate(["Other", "Other Expenses", "Other"]):
-        expr = None
-        for entry in EXPENSE_CATEGORIES:
-            cond = _category_match(entry[3])
-            expr = F.when(cond, entry[idx]) if expr is None else expr.when(cond, entry[idx])
-        out.append(expr.otherwise(default))
-    return out
+    named = lambda name, kind: F.struct(F.lit(name).alias("category"), F.lit(kind).alias("category_type"))
+    holds = lambda code: line == code if isinstance(code, str) else line.between(*code)
+    matches = [F.when(reduce(or_, map(holds, codes)), named(name, kind)) for name, kind, codes in EXPENSE_CATEGORIES]
+    return F.coalesce(*matches, named("Other", "Other"))
 
 
 def load_expense_detail(cells: DataFrame) -> DataFrame:
-    """Expense columns 00300 and 00700 of the trial balance, non-zero, tagged with a category."""
-    a = cells.filter((F.col("worksheet") == "A000000") & F.col("col_code").isin(list(EXPENSE_COLUMNS))
-                     & (F.col("cell_value") != 0))
-    desc = F.create_map(*[x for k, v in EXPENSE_COLUMNS.items() for x in (F.lit(k), F.lit(v))])
-    cat, cat_desc, cat_type = expense_category_columns()
-    return a.select(
-        "provider_ccn", "state_code", "fiscal_year", "report_id", "line_code", "col_code",
-        desc[F.col("col_code")].alias("column_description"),
-        cat.alias("expense_category"), cat_desc.alias("category_description"), cat_type.alias("category_type"),
-        "cell_value",
-    )
-
-
-def expense_by_category(detail: DataFrame, col_code: str = "00700") -> DataFrame:
-    """Expense totals per provider-year and category for one column, with the number of lines."""
-    return detail.filter(F.col("col_code") == col_code).groupBy(*PY, "expense_category", "category_type").agg(
-        F.sum("cell_value").alias("total"), F.count_distinct("line_code").alias("lines"))
+    """Non-zero expenses of the trial balance, before and after adjustments, tagged with a category."""
+    sheet = cells.filter((F.col("worksheet") == "A000000") & F.col("col_code").isin(*AMOUNT_KINDS) & (F.col("cell_value") != 0))
+    kind = F.coalesce(*[F.when(F.col("col_code") == code, name) for code, name in AMOUNT_KINDS.items()])
+    return sheet.withColumn("c", expense_category()).select(
+        "provider_ccn", "state_code", "fiscal_year", "report_id", "line_code", "col_code", kind.alias("amount_kind"), "c.*", "cell_value")
+
+
+def expense_by_category(detail: DataFrame) -> DataFrame:
+    """Final adjusted expenses of every provider-year by category, with shares, totals by type and ranks."""
+    final = detail.filter((F.col("amount_kind") == "Final_Adjusted") & ~F.col("line_code").isin(TOTAL_LINES))
+    totals = final.groupBy(*PY, "category", "category_type").agg(F.sum("cell_value").alias("total"))
+    year = Window.partitionBy(*PY)
+    return totals.select(
+        *PY, "category", "category_type", "total", F.sum("total").over(Window.partitionBy(*PY, "category_type")).alias("type_total"),
+        ratio("total", F.sum("total").over(year), 100.0, guard="nonzero").alias("share_pct"), F.rank().over(year.orderBy(F.desc("total"))).alias("rank"))
 
 
 # Statistics cells of worksheet S300001 (line 01400 is the all-patients total

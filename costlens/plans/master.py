@@ -324,3 +324,31 @@ def export_master(master: DataFrame, folder: str) -> None:
 
     write_csv(master, f"{folder}/hospital_master", ["provider_ccn"])
     write_csv(master.filter(F.col("status") == "Active"), f"{folder}/active_hospitals", ["provider_ccn"])
+
+
+def master_completeness(master: DataFrame) -> DataFrame:
+    """Score of the identity fields each master row has before the provider file adds name, address and beds."""
+    known = {"npi": F.col("npi").isNotNull(), "control_type": F.col("control_type").isNotNull(),
+             "state_code": F.col("state_code").isNotNull(), "hospital_type": F.col("hospital_type") != "Unknown"}
+    points = {"npi": 15, "control_type": 10, "state_code": 10, "hospital_type": 10}
+    return master.select("provider_ccn", (sum((F.when(known[c], p).otherwise(0) for c, p in points.items()), F.lit(100)) / 2).alias("score"))
+
+
+ADDRESS = ["street", "city", "state", "zip"]
+
+
+def address_history(latest_report: DataFrame, identification: DataFrame) -> DataFrame:
+    """Periods in which each hospital kept one address, from the identification of its governing reports.
+
+    Addresses are equal when they agree but for case and white space. Years
+    without an address neither end nor start a period.
+    """
+    years = Window.partitionBy("provider_ccn").orderBy("fiscal_year")
+    plain = F.array(*[F.lower(F.trim(F.regexp_replace(c, r"\s+", " "))) for c in ADDRESS])
+    known = latest_report.join(identification, "report_id").filter(F.coalesce(*ADDRESS).isNotNull()).select(
+        "provider_ccn", "fiscal_year", *ADDRESS, plain.alias("plain"))
+    moved = known.withColumn("moved", (~F.col("plain").eqNullSafe(F.lag("plain").over(years))).cast("int"))
+    periods = moved.withColumn("period", F.sum("moved").over(years)).groupBy("provider_ccn", "period").agg(
+        F.min("fiscal_year").alias("from_year"), F.max("fiscal_year").alias("to_year"), F.min_by(F.struct(*ADDRESS), "fiscal_year").alias("a"))
+    last = F.max("period").over(Window.partitionBy("provider_ccn"))
+    return periods.select("provider_ccn", "from_year", "to_year", "a.*", (F.col("period") == last).alias("is_current"))

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from costlens.plans.accounts import PARTS, compose_account_name, split_account
-from costlens.plans.expenses import EXPENSE_CATEGORIES, expense_category_columns
+from costlens.plans.expenses import EXPENSE_CATEGORIES, expense_category
 from costlens.plans.valuation import value_range, valuation_sensitivity
 
 
@@ -27,10 +27,10 @@ def test_account_names_round_trip(spark):
 def test_expense_categories_match_the_first_listed_rule(spark):
     lines = ["00100", "00500", "03000", "04699", "04700", "05600", "09100", "09400", "10199", "10200", "07300"]
     df = spark.createDataFrame([(x,) for x in lines], "line_code string")
-    got = [r[0] for r in df.select(expense_category_columns()[0]).collect()]
+    got = [r[0] for r in df.select(expense_category()["category"]).collect()]
 
     def brute(line):
-        for name, _, _, codes in EXPENSE_CATEGORIES:
+        for name, _, codes in EXPENSE_CATEGORIES:
             for c in codes:
                 if (isinstance(c, str) and c == line) or (not isinstance(c, str) and c[0] <= line <= c[1]):
                     return name
