@@ -695,8 +695,9 @@ def parse_account_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def income_statement_long(spark: SparkSession, folder: str) -> DataFrame:
-    """Income-statement cells with line names, sections and key-metric flags."""
-    return st.income_statement_long(_data(spark, folder).latest_cells_of([st.REVENUE_EXPENSES]))
+    """Income-statement cells with line names, sections and a flag for totals."""
+    d = _data(spark, folder)
+    return st.income_statement_long(d.latest_cells_of([st.REVENUE_EXPENSES]), d.code_names)
 
 
 STATEMENT_TABLES = {

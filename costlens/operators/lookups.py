@@ -7,13 +7,12 @@ reads and Parquet row-group statistics skip the rest.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlens.functions.codes import hospital_type, normalize_ccn, state_of_ccn
-from costlens.functions.labels import format_compact
+from costlens.functions.codes import normalize_ccn, state_of_ccn
 
 
 def kpis_for(kpis: DataFrame, ccn: str, year: int | None = None) -> DataFrame:
@@ -24,59 +23,11 @@ def kpis_for(kpis: DataFrame, ccn: str, year: int | None = None) -> DataFrame:
     return df.orderBy(F.col("fiscal_year").desc())
 
 
-def statement_for(statement: DataFrame, ccn: str, years: Sequence[int] | None = None) -> DataFrame:
-    """Statement rows of one provider for some years, ordered by year, line and column."""
-    df = statement.filter(F.col("provider_ccn") == ccn)
-    if years:
-        df = df.filter(F.col("fiscal_year").isin(list(years)))
-    return df.orderBy("fiscal_year", "line_code", "col_code")
-
-
 def summary_lines(df: DataFrame) -> DataFrame:
     """Summary lines only: line and column codes ending in '00'."""
     return df.filter(F.col("line_code").endswith("00") & F.col("col_code").endswith("00"))
 
 
-def since(df: DataFrame, date: str, col: str = "fy_begin_date") -> DataFrame:
-    """Rows whose period starts on or after a date (form-version cut-off)."""
-    return df.filter(F.col(col) >= F.lit(date).cast("date"))
-
-
-def benchmarks_for(benchmarks: DataFrame, ccn: str, state_col: str = "state_code") -> DataFrame:
-    """All four benchmark levels that apply to one provider, with the group's largest peer count."""
-    norm = normalize_ccn(F.lit(ccn))
-    state, htype = state_of_ccn(norm), hospital_type(F.lit(ccn))
-    lvl = F.col("benchmark_level")
-    applies = (
-        (lvl == "National")
-        | ((lvl == "State") & (F.col(state_col) == state))
-        | ((lvl == "Hospital_Type") & (F.col("hospital_type") == htype))
-        | ((lvl == "State_Hospital_Type") & (F.col(state_col) == state) & (F.col("hospital_type") == htype))
-    )
-    b = benchmarks.filter(applies)
-    peers = b.groupBy("benchmark_level", "fiscal_year").agg(F.max("provider_count").alias("group_peer_count"))
-    return b.join(peers, ["benchmark_level", "fiscal_year"])
-
-
-def versus_state(values: DataFrame, state_stats: DataFrame, value: str) -> DataFrame:
-    """Each hospital value next to its state-year statistics, with a quartile position (lower bound inclusive)."""
-    j = values.join(state_stats, ["state_code", "fiscal_year"], "left")
-    v = F.col(value)
-    pos = (F.when(v >= F.col("p75"), "Top Quartile").when(v >= F.col("median"), "Above Median")
-           .when(v >= F.col("p25"), "Below Median").when(v.isNotNull() & F.col("p25").isNotNull(), "Bottom Quartile"))
-    return j.withColumn("state_position", pos)
-
-
-def timeline(snapshot: DataFrame, kpis: DataFrame) -> DataFrame:
-    """Yearly identity snapshot next to the KPIs of the same provider-year."""
-    return snapshot.join(kpis, ["provider_ccn", "fiscal_year"], "left")
-
-
-def active(master: DataFrame) -> DataFrame:
-    """Master rows of hospitals still reporting."""
-    return master.filter(F.col("status") == "Active")
-
-
 # Display order of balance-sheet classes.
 CLASS_ORDER = ["Assets", "Liabilities", "Fund Balances"]
 
@@ -95,60 +46,6 @@ def describe(*cols: str, default: str = "Unknown") -> Column:
     return F.coalesce(F.nullif(F.concat_ws(" - ", *[F.col(c) for c in cols]), F.lit("")), F.lit(default))
 
 
-def calculation_text(num: str, den: str) -> Column:
-    """Readable calculation from its two parts, e.g. '12.3M / 4.5M'."""
-    return F.concat(format_compact(num), F.lit(" / "), format_compact(den))
-
-
-# KPI table columns and the display keys used for them.
-KPI_KEYS = {
-    "operating_margin_pct": "operating_margin",
-    "net_margin_pct": "net_margin",
-    "total_margin_pct": "total_margin",
-    "current_ratio": "current_ratio",
-    "days_cash_on_hand": "days_cash_on_hand",
-    "working_capital": "working_capital",
-    "outpatient_revenue_pct": "outpatient_revenue_pct",
-    "inpatient_revenue_pct": "inpatient_revenue_pct",
-    "asset_turnover_ratio": "asset_turnover",
-    "fixed_asset_turnover": "fixed_asset_turnover",
-    "ar_days": "ar_days",
-    "operating_expense_ratio": "operating_expense_ratio",
-    "debt_to_equity_ratio": "debt_to_equity",
-    "equity_ratio_pct": "equity_ratio",
-    "debt_ratio_pct": "debt_ratio",
-    "return_on_assets_pct": "roa",
-    "return_on_equity_pct": "roe",
-    "revenue_growth_pct": "revenue_growth",
-    "expense_per_adjusted_discharge": "expense_per_discharge",
-}
-
-
-def kpi_key(col: str, mapping: Mapping[str, str] = KPI_KEYS) -> Column:
-    """Display key of a KPI column name (null for unknown names)."""
-    m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
-    return m[F.col(col)]
-
-
-def kpi_summary(fin: DataFrame) -> DataFrame:
-    """Short KPI summary: margin, return on assets, assets to liabilities and equity ratio (null on no base)."""
-    c = F.col
-    return fin.select(
-        "provider_ccn", "fiscal_year",
-        F.when(c("total_revenue") != 0, c("net_income") / c("total_revenue") * 100).alias("profit_margin_pct"),
-        F.when(c("total_assets") != 0, c("net_income") / c("total_assets") * 100).alias("return_on_assets_pct"),
-        F.when(c("total_liabilities") != 0, c("total_assets") / c("total_liabilities")).alias("assets_to_liabilities"),
-        F.when(c("total_assets") != 0, c("fund_balance") / c("total_assets") * 100).alias("equity_ratio_pct"),
-    )
-
-
-def cost_detail(costs: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Chosen cost columns side by side per provider-year and cost centre (max-case pivot)."""
-    return costs.groupBy("provider_ccn", "fiscal_year", "line_code").agg(*[
-        F.max(F.when(F.col("col_code") == code, F.col("cell_value"))).alias(name) for name, code in columns.items()
-    ])
-
-
 def availability_matrix(counts: DataFrame, rows: str, years: Sequence[int]) -> DataFrame:
     """Record counts as a matrix: one row per ``rows`` value, one column per year, 0 when absent."""
     return counts.groupBy(rows).agg(*[
@@ -157,19 +54,6 @@ def availability_matrix(counts: DataFrame, rows: str, years: Sequence[int]) -> D
     ])
 
 
-def registry_filter(meta: DataFrame, level: int | None = None, unit: str | None = None,
-                    higher_is_better: bool | None = None) -> DataFrame:
-    """KPI metadata rows filtered by level, unit and direction."""
-    df = meta
-    if level is not None:
-        df = df.filter(F.col("level") == level)
-    if unit is not None:
-        df = df.filter(F.col("unit") == unit)
-    if higher_is_better is not None:
-        df = df.filter(F.col("higher_is_better") == higher_is_better)
-    return df
-
-
 # Reference directory columns kept, as (source column, output column).
 CCN_MAPPING_COLUMNS = [
     ("PRVDR_NUM", "provider_ccn"), ("FAC_NAME", "hospital_name"), ("ST_ADR", "street"),
@@ -190,23 +74,6 @@ def ccn_mapping(directory: DataFrame) -> DataFrame:
     return directory.select(*cols)
 
 
-def feed_paths(root: str, years: Sequence[int], pattern: str = "{root}/{year}/*{suffix}",
-               suffix: str = ".csv") -> list[str]:
-    """Glob paths of each year's feed files; Spark lists them when reading."""
-    return [pattern.format(root=root, year=y, suffix=suffix) for y in years]
-
-
-def year_from_path(col: str = "_metadata.file_path", pattern: str = r"/(\d{4})/") -> Column:
-    """Year taken from the file path of each row."""
-    return F.regexp_extract(F.col(col), pattern, 1).try_cast("int")
-
-
-def export_reports(frames: Mapping[str, DataFrame], path: str) -> None:
-    """Write several report frames as CSV folders under one export folder."""
-    for name, df in frames.items():
-        df.write.mode("overwrite").option("header", True).csv(f"{path}/{name}")
-
-
 def only_states(df: DataFrame, states: Sequence[str], ccn: str = "provider_ccn") -> DataFrame:
     """Rows of providers in the given states (state digits of the normalised provider number)."""
     return df.filter(state_of_ccn(normalize_ccn(ccn)).isin(list(states)))

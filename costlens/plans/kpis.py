@@ -238,69 +238,6 @@ def extend_kpis(
 STATEMENT_SHEETS = ["G000000", "G100000", "G200000", "G300000"]
 
 
-def hospital_financials_single_pass(report_cells: DataFrame, cost_reports: DataFrame,
-                                    code_names: DataFrame) -> DataFrame:
-    """The same sums as :func:`hospital_financials`, reading and shuffling the cell feed once.
-
-    The four statements are not materialised separately: the cells of the
-    four worksheets are resolved once unrolled (balance sheet, fund-balance
-    changes) and once rolled (patient revenue, revenue and expenses) from one
-    shared shuffle, and each row is tagged with the statement it feeds. No
-    filter on the worksheet follows the shared step, so Spark reuses its
-    shuffle output for both resolutions instead of scanning per statement.
-    """
-    from costlens.operators.dimensions import attach_labels, unique_labels
-    from costlens.operators.filings import resolve_latest
-    from costlens.plans.cells import CELL_KEY, filed_cells, roll_filed
-
-    filed = filed_cells(report_cells, cost_reports, STATEMENT_SHEETS)
-    carry = ["cell_value"]
-    unrolled = resolve_latest(filed, CELL_KEY, carry)
-    rolled = resolve_latest(
-        roll_filed(filed),
-        CELL_KEY, carry,
-    )
-    labels = unique_labels(code_names)
-    ws, v = F.col("worksheet"), F.col("cell_value")
-    u = attach_labels(unrolled, labels, columns=["level1", "level2", "level3", "acc_name", "line_name"]).select(
-        *PY,
-        F.when((ws == "G000000") & (v != 0), "bs").when(ws == "G100000", "fbc").alias("src"),
-        "level1", "level2", "level3", "acc_name", "line_name", v.alias("v"),
-    )
-    r = attach_labels(rolled, labels, columns=["level1", "level2", "level3", "acc_name", "line_name"]).select(
-        *PY,
-        F.when((ws == "G200000") & (v != 0), "rev").when((ws == "G300000") & (v != 0), "exp").alias("src"),
-        F.lit(None).cast("string").alias("level1"), F.lit(None).cast("string").alias("level2"),
-        F.lit(None).cast("string").alias("level3"), F.lit(None).cast("string").alias("acc_name"),
-        "line_name", v.alias("v"),
-    )
-    union = u.unionByName(r)
-    l1, l2, l3, acc, line = (F.col(c) for c in ["level1", "level2", "level3", "acc_name", "line_name"])
-    assets = l2 == "Assets"
-    liabilities = l2 == "Liabilities"
-    sums = union.groupBy(*PY).agg(
-        _src_sum("bs", assets & l3.contains("Current")).alias("current_assets"),
-        _src_sum("bs", assets & l3.contains("Fixed")).alias("fixed_assets"),
-        _src_sum("bs", assets).alias("total_assets"),
-        _src_sum("bs", liabilities & l3.contains("Current")).alias("current_liabilities"),
-        _src_sum("bs", liabilities).alias("total_liabilities"),
-        _src_sum("bs", (l1 == "Fund Balances") | (l2 == "Fund Balances")).alias("fund_balance"),
-        _src_sum("bs", acc.contains("Cash") | acc.contains("Marketable")).alias("cash_and_securities"),
-        _src_sum("bs", acc.contains("receivable")).alias("accounts_receivable"),
-        _src_sum("rev", line.contains("Inpatient")).alias("inpatient_revenue"),
-        _src_sum("rev", line.contains("Outpatient")).alias("outpatient_revenue"),
-        _src_sum("rev").alias("total_revenue"),
-        _src_sum("exp").alias("total_operating_expenses"),
-        _src_sum("fbc", acc == NET_INCOME_ACCOUNT).alias("__ni"),
-        F.max(F.col("src").isNotNull()).alias("__any"),
-    ).filter(F.col("__any"))
-    reported = F.when(F.col("__ni") != 0, F.col("__ni"))
-    return sums.select(
-        *PY, *FINANCIAL_COLUMNS[:-1],
-        F.coalesce(reported, F.col("total_revenue") - F.col("total_operating_expenses")).alias("net_income"),
-    )
-
-
 # Worksheets feeding the KPI table: the four statements, uncompensated care
 # and statistics.
 KPI_INPUT_SHEETS = ["G000000", "G100000", "G200000", "G300000", "S100001", "S300001"]

@@ -1,41 +1,10 @@
-dim AS (
-  SELECT * FROM (VALUES
-    ('00100', 'Total_Patient_Revenue_Gross', 'Revenue', 'Gross_Revenue', FALSE),
-    ('00200', 'Total_Allowances_And_Discounts', 'Revenue', 'Deductions', FALSE),
-    ('00300', 'Net_Patient_Revenue', 'Revenue', 'Net_Revenue', TRUE),
-    ('00400', 'Total_Operating_Expenses', 'Operating_Expenses', 'Total_Expenses', FALSE),
-    ('00500', 'Operating_Income', 'Operating_Income', 'Operating_Income', TRUE),
-    ('00600', 'Investment_Income', 'Other_Income', 'Investment', FALSE),
-    ('00700', 'Purchase_Discounts', 'Other_Income', 'Operational', FALSE),
-    ('00800', 'Income_From_Rentals', 'Other_Income', 'Property', FALSE),
-    ('00900', 'Income_From_Scrap_Salvage', 'Other_Income', 'Operational', FALSE),
-    ('01000', 'Proceeds_From_Asset_Sales', 'Other_Income', 'Asset_Disposal', FALSE),
-    ('01100', 'Cafeteria_Income_Visitors', 'Other_Income', 'Operational', FALSE),
-    ('01200', 'Medical_Pharmacy_Supply_Sales', 'Other_Income', 'Operational', FALSE),
-    ('01300', 'Vending_Machine_Income', 'Other_Income', 'Operational', FALSE),
-    ('01400', 'Gift_Flower_Shop_Income', 'Other_Income', 'Operational', FALSE),
-    ('01500', 'Contributions_Donations_Bequests', 'Other_Income', 'Donations', FALSE),
-    ('01600', 'Educational_Program_Income', 'Other_Income', 'Education', FALSE),
-    ('01700', 'Research_Grants', 'Other_Income', 'Research', FALSE),
-    ('01800', 'Miscellaneous_Income', 'Other_Income', 'Miscellaneous', FALSE),
-    ('01900', 'Related_Organization_Income', 'Other_Income', 'Related_Organizations', FALSE),
-    ('02000', 'Transfers_From_Restricted_Funds', 'Other_Income', 'Fund_Transfers', FALSE),
-    ('02100', 'EHR_Incentive_Payments', 'Other_Income', 'Government_Programs', FALSE),
-    ('02200', 'COVID_Relief_Funds', 'Other_Income', 'COVID_Related', FALSE),
-    ('02300', 'Other_Funding', 'Other_Income', 'Government_Programs', FALSE),
-    ('02400', 'Other_Specify', 'Other_Income', 'Miscellaneous', FALSE),
-    ('02450', 'COVID_PHE_Funding', 'Other_Income', 'COVID_Related', FALSE),
-    ('02451', 'Provider_Relief_Fund', 'Other_Income', 'COVID_Related', FALSE),
-    ('02452', 'Accelerated_Medicare_Payments', 'Other_Income', 'COVID_Related', FALSE),
-    ('02500', 'Total_Other_Income', 'Other_Income', 'Total_Other_Income', FALSE),
-    ('02600', 'Total_Income_Before_Other_Expenses', 'Total_Income', 'Total_Income', FALSE),
-    ('02700', 'Other_Expenses_Specify', 'Other_Expenses', 'Other_Expenses', FALSE),
-    ('02800', 'Total_Other_Expenses', 'Other_Expenses', 'Total_Other_Expenses', FALSE),
-    ('02900', 'Net_Income', 'Net_Income', 'Net_Income', TRUE)
-  ) t(line_code, line_name, section, subsection, key_metric)
-)
 SELECT l.provider_ccn, l.state_code, l.fiscal_year, l.report_id, l.line_code,
-       coalesce(d.line_name, 'Unknown') AS line_name, coalesce(d.section, 'Other') AS section,
-       coalesce(d.subsection, 'Other') AS subsection, coalesce(d.key_metric, FALSE) AS key_metric, l.cell_value
-FROM latest l LEFT JOIN dim d USING (line_code)
-WHERE l.worksheet = 'G300000' AND l.col_code = '00100'
+  trim(regexp_replace(n.line_name, '^Rev&Exp ', '')) AS line_name,
+  CASE WHEN line_code <= '00300' THEN 'Patient revenue' WHEN line_code <= '00400' THEN 'Operating expenses'
+       WHEN line_code <= '00500' THEN 'Operating income' WHEN line_code <= '02500' THEN 'Other income'
+       WHEN line_code <= '02600' THEN 'Total income' WHEN line_code <= '02800' THEN 'Other expenses'
+       WHEN line_code <= '02900' THEN 'Net income' ELSE 'Other' END AS section,
+  coalesce(regexp_matches(lower(trim(regexp_replace(n.line_name, '^Rev&Exp ', ''))), 'total|net |gross|sum of'), FALSE) AS is_subtotal,
+  l.cell_value
+FROM latest l LEFT JOIN names n USING (worksheet, line_code, col_code)
+WHERE worksheet = 'G300000' AND col_code = '00100'

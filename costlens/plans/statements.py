@@ -176,67 +176,20 @@ def build_worksheet_tables(report_cells: DataFrame, cost_reports: DataFrame, cod
     )
 
 
-def with_subtotal_flag(df: DataFrame, name_col: str = "line_name") -> DataFrame:
-    """Add ``is_subtotal`` from a label column."""
-    return df.withColumn("is_subtotal", is_subtotal(name_col))
-
-
-
-# Income-statement lines of worksheet G300000: (line code, name, section, sub-section, key metric).
-INCOME_STATEMENT_LINES = [
-    ("00100", "Total_Patient_Revenue_Gross", "Revenue", "Gross_Revenue", False),
-    ("00200", "Total_Allowances_And_Discounts", "Revenue", "Deductions", False),
-    ("00300", "Net_Patient_Revenue", "Revenue", "Net_Revenue", True),
-    ("00400", "Total_Operating_Expenses", "Operating_Expenses", "Total_Expenses", False),
-    ("00500", "Operating_Income", "Operating_Income", "Operating_Income", True),
-    ("00600", "Investment_Income", "Other_Income", "Investment", False),
-    ("00700", "Purchase_Discounts", "Other_Income", "Operational", False),
-    ("00800", "Income_From_Rentals", "Other_Income", "Property", False),
-    ("00900", "Income_From_Scrap_Salvage", "Other_Income", "Operational", False),
-    ("01000", "Proceeds_From_Asset_Sales", "Other_Income", "Asset_Disposal", False),
-    ("01100", "Cafeteria_Income_Visitors", "Other_Income", "Operational", False),
-    ("01200", "Medical_Pharmacy_Supply_Sales", "Other_Income", "Operational", False),
-    ("01300", "Vending_Machine_Income", "Other_Income", "Operational", False),
-    ("01400", "Gift_Flower_Shop_Income", "Other_Income", "Operational", False),
-    ("01500", "Contributions_Donations_Bequests", "Other_Income", "Donations", False),
-    ("01600", "Educational_Program_Income", "Other_Income", "Education", False),
-    ("01700", "Research_Grants", "Other_Income", "Research", False),
-    ("01800", "Miscellaneous_Income", "Other_Income", "Miscellaneous", False),
-    ("01900", "Related_Organization_Income", "Other_Income", "Related_Organizations", False),
-    ("02000", "Transfers_From_Restricted_Funds", "Other_Income", "Fund_Transfers", False),
-    ("02100", "EHR_Incentive_Payments", "Other_Income", "Government_Programs", False),
-    ("02200", "COVID_Relief_Funds", "Other_Income", "COVID_Related", False),
-    ("02300", "Other_Funding", "Other_Income", "Government_Programs", False),
-    ("02400", "Other_Specify", "Other_Income", "Miscellaneous", False),
-    ("02450", "COVID_PHE_Funding", "Other_Income", "COVID_Related", False),
-    ("02451", "Provider_Relief_Fund", "Other_Income", "COVID_Related", False),
-    ("02452", "Accelerated_Medicare_Payments", "Other_Income", "COVID_Related", False),
-    ("02500", "Total_Other_Income", "Other_Income", "Total_Other_Income", False),
-    ("02600", "Total_Income_Before_Other_Expenses", "Total_Income", "Total_Income", False),
-    ("02700", "Other_Expenses_Specify", "Other_Expenses", "Other_Expenses", False),
-    ("02800", "Total_Other_Expenses", "Other_Expenses", "Total_Other_Expenses", False),
-    ("02900", "Net_Income", "Net_Income", "Net_Income", True),
+# Sections of the revenue-and-expenses statement, each with its last line.
+INCOME_SECTIONS = [
+    ("00300", "Patient revenue"), ("00400", "Operating expenses"), ("00500", "Operating income"), ("02500", "Other income"),
+    ("02600", "Total income"), ("02800", "Other expenses"), ("02900", "Net income"),
 ]
 
 
-def income_statement_long(cells: DataFrame) -> DataFrame:
-    """Governed G300000 column 00100 cells with line name, section, sub-section and key-metric flag.
+def income_statement_long(cells: DataFrame, code_names: DataFrame) -> DataFrame:
+    """Governed income-statement cells with their line name, section and whether the line is a total.
 
-    Lines outside the dimension are 'Unknown' in section 'Other'. The line
-    dimension has a fixed size and is broadcast.
+    Names come from the code labels; lines after the last section are 'Other'.
     """
-    spark = cells.sparkSession
-    dim = spark.createDataFrame(
-        INCOME_STATEMENT_LINES,
-        "line_code string, line_name string, section string, subsection string, key_metric boolean",
-    )
-    g3 = cells.filter((F.col("worksheet") == REVENUE_EXPENSES) & (F.col("col_code") == "00100"))
-    j = g3.join(F.broadcast(dim), "line_code", "left")
-    return j.select(
-        "provider_ccn", "state_code", "fiscal_year", "report_id", "line_code",
-        F.coalesce(F.col("line_name"), F.lit("Unknown")).alias("line_name"),
-        F.coalesce(F.col("section"), F.lit("Other")).alias("section"),
-        F.coalesce(F.col("subsection"), F.lit("Other")).alias("subsection"),
-        F.coalesce(F.col("key_metric"), F.lit(False)).alias("key_metric"),
-        "cell_value",
-    )
+    sheet = cells.filter((F.col("worksheet") == REVENUE_EXPENSES) & (F.col("col_code") == "00100"))
+    section = F.coalesce(*[F.when(F.col("line_code") <= last, name) for last, name in INCOME_SECTIONS], F.lit("Other"))
+    return _named(sheet, code_names, "Rev&Exp ").select(
+        "provider_ccn", "state_code", "fiscal_year", "report_id", "line_code", "line_name", section.alias("section"),
+        is_subtotal("line_name").alias("is_subtotal"), "cell_value")

@@ -15,7 +15,7 @@ def test_prior_year_is_strict_and_lag_growth_allows_gaps(spark):
     assert abs(lag[("a", 2022)] - 10.0) < 1e-9 and lag[("b", 2021)] is None
 
 
-def test_outer_merge_latest_only_and_shares(spark):
+def test_outer_merge_and_latest_only(spark):
     a = spark.createDataFrame([("p", 2020, 1.0)], "k string, y int, a double")
     b = spark.createDataFrame([("q", 2021, 2.0)], "k string, y int, b double")
     m = fr.outer_merge([a, b], ["k", "y"])
@@ -23,8 +23,6 @@ def test_outer_merge_latest_only_and_shares(spark):
     df = spark.createDataFrame([("p", 2020, 1.0), ("p", 2021, 3.0), ("q", 2021, 1.0)], "k string, y int, v double")
     assert {(r.k, r.y) for r in fr.latest_only(df, "y").collect()} == {("p", 2021), ("q", 2021)}
     assert {(r.k, r.y) for r in fr.latest_only(df, "y", ["k"]).collect()} == {("p", 2021), ("q", 2021)}
-    shares = {r.k: r.share_pct for r in fr.share_of_total(df, ["k"], "v").collect()}
-    assert abs(shares["p"] - 80.0) < 1e-9 and abs(shares["q"] - 20.0) < 1e-9
 
 
 def test_key_sets_and_completeness(spark):
