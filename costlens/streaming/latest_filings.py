@@ -1,24 +1,18 @@
 """Continuous maintenance of the latest-filing cell table.
 
-Report headers and numeric cells arrive as two file streams, in any order.
-A stream-stream inner join on report_id keeps cells in state until their
-header arrives (and headers until their cells arrive), so a cell that lands
-before its header is held, not dropped. Each micro-batch of joined cells is
-upserted into the result table, a Parquet dataset partitioned by fiscal
-year and state:
-
-* the batch is reduced to its best row per provider-year cell key,
-* only the table partitions the batch touches are read back, merged with
-  the batch and reduced again by the same total order (status, process
-  date, report id, then value), and
-* the merged partitions replace the old ones by dynamic partition
-  overwrite.
-
-The merge is idempotent: replaying a micro-batch after a failure yields the
-same rows, and Spark's checkpoint of source offsets and join state lets a
-restarted query continue without losing or repeating input. The merged
-partitions are checkpointed (reliably, to the shared checkpoint folder)
-before they are written, so the write never reads the files it replaces.
+Report headers and numeric cells arrive as file streams, in any order. Each
+micro-batch files its headers in a table, joins its cells and the cells still
+waiting from earlier batches to all headers so far, and upserts the joined cells
+into the result table, a Parquet dataset partitioned by fiscal year and state.
+Cells without a header wait in a table that is rewritten by every batch, so a
+cell is held only until its header arrives and Spark keeps no join state.
+
+The upsert reduces the batch to its best row per cell key, reads back only the
+table partitions that the batch touches, merges both by the same total order
+(status, process date, report id, then value) and replaces those partitions.
+
+A replayed micro-batch writes the same headers, waiting cells and result rows
+again, so a restart from the checkpoint neither loses nor repeats input.
 """
 
 from __future__ import annotations
@@ -60,7 +54,7 @@ def upsert_latest(batch: DataFrame, table_path: str) -> None:
     """Merge one micro-batch of joined cells into the partitioned result table."""
     spark = batch.sparkSession
     checkpoint_dir(spark)
-    rows = best_per_key(batch.select(*CELL_COLUMNS))
+    rows = best_per_key(batch.select(*CELL_COLUMNS)).checkpoint(eager=True)
     current = read_table(spark, table_path, rows.schema)
     if current is not None:
         touched = rows.select(*PARTITIONS).distinct()
@@ -70,13 +64,34 @@ def upsert_latest(batch: DataFrame, table_path: str) -> None:
     write_long(merged, table_path, PARTITIONS)
 
 
-def joined_cell_stream(spark: SparkSession, reports_dir: str, cells_dir: str) -> DataFrame:
-    """Valid cells joined to their report header, as a stream."""
-    reports = spark.readStream.schema(COST_REPORTS).parquet(reports_dir)
-    cells = spark.readStream.schema(REPORT_CELLS).parquet(cells_dir)
-    headers = report_headers(reports).filter(F.col("fiscal_year").isNotNull()).select(
-        "report_id", "provider_ccn", "state_code", "fiscal_year", "report_status", "process_date")
-    return valid_cells(cells).join(headers, "report_id")
+HEADER_COLUMNS = ["report_id", "provider_ccn", "state_code", "fiscal_year", "report_status", "process_date"]
+WAITING_COLUMNS = ["report_id", "worksheet", "line_code", "col_code", "cell_value"]
+
+
+def arrivals(spark: SparkSession, reports_dir: str, cells_dir: str) -> DataFrame:
+    """Headers and valid cells as one stream; only cells have a worksheet."""
+    headers = report_headers(spark.readStream.schema(COST_REPORTS).parquet(reports_dir)).select(*HEADER_COLUMNS)
+    cells = valid_cells(spark.readStream.schema(REPORT_CELLS).parquet(cells_dir))
+    return cells.unionByName(headers, allowMissingColumns=True)
+
+
+def take_in(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Match one micro-batch with what arrived before, update the result table and keep the cells that still wait.
+
+    Headers and waiting cells lie beside the result table. Batches write waiting
+    cells to two folders in turn, so a replay finds what its first run read.
+    """
+    spark, beside = batch.sparkSession, f"{table_path}-arrivals"
+    batch = batch.persist()
+    headers = batch.filter(F.col("worksheet").isNull()).select(*HEADER_COLUMNS)
+    headers.write.mode("overwrite").parquet(f"{beside}/headers/batch={batch_id}")
+    known = spark.read.schema(headers.schema).parquet(f"{beside}/headers").select(*HEADER_COLUMNS)
+    cells = batch.filter(F.col("worksheet").isNotNull()).select(*WAITING_COLUMNS)
+    if batch_id > 0:
+        cells = cells.unionByName(spark.read.schema(cells.schema).parquet(f"{beside}/waiting-{(batch_id - 1) % 2}"))
+    upsert_latest(cells.join(known.filter(F.col("fiscal_year").isNotNull()), "report_id"), table_path)
+    cells.join(known, "report_id", "left_anti").write.mode("overwrite").parquet(f"{beside}/waiting-{batch_id % 2}")
+    batch.unpersist()
 
 
 def start_latest_filings(
@@ -94,9 +109,8 @@ def start_latest_filings(
     catch-up); otherwise the query runs continuously with the given
     processing-time trigger.
     """
-    joined = joined_cell_stream(spark, reports_dir, cells_dir)
     writer = (
-        joined.writeStream.foreachBatch(lambda df, _batch_id: upsert_latest(df, table_path))
+        arrivals(spark, reports_dir, cells_dir).writeStream.foreachBatch(lambda df, batch_id: take_in(df, batch_id, table_path))
         .option("checkpointLocation", checkpoint_path)
     )
     if available_now:

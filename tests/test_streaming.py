@@ -4,7 +4,7 @@ import os
 import tempfile
 
 from costlens.plans.cells import latest_cells
-from costlens.streaming.latest_filings import latest_filings_table, start_latest_filings
+from costlens.streaming.latest_filings import latest_filings_table, start_latest_filings, take_in
 
 from .frames import assert_same_rows
 from .test_filings import CELLS, REPORTS, cells_frame, reports_frame
@@ -39,3 +39,19 @@ def test_stream_holds_cells_until_headers_and_survives_restart(spark):
     run()
     expected = latest_cells(cells, reports).toPandas()
     assert_same_rows(latest_filings_table(spark, table).toPandas()[list(expected.columns)], expected, "stream")
+
+
+def test_matched_cells_stop_waiting(spark):
+    # made-up cells of two reports; the second never gets a header
+    base = tempfile.mkdtemp(prefix="waiting-test-")
+    table = f"{base}/table"
+    arrived = "report_id long, worksheet string, line_code string, col_code string, cell_value double"
+    cells = spark.createDataFrame([(1, "G000000", "00100", "00100", 5.0), (2, "G000000", "00100", "00100", 7.0)], arrived)
+    header = spark.createDataFrame([(1, "010001", "01", 2020, 1, None)], "report_id long, provider_ccn string, state_code string, "
+                                   "fiscal_year int, report_status int, process_date date")
+    take_in(cells.unionByName(header.limit(0), allowMissingColumns=True), 0, table)
+    late = cells.limit(0).unionByName(header, allowMissingColumns=True)
+    for _ in range(2):  # the second run stands for a replay after a failure
+        take_in(late, 1, table)
+        assert [(r.report_id, r.cell_value) for r in latest_filings_table(spark, table).collect()] == [(1, 5.0)]
+        assert [r.report_id for r in spark.read.parquet(f"{table}-arrivals/waiting-1").collect()] == [2]
