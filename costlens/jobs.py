@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a Spark session and the folder holding the feed
-tables (``<folder>/<table>.parquet``) and returns the job's result as a lazy
-DataFrame. Parameters have the documented defaults; call the functions in
+tables (``<folder>/<table>.parquet``) and returns the job's result as a
+DataFrame; KPI and benchmark jobs write small intermediate tables when called. Parameters have the documented defaults; call the functions in
 ``costlens.plans`` directly to change them.
 """
 
