@@ -10,6 +10,8 @@ it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -238,3 +240,40 @@ def read_long(spark: SparkSession, path: str, merge: bool = False) -> DataFrame:
     """
     reader = spark.read.option("mergeSchema", merge)
     return reader.parquet(path)
+
+
+# Stands for a quoted empty text while reading, which Spark would otherwise take for null.
+EMPTY_TEXT = "\x01"
+
+# Header names of provider files across releases, in lower case.
+PROVIDER_HEADERS = {
+    "provider_ccn": ["prvdr_num", "provider number", "ccn"],
+    "hospital_name": ["fac_name", "provider name", "hosp_name"],
+    "city": ["city_name", "city"],
+    "state": ["state_cd", "state", "state_code"],
+    "zip": ["zip_cd", "zip code", "zip"],
+    "beds": ["crtfd_bed_cnt", "beds", "total_beds"],
+}
+OPTIONAL_PROVIDER_COLUMNS = {"zip", "beds"}
+
+
+def import_provider_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Provider files (CSV with a header row) of any release as one table with fixed columns.
+
+    Columns are recognised by name, ignoring case and order. A file without a
+    number, name, city or state column is refused with the column's name;
+    missing postcodes or beds become null. Texts stay as they are.
+    """
+    def one(path: str) -> DataFrame:
+        raw = spark.read.options(header=True, multiLine=True, escape='"', emptyValue=EMPTY_TEXT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+        text = lambda header: F.when(F.col(f"`{header}`") == EMPTY_TEXT, "").otherwise(F.col(f"`{header}`"))
+        headers = {name.strip().lower(): name for name in raw.columns}
+        found = {column: next((headers[n] for n in names if n in headers), None) for column, names in PROVIDER_HEADERS.items()}
+        missing = [column for column, header in found.items() if header is None and column not in OPTIONAL_PROVIDER_COLUMNS]
+        if missing:
+            raise ValueError(f"{path} has no column for {', '.join(missing)}; its columns are {', '.join(raw.columns)}")
+        return raw.select(*[
+            (F.lit(None) if header is None else text(header)).try_cast("int" if column == "beds" else "string").alias(column)
+            for column, header in found.items()])
+
+    return reduce(DataFrame.unionByName, map(one, paths))
