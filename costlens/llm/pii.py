@@ -36,21 +36,62 @@ def mod97(match: Column) -> Column:
     return F.aggregate(figures, F.lit(0), step) == 1
 
 
+#: Characters of an account number by country.
+ACCOUNT_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU"}.items()
+    for country in countries.split()
+}
+
+_ACCOUNT = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+_ALONE = r"(?<![A-Za-z0-9])%s(?![A-Za-z0-9])"
+
+
+def _account_in(run: Column) -> Column:
+    """The account number that ``run`` starts with, null if there is none.
+
+    Words after a number can look like its last groups, so every group may be
+    the last. Among ends that pass the check the country's length goes first,
+    then the longest.
+    """
+    plain_length = lambda number: F.length(F.replace(number, F.lit(" "), F.lit("")))
+    usual = F.element_at(F.create_map(*[F.lit(x) for pair in ACCOUNT_LENGTHS.items() for x in pair]), F.substring(run, 1, 2))
+    ends = lambda groups: F.transform(F.sequence(F.size(groups), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(groups, 1, n), " "))
+    passing = F.filter(let(F.split(run, " "), ends), lambda number: F.when(plain_length(number).between(15, 34), mod97(number)).otherwise(False))
+    return let(passing, lambda found: F.coalesce(F.get(F.filter(found, lambda number: plain_length(number) == usual), F.lit(0)), F.get(found, F.lit(0))))
+
+
+def account_pattern(text: Column) -> Column:
+    """A pattern of just the account numbers in ``text`` that pass their check.
+
+    Numbers are looked for from every possible start, so one that follows
+    something similar is not taken for a part of it.
+    """
+    runs = F.regexp_extract_all(text, F.lit(r"(?<![A-Za-z0-9])(?=(%s)(?![A-Za-z0-9]))" % _ACCOUNT), F.lit(1))
+    numbers = F.array_distinct(F.filter(F.transform(runs, _account_in), lambda number: number.isNotNull()))
+    # In falling order a number comes before its own beginnings. Without numbers the pattern fits nowhere.
+    any_of = lambda found: F.when(F.size(found) > 0, F.array_join(F.sort_array(found, asc=False), "|")).otherwise("(?!)")
+    return F.format_string(_ALONE % "(?=[A-Z]{2}[0-9]{2})(?:%s)", let(numbers, any_of))
+
+
 class Kind(NamedTuple):
     """One kind of personal data.
 
-    ``score`` is the confidence of a confirmed match; one of the ``context``
-    words shortly before it adds 0.3. Matches below the caller's threshold are
-    dropped unless ``always`` is set.
+    ``pattern`` is the same for all texts or made from the text. ``score`` is
+    the confidence of a confirmed match; one of the ``context`` words shortly
+    before it adds 0.3.
     """
 
     name: str
-    pattern: str
+    pattern: str | Callable[[Column], Column]
     needs: Callable[[Column], Column]
     confirm: Callable[[Column], Column]
     score: float
     context: str
-    always: bool = True
 
 
 # Runs are matched possessively from their start (or from the last match), so long runs cost linear time.
@@ -89,21 +130,30 @@ KINDS = (
     ),
     Kind(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-        lambda text: text.rlike(r"\b[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}"),
-        lambda match: F.when(F.length(F.replace(match, F.lit(" "), F.lit(""))).between(15, 34), mod97(match)).otherwise(False),
+        account_pattern,
+        lambda text: text.rlike(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}"),
+        lambda match: F.lit(True),
         0.6,
         r"iban|account|konto|compte|cuenta",
-        always=False,
     ),
 )
 
 _SPAN = "array<struct<start:long,rank:int,end:long,kind:string,score:double>>"
 
 
-def _context_bonus(before: Column, kind: Kind) -> Column:
-    """0.3 when the 40 characters before a match hold one of the kind's context words."""
-    return F.when(F.lower(F.substring(before, -40, 40)).rlike(kind.context), 0.3).otherwise(0.0)
+def _parts(text: Column, kind: Kind) -> Column:
+    """Matches of a kind's pattern (``found``) and the texts around them (``gaps``, one more)."""
+    cut = lambda pattern: F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("gaps"))
+    return cut(F.lit(kind.pattern)) if isinstance(kind.pattern, str) else let(kind.pattern(text), cut)
+
+
+def _score(parts: Column, i: Column, kind: Kind) -> Column:
+    """Score of match ``i``: 0.3 more when the 40 characters before it, earlier matches included, hold a context word."""
+    end = lambda piece: F.substring(piece, -40, 40)
+    # Matches are not empty, so the last 40 with their gaps cover 40 characters.
+    near = F.transform(F.sequence(F.greatest(i - 40, F.lit(0)), i), lambda k: F.concat(
+        end(F.get(parts["gaps"], k)), F.when(k < i, end(F.get(parts["found"], k))).otherwise("")))
+    return F.lit(kind.score) + F.when(F.lower(end(F.array_join(near, ""))).rlike(kind.context), 0.3).otherwise(0.0)
 
 
 def _spans(text: Column, kind: Kind, rank: int, min_score: float) -> Column:
@@ -113,35 +163,33 @@ def _spans(text: Column, kind: Kind, rank: int, min_score: float) -> Column:
         found, gaps = parts["found"], parts["gaps"]
         steps = F.transform(found, lambda m, i: F.struct(
             F.length(F.get(gaps, i)).cast("long").alias("gap"), F.length(m).cast("long").alias("length"),
-            F.when(kind.confirm(m), F.lit(kind.score) + _context_bonus(F.get(gaps, i), kind)).alias("score")))
+            F.when(kind.confirm(m), _score(parts, i, kind)).alias("score")))
         start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPAN).alias("spans"))
 
         def add(done: Column, s: Column) -> Column:
             begin = done["at"] + s["gap"]
             span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), (begin + s["length"]).alias("end"), F.lit(kind.name).alias("kind"), s["score"].alias("score"))
-            keep = s["score"].isNotNull() if kind.always else s["score"] >= min_score
-            return F.struct((begin + s["length"]).alias("at"), F.when(keep, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+            return F.struct((begin + s["length"]).alias("at"), F.when(s["score"] >= min_score, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
         return F.aggregate(steps, start, add, lambda done: done["spans"])
 
-    parts = F.struct(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("found"), F.split(text, kind.pattern, -1).alias("gaps"))
-    return F.when(kind.needs(text), let(parts, located)).otherwise(F.array().cast(_SPAN))
+    return F.when(kind.needs(text), let(_parts(text, kind), located)).otherwise(F.array().cast(_SPAN))
 
 
-def find_pii(docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS, min_score: float = 0.8) -> DataFrame:
+def find_pii(docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS, min_score: float = 0.0) -> DataFrame:
     """``docs`` with ``pii``: spans (``start``, ``rank``, ``end``, ``kind``, ``score``) ordered by start, then kind.
 
     Positions count characters from 0, the end excluded. Within a kind, spans
-    are leftmost and do not overlap; a match that fails its check is dropped.
-    Null and empty texts have no spans; repeated rows are judged alike; a
-    column named ``pii`` is replaced.
+    are leftmost and do not overlap; a match that fails its check or scores
+    below ``min_score`` is dropped. Null and empty texts have no spans;
+    repeated rows are judged alike; a column named ``pii`` is replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     found = [_spans(whole, kind, rank, min_score) for rank, kind in enumerate(kinds)]
     return docs.withColumn("pii", F.array_sort(F.concat(*found)))
 
 
-def mask_pii(docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS, min_score: float = 0.8) -> DataFrame:
+def mask_pii(docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS, min_score: float = 0.0) -> DataFrame:
     """``docs`` with every confirmed span of ``text`` replaced by its kind in brackets, such as ``[EMAIL]``.
 
     Kinds are masked one after another, in their order. Texts without personal
@@ -150,8 +198,7 @@ def mask_pii(docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KIND
     masked = docs
     for kind in kinds:
         value = F.col(text)
-        parts = F.struct(F.regexp_extract_all(value, F.lit(kind.pattern), F.lit(0)).alias("found"), F.split(value, kind.pattern, -1).alias("gaps"))
-        filled = let(parts, _filled(kind, min_score))
+        filled = let(_parts(value, kind), _filled(kind, min_score))
         masked = masked.withColumn(text, F.when(kind.needs(value), filled).otherwise(value))
     return masked
 
@@ -160,13 +207,11 @@ def _filled(kind: Kind, min_score: float) -> Callable[[Column], Column]:
     """Put a text together again from its gaps and matches, confirmed matches replaced."""
 
     def fill(parts: Column) -> Column:
-        found, gaps = parts["found"], parts["gaps"]
-
         def piece(gap: Column, i: Column) -> Column:
-            sure = F.lit(True) if kind.always else F.lit(kind.score) + _context_bonus(gap, kind) >= min_score
+            sure = F.lit(True) if kind.score >= min_score else _score(parts, i, kind) >= min_score
             tag = lambda match: F.when(match.isNotNull() & kind.confirm(match) & sure, F.lit(f"[{kind.name.upper()}]")).otherwise(match)
-            return F.concat(gap, F.coalesce(let(F.get(found, i), tag), F.lit("")))
+            return F.concat(gap, F.coalesce(let(F.get(parts["found"], i), tag), F.lit("")))
 
-        return F.array_join(F.transform(gaps, piece), "")
+        return F.array_join(F.transform(parts["gaps"], piece), "")
 
     return fill
