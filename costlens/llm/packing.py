@@ -9,8 +9,10 @@ Only one small row per task crosses between tasks.
 from __future__ import annotations
 
 import base64
+import json
 from collections.abc import Iterator
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -25,29 +27,34 @@ from costlens.llm.common import let, stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def vocabulary(ranks_file: str) -> tuple[bytes, bytes]:
+    """Content of a rank file and of the tokenizer file (``.json``) beside it, which lists the added tokens."""
+    return Path(ranks_file).read_bytes(), Path(ranks_file).with_suffix(".json").read_bytes()
+
+
 @cache
-def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """Byte-level BPE from the content of a rank file; special tokens in a text are ordinary text."""
+def encoder(ranks: bytes, tokenizer: bytes) -> tiktoken.Encoding:
+    """Byte-level BPE from the contents of a rank file and of its tokenizer file; an added token in a text has its own id."""
     pairs = (line.split() for line in ranks.splitlines())
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+    added = {token["content"]: token["id"] for token in json.loads(tokenizer)["added_tokens"]}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=added)
 
 
 def tokenised(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text", end_id: int = 0) -> DataFrame:
     """Token ids of every document, written once: ``key``, ``ids`` (little-endian 32-bit), ``n``, ``part`` and ``before``.
 
     ``before`` counts the tokens of earlier documents in the same ``part`` (the
-    task that wrote the row). The rank file is read where the job is started
+    task that wrote the row). The vocabulary is read where the job is started
     and travels to the tasks, so workers need no copy of it.
     """
-    with open(ranks_file, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    files = docs.sparkSession.sparkContext.broadcast(vocabulary(ranks_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, part, before = encoder(ranks.value), TaskContext.get().partitionId(), 0
+        tokens, part, before = encoder(*files.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for start in range(0, len(batch), 500):
                 rows = batch.slice(start, 500)
-                ids = [np.array([*tokens.encode_ordinary(t.as_py() or ""), end_id], "<u4") for t in rows.column(1)]
+                ids = [np.array([*tokens.encode(t.as_py() or "", allowed_special="all"), end_id], "<u4") for t in rows.column(1)]
                 counts = np.array([len(x) for x in ids], np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(counts), pa.array(np.full(len(ids), part)), pa.array(before + np.cumsum(counts) - counts)],

@@ -17,9 +17,9 @@ from tokenizers import Tokenizer
 from costlens.llm import vector_links
 from costlens.llm.components import connected_components
 from costlens.llm.mixing import mix, mix_report
-from costlens.llm.packing import encoder, pack, sequences
-from costlens.llm.simhash import fingerprint, links, near_duplicates
-from costlens.llm.url_filter import judge_urls
+from costlens.llm.packing import encoder, pack, sequences, vocabulary
+from costlens.llm.simhash import fingerprint, first_of_each_group, links, near_duplicates
+from costlens.llm.url_filter import fit_classifier, judge_urls, with_parts
 from costlens.llm.warc import page_records, read_archives, write_archives
 
 
@@ -146,26 +146,23 @@ def ranks_file():
 
 def test_encoder_equals_the_tokenizer_of_the_same_vocabulary():
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
-    with open(ranks_file(), "rb") as file:
-        fast = encoder(file.read())
+    fast = encoder(*vocabulary(ranks_file()))
     draw = random.Random(4)
-    texts = ["<|endoftext|> x", "don't  I'LL\r\n\r\n \t x", "a" * 5000, " " * 999] + ["".join(chr(draw.choice([32, 10, *range(33, 900), 0x4E00, 0x1F600])) for _ in range(200)) for _ in range(200)]
+    texts = ["<|endoftext|> x", "a  <|endoftext|><|endoftext|>\n b<|endoftext|", "don't  I'LL\r\n\r\n \t x", "a" * 5000, " " * 999] + ["".join(chr(draw.choice([32, 10, *range(33, 900), 0x4E00, 0x1F600])) for _ in range(200)) for _ in range(200)]
     for text in texts:
-        assert fast.encode_ordinary(text) == whole.encode(text, add_special_tokens=False).ids
+        assert fast.encode(text, allowed_special="all") == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_packed_pieces_restore_every_document(spark):
-    rows = [(i, "word é " * (i * 37 % 900)) for i in range(60)] + [(100, None), (101, "x" * 40_000), (3, "word é " * 111)]
+    rows = [(i, "word é " * (i * 37 % 900)) for i in range(60)] + [(100, None), (101, "x" * 40_000), (102, "a <|endoftext|> b"), (3, "word é " * 111)]
     pieces = pack(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), ranks_file(), length=256)
-    with open(ranks_file(), "rb") as file:
-        tokens = encoder(file.read())
+    tokens = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     found = pieces.toPandas().sort_values(["sequence_id", "offset"])
     sizes = found.groupby("sequence_id").length.sum()
     assert (sizes[:-1] == 256).all() and sizes.iloc[-1] <= 256
     assert (found.offset == found.groupby("sequence_id").length.cumsum() - found.length).all()
     restored = found[found.doc_id != 3].sort_values(["doc_id", "start"]).groupby("doc_id").ids.agg(lambda parts: np.frombuffer(b"".join(parts), "<u4").tolist())
-    assert restored.to_dict() == {i: [*tokens.encode_ordinary(t or ""), 0] for i, t in rows if i != 3}
+    assert restored.to_dict() == {i: [*tokens.encode(t or "", add_special_tokens=False).ids, 0] for i, t in rows if i != 3}
     whole = sequences(pieces, 256).collect()
     assert {len(r.input_ids) for r in whole if r.n_tokens == 256} == {1024}
     assert len(whole) == len(sizes)
