@@ -127,7 +127,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` without near copies: only the document with the smallest key of each group stays, once."""
-    groups = near_duplicates(docs, key, text, shingle_words, max_bits)
-    kept = groups.filter(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(kept, key, "left_semi").dropDuplicates([key])
+    """``docs`` without near copies: one row of each group stays, the one with the smallest key.
+
+    Rows are told apart by their place in the table, not by their key: rows
+    with a null key or a key used before stay unless their text is a near copy.
+    Null keys come last.
+    """
+    place = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"))
+    # Written once, as numbers given anew could differ.
+    placed = stored(docs.withColumn("_place", place), "placed")
+    groups = near_duplicates(placed, "_place", text, shingle_words, max_bits)
+    kept = groups.filter(F.col("_place") == F.col("component_id")).select(F.col("_place.row").alias("_row"))
+    return placed.join(kept, F.col("_place.row") == F.col("_row"), "left_semi").drop("_place")

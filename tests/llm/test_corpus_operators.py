@@ -87,6 +87,15 @@ def test_copies_and_empty_texts_form_groups(spark):
     assert {r.fingerprint for r in found if r.doc_id in (4, 9)} == {"0" * 16}
 
 
+def test_one_row_of_each_group_stays_whatever_its_key(spark):
+    rows = [(None, "a b c d"), (None, "q r s t u v w"), (None, "Q R S T U V W"), (7, "one two three four"), (7, "five six seven eight nine"), (7, "Five six seven eight nine"), (2, "k l m n o"), (None, "K l m n o"), (1, "k L m n o")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = first_of_each_group(docs)
+    assert kept.columns == docs.columns
+    found = [(r.doc_id, r.text.lower()) for r in kept.collect()]
+    assert sorted(found, key=str) == sorted([(None, "a b c d"), (None, "q r s t u v w"), (7, "one two three four"), (7, "five six seven eight nine"), (1, "k l m n o")], key=str)
+
+
 @pytest.mark.parametrize("cell,block", [(1000, 512), (20, 16)])
 def test_vector_links_equal_brute_force(spark, monkeypatch, cell, block):
     monkeypatch.setattr(vector_links, "CELL", cell)
