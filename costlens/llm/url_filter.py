@@ -77,19 +77,23 @@ def _hashed_grams(pages: DataFrame) -> DataFrame:
 def fit_classifier(labelled: DataFrame, training_urls: int = TRAINING_URLS) -> LogisticRegressionModel | None:
     """Logistic regression on URLs with ``host``, ``path`` and ``verdict``; null unless both verdicts occur.
 
-    A table with more than ``training_urls`` rows is thinned to about that many by a hash of the URL.
+    Copies of a URL count once. Each verdict's URLs are thinned by a hash to
+    about half of ``training_urls``, so a rare verdict keeps all its examples.
     """
-    rows = labelled.groupBy("verdict").count().collect()
-    if len(rows) < 2:
+    place = F.xxhash64("host", "path")
+    # Two rows at most. Counts need not be exact, as they only set how many URLs are drawn.
+    sizes = {r["verdict"]: r["urls"] for r in labelled.groupBy("verdict").agg(F.approx_count_distinct(place, 0.02).alias("urls")).collect()}
+    if len(sizes) < 2:
         return None
-    share = min(1.0, training_urls / sum(r["count"] for r in rows))
-    part = F.pmod(F.xxhash64("host", "path"), F.lit(1_000_000)) < share * 1_000_000
     # Both verdicts weigh the same in total, so their numbers don't tip the scale.
-    weight = F.lit(0.0)
-    for row in rows:
-        weight = F.when(F.col("verdict") == row["verdict"], 1.0 / row["count"]).otherwise(weight)
+    share = weight = F.lit(0.0)
+    for verdict, urls in sizes.items():
+        drawn = min(urls, training_urls / 2)
+        share = F.when(F.col("verdict") == verdict, drawn / urls).otherwise(share)
+        weight = F.when(F.col("verdict") == verdict, 1.0 / drawn).otherwise(weight)
     label = F.when(F.col("verdict") == "block", 1.0).otherwise(0.0)
-    sample = _hashed_grams(labelled.filter(part)).select("features", label.alias("label"), weight.alias("weight")).coalesce(8).persist()
+    urls = labelled.filter(F.shiftrightunsigned(place, 11) / float(1 << 53) < share).select("host", "path", "verdict").distinct()
+    sample = _hashed_grams(urls).select("features", label.alias("label"), weight.alias("weight")).coalesce(8).persist()
     try:
         return LogisticRegression(weightCol="weight", maxIter=20, regParam=0.01, standardization=False).fit(sample)
     finally:

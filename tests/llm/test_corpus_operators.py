@@ -194,6 +194,15 @@ def test_url_classifier_on_held_out_urls(spark):
     assert judged.filter("verdict = wanted").count() >= 195
 
 
+def test_url_classifier_learns_a_rare_verdict_beside_many_copies(spark):
+    url = lambda i, word: (f"http://h{i}.example.org/{word}/{i}", "block" if word == "casino" else "allow")
+    examples = [url(i, "news") for i in range(2000)] + [url(0, "news")] * 3000 + [url(i, "casino") for i in range(5)]
+    labelled = with_parts(spark.createDataFrame(examples, "url string, verdict string"))
+    model = fit_classifier(labelled, training_urls=100)
+    assert model is not None and model.summary.predictions.count() < 100
+    assert model.summary.predictions.filter("label = 1").count() == 5
+
+
 @pytest.mark.parametrize("segment_bytes", [7, 100, 1 << 20])
 def test_archives_round_trip(spark, tmp_path, segment_bytes):
     # The last payloads imitate the start of a record, which must not split them.
