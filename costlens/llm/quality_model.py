@@ -100,33 +100,43 @@ def weigh_votes(patterns: pd.DataFrame, steps: int = 100) -> tuple[pd.Series, pd
     return pd.Series(chance, index=patterns["votes"]), accuracy
 
 
-def _fit(docs: DataFrame, key: str, text: str, chances: pd.Series, share: float) -> tuple[np.ndarray, float]:
-    """Weights and intercept of the scorer, fitted on a share of the documents on which some labeller speaks."""
-    spoken = {v: float(c) for v, c in chances.items() if set(v) != {"-"}}
-    if len({c > 0.5 for c in spoken.values()}) < 2:
-        return np.zeros((1 << FEATURE_BITS) + 1), -1.0 if any(c <= 0.5 for c in spoken.values()) else 1.0
+def _fit(docs: DataFrame, key: str, text: str, chances: pd.Series, counts: pd.Series, training_docs: int) -> tuple[np.ndarray, float]:
+    """Weights and intercept of the scorer, fitted on documents on which some labeller speaks.
+
+    Good and bad documents are drawn apart, each up to half of ``training_docs``
+    or what the other class leaves, and weigh the same in total. So rare junk
+    is learned from as well as common junk, however large the corpus.
+    """
+    spoken = {v: float(c) for v, c in chances.items() if set(v) != {"-"} and c != 0.5}
+    classes = {c > 0.5 for c in spoken.values()}
+    if len(classes) < 2:
+        return np.zeros((1 << FEATURE_BITS) + 1), -1.0 if classes == {False} else 1.0
+    total = lambda good, value: float(sum(counts[v] * value(c) for v, c in spoken.items() if (c > 0.5) == good))
+    sizes = {good: total(good, lambda c: 1) for good in classes}
+    shares = {good: min(1.0, max(training_docs / 2, training_docs - sizes[not good]) / sizes[good]) for good in classes}
+    certain = {good: shares[good] * total(good, lambda c: abs(2 * c - 1)) for good in classes}
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 500):
-                texts = batch.column(0).slice(start, 500).to_pylist()
-                chance = [spoken.get(votes(t), 0.5) for t in texts]
-                slots = pa.array([features(t).astype("f4") for t in texts], pa.list_(pa.float32()))
-                yield pa.RecordBatch.from_arrays([slots, pa.array(chance, pa.float64())], ["slots", "chance"])
-
-    part = F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000
-    sample = docs.filter(part).select(text).mapInArrow(featured, "slots array<float>, chance double").filter("chance != 0.5")
-    label, certainty = (F.col("chance") > 0.5).cast("double"), F.abs(2 * F.col("chance") - 1)
-    sample = stored(sample.select("slots", label.alias("label"), certainty.alias("weight")), "quality-sample")
-    if sample.select("label").distinct().count() < 2:
-        return np.zeros((1 << FEATURE_BITS) + 1), 1.0
+                rows = []
+                for t, draw in zip(*(column.slice(start, 500).to_pylist() for column in batch.columns)):
+                    chance = spoken.get(votes(t))
+                    if chance is not None and draw < shares[chance > 0.5]:
+                        rows.append((features(t).astype("f4"), float(chance > 0.5), abs(2 * chance - 1) / certain[chance > 0.5]))
+                slots, labels, weights = zip(*rows) if rows else ((), (), ())
+                yield pa.RecordBatch.from_arrays([pa.array(slots, pa.list_(pa.float32())), pa.array(labels, pa.float64()), pa.array(weights, pa.float64())], ["slots", "label", "weight"])
+
+    draw = F.shiftrightunsigned(F.xxhash64(key, text), 11) / float(1 << 53)
+    drawn = docs.select(text, draw.alias("draw")).filter(F.col("draw") < max(shares.values()))
+    sample = stored(drawn.mapInArrow(featured, "slots array<float>, label double, weight double"), "quality-sample")
     fit = LogisticRegression(weightCol="weight", fitIntercept=False, maxIter=30, regParam=0.001, standardization=False).fit
     model = fit(sample.withColumn("features", array_to_vector("slots")))
     return model.coefficients.toArray(), 0.0
 
 
 def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", training_docs: int = TRAINING_DOCS) -> DataFrame:
-    """One row per document: ``key``, ``score`` (chance that it is good) and ``kept`` (one half or more).
+    """One row per document: ``key``, ``score`` (chance that it is good, were good and bad equally common) and ``kept`` (one half or more).
 
     Null and empty texts get no votes and the scorer's verdict on no words;
     repeated rows are judged alike; an empty table gives an empty result; other
@@ -143,7 +153,7 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", trai
     weights, intercept = np.zeros((1 << FEATURE_BITS) + 1), 1.0
     if len(patterns):
         chances, _ = weigh_votes(patterns)
-        weights, intercept = _fit(docs, key, text, chances, min(1.0, training_docs / patterns["count"].sum()))
+        weights, intercept = _fit(docs, key, text, chances, patterns.set_index("votes")["count"], training_docs)
 
     def scoring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
