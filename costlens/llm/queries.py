@@ -6,13 +6,14 @@ tools can compare and store.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from costlens.llm import mixing, packing, pii, quality_model, quality_rules, secrets, simhash, url_filter, vector_links, warc
+from costlens.llm import licenses, mixing, packing, pii, quality_model, quality_rules, secrets, simhash, url_filter, vector_codes, vector_links, warc, whitening
 from costlens.llm.common import scratch
 
 
@@ -101,3 +102,30 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_documents(spark, folder))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses named or quoted in every document, with the places of exact phrases and the best match's score."""
+    found = licenses.find_licenses(_documents(spark, folder))
+    phrases = F.filter("licenses", lambda m: m["exact"])
+    starts = F.transform(phrases, lambda m: m["start"])
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda m: m["score"])), F.lit(0.0)).alias("score"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding, its error and that of its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    by_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their 32 strongest components, in units of standard deviation."""
+    found = whitening.whiten_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), offset=1_000_000)
+    return found.withColumnRenamed("id", "vec_id")
