@@ -20,6 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from costlens.llm.common import let, stored
 
@@ -40,6 +41,24 @@ def encoder(ranks: bytes, tokenizer: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=added)
 
 
+@cache
+def whole_tokenizer(tokenizer: bytes) -> Tokenizer:
+    """The tokenizer file itself, for texts that the encoder can't split."""
+    return Tokenizer.from_str(tokenizer.decode())
+
+
+def token_ids(text: str, ranks: bytes, tokenizer: bytes) -> list[int]:
+    """Ids of a text of any length.
+
+    The encoder gives up on white space of about a million characters in a row;
+    such texts go to the slower tokenizer, which gives the same ids.
+    """
+    try:
+        return encoder(ranks, tokenizer).encode(text, allowed_special="all")
+    except ValueError:
+        return whole_tokenizer(tokenizer).encode(text, add_special_tokens=False).ids
+
+
 def tokenised(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text", end_id: int = 0) -> DataFrame:
     """Token ids of every document, written once: ``key``, ``ids`` (little-endian 32-bit), ``n``, ``part`` and ``before``.
 
@@ -50,11 +69,11 @@ def tokenised(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str =
     files = docs.sparkSession.sparkContext.broadcast(vocabulary(ranks_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, part, before = encoder(*files.value), TaskContext.get().partitionId(), 0
+        vocabularies, part, before = files.value, TaskContext.get().partitionId(), 0
         for batch in batches:
             for start in range(0, len(batch), 500):
                 rows = batch.slice(start, 500)
-                ids = [np.array([*tokens.encode(t.as_py() or "", allowed_special="all"), end_id], "<u4") for t in rows.column(1)]
+                ids = [np.array([*token_ids(t.as_py() or "", *vocabularies), end_id], "<u4") for t in rows.column(1)]
                 counts = np.array([len(x) for x in ids], np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(counts), pa.array(np.full(len(ids), part)), pa.array(before + np.cumsum(counts) - counts)],

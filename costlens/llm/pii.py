@@ -136,8 +136,19 @@ KINDS = (
         0.6,
         r"iban|account|konto|compte|cuenta",
     ),
+    Kind(
+        "local",
+        r"(?<![0-9A-Za-z.)-])(?<!\+[0-9]{1,3} )(?:\([0-9]{3}\) ?|[0-9]{3}[ -])[0-9]{3}-[0-9]{4}(?![0-9-])",
+        lambda text: text.rlike(r"[0-9]{3}-[0-9]{4}"),
+        lambda match: F.lit(True),
+        0.4,
+        r"phone|\btel\b|call|mobile|fax|contact",
+    ),
 )
 
+#: Least score of a span. Phone numbers without a country code look like other numbers and only reach it after a context word.
+MIN_SCORE = 0.5
+
 _SPAN = "array<struct<start:long,rank:int,end:long,kind:string,score:double>>"
 
 
@@ -156,27 +167,43 @@ def _score(parts: Column, i: Column, kind: Kind) -> Column:
     return F.lit(kind.score) + F.when(F.lower(end(F.array_join(near, ""))).rlike(kind.context), 0.3).otherwise(0.0)
 
 
+#: Lengths summed in one block, see :func:`_running`.
+_BLOCK = 64
+
+
+def _running(lengths: Column) -> Column:
+    """Sum of each length and all before it.
+
+    Blocks are summed first, then each length is added to those before it in
+    its own block, so texts with very many matches take little more than linear
+    time.
+    """
+    add = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda total, n: total + n)
+    starts = F.when(F.size(lengths) > 0, F.sequence(F.lit(1), F.size(lengths), F.lit(_BLOCK))).otherwise(F.array().cast("array<int>"))
+    sums = F.transform(starts, lambda first: add(F.slice(lengths, first, _BLOCK)))
+    before = let(sums, lambda blocks: F.transform(blocks, lambda _, i: add(F.slice(blocks, 1, i))))
+    within = lambda i: add(F.slice(lengths, i - i % _BLOCK + 1, i % _BLOCK + 1))
+    return let(before, lambda blocks: F.transform(lengths, lambda _, i: F.get(blocks, F.floor(i / _BLOCK).cast("int")) + within(i)))
+
+
 def _spans(text: Column, kind: Kind, rank: int, min_score: float) -> Column:
     """Confirmed spans of one kind, with positions in characters from the lengths of matches and of the gaps between."""
 
     def located(parts: Column) -> Column:
         found, gaps = parts["found"], parts["gaps"]
-        steps = F.transform(found, lambda m, i: F.struct(
-            F.length(F.get(gaps, i)).cast("long").alias("gap"), F.length(m).cast("long").alias("length"),
-            F.when(kind.confirm(m), _score(parts, i, kind)).alias("score")))
-        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPAN).alias("spans"))
+        ends = let(F.transform(found, lambda m, i: (F.length(F.get(gaps, i)) + F.length(m)).cast("long")), _running)
 
-        def add(done: Column, s: Column) -> Column:
-            begin = done["at"] + s["gap"]
-            span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), (begin + s["length"]).alias("end"), F.lit(kind.name).alias("kind"), s["score"].alias("score"))
-            return F.struct((begin + s["length"]).alias("at"), F.when(s["score"] >= min_score, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+        def span(match: Column, i: Column, end: Column) -> Column:
+            made = lambda score: F.when(score >= min_score, F.struct(
+                (end - F.length(match)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score")))
+            return F.when(kind.confirm(match), let(_score(parts, i, kind), made))
 
-        return F.aggregate(steps, start, add, lambda done: done["spans"])
+        return let(ends, lambda e: F.array_compact(F.transform(found, lambda m, i: span(m, i, F.get(e, i))))).cast(_SPAN)
 
     return F.when(kind.needs(text), let(_parts(text, kind), located)).otherwise(F.array().cast(_SPAN))
 
 
-def find_pii(docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS, min_score: float = 0.0) -> DataFrame:
+def find_pii(docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS, min_score: float = MIN_SCORE) -> DataFrame:
     """``docs`` with ``pii``: spans (``start``, ``rank``, ``end``, ``kind``, ``score``) ordered by start, then kind.
 
     Positions count characters from 0, the end excluded. Within a kind, spans
@@ -189,7 +216,7 @@ def find_pii(docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KIND
     return docs.withColumn("pii", F.array_sort(F.concat(*found)))
 
 
-def mask_pii(docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS, min_score: float = 0.0) -> DataFrame:
+def mask_pii(docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS, min_score: float = MIN_SCORE) -> DataFrame:
     """``docs`` with every confirmed span of ``text`` replaced by its kind in brackets, such as ``[EMAIL]``.
 
     Kinds are masked one after another, in their order. Texts without personal

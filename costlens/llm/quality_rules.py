@@ -128,5 +128,6 @@ def passing(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text"
     The row number keeps Spark from moving the filter below the measures,
     where it would compute them once for every time a rule mentions them.
     """
-    judged = apply_rules(docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("_text")), rules, "_text")
+    columns = [F.col("`%s`" % name.replace("`", "``")) for name in docs.columns]
+    judged = apply_rules(docs.select(F.struct(*columns).alias("row"), F.col(text).alias("_text")), rules, "_text")
     return judged.withColumn("_number", F.monotonically_increasing_id()).filter("kept and _number >= 0").select("row.*")

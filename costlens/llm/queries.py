@@ -44,9 +44,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document: counts per kind, a digest and all spans."""
+    """Personal data in every document: counts per kind, a digest, all spans and their scores."""
     found = pii.find_pii(_documents(spark, folder))
-    return found.select("doc_id", *_span_columns("pii", ("email", "ip", "card", "phone")))
+    scores = F.transform("pii", lambda s: F.round(s["score"], 1)).alias("scores")
+    return found.select("doc_id", *_span_columns("pii", ("email", "ip", "card", "phone")), scores)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

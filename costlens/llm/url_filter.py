@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.llm.common import let
@@ -37,6 +37,18 @@ RULES = (
     UrlRule("block", "net/fr/"),
 )
 
+#: Words of sites that a corpus does without, and of ordinary ones, and the URLs they stand in: a small labelled table.
+EXAMPLE_WORDS = {
+    "block": "adult ads bets betting bonus casino cheap click escort jackpot loans lottery nude payday pharmacy pills poker popup porn replica slots spam torrent track viagra warez win xxx",
+    "allow": "archive article blog books city college docs encyclopedia forum garden health help history journal kitchen library magazine museum music news notes paper press recipes research school science sport stories support travel university weather wiki",
+}
+EXAMPLE_URLS = (
+    "https://www.{}.com/", "http://{}.net/en/12", "https://m.{}.org/page/3.html", "https://blog.{}-online.com/de/7", "http://my-{}.example.com/fr/258", "https://{}-x.example.net/es/94/", "https://example.org/{}/5",
+)
+
+#: Pages are blocked above this probability. Hosts unlike all examples stay near one half.
+BLOCK_ABOVE = 0.7
+
 #: URLs that the classifier is fitted on, at most about as many; hashed feature slots; sizes of n-grams.
 TRAINING_URLS, FEATURES, GRAMS = 20_000, 1 << 14, (3, 4)
 
@@ -100,18 +112,24 @@ def fit_classifier(labelled: DataFrame, training_urls: int = TRAINING_URLS) -> L
         sample.unpersist()
 
 
+def example_urls(spark: SparkSession) -> DataFrame:
+    """The labelled table that the classifier learns from by default: ``url`` and ``verdict``."""
+    rows = [(url.format(word), verdict) for verdict, words in EXAMPLE_WORDS.items() for word in words.split() for url in EXAMPLE_URLS]
+    return spark.createDataFrame(rows, "url string, verdict string")
+
+
 def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[UrlRule, ...] = RULES, labelled: DataFrame | None = None) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``block_score``.
 
     A page gets the verdict of the longest rule that fits; the others are
-    blocked when the classifier's probability exceeds one half. It is trained
-    on ``labelled`` (``url``, ``verdict``), or else on the pages that rules
-    settle. Without examples of both verdicts every remaining page is allowed.
+    blocked when the classifier's probability exceeds ``BLOCK_ABOVE``. It is
+    trained on ``labelled`` (``url``, ``verdict``), by default on
+    :func:`example_urls`. Without examples of both verdicts every remaining page is allowed.
     Null URLs have an empty host and path and are allowed; repeated rows are judged alike;
     columns named like the results are replaced.
     """
     judged = with_parts(pages, url).withColumn("_rule", rule_for(rules))
-    examples = with_parts(labelled) if labelled is not None else judged.select("host", "path", "_rule.verdict").filter("verdict is not null")
+    examples = with_parts(example_urls(pages.sparkSession) if labelled is None else labelled)
     model = fit_classifier(examples.select("host", "path", "verdict"))
     if model is None:
         scored = judged.withColumn("block_score", F.lit(0.0))
@@ -119,5 +137,5 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[UrlRule, ...] =
         model = model.setFeaturesCol("features").setProbabilityCol("_chance").setRawPredictionCol("").setPredictionCol("")
         score = F.when((F.col("host") == "") & (F.col("path") == ""), 0.0).otherwise(vector_to_array("_chance")[1])
         scored = model.transform(_hashed_grams(judged)).withColumn("block_score", score).drop("features", "_chance")
-    verdict = F.coalesce("_rule.verdict", F.when(F.col("block_score") > 0.5, "block").otherwise("allow"))
+    verdict = F.coalesce("_rule.verdict", F.when(F.col("block_score") > BLOCK_ABOVE, "block").otherwise("allow"))
     return scored.withColumn("rule", F.col("_rule.site")).withColumn("verdict", verdict).drop("_rule")

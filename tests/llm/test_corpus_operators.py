@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from costlens.llm import vector_links
 from costlens.llm.components import connected_components
 from costlens.llm.mixing import mix, mix_report
-from costlens.llm.packing import encoder, pack, sequences, vocabulary
+from costlens.llm.packing import encoder, pack, sequences, token_ids, vocabulary
 from costlens.llm.simhash import fingerprint, first_of_each_group, links, near_duplicates
 from costlens.llm.url_filter import fit_classifier, judge_urls, with_parts
 from costlens.llm.warc import page_records, read_archives, write_archives
@@ -162,8 +162,14 @@ def test_encoder_equals_the_tokenizer_of_the_same_vocabulary():
         assert fast.encode(text, allowed_special="all") == whole.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", [" " * 1_000_000 + "x", "a" + "\n" * 1_200_000, "\t \n" * 500_000 + "<|endoftext|>"], ids=["blanks", "line feeds", "mixed"])
+def test_very_long_white_space_has_the_ids_of_the_tokenizer(text):
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert token_ids(text, *vocabulary(ranks_file())) == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_restore_every_document(spark):
-    rows = [(i, "word é " * (i * 37 % 900)) for i in range(60)] + [(100, None), (101, "x" * 40_000), (102, "a <|endoftext|> b"), (3, "word é " * 111)]
+    rows = [(i, "word é " * (i * 37 % 900)) for i in range(60)] + [(100, None), (101, "x" * 40_000), (102, "a <|endoftext|> b"), (103, " " * 1_000_000), (3, "word é " * 111)]
     pieces = pack(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), ranks_file(), length=256)
     tokens = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     found = pieces.toPandas().sort_values(["sequence_id", "offset"])
@@ -194,6 +200,15 @@ def test_url_classifier_on_held_out_urls(spark):
     assert judged.filter("verdict = wanted").count() >= 195
 
 
+def test_url_classifier_knows_unwanted_sites_and_leaves_others_alone(spark):
+    # Hosts made up for the test; none of them is an example.
+    unwanted = [f"http://{w}.example.com/en/{i}" for i, w in enumerate(["casino-royal", "big-bets", "online-pills", "adtrack-ads", "poker-slots", "xxx-porn", "cheap-viagra", "free-torrents"])]
+    ordinary = [f"https://{w}.example.org/de/{i}.html" for i, w in enumerate(["smith-family", "www.rivertown", "blog.mountain", "bakery", "m.fluss", "physics", "old-books", "tthhe", "quartz", "ornithology"])]
+    judged = judge_urls(spark.createDataFrame([(u, "block") for u in unwanted] + [(u, "allow") for u in ordinary], "url string, wanted string"), rules=())
+    right = {r.wanted: r.share for r in judged.groupBy("wanted").agg(F.avg((F.col("verdict") == F.col("wanted")).cast("int")).alias("share")).collect()}
+    assert right["block"] >= 0.8 and right["allow"] == 1.0, judged.select("url", "block_score").collect()
+
+
 def test_url_classifier_learns_a_rare_verdict_beside_many_copies(spark):
     url = lambda i, word: (f"http://h{i}.example.org/{word}/{i}", "block" if word == "casino" else "allow")
     examples = [url(i, "news") for i in range(2000)] + [url(0, "news")] * 3000 + [url(i, "casino") for i in range(5)]
