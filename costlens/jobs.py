@@ -6,9 +6,12 @@ DataFrame; KPI and benchmark jobs write small intermediate tables when called. P
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costlens.loading import PARTITIONS, STATEMENTS, load_statement
 from costlens.model import CostReportData
 from costlens.plans import accounts as ac
 from costlens.plans import analytics as an
@@ -27,7 +30,8 @@ from costlens.plans import statements as st
 from costlens.plans import valuation as va
 from costlens.plans.benchmarks import BENCHMARK_KPIS
 from costlens.session import scratch_path
-from costlens.sinks.parquet import replace_years, write_long
+from costlens.sinks.parquet import append_new, replace_years, write_long
+from costlens.sinks.versions import StoredTable
 from costlens.sources.feeds import profile
 
 
@@ -58,40 +62,52 @@ def latest_report(spark: SparkSession, folder: str) -> DataFrame:
     return _data(spark, folder).latest_report
 
 
-# statements
-def load_balance_sheet(spark: SparkSession, folder: str) -> DataFrame:
+def _stored(spark: SparkSession, name: str, table: DataFrame, path: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table stored at ``path``, by default a new folder under the shared checkpoint folder."""
+    return StoredTable(spark, path or _run_path(spark, name)).replace(table, partition_by)
+
+
+# statements: each load replaces the table stored at ``path``, partitioned by fiscal year and state
+def load_balance_sheet(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Long balance sheet (G000000) of governed cells, zeros dropped, with account labels."""
-    return _data(spark, folder).balance_sheet
+    return load_statement(_data(spark, folder), "load_balance_sheet", path or _run_path(spark, "balance_sheet")).table
 
 
-def load_fund_balance_changes(spark: SparkSession, folder: str) -> DataFrame:
+def load_fund_balance_changes(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Long fund-balance changes (G100000), zeros kept, with labels."""
-    return _data(spark, folder).fund_balance_changes
+    return load_statement(_data(spark, folder), "load_fund_balance_changes", path or _run_path(spark, "fund_balance_changes")).table
 
 
-def load_patient_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def load_patient_revenue(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Long patient revenue (G200000) rolled to parent lines, with cleaned names."""
-    return _data(spark, folder).patient_revenue
+    return load_statement(_data(spark, folder), "load_patient_revenue", path or _run_path(spark, "patient_revenue")).table
 
 
-def load_revenue_expenses(spark: SparkSession, folder: str) -> DataFrame:
+def load_revenue_expenses(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Long revenue and expenses (G300000) rolled to parent lines, with cleaned names."""
-    return _data(spark, folder).revenue_expenses
+    return load_statement(_data(spark, folder), "load_revenue_expenses", path or _run_path(spark, "revenue_expenses")).table
 
 
-def load_costs_a000(spark: SparkSession, folder: str) -> DataFrame:
+def load_costs_a000(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Long expense trial balance (A000000) rolled to parent cost centres, zeros kept."""
-    return _data(spark, folder).costs_a000
+    return load_statement(_data(spark, folder), "load_costs_a000", path or _run_path(spark, "costs_a000")).table
 
 
-def load_costs_b100(spark: SparkSession, folder: str) -> DataFrame:
+def load_costs_b100(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Long cost allocation (B000001) with computed subtotal and total columns."""
-    return _data(spark, folder).costs_b100
+    return load_statement(_data(spark, folder), "load_costs_b100", path or _run_path(spark, "costs_b100")).table
 
 
-def load_income_statement_wide(spark: SparkSession, folder: str) -> DataFrame:
+def load_income_statement_wide(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """One income-statement row per provider-year with operating and net margins."""
-    return _data(spark, folder).income_statement_wide
+    return _stored(spark, "income_statement_wide", _data(spark, folder).income_statement_wide, path, PARTITIONS)
+
+
+def load_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load all statement tables under ``root`` and report what each load read, dropped, wrote and could not label."""
+    feeds, root = _data(spark, folder), root or _run_path(spark, "statements")
+    loads = [(name, *load_statement(feeds, name, f"{root}/{name}")[1:]) for name in STATEMENTS]
+    return spark.createDataFrame(loads, "table_name string, cells long, bad_codes long, rows long, unlabelled long")
 
 
 # KPIs
@@ -105,9 +121,9 @@ def hospital_financials(spark: SparkSession, folder: str) -> DataFrame:
     return _data(spark, folder).financials
 
 
-def hospital_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Yearly KPI table per provider: margins, liquidity, efficiency, leverage, returns, growth."""
-    return _data(spark, folder).kpis
+def hospital_kpis(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Yearly KPI table per provider: margins, liquidity, efficiency, leverage, returns, growth; stored at ``path``."""
+    return _stored(spark, "kpis", _data(spark, folder).kpis, path)
 
 
 def prior_year_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,15 +151,16 @@ def expense_per_discharge(spark: SparkSession, folder: str) -> DataFrame:
     return _data(spark, folder).per_discharge
 
 
-def extend_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """KPI table with the late KPIs added and receivable days from net receivables."""
-    return _data(spark, folder).extended_kpis
+def extend_kpis(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """KPI table with the late KPIs added and receivable days from net receivables; replaces the one stored at ``path``."""
+    return _stored(spark, "kpis", _data(spark, folder).extended_kpis, path)
 
 
 # benchmarks
-def peer_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
-    """Count, quartiles and mean of the benchmarked KPIs at four peer levels per year."""
-    return _data(spark, folder).benchmarks
+def peer_benchmarks(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Count, quartiles and mean of the benchmarked KPIs at four peer levels per year; stored at ``path``."""
+    feeds = _data(spark, folder)
+    return _stored(spark, "benchmarks", bm.peer_benchmarks(feeds.extended_kpis, feeds.metadata), path)
 
 
 def approx_peer_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,9 +225,16 @@ def annual_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return _data(spark, folder).snapshot
 
 
-def hospital_master(spark: SparkSession, folder: str) -> DataFrame:
-    """Current-state master row per hospital with reporting span and status."""
-    return _data(spark, folder).master
+def hospital_master(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Current-state master row per hospital with reporting span and status.
+
+    The master is stored at ``path``; all and active hospitals are also exported
+    there as CSV, ordered by provider number.
+    """
+    path = path or _run_path(spark, "master")
+    master = _stored(spark, "master", _data(spark, folder).master, path)
+    ms.export_master(master, f"{path}/export")
+    return master
 
 
 def master_completeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,9 +248,11 @@ def address_history(spark: SparkSession, folder: str) -> DataFrame:
     return ms.address_history(d.latest_report, d.identification)
 
 
-def identifier_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Change log of NPI and control type across fiscal years."""
-    return _data(spark, folder).history
+def identifier_history(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Change log of NPI and control type across fiscal years; changes not yet in the log at ``path`` are appended to it."""
+    history, path = _data(spark, folder).history, path or _run_path(spark, "history")
+    append_new(history, path, ["provider_ccn", "fiscal_year", "change_type"])
+    return spark.read.schema(history.schema).parquet(path)
 
 
 def name_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,9 +304,11 @@ def hospitals_by_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # data quality
-def validate_report_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every report header with the validation rules it fails."""
-    return qa.validate_report_headers(_data(spark, folder).cost_reports)
+def validate_report_headers(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Every report header with the validation rules it fails; failing headers are stored at ``path`` in full, for repair."""
+    reports = _data(spark, folder).cost_reports
+    _stored(spark, "quarantined_headers", qa.quarantined_headers(reports), path)
+    return qa.validate_report_headers(reports)
 
 
 def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -700,27 +728,9 @@ def income_statement_long(spark: SparkSession, folder: str) -> DataFrame:
     return st.income_statement_long(d.latest_cells_of([st.REVENUE_EXPENSES]), d.code_names)
 
 
-STATEMENT_TABLES = {
-    "load_balance_sheet": load_balance_sheet,
-    "load_fund_balance_changes": load_fund_balance_changes,
-    "load_patient_revenue": load_patient_revenue,
-    "load_revenue_expenses": load_revenue_expenses,
-    "load_costs_a000": load_costs_a000,
-    "load_costs_b100": load_costs_b100,
-    "load_income_statement_wide": load_income_statement_wide,
-}
-
-
 def publish_statements(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
-    """Write every long statement table under ``out_root/<table>`` partitioned by fiscal year and state.
-
-    Reruns replace the partitions they produce. Returns the inventory of the
-    written tables (rows, hospitals, year span) read back from the files.
-    """
-    frames = {}
-    for name, job in STATEMENT_TABLES.items():
-        path = f"{out_root}/{name}"
-        df = job(spark, folder)
-        write_long(df, path, ["fiscal_year", "state_code"])
-        frames[name] = spark.read.schema(df.schema).parquet(path)
+    """Store every statement table under ``out_root/<table>`` and return their inventory (rows, hospitals, year span)."""
+    feeds = _data(spark, folder)
+    frames = {name: load_statement(feeds, name, f"{out_root}/{name}").table for name in STATEMENTS}
+    frames["load_income_statement_wide"] = load_income_statement_wide(spark, folder, f"{out_root}/load_income_statement_wide")
     return qa.table_inventory(frames)

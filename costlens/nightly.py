@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from uuid import uuid4
 
@@ -9,28 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.functions.codes import normalize_ccn, parse_date
+from costlens.loading import PARTITIONS
 from costlens.model import LATE_KPI_WORKSHEETS, CostReportData
 from costlens.plans import benchmarks as bm
 from costlens.plans import expenses as ex
 from costlens.plans import kpis as kp
 from costlens.plans import master as ms
 from costlens.session import scratch_path
-from costlens.sinks.parquet import replace_slice, save_table
+from costlens.sinks.versions import StoredTable
 
 PY = ["provider_ccn", "fiscal_year"]
 
 
 class Store:
-    """Tables under one folder; a published table replaces its former version and is read back from its files."""
+    """Tables under one folder; each is replaced as a whole once its new version is complete."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.tables: dict[str, DataFrame] = {}
 
-    def publish(self, name: str, table: DataFrame) -> DataFrame:
-        path = f"{self.root}/{name}"
-        save_table(table, path)
-        self.tables[name] = self.spark.read.schema(table.schema).parquet(path)
+    def publish(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        self.tables[name] = StoredTable(self.spark, f"{self.root}/{name}").replace(table, partition_by)
         return self.tables[name]
 
 
@@ -52,8 +52,8 @@ def build_database(spark: SparkSession, folder: str, root: str | None = None) ->
     """
     feeds = CostReportData(spark, folder)
     store = Store(spark, root or scratch_path(spark, f"database-{uuid4().hex}"))
-    sheets = {name: store.publish(name, table) for name, table in feeds.loaded_tables().items()}
-    store.publish("load_income_statement_wide", feeds.income_statement_wide)
+    sheets = {name: store.publish(name, table, PARTITIONS) for name, table in feeds.loaded_tables().items()}
+    store.publish("load_income_statement_wide", feeds.income_statement_wide, PARTITIONS)
     store.publish("load_expense_detail", ex.load_expense_detail(feeds.latest_cells_of(["A000000"])))
     metadata = store.publish("hospital_metadata", feeds.metadata)
 
@@ -77,22 +77,24 @@ def _restated(name: str) -> F.Column:
     return (new.isNull() != old.isNull()) | F.coalesce(moved, F.lit(False))
 
 
-def refresh_kpis(spark: SparkSession, folder: str, cutoff: str = "2022-12-31") -> DataFrame:
+def refresh_kpis(spark: SparkSession, folder: str, cutoff: str = "2022-12-31", path: str | None = None) -> DataFrame:
     """Bring the KPI table stored at ``cutoff`` up to date with later filings, and mark new and restated rows.
 
     Only hospitals with a filing processed after the cutoff are computed again,
     with all their years, since a late filing also moves the growth of the year
-    that follows it. Their rows replace the stored ones.
+    that follows it. Their rows replace the stored ones; a year that an
+    amendment emptied is gone afterwards.
     """
     feeds = CostReportData(spark, folder)
     reports = feeds.cost_reports.withColumn("late", F.coalesce(parse_date("process_date") > F.lit(cutoff).cast("date"), F.lit(False)))
-    store = Store(spark, scratch_path(spark, f"kpis-{uuid4().hex}"))
+    table = StoredTable(spark, path or scratch_path(spark, f"kpis-{uuid4().hex}"))
+    columns = [*PY, "change", *kp.KPI_COLUMNS]
 
     def kpis_of(filings: DataFrame) -> DataFrame:
         frames = {"cost_reports": filings.drop("late"), "report_cells": feeds.report_cells, "code_names": feeds.code_names}
         return CostReportData(spark, frames=frames).kpis
 
-    stored = store.publish("stored", kpis_of(reports.filter(~F.col("late"))))
+    stored = table.replace(kpis_of(reports.filter(~F.col("late"))).withColumn("change", F.lit("unchanged")).select(*columns))
     provider = normalize_ccn("provider_ccn")
     touched = reports.filter("late").select(provider.alias("touched")).distinct()
     fresh = kpis_of(reports.join(touched, provider == F.col("touched"), "left_semi"))
@@ -100,6 +102,5 @@ def refresh_kpis(spark: SparkSession, folder: str, cutoff: str = "2022-12-31") -
     before = stored.select(*PY, F.lit(True).alias("known"), *[F.col(c).alias(f"old_{c}") for c in kp.KPI_COLUMNS])
     restated = reduce(lambda a, b: a | b, map(_restated, kp.KPI_COLUMNS))
     change = F.when(F.col("known").isNull(), "new").when(restated, "restated").otherwise("unchanged")
-    columns = [*PY, "change", *kp.KPI_COLUMNS]
     marked = fresh.join(before, PY, "left").withColumn("change", change).select(*columns)
-    return store.publish("refreshed", replace_slice(stored.withColumn("change", F.lit("unchanged")).select(*columns), marked, PY))
+    return table.update(marked, touched.withColumnRenamed("touched", "provider_ccn"))

@@ -211,16 +211,26 @@ def rolled_latest_cells(
     report_cells: DataFrame,
     cost_reports: DataFrame,
     worksheets: Sequence[str] | None = None,
+    whole_lines: bool = False,
 ) -> DataFrame:
     """Sub-lines rolled into parent codes within each filing, then the governing filing's sum.
 
     Line and column codes drop their last two digits (``00101`` -> ``00100``)
-    and values are summed per filing and rolled key (see :func:`roll_filed`).
+    and values are summed per filing and rolled key. Cells are dealt out once,
+    by the code they roll into, which holds at most a hundred lines and columns;
+    removing repeats, rolling and choosing the filing all run in place. With
+    ``whole_lines`` all columns of a line stay together, so that later
+    aggregates over lines need no shuffle either.
     """
-    filed = filed_cells(report_cells, cost_reports, worksheets)
-    resolved = resolve_latest(roll_filed(filed), CELL_KEY,
-                              ["report_id", "cell_value", "report_status", "process_date"])
-    return _with_state(resolved).select(*CELL_COLUMNS)
+    parents = {"parent_line": roll_code("line_code"), "parent_col": roll_code("col_code")}
+    spread = ["provider_ccn", "fiscal_year", "parent_line"] + ([] if whole_lines else ["parent_col"])
+    filed = _filed(report_cells, cost_reports, worksheets).withColumns(parents).repartition(*spread)
+    rolled_key = ["provider_ccn", "fiscal_year", "worksheet", "parent_line", "parent_col"]
+    attributes = [F.max(c).alias(c) for c in REPORT_ATTRS]
+    once = filed.groupBy(*rolled_key, "line_code", "col_code", "filing_rank").agg(F.max("cell_value").alias("cell_value"), *attributes)
+    rolled = once.groupBy(*rolled_key, "filing_rank").agg(F.sum("cell_value").alias("cell_value"), *attributes)
+    resolved = resolve_latest(rolled, rolled_key, ["report_id", "cell_value", "report_status", "process_date"])
+    return _with_state(resolved.withColumnsRenamed({"parent_line": "line_code", "parent_col": "col_code"})).select(*CELL_COLUMNS)
 
 
 def dropped_code_counts(report_cells: DataFrame, worksheets: Sequence[str] | None = None) -> DataFrame:

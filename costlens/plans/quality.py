@@ -114,16 +114,17 @@ def required_worksheets(latest_report: DataFrame, cells: DataFrame,
 
 
 def reconcile_totals(cells: DataFrame) -> DataFrame:
-    """Detail sub-lines summed to their parent line and compared with the parent's value."""
-    line = F.col("line_code")
-    detail = cells.filter(~line.endswith("00")).groupBy(
-        *PY, "worksheet", F.concat(F.substring(line, 1, 3), F.lit("00")).alias("parent_line"), "col_code"
-    ).agg(F.sum("cell_value").alias("detail_sum"))
-    parents = cells.filter(line.endswith("00")).select(
-        *PY, "worksheet", line.alias("parent_line"), "col_code", F.col("cell_value").alias("reported"))
-    j = detail.join(parents, [*PY, "worksheet", "parent_line", "col_code"], "left")
-    return j.select(*PY, "worksheet", "parent_line", "col_code", "detail_sum", "reported",
-                    (F.col("reported") - F.col("detail_sum")).alias("difference"))
+    """Detail sub-lines summed to their parent line and compared with the parent's value.
+
+    The last two digits of a line code number its sub-lines; codes may be of any length.
+    """
+    line, value = F.col("line_code"), F.col("cell_value")
+    parent = F.concat(F.substring(line, F.lit(1), F.length(line) - 2), F.lit("00"))
+    is_parent = line.endswith("00")
+    summed = cells.groupBy(*PY, "worksheet", parent.alias("parent_line"), "col_code").agg(
+        F.sum(F.when(~is_parent, value)).alias("detail_sum"), F.max(F.when(is_parent, value)).alias("reported"), F.count_if(~is_parent).alias("details"))
+    return summed.filter("details > 0").select(
+        *PY, "worksheet", "parent_line", "col_code", "detail_sum", "reported", (F.col("reported") - F.col("detail_sum")).alias("difference"))
 
 
 def _lines(cells: DataFrame, worksheet: str, col: str, lines: Mapping[str, str]) -> DataFrame:
@@ -246,13 +247,14 @@ def data_availability_from_counts(counts: DataFrame) -> DataFrame:
 
 def table_inventory_from_counts(counts: DataFrame) -> DataFrame:
     """table_inventory rows from per-provider-year table counts; a table without records has 0 rows and no years."""
-    filled = lambda name: F.when(F.col("records") > 0, F.col(name))
-    return data_availability_from_counts(counts).groupBy("table_name").agg(
-        F.sum("records").cast("bigint").alias("rows"),
-        F.count_distinct(filled("provider_ccn")).alias("hospitals"),
-        F.min(filled("fiscal_year")).alias("first_year"),
-        F.max(filled("fiscal_year")).alias("last_year"),
-    )
+
+    def entry(name: str) -> F.Column:
+        filled = lambda column: F.when(F.col(name) > 0, F.col(column))
+        return F.struct(
+            F.lit(name).alias("table_name"), F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias("rows"), F.count_distinct(filled("provider_ccn")).alias("hospitals"),
+            F.min(filled("fiscal_year")).alias("first_year"), F.max(filled("fiscal_year")).alias("last_year"))
+
+    return counts.agg(F.array(*[entry(name) for name, *_ in LOADED_TABLES]).alias("tables")).select(F.inline("tables"))
 
 
 def quarantined_headers(cost_reports: DataFrame) -> DataFrame:

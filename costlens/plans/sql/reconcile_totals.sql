@@ -1,4 +1,4 @@
-d AS (SELECT provider_ccn, fiscal_year, worksheet, substr(line_code, 1, 3) || '00' AS parent_line, col_code,
+d AS (SELECT provider_ccn, fiscal_year, worksheet, left(line_code, -2) || '00' AS parent_line, col_code,
              sum(cell_value) AS detail_sum
       FROM latest WHERE NOT ends_with(line_code, '00') GROUP BY ALL)
 SELECT d.provider_ccn, d.fiscal_year, d.worksheet, d.parent_line, d.col_code, d.detail_sum, p.cell_value AS reported,

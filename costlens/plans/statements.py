@@ -93,46 +93,41 @@ def load_costs_b100(report_cells: DataFrame, cost_reports: DataFrame, code_names
     02600 = computed 02400 + 02500 (missing counts as 0). Computed rows of 0
     are dropped; a reported 02400 or 02600 wins over the computed one. A
     computed row carries the report of the best-ranked filing among the rows
-    it sums. One aggregate per line yields the sums, whether 02400 or 02600
-    was reported, the line name and that report, so the computed rows need
-    no join back.
+    it sums. A line has a few dozen columns, so its cells are gathered, the
+    computed ones are added and all are laid out again in one pass.
     """
-    rolled = rolled_latest_cells(report_cells, cost_reports, [COSTS_B100])
+    rolled = rolled_latest_cells(report_cells, cost_reports, [COSTS_B100], whole_lines=True)
     named = _named(rolled, code_names, None, carry=["report_status", "process_date"])
     line_key = ["provider_ccn", "state_code", "fiscal_year", "line_code"]
     col, v = F.col("col_code"), F.col("cell_value")
     in_sub = col.isin(SUBTOTAL_COLUMNS)
-    contributes = in_sub | (col == EXTRA_COLUMN)
     best = F.struct(
         F.coalesce(F.col("report_status"), F.lit(-1)),
         F.coalesce(F.col("process_date"), F.lit("0001-01-01").cast("date")),
         F.col("report_id"),
     )
+    cell = lambda report, code, line_name, column_name, value, computed: F.struct(
+        report.alias("report_id"), code.alias("col_code"), line_name.alias("line_name"), column_name.alias("column_name"),
+        value.alias("cell_value"), F.lit(computed).alias("is_computed"))
     lines = named.groupBy(*line_key).agg(
-        F.sum(F.when(in_sub, v)).alias("__sub"),
-        F.sum(F.when(col == EXTRA_COLUMN, v)).alias("__extra"),
-        F.max(F.when(contributes, best)).alias("__best"),
-        F.max(col == SUBTOTAL_COLUMN).alias("__has_sub"),
-        F.max(col == TOTAL_COLUMN).alias("__has_total"),
+        F.collect_list(cell(F.col("report_id"), col, F.col("line_name"), F.col("column_name"), v, False)).alias("reported"),
+        F.coalesce(F.sum(F.when(in_sub, v)), F.lit(0.0)).alias("subtotal"),
+        F.coalesce(F.sum(F.when(col == EXTRA_COLUMN, v)), F.lit(0.0)).alias("extra"),
+        F.max(F.when(in_sub | (col == EXTRA_COLUMN), best)).alias("best"),
+        F.max(col == SUBTOTAL_COLUMN).alias("has_subtotal"),
+        F.max(col == TOTAL_COLUMN).alias("has_total"),
         F.min("line_name").alias("line_name"),
-    ).filter(F.col("__best").isNotNull())
-    sub = F.coalesce(F.col("__sub"), F.lit(0.0))
-    total = sub + F.coalesce(F.col("__extra"), F.lit(0.0))
-    computed = lines.select(
-        *line_key, F.col("__best")["report_id"].alias("report_id"), "line_name",
-        F.explode(F.array(
-            F.struct(F.lit(SUBTOTAL_COLUMN).alias("col_code"), F.lit("Subtotal").alias("column_name"),
-                     sub.alias("cell_value"), F.col("__has_sub").alias("reported")),
-            F.struct(F.lit(TOTAL_COLUMN).alias("col_code"), F.lit("Total").alias("column_name"),
-                     total.alias("cell_value"), F.col("__has_total").alias("reported")),
-        )).alias("c"),
-    ).filter((F.col("c.cell_value") != 0) & ~F.col("c.reported")).select(
-        *STATEMENT_ID[:4], "line_code", "c.col_code", "line_name", "c.column_name", "c.cell_value",
-        F.lit(True).alias("is_computed"),
     )
-    reported = named.select(*STATEMENT_ID, "line_name", "column_name", "cell_value")
-    return reported.withColumn("is_computed", F.lit(False)).unionByName(computed.select(
-        *STATEMENT_ID, "line_name", "column_name", "cell_value", "is_computed"))
+
+    def computed(code, name, value, reported):
+        made = cell(F.col("best")["report_id"], F.lit(code), F.col("line_name"), F.lit(name), value, True)
+        return F.when(F.col("best").isNotNull() & ~F.col(reported) & (value != 0), made)
+
+    subtotal = computed(SUBTOTAL_COLUMN, "Subtotal", F.col("subtotal"), "has_subtotal")
+    total = computed(TOTAL_COLUMN, "Total", F.col("subtotal") + F.col("extra"), "has_total")
+    cells = F.concat("reported", F.array_compact(F.array(subtotal, total)))
+    return lines.select(*line_key, F.explode(cells).alias("c")).select(
+        "provider_ccn", "state_code", "fiscal_year", "c.report_id", "line_code", "c.col_code", "c.line_name", "c.column_name", "c.cell_value", "c.is_computed")
 
 
 def load_income_statement_wide(report_cells: DataFrame, cost_reports: DataFrame) -> DataFrame:

@@ -52,24 +52,11 @@ def replace_years(df: DataFrame, path: str, years: Sequence[int], within: Sequen
         rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*within).parquet(f"{path}/fiscal_year={year}")
 
 
-def replace_slice(base: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``base`` whose keys are not in ``new``, plus all of ``new`` (delete-then-append by key)."""
-    return base.join(new.select(*keys).distinct(), list(keys), "left_anti").unionByName(new)
-
-
 def write_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
     """Ordered CSV export with a header row (one file per task; order holds across files)."""
     df.orderBy(*order).write.mode("overwrite").option("header", True).csv(path)
 
 
-def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a derived table (KPI table, benchmark table, master) at ``path``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Append rows whose keys are not yet in the table at ``path``; returns the rows appended.
 

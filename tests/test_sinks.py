@@ -42,7 +42,7 @@ def test_publish_statements_round_trip(spark, sf001):
     out = tempfile.mkdtemp(prefix="publish-test-")
     inv = {r.table_name: r.rows for r in jobs.publish_statements(spark, sf001, out).collect()}
     assert inv["load_balance_sheet"] == jobs.load_balance_sheet(spark, sf001).count()
-    assert glob.glob(os.path.join(out, "load_costs_b100", "fiscal_year=*", "state_code=*"))
+    assert glob.glob(os.path.join(out, "load_costs_b100", "version-*", "fiscal_year=*", "state_code=*"))
 
 
 def test_command_line_lists_jobs():

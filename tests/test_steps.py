@@ -6,11 +6,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from costlens import jobs
 from costlens.model import CostReportData
 from costlens.plans.cells import dropped_code_counts
-from costlens.plans.master import export_master
 from costlens.plans.quality import quarantined_headers
-from costlens.sinks.parquet import append_new, save_table
+from costlens.sinks.parquet import append_new
+from costlens.sinks.versions import StoredTable
 
 from .test_filings import CELLS, REPORTS, cells_frame, reports_frame
 
@@ -27,16 +28,19 @@ def test_history_append_is_idempotent(spark, sf001):
     assert table.groupBy(*keys).count().filter(F.col("count") > 1).count() == 0
 
 
-def test_save_and_export(spark, sf001):
-    d = CostReportData(spark, sf001)
-    out = tempfile.mkdtemp(prefix="export-test-")
-    save_table(d.kpis, os.path.join(out, "kpis"))
-    save_table(d.kpis, os.path.join(out, "kpis"))
-    assert spark.read.parquet(os.path.join(out, "kpis")).count() == d.kpis.count()
-    export_master(d.master, out)
-    rows = spark.read.option("header", True).csv(os.path.join(out, "active_hospitals"))
-    assert rows.count() == d.master.filter("status = 'Active'").count()
-    assert glob.glob(os.path.join(out, "hospital_master", "*.csv"))
+def test_master_is_exported_with_its_active_hospitals(spark, sf001):
+    path = os.path.join(tempfile.mkdtemp(prefix="export-test-"), "master")
+    master = jobs.hospital_master(spark, sf001, path)
+    rows = spark.read.option("header", True).csv(os.path.join(path, "export", "active_hospitals"))
+    assert rows.count() == master.filter("status = 'Active'").count()
+    assert glob.glob(os.path.join(path, "export", "hospital_master", "*.csv"))
+
+
+def test_invalid_headers_are_stored_in_full(spark, odd):
+    path = os.path.join(tempfile.mkdtemp(prefix="headers-test-"), "headers")
+    bad = jobs.validate_report_headers(spark, odd, path).filter("not is_valid")
+    kept = StoredTable(spark, path).read()
+    assert bad.count() == kept.count() > 0 and "fy_end" in kept.columns
 
 
 def test_quarantine_steps(spark):
