@@ -27,6 +27,7 @@ from costlens.plans import quality as qa
 from costlens.plans import registry as rg
 from costlens.plans import scorecard as sc
 from costlens.plans import statements as st
+from costlens.plans import timeline as tl
 from costlens.plans import valuation as va
 from costlens.plans.benchmarks import BENCHMARK_KPIS
 from costlens.session import scratch_path
@@ -255,6 +256,17 @@ def identifier_history(spark: SparkSession, folder: str, path: str | None = None
     return spark.read.schema(history.schema).parquet(path)
 
 
+def hospital_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hospital year by year under the names and identifiers valid then, beside its results."""
+    d = _data(spark, folder)
+    return tl.hospital_timeline(d.snapshot, d.latest_report, d.identification, d.history, ms.name_changes(d.latest_report, d.identification), d.financials, d.kpis)
+
+
+def strategic_kpi_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the six strategic KPIs each hospital has data for, and which it never reported."""
+    return tl.kpi_availability(_data(spark, folder).extended_kpis, list(sc.STRATEGIC_KPIS))
+
+
 def name_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Hospital name changes across fiscal years, ignoring case and spacing."""
     d = _data(spark, folder)
@@ -629,18 +641,22 @@ def ratio_range_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # KPI hierarchy
-def _tree_values(spark: SparkSession, folder: str) -> DataFrame:
-    d = _data(spark, folder)
-    return rg.kpi_tree_values(d.latest_cells_of(rg.term_worksheets()), rg.kpi_terms(spark), rg.kpi_metadata(spark))
-
-
 def kpi_tree_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Value of every KPI in the term table for every provider-year, from report and settlement cells together."""
+    """Value of every KPI in the term table for every provider-year, from report and settlement cells together.
+
+    Only the worksheets that terms name are resolved; provider-years come from the keys of all cells.
+    """
     d = _data(spark, folder)
     settlement = spark.read.parquet(f"{folder}/settlement_cells.parquet")
     feed = d.report_cells.unionByName(settlement.select(*d.report_cells.columns))
-    cells = cl.latest_cells(feed, d.cost_reports)
-    return kt.values_from_terms(cells, spark.read.parquet(f"{folder}/kpi_terms.parquet"))
+    terms = spark.read.parquet(f"{folder}/kpi_terms.parquet")
+    sheets = [row["worksheet"] for row in terms.select("worksheet").distinct().collect()]
+    return kt.values_from_terms(cl.latest_cells(feed, d.cost_reports, sheets), terms, cl.governed_provider_years(feed, d.cost_reports))
+
+
+def search_kpi_catalogue(spark: SparkSession, folder: str, **wanted) -> DataFrame:
+    """KPIs by category, tag and level; ids that the catalogue lacks are named (see ``registry.search_catalogue``)."""
+    return rg.search_catalogue(rg.kpi_catalogue(spark, spark.read.parquet(f"{folder}/kpi_terms.parquet")), **wanted)
 
 
 def net_revenue_from_parts(spark: SparkSession, folder: str) -> DataFrame:
@@ -650,17 +666,17 @@ def net_revenue_from_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_hierarchy_paths(spark: SparkSession, folder: str) -> DataFrame:
     """KPI hierarchies flattened: parent, children, lineage, descendants."""
-    return rg.hierarchy_paths(rg.hierarchies(spark), rg.kpi_metadata(spark), _tree_values(spark, folder))
+    return rg.hierarchy_paths(rg.hierarchies(spark), rg.kpi_metadata(spark), kpi_tree_values(spark, folder))
 
 
 def versus_target(spark: SparkSession, folder: str) -> DataFrame:
     """KPI values against their target ranges."""
-    return rg.versus_target(_tree_values(spark, folder), rg.kpi_metadata(spark))
+    return rg.versus_target(kpi_tree_values(spark, folder), rg.kpi_metadata(spark))
 
 
 def kpi_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Child KPIs of each KPI with their values and recent series."""
-    return rg.kpi_drivers(_tree_values(spark, folder), rg.hierarchies(spark))
+    return rg.kpi_drivers(kpi_tree_values(spark, folder), rg.hierarchies(spark))
 
 
 # raw extracts

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costlens.operators.quantiles import ONE_TASK, quantiles
+
 # Benchmark levels and the group columns each one uses.
 LEVELS = {
     "National": [],
@@ -60,17 +62,16 @@ def peer_statistics(
     base = long_values.filter(
         F.col("value").isNotNull() & F.col("state_code").isNotNull() & F.col("hospital_type").isNotNull()
     )
-    sets = [list(by) + cols for cols in LEVELS.values()]
-    if approximate:
-        q = F.percentile_approx("value", QUARTILES, accuracy)
+    if not approximate and base.count() > ONE_TASK:
+        agg = _large_groups(base, by)
     else:
-        q = F.percentile("value", F.array(*[F.lit(x) for x in QUARTILES]))
-    agg = base.groupingSets(sets, *by, *group_cols).agg(
-        F.count("value").alias("provider_count"),
-        q.alias("__q"),
-        F.avg("value").alias("mean"),
-        _level_name().alias("benchmark_level"),
-    )
+        q = F.percentile_approx("value", QUARTILES, accuracy) if approximate else F.percentile("value", F.array(*[F.lit(x) for x in QUARTILES]))
+        agg = base.groupingSets([list(by) + cols for cols in LEVELS.values()], *by, *group_cols).agg(
+            F.count("value").alias("provider_count"),
+            q.alias("__q"),
+            F.avg("value").alias("mean"),
+            _level_name().alias("benchmark_level"),
+        )
     return agg.filter(F.col("provider_count") >= min_peers).select(
         *by,
         "benchmark_level",
@@ -82,3 +83,15 @@ def peer_statistics(
         F.col("__q")[2].cast("double").alias("p75"),
         "mean",
     )
+
+
+def _large_groups(base: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same statistics without a task that holds all values of a group."""
+    column = lambda name, cols: (F.col(name) if name in cols else F.lit("")).alias(name)
+    levels = F.array(*[F.struct(F.lit(level).alias("benchmark_level"), column("state_code", cols), column("hospital_type", cols)) for level, cols in LEVELS.items()])
+    rows = base.select(*by, "value", F.explode(levels).alias("g")).select(*by, "g.*", "value")
+    keys = [*by, "benchmark_level", "state_code", "hospital_type"]
+    counted = rows.groupBy(*keys).agg(F.count("value").alias("provider_count"), F.avg("value").alias("mean"))
+    grouped_by = lambda name: F.when(F.col("benchmark_level").isin([level for level, cols in LEVELS.items() if name in cols]), F.col(name))
+    return counted.join(quantiles(rows, keys).withColumnRenamed("quantiles", "__q"), keys).withColumns(
+        {name: grouped_by(name) for name in ("state_code", "hospital_type")})

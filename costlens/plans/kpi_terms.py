@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 PY = ["provider_ccn", "fiscal_year"]
 
 
-def values_from_terms(cells: DataFrame, terms: DataFrame) -> DataFrame:
-    """Value of every KPI of ``terms`` for every provider-year with governed ``cells``.
+def values_from_terms(cells: DataFrame, terms: DataFrame, provider_years: DataFrame | None = None) -> DataFrame:
+    """Value of every KPI of ``terms`` for every one of ``provider_years``, by default those with governed ``cells``.
 
     A term is the factor times the sum of its cells, one year earlier where
     ``year_shift`` is -1. Numerator and denominator add up their terms. The
@@ -33,7 +33,8 @@ def values_from_terms(cells: DataFrame, terms: DataFrame) -> DataFrame:
 
     # One entry per KPI of the catalogue, so every provider-year gets them all without a join.
     kpis = F.array(*[F.struct(*[F.lit(row[n]).alias(n) for n in needed.columns]) for row in needed.collect()])
-    grid = cells.select(*PY).distinct().select(*PY, F.explode(kpis).alias("k")).select(*PY, "k.*")
+    years = cells.select(*PY).distinct() if provider_years is None else provider_years
+    grid = years.select(*PY, F.explode(kpis).alias("k")).select(*PY, "k.*")
     ratio = F.when(F.col("denominators") == 0, F.col("numerator")).when(
         F.col("denominator") != 0, F.col("numerator") / F.col("denominator"))
     return grid.join(sides, [*PY, "kpi_name"], "left").select(

@@ -1,323 +1,177 @@
-"""The three-level KPI hierarchy as data, and its evaluation from worksheet cells.
+"""The catalogue of KPIs: a hierarchy of three levels with scores, target ranges and search tags.
 
-Each KPI is a row: level, parent, unit, direction, impact and ease scores,
-target range, and its definition as linear terms over governed cells
-(numerator and denominator: worksheet, line range, column or all columns,
-coefficient). KPIs that need an extra rule (an average, a product of cells,
-a label match) or a worksheet absent from the feeds carry no terms and
-evaluate to null; their ``how`` column says which.
-
-Lines of the balance sheet (G), fund-balance changes (G-1) and revenue and
-expenses (G-3) follow the statement layout of the loaded tables: general
-fund column 00100, operating expenses on G-3 line 4, total assets on G
-line 36, current liabilities on G lines 37 to 44, interest on A line 113.
+What a KPI is computed from stands in the term table (see ``kpi_terms``); its
+values come from there alone. The catalogue says how KPIs hang together and how
+to read them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-G, G1, G2, G3 = "G000000", "G100000", "G200000", "G300000"
-A, A7, A8, A82 = "A000000", "A700001", "A800000", "A820010"
-B, C = "B000001", "C000001"
-S31, S32, S35, S10 = "S300001", "S300002", "S300005", "S100001"
-
-
-def code(n: int) -> str:
-    """Form number to a five-character code: line 29 -> '02900'."""
-    return f"{n * 100:05d}"
-
-
-ALL_LINES = "all"
-
-
-def t(sheet: str, lines, col: int | None = 1, coef: float = 1.0):
-    """One term: ``coef`` x sum of cells of ``sheet`` in a line or line range and one column (None: all).
-
-    ``lines`` is a line number, an inclusive (first, last) pair, or ALL_LINES.
-    """
-    if lines == ALL_LINES:
-        lo, hi = "00000", "99999"
-    else:
-        first, last = (lines, lines) if isinstance(lines, int) else lines
-        lo, hi = code(first), code(last)
-    return (sheet, lo, hi, None if col is None else code(col), coef)
-
-
-def cols(sheet: str, lines, first: int, last: int, coef: float = 1.0):
-    """Terms for a column range of the same lines."""
-    return [t(sheet, lines, c, coef) for c in range(first, last + 1)]
 
-
-# (name, level, parent, unit, higher_is_better, impact, ease, target_low, target_high,
-#  numerator terms, denominator terms, how)
-# how: 'terms' (linear terms), 'rule' (terms chosen for a stated rule), 'yoy'
-# (year-over-year change of the numerator), 'no source' (worksheet not in the feeds),
-# 'needs rule' (not expressible as linear terms; null).
+# (name, level, parent, unit, higher_is_better, impact, ease, target_low, target_high)
 KPIS = [
-    ("Net_Income_Margin", 1, None, "%", True, 10, 4, 2, 4, [t(G3, 29)], [t(G3, 3)], "terms"),
-    ("Operating_Expense_Ratio", 2, "Net_Income_Margin", "%", False, 9, 5, 85, 95, [t(G3, 4)], [t(G3, 3)], "terms"),
-    ("FTE_per_Bed", 3, "Operating_Expense_Ratio", "ratio", False, None, None, None, None,
-     [t(S31, 14, 6)], [t(S31, 7, 1)], "terms"),
-    ("Salary_Pct_of_Expenses", 3, "Operating_Expense_Ratio", "%", False, None, None, None, None,
-     [t(S32, 1, 1)], [t(G3, 4)], "terms"),
-    ("Non_Operating_Income_Pct", 2, "Net_Income_Margin", "%", True, 7, 3, 2, 5,
-     [t(G3, 28)], [t(G3, 3), t(G3, 28)], "terms"),
-    ("Investment_Income_Share", 3, "Non_Operating_Income_Pct", "%", True, None, None, None, None,
-     [t(G1, 5)], [t(G3, 28)], "terms"),
-    ("Donation_Grant_Pct", 3, "Non_Operating_Income_Pct", "%", True, None, None, None, None,
-     [t(G1, 6)], [t(G3, 28)], "terms"),
-    ("Payer_Mix_Medicare_Pct", 2, "Net_Income_Margin", "%", False, 8, 3, 30, 50,
-     [t(S31, 14, 2)], [t(S31, 14, 8)], "terms"),
-    ("Medicare_Inpatient_Days_Pct", 3, "Payer_Mix_Medicare_Pct", "%", False, None, None, None, None,
-     [t(S31, 8, 2)], [t(S31, 8, 8)], "terms"),
-    ("Medicare_Outpatient_Revenue_Pct", 3, "Payer_Mix_Medicare_Pct", "%", False, None, None, None, None,
-     [], [], "no source"),
-    ("Capital_Cost_Pct_of_Expenses", 2, "Net_Income_Margin", "%", False, 6, 2, 5, 10,
-     [t(A, (1, 3), 7)], [t(G3, 4)], "terms"),
-    ("Depreciation_Pct_of_Capital", 3, "Capital_Cost_Pct_of_Expenses", "%", False, None, None, None, None,
-     [t(A7, ALL_LINES, 9)], [t(A7, ALL_LINES, 1)], "terms"),
-    ("Interest_Expense_Ratio", 3, "Capital_Cost_Pct_of_Expenses", "%", False, None, None, None, None,
-     [t(A, 113, 2)], [t(A, (1, 3), 7)], "terms"),
-    ("AR_Days", 1, None, "days", False, 9, 7, 40, 50,
-     [t(G, 4, 1, 365.0), t(G, 6, 1, 365.0)], [t(G3, 3)], "rule"),
-    ("Denial_Rate", 2, "AR_Days", "%", False, 8, 6, 5, 10, [], [], "no source"),
-    ("Medicare_Denial_Pct", 3, "Denial_Rate", "%", False, None, None, None, None, [], [], "no source"),
-    ("Non_Medicare_Adjustment_Pct", 3, "Denial_Rate", "%", False, None, None, None, None, [], [], "needs rule"),
-    ("Payer_Mix_Commercial_Pct", 2, "AR_Days", "%", True, 7, 4, 30, 50,
-     [t(S31, 14, 7)] + cols(S31, 14, 1, 6, -1.0), [t(S31, 14, 8)], "rule"),
-    ("Commercial_Inpatient_Pct", 3, "Payer_Mix_Commercial_Pct", "%", True, None, None, None, None,
-     [t(S31, 8, 7)] + cols(S31, 8, 1, 6, -1.0), [t(S31, 8, 8)], "rule"),
-    ("Self_Pay_Pct", 3, "Payer_Mix_Commercial_Pct", "%", False, None, None, None, None,
-     [t(S10, 20, 1)], [t(G3, 3)], "terms"),
-    ("Billing_Efficiency_Ratio", 2, "AR_Days", "ratio", True, 7, 6, 0.8, 1.2,
-     [t(G3, 3)], [t(S31, 14, 15)], "rule"),
-    ("Charges_per_Discharge", 3, "Billing_Efficiency_Ratio", "$", True, None, None, None, None,
-     [t(C, ALL_LINES, 8)], [t(S31, 1, 1)], "terms"),
-    ("Adjustment_Pct_of_Gross_Rev", 3, "Billing_Efficiency_Ratio", "%", False, None, None, None, None,
-     [t(G3, 2)], [t(G2, ALL_LINES, 3)], "rule"),
-    ("Collection_Rate", 2, "AR_Days", "%", True, 9, 6, 90, 98, [], [], "needs rule"),
-    ("Cash_from_Operations_Pct", 3, "Collection_Rate", "%", True, None, None, None, None,
-     [t(G1, 1)], [t(G, 1)], "rule"),
-    ("AR_Aging_Over_90_Days_Pct", 3, "Collection_Rate", "%", False, None, None, None, None,
-     [t(G, 6, 1, -1.0)], [t(G, 4)], "rule"),
-    ("Operating_Expense_per_Adjusted_Discharge", 1, None, "$", False, 9, 6, 8000, 12000,
-     [t(G3, 4)], [t(S31, 14, 15)], "rule"),
-    ("Labor_Cost_per_Discharge", 2, "Operating_Expense_per_Adjusted_Discharge", "$", False, 9, 5, 4000, 7000,
-     [t(S32, 1, 1)], [t(S31, 1, 1)], "rule"),
-    ("Contract_Labor_Pct", 3, "Labor_Cost_per_Discharge", "%", False, None, None, None, None,
-     [t(S35, 11, 1)], [t(S32, 1, 1)], "terms"),
-    ("Overtime_Hours_Pct", 3, "Labor_Cost_per_Discharge", "%", False, None, None, None, None,
-     [t(S32, 10, 2)], [t(S32, 1, 2)], "terms"),
-    ("Supply_Cost_per_Discharge", 2, "Operating_Expense_per_Adjusted_Discharge", "$", False, 8, 6, 1500, 3000,
-     [t(A, 71, 7)], [t(S31, 1, 1)], "rule"),
-    ("Drug_Cost_Pct", 3, "Supply_Cost_per_Discharge", "%", False, None, None, None, None,
-     [t(A, 15, 7)], [t(A, 71, 7)], "terms"),
-    ("Implant_Device_Pct", 3, "Supply_Cost_per_Discharge", "%", False, None, None, None, None,
-     [t(A, 72, 7)], [t(A, 71, 7)], "terms"),
-    ("Overhead_Allocation_Ratio", 2, "Operating_Expense_per_Adjusted_Discharge", "%", False, 7, 4, 15, 25,
-     [t(B, (1, 23), 26)], [t(G3, 4)], "rule"),
-    ("Admin_General_Pct", 3, "Overhead_Allocation_Ratio", "%", False, None, None, None, None,
-     [t(A, 5, 7)], [t(G3, 4)], "terms"),
-    ("Maintenance_Pct", 3, "Overhead_Allocation_Ratio", "%", False, None, None, None, None,
-     [t(A, 6, 7)], [t(G3, 4)], "terms"),
-    ("Case_Mix_Index", 2, "Operating_Expense_per_Adjusted_Discharge", "index", True, 8, 3, 1.2, 1.6,
-     [t(S31, 1, 15)], [], "terms"),
-    ("DRG_Weight_Average", 3, "Case_Mix_Index", "index", True, None, None, None, None,
-     [t(S31, 1, 15)], [], "terms"),
-    ("Transfer_Adjusted_CMI", 3, "Case_Mix_Index", "index", True, None, None, None, None, [], [], "needs rule"),
-    ("Medicare_CCR", 1, None, "ratio", False, 7, 5, 0.2, 0.4,
-     [t(C, ALL_LINES, 5)], [t(C, ALL_LINES, 8)], "terms"),
-    ("Ancillary_Cost_Ratio", 2, "Medicare_CCR", "ratio", False, 7, 5, 0.15, 0.35,
-     [t(C, (50, 76), 5)], [t(C, ALL_LINES, 5)], "terms"),
-    ("Lab_CCR", 3, "Ancillary_Cost_Ratio", "ratio", False, None, None, None, None,
-     [t(C, 60, 5)], [t(C, 60, 8)], "terms"),
-    ("Radiology_CCR", 3, "Ancillary_Cost_Ratio", "ratio", False, None, None, None, None,
-     [t(C, 54, 5)], [t(C, 54, 8)], "terms"),
-    ("Charge_Inflation_Rate", 2, "Medicare_CCR", "%", True, 6, 6, 2, 5, [t(C, ALL_LINES, 8)], [], "yoy"),
-    ("Inpatient_Charge_Pct", 3, "Charge_Inflation_Rate", "%", False, None, None, None, None,
-     [t(C, ALL_LINES, 6)], [t(C, ALL_LINES, 8)], "terms"),
-    ("Outpatient_Charge_Pct", 3, "Charge_Inflation_Rate", "%", True, None, None, None, None,
-     [t(C, ALL_LINES, 7)], [t(C, ALL_LINES, 8)], "terms"),
-    ("Adjustment_Impact_on_Costs", 2, "Medicare_CCR", "%", False, 6, 4, 1, 5,
-     [t(A8, ALL_LINES, 2)], [t(C, ALL_LINES, 5)], "terms"),
-    ("Non_Allowable_Pct", 3, "Adjustment_Impact_on_Costs", "%", False, None, None, None, None, [], [], "needs rule"),
-    ("RCE_Disallowance_Pct", 3, "Adjustment_Impact_on_Costs", "%", False, None, None, None, None,
-     [t(A82, ALL_LINES, 18)], [t(C, ALL_LINES, 5)], "terms"),
-    ("Utilization_Mix", 2, "Medicare_CCR", "ratio", True, 7, 4, 0.4, 0.6,
-     [t(S31, 15, 1)], [t(S31, 1, 1), t(S31, 15, 1)], "rule"),
-    ("ER_Visit_Pct", 3, "Utilization_Mix", "%", False, None, None, None, None, [], [], "needs rule"),
-    ("Clinic_Visit_Pct", 3, "Utilization_Mix", "%", True, None, None, None, None,
-     [t(A, 91, 7)], [t(C, ALL_LINES, 5)], "rule"),
-    ("Bad_Debt_Charity_Pct", 1, None, "%", False, 8, 5, 3, 8,
-     [t(S10, 29, 3), t(S10, 23, 3)], [t(G3, 3)], "rule"),
-    ("Charity_Care_Charge_Ratio", 2, "Bad_Debt_Charity_Pct", "%", False, 7, 5, 2, 6,
-     [t(S10, 20, 3)], [t(C, ALL_LINES, 8)], "terms"),
-    ("Insured_Charity_Pct", 3, "Charity_Care_Charge_Ratio", "%", False, None, None, None, None,
-     [t(S10, 20, 2)], [t(S10, 20, 3)], "terms"),
-    ("Non_Covered_Charity_Pct", 3, "Charity_Care_Charge_Ratio", "%", False, None, None, None, None,
-     [t(S10, 20, 1)], [t(S10, 20, 3)], "terms"),
-    ("Bad_Debt_Recovery_Rate", 2, "Bad_Debt_Charity_Pct", "%", True, 7, 6, 10, 30,
-     [t(S10, 26, None)], [t(S10, 25, None)], "terms"),
-    ("Medicare_Bad_Debt_Pct", 3, "Bad_Debt_Recovery_Rate", "%", False, None, None, None, None, [], [], "no source"),
-    ("Non_Medicare_Bad_Debt_Pct", 3, "Bad_Debt_Recovery_Rate", "%", False, None, None, None, None,
-     [], [], "no source"),
-    ("Uninsured_Patient_Pct", 2, "Bad_Debt_Charity_Pct", "%", False, 8, 4, 5, 15,
-     [t(S10, 20, 1), t(S10, 31, None)], [t(S31, 14, 8)], "terms"),
-    ("Uninsured_Inpatient_Pct", 3, "Uninsured_Patient_Pct", "%", False, None, None, None, None,
-     [], [], "needs rule"),
-    ("Uninsured_OP_Pct", 3, "Uninsured_Patient_Pct", "%", False, None, None, None, None, [], [], "needs rule"),
-    ("Medicaid_Shortfall_Pct", 2, "Bad_Debt_Charity_Pct", "%", False, 7, 3, 0, 5,
-     [t(S10, 18, None), t(S10, 19, None, -1.0)], [t(G3, 3)], "terms"),
-    ("Medicaid_Days_Pct", 3, "Medicaid_Shortfall_Pct", "%", False, None, None, None, None,
-     [t(S31, 14, 5), t(S31, 14, 6)], [t(S31, 14, 8)], "terms"),
-    ("Medicaid_Payment_to_Cost", 3, "Medicaid_Shortfall_Pct", "ratio", True, None, None, None, None,
-     [t(S10, 18, None)], [t(S10, 19, None)], "terms"),
-    ("Current_Ratio", 1, None, "ratio", True, 9, 5, 1.5, 2.5, [t(G, 11)], [t(G, (37, 44))], "terms"),
-    ("Cash_Equivalents_Pct_of_Assets", 2, "Current_Ratio", "%", True, 8, 5, 10, 30,
-     [t(G, 1), t(G, 2)], [t(G, 36)], "terms"),
-    ("Operating_Cash_Flow", 3, "Cash_Equivalents_Pct_of_Assets", "$M", True, None, None, None, None,
-     [t(G1, 1)], [t(G, 1), t(G, 2)], "terms"),
-    ("Investment_Returns", 3, "Cash_Equivalents_Pct_of_Assets", "%", True, None, None, None, None,
-     [t(G1, 5)], [t(G, 31)], "terms"),
-    ("Current_Liabilities_Ratio", 2, "Current_Ratio", "%", False, 7, 5, 20, 40,
-     [t(G, (37, 44))], [t(G, 60)], "terms"),
-    ("Accounts_Payable_Pct", 3, "Current_Liabilities_Ratio", "%", False, None, None, None, None,
-     [t(G, 37)], [t(G, (37, 44))], "terms"),
-    ("Short_Term_Debt_Pct", 3, "Current_Liabilities_Ratio", "%", False, None, None, None, None,
-     [t(G, 40)], [t(G, (37, 44))], "terms"),
-    ("Inventory_Turnover", 2, "Current_Ratio", "ratio", True, 6, 6, 20, 40, [t(A, 71, 2)], [t(G, 7)], "rule"),
-    ("Supply_Expense_Pct", 3, "Inventory_Turnover", "%", False, None, None, None, None,
-     [t(A, 71, 7)], [t(G3, 4)], "terms"),
-    ("Days_in_Inventory", 3, "Inventory_Turnover", "days", False, None, None, None, None,
-     [t(G, 7, 1, 365.0)], [t(A, 71, 2)], "terms"),
-    ("Fund_Balance_Pct_Change", 2, "Current_Ratio", "%", True, 7, 4, 2, 8,
-     [t(G1, 19), t(G1, 1, 1, -1.0)], [t(G1, 1)], "rule"),
-    ("Retained_Earnings_Pct", 3, "Fund_Balance_Pct_Change", "%", True, None, None, None, None,
-     [t(G, 52)], [t(G, 60)], "terms"),
-    ("Depreciation_Impact", 3, "Fund_Balance_Pct_Change", "%", False, None, None, None, None,
-     [t(G1, 3)], [t(G1, 19), t(G1, 1, 1, -1.0)], "rule"),
+    ("net_income_margin", 1, None, "%", True, 10, 4, 2, 4),
+    ("operating_expense_ratio", 2, "net_income_margin", "%", False, 9, 5, 85, 95),
+    ("fte_per_bed", 3, "operating_expense_ratio", "ratio", False, None, None, None, None),
+    ("salary_pct_of_expenses", 3, "operating_expense_ratio", "%", False, None, None, None, None),
+    ("non_operating_income_pct", 2, "net_income_margin", "%", True, 7, 3, 2, 5),
+    ("investment_income_share", 3, "non_operating_income_pct", "%", True, None, None, None, None),
+    ("donation_grant_pct", 3, "non_operating_income_pct", "%", True, None, None, None, None),
+    ("payer_mix_medicare_pct", 2, "net_income_margin", "%", False, 8, 3, 30, 50),
+    ("medicare_inpatient_days_pct", 3, "payer_mix_medicare_pct", "%", False, None, None, None, None),
+    ("medicare_outpatient_revenue_pct", 3, "payer_mix_medicare_pct", "%", False, None, None, None, None),
+    ("capital_cost_pct_of_expenses", 2, "net_income_margin", "%", False, 6, 2, 5, 10),
+    ("depreciation_pct_of_capital", 3, "capital_cost_pct_of_expenses", "%", False, None, None, None, None),
+    ("interest_expense_ratio", 3, "capital_cost_pct_of_expenses", "%", False, None, None, None, None),
+    ("ar_days", 1, None, "days", False, 9, 7, 40, 50),
+    ("denial_rate", 2, "ar_days", "%", False, 8, 6, 5, 10),
+    ("medicare_denial_pct", 3, "denial_rate", "%", False, None, None, None, None),
+    ("non_medicare_adjustment_pct", 3, "denial_rate", "%", False, None, None, None, None),
+    ("payer_mix_commercial_pct", 2, "ar_days", "%", True, 7, 4, 30, 50),
+    ("commercial_inpatient_pct", 3, "payer_mix_commercial_pct", "%", True, None, None, None, None),
+    ("self_pay_pct", 3, "payer_mix_commercial_pct", "%", False, None, None, None, None),
+    ("billing_efficiency_ratio", 2, "ar_days", "ratio", True, 7, 6, 0.8, 1.2),
+    ("charges_per_discharge", 3, "billing_efficiency_ratio", "$", True, None, None, None, None),
+    ("adjustment_pct_of_gross_rev", 3, "billing_efficiency_ratio", "%", False, None, None, None, None),
+    ("collection_rate", 2, "ar_days", "%", True, 9, 6, 90, 98),
+    ("cash_from_operations_pct", 3, "collection_rate", "%", True, None, None, None, None),
+    ("ar_aging_over_90_days_pct", 3, "collection_rate", "%", False, None, None, None, None),
+    ("operating_expense_per_adjusted_discharge", 1, None, "$", False, 9, 6, 8000, 12000),
+    ("labor_cost_per_discharge", 2, "operating_expense_per_adjusted_discharge", "$", False, 9, 5, 4000, 7000),
+    ("contract_labor_pct", 3, "labor_cost_per_discharge", "%", False, None, None, None, None),
+    ("overtime_hours_pct", 3, "labor_cost_per_discharge", "%", False, None, None, None, None),
+    ("supply_cost_per_discharge", 2, "operating_expense_per_adjusted_discharge", "$", False, 8, 6, 1500, 3000),
+    ("drug_cost_pct", 3, "supply_cost_per_discharge", "%", False, None, None, None, None),
+    ("implant_device_pct", 3, "supply_cost_per_discharge", "%", False, None, None, None, None),
+    ("overhead_allocation_ratio", 2, "operating_expense_per_adjusted_discharge", "%", False, 7, 4, 15, 25),
+    ("admin_general_pct", 3, "overhead_allocation_ratio", "%", False, None, None, None, None),
+    ("maintenance_pct", 3, "overhead_allocation_ratio", "%", False, None, None, None, None),
+    ("case_mix_index", 2, "operating_expense_per_adjusted_discharge", "index", True, 8, 3, 1.2, 1.6),
+    ("drg_weight_average", 3, "case_mix_index", "index", True, None, None, None, None),
+    ("transfer_adjusted_cmi", 3, "case_mix_index", "index", True, None, None, None, None),
+    ("medicare_ccr", 1, None, "ratio", False, 7, 5, 0.2, 0.4),
+    ("ancillary_cost_ratio", 2, "medicare_ccr", "ratio", False, 7, 5, 0.15, 0.35),
+    ("lab_ccr", 3, "ancillary_cost_ratio", "ratio", False, None, None, None, None),
+    ("radiology_ccr", 3, "ancillary_cost_ratio", "ratio", False, None, None, None, None),
+    ("charge_inflation_rate", 2, "medicare_ccr", "%", True, 6, 6, 2, 5),
+    ("inpatient_charge_pct", 3, "charge_inflation_rate", "%", False, None, None, None, None),
+    ("outpatient_charge_pct", 3, "charge_inflation_rate", "%", True, None, None, None, None),
+    ("adjustment_impact_on_costs", 2, "medicare_ccr", "%", False, 6, 4, 1, 5),
+    ("non_allowable_pct", 3, "adjustment_impact_on_costs", "%", False, None, None, None, None),
+    ("rce_disallowance_pct", 3, "adjustment_impact_on_costs", "%", False, None, None, None, None),
+    ("utilization_mix", 2, "medicare_ccr", "ratio", True, 7, 4, 0.4, 0.6),
+    ("er_visit_pct", 3, "utilization_mix", "%", False, None, None, None, None),
+    ("clinic_visit_pct", 3, "utilization_mix", "%", True, None, None, None, None),
+    ("bad_debt_charity_pct", 1, None, "%", False, 8, 5, 3, 8),
+    ("charity_care_charge_ratio", 2, "bad_debt_charity_pct", "%", False, 7, 5, 2, 6),
+    ("insured_charity_pct", 3, "charity_care_charge_ratio", "%", False, None, None, None, None),
+    ("non_covered_charity_pct", 3, "charity_care_charge_ratio", "%", False, None, None, None, None),
+    ("bad_debt_recovery_rate", 2, "bad_debt_charity_pct", "%", True, 7, 6, 10, 30),
+    ("medicare_bad_debt_pct", 3, "bad_debt_recovery_rate", "%", False, None, None, None, None),
+    ("non_medicare_bad_debt_pct", 3, "bad_debt_recovery_rate", "%", False, None, None, None, None),
+    ("uninsured_patient_pct", 2, "bad_debt_charity_pct", "%", False, 8, 4, 5, 15),
+    ("uninsured_inpatient_pct", 3, "uninsured_patient_pct", "%", False, None, None, None, None),
+    ("uninsured_op_pct", 3, "uninsured_patient_pct", "%", False, None, None, None, None),
+    ("medicaid_shortfall_pct", 2, "bad_debt_charity_pct", "%", False, 7, 3, 0, 5),
+    ("medicaid_days_pct", 3, "medicaid_shortfall_pct", "%", False, None, None, None, None),
+    ("medicaid_payment_to_cost", 3, "medicaid_shortfall_pct", "ratio", True, None, None, None, None),
+    ("current_ratio", 1, None, "ratio", True, 9, 5, 1.5, 2.5),
+    ("cash_equivalents_pct_of_assets", 2, "current_ratio", "%", True, 8, 5, 10, 30),
+    ("operating_cash_flow", 3, "cash_equivalents_pct_of_assets", "$M", True, None, None, None, None),
+    ("investment_returns", 3, "cash_equivalents_pct_of_assets", "%", True, None, None, None, None),
+    ("current_liabilities_ratio", 2, "current_ratio", "%", False, 7, 5, 20, 40),
+    ("accounts_payable_pct", 3, "current_liabilities_ratio", "%", False, None, None, None, None),
+    ("short_term_debt_pct", 3, "current_liabilities_ratio", "%", False, None, None, None, None),
+    ("inventory_turnover", 2, "current_ratio", "ratio", True, 6, 6, 20, 40),
+    ("supply_expense_pct", 3, "inventory_turnover", "%", False, None, None, None, None),
+    ("days_in_inventory", 3, "inventory_turnover", "days", False, None, None, None, None),
+    ("fund_balance_pct_change", 2, "current_ratio", "%", True, 7, 4, 2, 8),
+    ("retained_earnings_pct", 3, "fund_balance_pct_change", "%", True, None, None, None, None),
+    ("depreciation_impact", 3, "fund_balance_pct_change", "%", False, None, None, None, None),
 ]
 
-# Two alternative views over the same KPIs: (hierarchy, kpi, level, parent).
+# Two other ways to arrange the same KPIs: (hierarchy, name, level, parent).
 COST_FOCUSED = [
-    ("cost_focused", "Operating_Expense_per_Adjusted_Discharge", 1, None),
-    ("cost_focused", "Labor_Cost_per_Discharge", 2, "Operating_Expense_per_Adjusted_Discharge"),
-    ("cost_focused", "Supply_Cost_per_Discharge", 2, "Operating_Expense_per_Adjusted_Discharge"),
-    ("cost_focused", "Overhead_Allocation_Ratio", 2, "Operating_Expense_per_Adjusted_Discharge"),
-    ("cost_focused", "Operating_Expense_Ratio", 1, None),
-    ("cost_focused", "Capital_Cost_Pct_of_Expenses", 1, None),
+    ("cost_focused", "operating_expense_per_adjusted_discharge", 1, None),
+    ("cost_focused", "labor_cost_per_discharge", 2, "operating_expense_per_adjusted_discharge"),
+    ("cost_focused", "supply_cost_per_discharge", 2, "operating_expense_per_adjusted_discharge"),
+    ("cost_focused", "overhead_allocation_ratio", 2, "operating_expense_per_adjusted_discharge"),
+    ("cost_focused", "operating_expense_ratio", 1, None),
+    ("cost_focused", "capital_cost_pct_of_expenses", 1, None),
 ]
 REVENUE_FOCUSED = [
-    ("revenue_focused", "AR_Days", 1, None),
-    ("revenue_focused", "Denial_Rate", 2, "AR_Days"),
-    ("revenue_focused", "Collection_Rate", 2, "AR_Days"),
-    ("revenue_focused", "Billing_Efficiency_Ratio", 2, "AR_Days"),
-    ("revenue_focused", "Non_Operating_Income_Pct", 1, None),
-    ("revenue_focused", "Payer_Mix_Commercial_Pct", 1, None),
+    ("revenue_focused", "ar_days", 1, None),
+    ("revenue_focused", "denial_rate", 2, "ar_days"),
+    ("revenue_focused", "collection_rate", 2, "ar_days"),
+    ("revenue_focused", "billing_efficiency_ratio", 2, "ar_days"),
+    ("revenue_focused", "non_operating_income_pct", 1, None),
+    ("revenue_focused", "payer_mix_commercial_pct", 1, None),
 ]
 
-META_SCHEMA = T.StructType([
-    T.StructField("kpi_name", T.StringType(), False),
-    T.StructField("level", T.IntegerType(), False),
-    T.StructField("parent", T.StringType(), True),
-    T.StructField("unit", T.StringType(), False),
-    T.StructField("higher_is_better", T.BooleanType(), False),
-    T.StructField("impact", T.IntegerType(), True),
-    T.StructField("ease", T.IntegerType(), True),
-    T.StructField("target_low", T.DoubleType(), True),
-    T.StructField("target_high", T.DoubleType(), True),
-    T.StructField("how", T.StringType(), False),
-])
-
-TERM_SCHEMA = T.StructType([
-    T.StructField("kpi_name", T.StringType(), False),
-    T.StructField("side", T.StringType(), False),
-    T.StructField("worksheet", T.StringType(), False),
-    T.StructField("line_lo", T.StringType(), False),
-    T.StructField("line_hi", T.StringType(), False),
-    T.StructField("term_col", T.StringType(), True),
-    T.StructField("coef", T.DoubleType(), False),
-])
-
-HIERARCHY_SCHEMA = T.StructType([
-    T.StructField("hierarchy", T.StringType(), False),
-    T.StructField("kpi_name", T.StringType(), False),
-    T.StructField("level", T.IntegerType(), False),
-    T.StructField("parent", T.StringType(), True),
-])
+#: Search tags by the worksheets that a KPI is computed from.
+WORKSHEET_TAGS = {
+    "A": "expenses", "B": "cost allocation", "C": "charges", "D": "charges", "E": "settlement", "G000000": "balance sheet", "G100000": "fund balance",
+    "G200000": "patient revenue", "G300000": "income statement", "S1": "uncompensated care", "S3": "statistics",
+}
 
 
 def kpi_metadata(spark: SparkSession) -> DataFrame:
     """One row per KPI of the hierarchy (78 rows)."""
-    rows = [
-        (n, lv, p, u, hib, imp, ease, None if lo is None else float(lo), None if hi is None else float(hi), how)
-        for n, lv, p, u, hib, imp, ease, lo, hi, _, _, how in KPIS
-    ]
-    return spark.createDataFrame(rows, META_SCHEMA)
-
-
-def kpi_terms(spark: SparkSession) -> DataFrame:
-    """Numerator and denominator terms of every KPI that has them."""
-    rows = []
-    for name, *_, num, den, _how in KPIS:
-        for side, terms in (("num", num), ("den", den)):
-            for sheet, lo, hi, col, coef in terms:
-                rows.append((name, side, sheet, lo, hi, col, float(coef)))
-    return spark.createDataFrame(rows, TERM_SCHEMA)
+    rows = [(*row[:7], *[None if x is None else float(x) for x in row[7:]]) for row in KPIS]
+    return spark.createDataFrame(rows, "kpi_name string, level int, parent string, unit string, higher_is_better boolean, impact int, ease int, target_low double, target_high double")
 
 
 def hierarchies(spark: SparkSession) -> DataFrame:
     """Parent links of the main hierarchy and the two alternative views."""
-    main = [("main", n, lv, p) for n, lv, p, *_ in KPIS]
-    return spark.createDataFrame(main + COST_FOCUSED + REVENUE_FOCUSED, HIERARCHY_SCHEMA)
+    main = [("main", name, level, parent) for name, level, parent, *_ in KPIS]
+    return spark.createDataFrame(main + COST_FOCUSED + REVENUE_FOCUSED, "hierarchy string, kpi_name string, level int, parent string")
+
 
+def kpi_catalogue(spark: SparkSession, terms: DataFrame) -> DataFrame:
+    """Every KPI with its ``category`` (the top KPI it belongs to) and ``tags``.
 
-def term_worksheets() -> list[str]:
-    """Worksheets any KPI term reads."""
-    return sorted({term[0] for k in KPIS for term in k[9] + k[10]})
+    Tags name the statements behind a KPI, and whether it is a share, compares
+    with the prior year or has a target range.
+    """
+    parents = {name: parent for name, _, parent, *_ in KPIS}
 
+    def top(name: str) -> str:
+        return top(parents[name]) if parents[name] else name
 
-def kpi_tree_values(cells: DataFrame, terms: DataFrame, meta: DataFrame) -> DataFrame:
-    """Value of every KPI per provider-year from governed cells and the term table.
+    sheet = F.coalesce(*[F.when(F.col("worksheet").startswith(start), tag) for start, tag in WORKSHEET_TAGS.items()], F.lit("other"))
+    sources = terms.groupBy("kpi_name").agg(
+        F.collect_set(sheet).alias("sources"), F.max(F.col("side") == "denominator").alias("is_ratio"), F.max(F.col("year_shift") != 0).alias("looks_back"))
+    categories = spark.createDataFrame([(name, top(name)) for name in parents], "kpi_name string, category string")
+    tags = F.concat(F.coalesce("sources", F.array().cast("array<string>")), F.array_compact(F.array(
+        F.when(F.col("is_ratio"), "ratio"), F.when(F.col("looks_back"), "prior year"), F.when(F.col("target_low").isNotNull(), "target range"))))
+    return kpi_metadata(spark).join(categories, "kpi_name").join(sources, "kpi_name", "left").select(
+        "kpi_name", "category", "level", "parent", "unit", "higher_is_better", "target_low", "target_high", F.array_sort(tags).alias("tags"))
 
-    Cells are matched to terms by worksheet (broadcast hash join on the tiny
-    term table) with the line range and column as a join condition; matched
-    values are summed with their coefficients per provider-year, KPI and
-    side. value = numerator / denominator x scale (100 for percentages),
-    null when the denominator is 0 or missing; KPIs without a denominator
-    take the numerator; 'yoy' KPIs are the change of the numerator against
-    the provider's previous fiscal year (strictly fiscal_year - 1).
+
+def search_catalogue(
+    catalogue: DataFrame, category: str | None = None, tags: Sequence[str] = (), level: int | None = None, kpis: Sequence[str] | None = None
+) -> DataFrame:
+    """Catalogue rows of a category and level that have all ``tags``, with ``known`` true.
+
+    With ``kpis`` only these are looked up, and each one that isn't in the
+    catalogue comes back with ``known`` false. Names are compared ignoring case.
     """
-    tm = F.broadcast(terms)
-    c = cells.select("provider_ccn", "fiscal_year", "worksheet", "line_code", "col_code", "cell_value")
-    j = c.join(
-        tm,
-        (c.worksheet == tm.worksheet) & c.line_code.between(tm.line_lo, tm.line_hi)
-        & (tm.term_col.isNull() | (c.col_code == tm.term_col)),
-    )
-    sums = j.groupBy("provider_ccn", "fiscal_year", "kpi_name").agg(
-        F.sum(F.when(F.col("side") == "num", F.col("cell_value") * F.col("coef"))).alias("numerator"),
-        F.sum(F.when(F.col("side") == "den", F.col("cell_value") * F.col("coef"))).alias("denominator"),
-    )
-    has_den = terms.filter(F.col("side") == "den").select("kpi_name").distinct().withColumn("__den", F.lit(True))
-    m = meta.join(F.broadcast(has_den), "kpi_name", "left")
-    v = sums.join(F.broadcast(m), "kpi_name")
-    prior = v.select("provider_ccn", (F.col("fiscal_year") + 1).alias("fiscal_year"), "kpi_name",
-                     F.col("numerator").alias("__prior"))
-    v = v.join(prior, ["provider_ccn", "fiscal_year", "kpi_name"], "left")
-    scale = F.when(F.col("unit") == "%", 100.0).otherwise(1.0)
-    num, den = F.col("numerator"), F.col("denominator")
-    value = (
-        F.when(F.col("how") == "yoy",
-               F.when(F.col("__prior") != 0, (num - F.col("__prior")) / F.abs(F.col("__prior")) * 100.0))
-        .when(F.col("__den").isNull(), num)
-        .when(den != 0, num / den * scale)
-    )
-    return v.select("provider_ccn", "fiscal_year", "kpi_name", "level", "parent", "unit",
-                    "numerator", "denominator", value.alias("value"), "how")
+    wanted = F.lit(True)
+    if category is not None:
+        wanted &= F.col("category") == category.lower()
+    if level is not None:
+        wanted &= F.col("level") == level
+    for tag in tags:
+        wanted &= F.array_contains("tags", tag)
+    if kpis is None:
+        return catalogue.filter(wanted).withColumn("known", F.lit(True))
+    asked = catalogue.sparkSession.createDataFrame([(name.lower(),) for name in dict.fromkeys(kpis)], "kpi_name string").distinct()
+    found = asked.join(catalogue.withColumn("known", F.lit(True)), "kpi_name", "left").withColumn("known", F.coalesce("known", F.lit(False)))
+    return found.filter(wanted | ~F.col("known"))
 
 
 def hierarchy_paths(hier: DataFrame, meta: DataFrame, values: DataFrame | None = None) -> DataFrame:
@@ -346,7 +200,7 @@ def hierarchy_paths(hier: DataFrame, meta: DataFrame, values: DataFrame | None =
     desc = F.array_sort(F.concat(children, F.coalesce(F.col("__grand"), F.array().cast("array<string>"))))
     out = out.select("hierarchy", "kpi_name", "level", "parent", children.alias("children"),
                      F.col("lineage"), desc.alias("descendants"))
-    out = out.join(F.broadcast(meta.select("kpi_name", "unit", "how")), "kpi_name", "left")
+    out = out.join(F.broadcast(meta.select("kpi_name", "unit")), "kpi_name", "left")
     if values is not None:
         cov = values.filter(F.col("value").isNotNull()).groupBy("kpi_name").agg(
             F.count_distinct("provider_ccn").alias("providers_with_value"))
@@ -368,23 +222,22 @@ def versus_target(values: DataFrame, meta: DataFrame) -> DataFrame:
                     status.alias("status"), good.alias("on_good_side"))
 
 
-def kpi_drivers(values: DataFrame, hier: DataFrame, n_years: int = 5,
-                hierarchy: str = "main") -> DataFrame:
-    """Drill-down from each KPI to its child KPIs: child value in the year and the child's recent series.
+def kpi_drivers(values: DataFrame, hier: DataFrame, n_years: int = 5, hierarchy: str = "main") -> DataFrame:
+    """Drill-down from each KPI to all its child KPIs: the child's value in the year and its recent series.
 
-    One row per provider, fiscal year, parent KPI and child KPI. The series
-    holds the child's values over the provider's last ``n_years`` fiscal
-    years up to and including that year, ascending.
+    One row per provider, fiscal year, parent KPI and child KPI; a child without
+    a value has a null one. The series holds the child's values over the
+    provider's last ``n_years`` reported years up to that year, ascending.
     """
-    links = hier.filter((F.col("hierarchy") == hierarchy) & F.col("parent").isNotNull()).select(
-        F.col("parent").alias("kpi_name"), F.col("kpi_name").alias("child_kpi"))
-    child = values.select("provider_ccn", "fiscal_year", F.col("kpi_name").alias("child_kpi"),
-                          F.col("value").alias("child_value"))
-    w = Window.partitionBy("provider_ccn", "child_kpi").orderBy("fiscal_year") \
-        .rowsBetween(-(n_years - 1), Window.currentRow)
-    child = child.withColumn("series", F.collect_list(F.struct(
-        F.col("fiscal_year").alias("fiscal_year"), F.col("child_value").alias("value"))).over(w))
-    parent = values.select("provider_ccn", "fiscal_year", "kpi_name", F.col("value").alias("parent_value"))
-    return parent.join(F.broadcast(links), "kpi_name").join(child, ["provider_ccn", "fiscal_year", "child_kpi"]) \
-        .select("provider_ccn", "fiscal_year", "kpi_name", "parent_value", "child_kpi", "child_value", "series")
-
+    # A catalogue of fixed size: one entry per child.
+    links = hier.filter((F.col("hierarchy") == hierarchy) & F.col("parent").isNotNull()).select("parent", "kpi_name").collect()
+    pairs = F.array(*[F.struct(F.lit(parent).alias("kpi_name"), F.lit(child).alias("child_kpi")) for parent, child in links])
+    recent = Window.partitionBy("provider_ccn").orderBy("fiscal_year").rowsBetween(1 - n_years, Window.currentRow)
+    # All values of a provider-year in one map of fixed size, so a child is looked up and never joined.
+    years = values.groupBy("provider_ccn", "fiscal_year").agg(F.map_from_entries(F.collect_list(F.struct("kpi_name", "value"))).alias("values")).withColumn(
+        "recent", F.collect_list(F.struct("fiscal_year", "values")).over(recent))
+    parents = years.select("*", F.inline(pairs))
+    series = F.transform("recent", lambda y: F.struct(y["fiscal_year"].alias("fiscal_year"), F.try_element_at(y["values"], F.col("child_kpi")).alias("value")))
+    return parents.select(
+        "provider_ccn", "fiscal_year", "kpi_name", F.try_element_at("values", F.col("kpi_name")).alias("parent_value"), "child_kpi",
+        F.try_element_at("values", F.col("child_kpi")).alias("child_value"), series.alias("series"))

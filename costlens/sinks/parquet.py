@@ -63,17 +63,13 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     Appending the same rows twice adds nothing the second time, so a rerun
     of a history job never duplicates entries.
     """
-    from pyspark.sql.utils import AnalysisException
-
-    from costlens.session import checkpoint_dir
+    from costlens.session import checkpoint_dir, path_exists
 
     spark = df.sparkSession
     checkpoint_dir(spark)
-    try:
-        existing = spark.read.schema(df.schema).parquet(path).select(*keys)
-        new = df.join(existing, list(keys), "left_anti")
-    except AnalysisException:
-        new = df
+    new = df
+    if path_exists(spark, path):
+        new = df.join(spark.read.schema(df.schema).parquet(path).select(*keys), list(keys), "left_anti")
     new = new.checkpoint(eager=True)
     new.write.mode("append").parquet(path)
     return new

@@ -12,11 +12,16 @@ from collections.abc import Sequence
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from costlens.session import path_exists
+
+
+#: Shuffle tasks for each writer that a partition gets, beyond the first.
+TASKS_PER_WRITER = 500
+
 
 class StoredTable:
     """The table at ``path``."""
@@ -25,10 +30,8 @@ class StoredTable:
         self.spark, self.path = spark, path
 
     def _last(self) -> Row | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/versions").orderBy(F.desc("number")).first()
-        except AnalysisException:  # nothing has been stored yet
-            return None
+        versions = f"{self.path}/versions"
+        return self.spark.read.parquet(versions).orderBy(F.desc("number")).first() if path_exists(self.spark, versions) else None
 
     def read(self) -> DataFrame:
         """The last complete version, with the types and column order it was stored with."""
@@ -42,11 +45,16 @@ class StoredTable:
         """Store ``table`` as the new version and return it as read back.
 
         Rows are brought together by the partition columns before they are
-        written, so a partition has few files; one with very many rows is split.
+        written, so a partition has few files. On a cluster with very many tasks
+        each partition is dealt to several of them, and none waits for a large one.
         """
         last, folder = self._last(), f"version-{uuid4().hex}"
-        placed = table.hint("rebalance", *partition_by) if partition_by else table
-        placed.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        share = F.pmod(F.xxhash64(*table.columns), F.lit(tasks // TASKS_PER_WRITER + 1))
+        placed = table.repartition(tasks, *partition_by, share) if partition_by else table
+        # The folder is new and unknown to readers, so files can go to their places at once.
+        direct = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.algorithm.version": "2"}
+        placed.write.options(**direct).partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema)
         entry = [((last["number"] if last else 0) + 1, folder, columns)]
         self.spark.createDataFrame(entry, "number long, folder string, columns string").coalesce(1).write.mode("append").parquet(f"{self.path}/versions")

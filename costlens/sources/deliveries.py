@@ -11,11 +11,11 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from costlens.session import path_exists
 from costlens.sources.feeds import COST_REPORTS, EMPTY_TEXT, REPORT_CELLS, REPORT_TEXTS
 
 log = logging.getLogger(__name__)
@@ -60,10 +60,9 @@ YEAR_FOLDER = r"^(.*/[^/]*?((?:19|20)[0-9]{2})[^/0-9]*)/(.+)$"
 
 def find_deliveries(spark: SparkSession, root: str) -> dict[str, dict[str, list[str]]]:
     """Files under ``root`` by year folder and kind; other files are ignored. Only names are read, not contents."""
-    try:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select("path")
-    except AnalysisException as error:
-        raise FileNotFoundError(f"no deliveries at {root}") from error
+    if not path_exists(spark, root):
+        raise FileNotFoundError(f"no deliveries at {root}")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select("path")
     part = lambda i: F.regexp_extract("path", YEAR_FOLDER, i)
     kind = F.regexp_extract(F.lower(part(3)), f"({'|'.join(KINDS)})", 1)
     found: dict[str, dict[str, list[str]]] = {}

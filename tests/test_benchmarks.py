@@ -4,8 +4,11 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 
+from costlens.operators import benchmarks
 from costlens.operators.benchmarks import peer_statistics
+from costlens.operators.quantiles import quantiles
 
 
 def made_up_kpis(spark, n=400, seed=7):
@@ -35,7 +38,9 @@ def brute(rows):
     return out
 
 
-def test_exact_benchmarks_match_brute_force(spark):
+@pytest.mark.parametrize("one_task", [1_000_000, 0], ids=["in one task", "distributed"])
+def test_exact_benchmarks_match_brute_force(spark, monkeypatch, one_task):
+    monkeypatch.setattr(benchmarks, "ONE_TASK", one_task)
     rows, df = made_up_kpis(spark)
     got = {(r.kpi_name, r.fiscal_year, r.benchmark_level, r.state_code, r.hospital_type):
            (r.provider_count, r.p25, r.median, r.p75, r.mean) for r in peer_statistics(df).collect()}
@@ -61,3 +66,15 @@ def test_approximate_quartiles_within_rank_error(spark):
         for q, est in [(0.25, r.p25), (0.5, r.median), (0.75, r.p75)]:
             assert est in set(v)
             assert abs((v <= est).mean() - q) <= 0.01 + 1 / len(v)
+
+
+def test_quantiles_of_ties_single_rows_and_skew(spark):
+    rnd = random.Random(5)
+    groups = {"ties": [1.0] * 3000 + [2.0] * 10, "one": [7.5], "two": [-3.0, 9.0], "narrow": [1 + i * 1e-12 for i in range(999)],
+              "wide": [rnd.choice([-1, 1]) * 10 ** rnd.uniform(-300, 300) for _ in range(2000)], "few": [rnd.choice([0.0, -0.0, 5.0]) for _ in range(500)]}
+    rows = spark.createDataFrame([(g, v) for g, values in groups.items() for v in [*values, None]] + [("none", None)], "g string, value double")
+    shares = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
+    found = {r.g: r["quantiles"] for r in quantiles(rows, ["g"], shares=shares).collect()}
+    assert found.keys() == groups.keys()
+    for group, values in groups.items():
+        assert np.allclose(found[group], np.quantile(values, shares), rtol=1e-12), group

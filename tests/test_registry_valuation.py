@@ -1,6 +1,4 @@
-"""KPI term evaluation against a brute-force sum; valuation checks on made-up sheets."""
-
-import pandas as pd
+"""The KPI catalogue and its drill-down; valuation checks on made-up sheets."""
 
 from costlens.functions.codes import hospital_type_sql_function
 from costlens.plans import registry as rg
@@ -14,55 +12,25 @@ def cells(spark, rows):
     return spark.createDataFrame([(p, p[:2], y, w, ln, c, v, 1) for p, y, w, ln, c, v in rows], CELL_SCHEMA)
 
 
-# Made-up cells of two providers over two years.
-ROWS = [
-    ("010001", 2020, "G300000", "00300", "00100", 1000.0),
-    ("010001", 2020, "G300000", "02900", "00100", 30.0),
-    ("010001", 2020, "G300000", "00400", "00100", 900.0),
-    ("010001", 2020, "G300000", "02800", "00100", 5.0),
-    ("010001", 2020, "C000001", "05000", "00500", 10.0),
-    ("010001", 2020, "C000001", "05000", "00800", 40.0),
-    ("010001", 2020, "C000001", "06000", "00800", 60.0),
-    ("010001", 2021, "C000001", "05000", "00800", 110.0),
-    ("010001", 2021, "G300000", "00300", "00100", 0.0),
-    ("020002", 2020, "S300001", "01400", "00800", 500.0),
-    ("020002", 2020, "S300001", "01400", "00500", 100.0),
-    ("020002", 2020, "S300001", "01400", "00600", 50.0),
-]
+def test_every_child_kpi_is_listed_even_without_a_value(spark):
+    values = spark.createDataFrame(
+        [("010001", y, n, v) for y, v in [(2020, 1.0), (2022, 3.0)] for n, v in [("net_income_margin", v), ("operating_expense_ratio", v * 10)]],
+        "provider_ccn string, fiscal_year int, kpi_name string, value double")
+    drivers = rg.kpi_drivers(values, rg.hierarchies(spark)).filter("kpi_name = 'net_income_margin' and fiscal_year = 2022").collect()
+    found = {r.child_kpi: (r.parent_value, r.child_value, [tuple(s) for s in r.series]) for r in drivers}
+    assert len(found) == 4 and found["operating_expense_ratio"] == (3.0, 30.0, [(2020, 10.0), (2022, 30.0)])
+    assert found["payer_mix_medicare_pct"] == (3.0, None, [(2020, None), (2022, None)])
 
 
-def brute(rows, name):
-    entry = next(k for k in rg.KPIS if k[0] == name)
-    df = pd.DataFrame(rows, columns=["p", "y", "w", "line", "col", "v"])
-
-    def side(terms):
-        out = {}
-        for sheet, lo, hi, col, coef in terms:
-            m = (df.w == sheet) & (df.line >= lo) & (df.line <= hi) & ((df.col == col) if col else True)
-            for (p, y), s in df[m].groupby(["p", "y"])["v"].sum().items():
-                out[(p, y)] = out.get((p, y), 0.0) + coef * s
-        return out
-
-    return side(entry[9]), side(entry[10]), entry[3]
-
-
-def test_tree_values_match_brute_force(spark):
-    vals = rg.kpi_tree_values(cells(spark, ROWS), rg.kpi_terms(spark), rg.kpi_metadata(spark))
-    got = {(r.kpi_name, r.provider_ccn, r.fiscal_year): r.value for r in vals.collect()}
-    for name in ["Net_Income_Margin", "Non_Operating_Income_Pct", "Medicaid_Days_Pct", "Medicare_CCR"]:
-        num, den, unit = brute(ROWS, name)
-        for key, n in num.items():
-            d = den.get(key)
-            scale = 100.0 if unit == "%" else 1.0
-            want = None if not d else n / d * scale
-            if want is None:
-                assert got.get((name, *key)) is None
-            else:
-                assert abs(got[(name, *key)] - want) < 1e-9
-    assert abs(got[("Net_Income_Margin", "010001", 2020)] - 3.0) < 1e-12
-    assert got[("Net_Income_Margin", "010001", 2021)] is None
-    assert abs(got[("Charge_Inflation_Rate", "010001", 2021)] - 10.0) < 1e-9
-    assert abs(got[("Medicaid_Days_Pct", "020002", 2020)] - 30.0) < 1e-9
+def test_catalogue_search(spark, sf001):
+    from costlens import jobs
+
+    everything = jobs.search_kpi_catalogue(spark, sf001)
+    assert everything.count() == 78 and everything.filter("not known or size(tags) = 0").count() == 0
+    some = jobs.search_kpi_catalogue(spark, sf001, category="Net_Income_Margin", level=2, tags=["income statement"]).collect()
+    assert some and all(r.parent == "net_income_margin" and "income statement" in r.tags for r in some)
+    asked = jobs.search_kpi_catalogue(spark, sf001, kpis=["AR_Days", "no_such_kpi"], level=9).collect()
+    assert [(r.kpi_name, r.known) for r in asked] == [("no_such_kpi", False)]
 
 
 def test_hierarchy_has_78_kpis_and_three_views(spark):
@@ -73,8 +41,8 @@ def test_hierarchy_has_78_kpis_and_three_views(spark):
     paths = rg.hierarchy_paths(rg.hierarchies(spark), meta)
     assert {r.hierarchy for r in paths.select("hierarchy").distinct().collect()} == {
         "main", "cost_focused", "revenue_focused"}
-    nim = paths.filter("hierarchy = 'main' AND kpi_name = 'Net_Income_Margin'").first()
-    assert len(nim.children) == 4 and len(nim.descendants) == 4 + 8 and nim.lineage == ["Net_Income_Margin"]
+    nim = paths.filter("hierarchy = 'main' AND kpi_name = 'net_income_margin'").first()
+    assert len(nim.children) == 4 and len(nim.descendants) == 4 + 8 and nim.lineage == ["net_income_margin"]
 
 
 def test_balance_check_statuses(spark):
