@@ -121,26 +121,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(df, schema) if schema is not None else df
 
 
-# Column names of the raw headerless CSV feeds, in file order.
-NUMERIC_FEED_COLUMNS = ["report_id", "worksheet", "line_code", "col_code", "cell_value"]
-TEXT_FEED_COLUMNS = ["report_id", "worksheet", "line_code", "col_code", "item_text"]
-
-
-def read_numeric_csv(spark: SparkSession, paths) -> DataFrame:
-    """Read headerless numeric-cell CSV files (report, worksheet, line, column, value)."""
-    return spark.read.schema(REPORT_CELLS).option("header", False).option("mode", "PERMISSIVE").csv(paths)
-
-
-def read_text_csv(spark: SparkSession, paths) -> DataFrame:
-    """Read headerless text-cell CSV files (report, worksheet, line, column, text)."""
-    return spark.read.schema(REPORT_TEXTS).option("header", False).csv(paths)
-
-
-def read_reports_csv(spark: SparkSession, paths) -> DataFrame:
-    """Read headerless report-header CSV files with the 18 header columns in file order."""
-    return spark.read.schema(COST_REPORTS).option("header", False).csv(paths)
-
-
 def read_code_names_csv(spark: SparkSession, path: str, worksheet: str | None = None) -> DataFrame:
     """Read a code-name CSV with a header row; spaces in header names become '_', codes are padded."""
     from costlens.functions.codes import pad_code
@@ -154,59 +134,6 @@ def read_code_names_csv(spark: SparkSession, path: str, worksheet: str | None =
     return df
 
 
-# Logical provider-file columns and the header names (or keywords) that may
-# carry them in files whose headers drift between releases.
-PROVIDER_FILE_CANDIDATES = {
-    "prvdr_num": ["prvdr_num", "provider_number", "ccn", "prov_num"],
-    "fac_name": ["fac_name", "facility_name", "name"],
-    "st_adr": ["st_adr", "street_address", "address"],
-    "city_name": ["city_name", "city"],
-    "state_cd": ["state_cd", "state", "state_code"],
-    "zip_cd": ["zip_cd", "zip", "zip_code"],
-    "prvdr_ctgry_cd": ["prvdr_ctgry_cd", "provider_category", "category"],
-    "prvdr_ctgry_sbtyp_cd": ["prvdr_ctgry_sbtyp_cd", "subtype"],
-    "crtfd_bed_cnt": ["crtfd_bed_cnt", "bed_cnt", "beds"],
-    "gnrl_cntl_type_cd": ["gnrl_cntl_type_cd", "control_type"],
-    "orgnl_prtcptn_dt": ["orgnl_prtcptn_dt", "participation_date"],
-    "trmntn_exprtn_dt": ["trmntn_exprtn_dt", "termination_date"],
-    "pgm_trmntn_cd": ["pgm_trmntn_cd", "termination_code"],
-}
-
-
-def resolve_columns(df: DataFrame, candidates: dict[str, list[str]] | None = None) -> DataFrame:
-    """Map drifting headers onto logical names.
-
-    For each logical column the first header that equals a candidate
-    (ignoring case) is used; failing that, the first header containing a
-    candidate as a word part. Unresolved columns are null.
-    """
-    candidates = PROVIDER_FILE_CANDIDATES if candidates is None else candidates
-    lower = {c.lower().strip(): c for c in df.columns}
-    used: set[str] = set()
-    picked = {}
-    for logical, names in candidates.items():
-        hit = next((lower[n] for n in names if n in lower and lower[n] not in used), None)
-        if hit is None:
-            hit = next(
-                (orig for low, orig in lower.items() if orig not in used and any(n in low for n in names)),
-                None,
-            )
-        if hit is not None:
-            used.add(hit)
-            picked[logical] = hit
-    cols = [
-        (F.col(f"`{picked[name]}`") if name in picked else F.lit(None)).alias(name)
-        for name in candidates
-    ]
-    return df.select(*cols)
-
-
-def read_provider_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Read a provider-of-services CSV (Latin-1 by default) and resolve its columns."""
-    raw = spark.read.option("header", True).option("encoding", encoding).csv(path)
-    return conform(resolve_columns(raw), PROVIDER_FILE)
-
-
 def latest_file(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """One-row frame with the path of the newest file in a folder, read from file metadata only."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
