@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from costlens.loading import PARTITIONS, STATEMENTS, load_statement
 from costlens.model import CostReportData
 from costlens.plans import accounts as ac
+from costlens.plans import amendments as am
 from costlens.plans import analytics as an
 from costlens.plans import benchmarks as bm
 from costlens.plans import books as bk
 from costlens.plans import cells as cl
 from costlens.plans import expenses as ex
+from costlens.plans import exports as xp
 from costlens.plans import kpi_terms as kt
 from costlens.plans import kpis as kp
 from costlens.plans import master as ms
@@ -63,6 +65,12 @@ def latest_report(spark: SparkSession, folder: str) -> DataFrame:
     return _data(spark, folder).latest_report
 
 
+def amendment_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What amended filings changed against the original report, per worksheet."""
+    d = _data(spark, folder)
+    return am.amendment_effects(d.report_cells, d.cost_reports)
+
+
 def _stored(spark: SparkSession, name: str, table: DataFrame, path: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table stored at ``path``, by default a new folder under the shared checkpoint folder."""
     return StoredTable(spark, path or _run_path(spark, name)).replace(table, partition_by)
@@ -188,6 +196,12 @@ def rank_in_state(spark: SparkSession, folder: str) -> DataFrame:
     return bm.rank_in_state(d.extended_kpis, d.metadata)
 
 
+def similar_hospital_benchmarks(spark: SparkSession, folder: str, peers: int = 10) -> DataFrame:
+    """Each hospital's latest KPIs against the hospitals of its type that are closest in revenue."""
+    d = _data(spark, folder)
+    return bm.similar_hospital_benchmarks(d.financials, d.extended_kpis, d.metadata, peers)
+
+
 def best_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Most specific existing benchmark of every hospital KPI value."""
     return _data(spark, folder).best_benchmarks
@@ -571,16 +585,15 @@ def kpi_forecast(spark: SparkSession, folder: str) -> DataFrame:
 # statement books
 def statement_book(spark: SparkSession, folder: str) -> DataFrame:
     """All statements with one row per cell and one column per fiscal year."""
-    d = _data(spark, folder)
-    return bk.statement_book({
-        "revenue": d.patient_revenue, "income": d.revenue_expenses, "fund_balance": d.fund_balance_changes,
-        "costs": d.costs_a000, "cost_allocation": d.costs_b100})
+    return bk.statement_book(_data(spark, folder).statement_lines({
+        "revenue": st.PATIENT_REVENUE, "income": st.REVENUE_EXPENSES, "fund_balance": st.FUND_BALANCE_CHANGES,
+        "costs": st.COSTS_A000, "cost_allocation": st.COSTS_B100}))
 
 
 def statement_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, fund-balance and cost totals by up to three label levels."""
     d = _data(spark, folder)
-    return bk.statement_totals({"revenue": d.patient_revenue, "fund_balance": d.fund_balance_changes, "costs": d.costs_a000}, d.code_names)
+    return bk.statement_totals(d.statement_lines({name: worksheet for name, (worksheet, _) in bk.TOTALLED.items()}), d.code_names)
 
 
 def labelled_worksheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -641,17 +654,24 @@ def ratio_range_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # KPI hierarchy
-def kpi_tree_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Value of every KPI in the term table for every provider-year, from report and settlement cells together.
-
-    Only the worksheets that terms name are resolved; provider-years come from the keys of all cells.
-    """
+def _term_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Governed report and settlement cells of the worksheets that KPI terms name, the terms, and all provider-years with cells."""
     d = _data(spark, folder)
     settlement = spark.read.parquet(f"{folder}/settlement_cells.parquet")
     feed = d.report_cells.unionByName(settlement.select(*d.report_cells.columns))
     terms = spark.read.parquet(f"{folder}/kpi_terms.parquet")
     sheets = [row["worksheet"] for row in terms.select("worksheet").distinct().collect()]
-    return kt.values_from_terms(cl.latest_cells(feed, d.cost_reports, sheets), terms, cl.governed_provider_years(feed, d.cost_reports))
+    return cl.latest_cells(feed, d.cost_reports, sheets), terms, cl.governed_provider_years(feed, d.cost_reports)
+
+
+def kpi_tree_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Value of every KPI in the term table for every provider-year, from report and settlement cells together."""
+    return kt.values_from_terms(*_term_inputs(spark, folder))
+
+
+def explain_missing_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each KPI without a value has none, and which worksheets the hospital would have to file."""
+    return kt.explain_missing_kpis(*_term_inputs(spark, folder))
 
 
 def search_kpi_catalogue(spark: SparkSession, folder: str, **wanted) -> DataFrame:
@@ -679,6 +699,18 @@ def kpi_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return rg.kpi_drivers(kpi_tree_values(spark, folder), rg.hierarchies(spark))
 
 
+# exports
+def export_hospital_reports(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Export the seven reports of every hospital and year to ``path`` and list what was written.
+
+    Replaces an earlier export there; see ``plans.exports`` for its layout.
+    """
+    d = _data(spark, folder)
+    lines = xp.report_lines(d.statement_lines(xp.STATEMENT_REPORTS), d.extended_kpis)
+    table = StoredTable(spark, path or _run_path(spark, "hospital_reports"))
+    return xp.manifest(table.replace(lines, xp.FOLDERS, xp.LINE_ORDER))
+
+
 # raw extracts
 def extract_report(spark: SparkSession, folder: str, report_id: int = 99000001,
                    worksheet: str = "A000000") -> DataFrame:

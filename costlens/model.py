@@ -9,6 +9,7 @@ shuffle output instead of recomputing it.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,6 +124,10 @@ class CostReportData:
     def income_statement_wide(self) -> DataFrame:
         return st.load_income_statement_wide(self.report_cells, self.cost_reports)
 
+    def statement_lines(self, statements: Mapping[str, str]) -> DataFrame:
+        """Lines of several statements (name and worksheet) in one table."""
+        return st.stacked_statements(self.report_cells, self.cost_reports, self.code_names, statements)
+
     # KPIs
     @cached_property
     def metadata(self) -> DataFrame:

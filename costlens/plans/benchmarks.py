@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.codes import hospital_type, normalize_ccn, state_of_ccn
 from costlens.operators.benchmarks import peer_statistics, to_long
+from costlens.operators.neighbours import nearest
 from costlens.operators.ranking import ranked
 
 PY = ["provider_ccn", "fiscal_year"]
@@ -236,3 +237,25 @@ def benchmark_inventory(benchmarks: DataFrame) -> DataFrame:
         F.count_distinct("benchmark_level").alias("levels"),
         F.avg("provider_count").alias("avg_providers"),
     )
+
+
+def similar_hospital_benchmarks(financials: DataFrame, kpis: DataFrame, metadata: DataFrame, peers: int = 10) -> DataFrame:
+    """Every hospital's KPIs beside those of its own peer group: the hospitals of its type closest in revenue.
+
+    Taken in the hospital's latest year with revenue. A hospital without peers
+    keeps its rows, with a count of 0 and no quartiles.
+    """
+    sized = financials.filter(F.col("total_revenue") > 0).select(*PY, "total_revenue").join(metadata.select("provider_ccn", "hospital_type"), "provider_ccn")
+    latest = sized.groupBy("provider_ccn").agg(F.max("fiscal_year").alias("fiscal_year"))
+    groups = nearest(sized, ["hospital_type", "fiscal_year"], "total_revenue", "provider_ccn", peers).join(latest, PY)
+
+    quartiles = lambda k: F.percentile(k, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    values = kpis.select(*PY, *[F.col(k).cast("double").alias(k) for k in BENCHMARK_KPIS])
+    of_peers = groups.select(*PY, F.explode("neighbours").alias("peer")).join(
+        values.withColumnRenamed("provider_ccn", "peer"), ["peer", "fiscal_year"]
+    ).groupBy(*PY).agg(*[F.struct(F.count(k).alias("n"), quartiles(k).alias("q")).alias(f"peer_{k}") for k in BENCHMARK_KPIS])
+    rows = F.array(*[F.struct(F.lit(k).alias("kpi_name"), F.col(k).alias("value"), F.col(f"peer_{k}").alias("p")) for k in BENCHMARK_KPIS])
+    own = latest.join(values, PY, "left").join(of_peers, PY, "left").select(*PY, F.explode(rows).alias("r"))
+    return own.select(
+        *PY, "r.kpi_name", "r.value", F.coalesce("r.p.n", F.lit(0)).cast("bigint").alias("peer_count"),
+        F.col("r.p.q")[0].alias("p25"), F.col("r.p.q")[1].alias("median"), F.col("r.p.q")[2].alias("p75"))

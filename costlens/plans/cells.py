@@ -212,6 +212,7 @@ def rolled_latest_cells(
     cost_reports: DataFrame,
     worksheets: Sequence[str] | None = None,
     whole_lines: bool = False,
+    as_filed: Sequence[str] = (),
 ) -> DataFrame:
     """Sub-lines rolled into parent codes within each filing, then the governing filing's sum.
 
@@ -220,9 +221,11 @@ def rolled_latest_cells(
     by the code they roll into, which holds at most a hundred lines and columns;
     removing repeats, rolling and choosing the filing all run in place. With
     ``whole_lines`` all columns of a line stay together, so that later
-    aggregates over lines need no shuffle either.
+    aggregates over lines need no shuffle either. Worksheets in ``as_filed`` keep
+    their codes, so one pass can serve rolled and unrolled statements.
     """
-    parents = {"parent_line": roll_code("line_code"), "parent_col": roll_code("col_code")}
+    parent = lambda code: F.when(F.col("worksheet").isin(list(as_filed)), F.col(code)).otherwise(roll_code(code)) if as_filed else roll_code(code)
+    parents = {"parent_line": parent("line_code"), "parent_col": parent("col_code")}
     spread = ["provider_ccn", "fiscal_year", "parent_line"] + ([] if whole_lines else ["parent_col"])
     filed = _filed(report_cells, cost_reports, worksheets).withColumns(parents).repartition(*spread)
     rolled_key = ["provider_ccn", "fiscal_year", "worksheet", "parent_line", "parent_col"]

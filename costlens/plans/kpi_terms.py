@@ -2,43 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PY = ["provider_ccn", "fiscal_year"]
 
 
-def values_from_terms(cells: DataFrame, terms: DataFrame, provider_years: DataFrame | None = None) -> DataFrame:
-    """Value of every KPI of ``terms`` for every one of ``provider_years``, by default those with governed ``cells``.
+def _sides(cells: DataFrame, terms: DataFrame, provider_years: DataFrame | None) -> DataFrame:
+    """Both sides of every KPI for every provider-year, its ``terms`` and which of them were ``found`` among the cells.
 
-    A term is the factor times the sum of its cells, one year earlier where
-    ``year_shift`` is -1. Numerator and denominator add up their terms. The
-    value is null when a whole side or any shifted term lacks cells, or when
-    the denominator is 0; a KPI without denominator terms is its numerator.
     ``terms`` is a catalogue of fixed size and is broadcast.
     """
     numbered = terms.withColumn("term", F.xxhash64(*terms.columns))
-    shifted = F.when(F.col("year_shift") != 0, 1).otherwise(0)
-    needed = numbered.groupBy("kpi_name").agg(
-        F.count_if(F.col("side") == "denominator").alias("denominators"), F.sum(shifted).alias("shifted"))
-
     c, t = cells.alias("c"), F.broadcast(numbered.alias("t"))
     of_term = (F.col("c.worksheet") == F.col("t.worksheet")) & (F.col("c.col_code") == F.col("t.col_code")) & F.col(
         "c.line_code").between(F.col("t.line_from"), F.col("t.line_to"))
     sums = c.join(t, of_term).groupBy(
         "provider_ccn", (F.col("fiscal_year") - F.col("year_shift")).cast("int").alias("fiscal_year"), "kpi_name", "side", "term"
-    ).agg((F.sum("cell_value") * F.first("factor")).alias("amount"), F.first(shifted).alias("is_shifted"))
+    ).agg((F.sum("cell_value") * F.first("factor")).alias("amount"))
     side = lambda name: F.sum(F.when(F.col("side") == name, F.col("amount"))).alias(name)
-    sides = sums.groupBy(*PY, "kpi_name").agg(side("numerator"), side("denominator"), F.sum("is_shifted").alias("found"))
+    sides = sums.groupBy(*PY, "kpi_name").agg(side("numerator"), side("denominator"), F.collect_set("term").alias("found"))
 
     # One entry per KPI of the catalogue, so every provider-year gets them all without a join.
-    kpis = F.array(*[F.struct(*[F.lit(row[n]).alias(n) for n in needed.columns]) for row in needed.collect()])
+    catalogue = numbered.groupBy("kpi_name").agg(F.collect_set(F.struct("term", "side", "worksheet", "year_shift")).alias("terms"))
+    term = lambda t: F.struct(*[F.lit(t[n]).alias(n) for n in ("term", "side", "worksheet", "year_shift")])
+    kpis = F.array(*[F.struct(F.lit(k["kpi_name"]).alias("kpi_name"), F.array(*map(term, k["terms"])).alias("terms")) for k in catalogue.collect()])
     years = cells.select(*PY).distinct() if provider_years is None else provider_years
     grid = years.select(*PY, F.explode(kpis).alias("k")).select(*PY, "k.*")
-    ratio = F.when(F.col("denominators") == 0, F.col("numerator")).when(
+    lacking = F.filter("terms", lambda t: ~F.coalesce(F.array_contains("found", t["term"]), F.lit(False)))
+    return grid.join(sides, [*PY, "kpi_name"], "left").withColumn("lacking", lacking)
+
+
+def _value() -> Column:
+    ratio = F.when(~F.exists("terms", lambda t: t["side"] == "denominator"), F.col("numerator")).when(
         F.col("denominator") != 0, F.col("numerator") / F.col("denominator"))
-    return grid.join(sides, [*PY, "kpi_name"], "left").select(
-        *PY, "kpi_name", F.when(F.coalesce("found", F.lit(0)) == F.col("shifted"), ratio).alias("value"))
+    return F.when(~F.exists("lacking", lambda t: t["year_shift"] != 0), ratio)
+
+
+def values_from_terms(cells: DataFrame, terms: DataFrame, provider_years: DataFrame | None = None) -> DataFrame:
+    """Value of every KPI of ``terms`` for every one of ``provider_years``, by default those with governed ``cells``.
+
+    A term is the factor times the sum of its cells, one year earlier where
+    ``year_shift`` is -1. Numerator and denominator add up their terms. The
+    value is null when a whole side or any shifted term lacks cells, or when
+    the denominator is 0; a KPI without denominator terms is its numerator.
+    """
+    return _sides(cells, terms, provider_years).select(*PY, "kpi_name", _value().alias("value"))
+
+
+def explain_missing_kpis(cells: DataFrame, terms: DataFrame, provider_years: DataFrame | None = None) -> DataFrame:
+    """Why each KPI without a value has none, and the worksheets that would have to be filed.
+
+    The first cause that applies is given: the previous year, the numerator or
+    the denominator lacks cells, or the denominator adds up to 0.
+    """
+    cause = (
+        F.when(F.exists("lacking", lambda t: t["year_shift"] != 0), "prior_year")
+        .when(F.col("numerator").isNull(), "numerator")
+        .when(F.col("denominator").isNull(), "denominator")
+        .otherwise("zero_denominator"))
+    sheets = F.array_sort(F.array_distinct(F.transform("lacking", lambda t: t["worksheet"])))
+    return _sides(cells, terms, provider_years).filter(_value().isNull()).select(
+        *PY, "kpi_name", cause.alias("cause"), sheets.alias("missing_worksheets"))
 
 
 def net_revenue_from_parts(cells: DataFrame) -> DataFrame:

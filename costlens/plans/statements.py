@@ -10,6 +10,8 @@ filing before choosing the governing filing.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,6 +132,33 @@ def load_costs_b100(report_cells: DataFrame, cost_reports: DataFrame, code_names
         "provider_ccn", "state_code", "fiscal_year", "c.report_id", "line_code", "c.col_code", "c.line_name", "c.column_name", "c.cell_value", "c.is_computed")
 
 
+# Worksheets whose codes stay as filed, and those whose zeros are kept, as in the loads above.
+UTILIZATION = "S300001"
+AS_FILED = [BALANCE_SHEET, FUND_BALANCE_CHANGES, UTILIZATION]
+ZEROS_KEPT = [FUND_BALANCE_CHANGES, COSTS_A000, UTILIZATION]
+
+
+def stacked_statements(report_cells: DataFrame, cost_reports: DataFrame, code_names: DataFrame, statements: Mapping[str, str]) -> DataFrame:
+    """The lines of several ``statements`` (name and worksheet) in one table, equal to those of their own loads.
+
+    One pass over the cells serves all of them, but for the cost allocation,
+    whose computed columns need a pass of their own.
+    """
+    columns = ["provider_ccn", "fiscal_year", "statement", "line_code", "col_code", "line_name", "cell_value"]
+    plain = {worksheet: name for name, worksheet in statements.items() if worksheet != COSTS_B100}
+    cells = rolled_latest_cells(report_cells, cost_reports, list(plain), as_filed=AS_FILED)
+    kept = cells.filter(F.col("worksheet").isin(ZEROS_KEPT) | (F.col("cell_value") != 0))
+    labelled = attach_labels(kept, unique_labels(code_names), columns=["line_name"])
+    name = F.when(F.col("worksheet") == PATIENT_REVENUE, F.trim(strip_prefix("line_name", ["PatRev "]))).when(
+        F.col("worksheet") == REVENUE_EXPENSES, F.trim(strip_prefix("line_name", ["Rev&Exp "]))).otherwise(F.col("line_name"))
+    statement = F.create_map(*[F.lit(text) for pair in plain.items() for text in pair])[F.col("worksheet")]
+    lines = labelled.withColumns({"statement": statement, "line_name": name}).select(*columns)
+    for allocation in [name for name, worksheet in statements.items() if worksheet == COSTS_B100]:
+        costs = load_costs_b100(report_cells, cost_reports, code_names)
+        lines = lines.unionByName(costs.withColumn("statement", F.lit(allocation)).select(*columns))
+    return lines
+
+
 def load_income_statement_wide(report_cells: DataFrame, cost_reports: DataFrame) -> DataFrame:
     """One income-statement row per provider-year from G300000 column 00100, with margins."""
     lines = {

@@ -41,17 +41,20 @@ class StoredTable:
         schema = T.StructType.fromDDL(last["columns"])
         return self.spark.read.schema(schema).parquet(f"{self.path}/{last['folder']}").select(*schema.names)
 
-    def replace(self, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, table: DataFrame, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()) -> DataFrame:
         """Store ``table`` as the new version and return it as read back.
 
         Rows are brought together by the partition columns before they are
         written, so a partition has few files. On a cluster with very many tasks
         each partition is dealt to several of them, and none waits for a large one.
+        Rows of a file are in the order of ``order_by``.
         """
         last, folder = self._last(), f"version-{uuid4().hex}"
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         share = F.pmod(F.xxhash64(*table.columns), F.lit(tasks // TASKS_PER_WRITER + 1))
         placed = table.repartition(tasks, *partition_by, share) if partition_by else table
+        if order_by:
+            placed = placed.sortWithinPartitions(*partition_by, *order_by)
         # The folder is new and unknown to readers, so files can go to their places at once.
         direct = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.algorithm.version": "2"}
         placed.write.options(**direct).partitionBy(*partition_by).parquet(f"{self.path}/{folder}")

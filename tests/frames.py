@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-FEEDS = ["cost_reports", "report_cells", "report_texts", "code_names", "state_codes", "provider_file"]
+FEEDS = ["cost_reports", "report_cells", "report_texts", "code_names", "state_codes", "provider_file", "settlement_cells", "kpi_terms"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
