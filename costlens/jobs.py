@@ -534,7 +534,7 @@ def hospital_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def hospital_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked scorecard of the six strategic KPIs of every hospital's latest year."""
     d = _data(spark, folder)
-    return sc.hospital_scorecard(d.best_benchmarks, d.trends, d.quartiles)
+    return sc.hospital_scorecard(d.strategic_values, d.metadata, d.strategic_benchmarks)
 
 
 def recheck_ratios(spark: SparkSession, folder: str) -> DataFrame:

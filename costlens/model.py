@@ -170,6 +170,14 @@ class CostReportData:
     def benchmarks(self) -> DataFrame:
         return self._materialize(bm.peer_benchmarks(self.extended_kpis, self.metadata))
 
+    @cached_property
+    def strategic_values(self) -> DataFrame:
+        return sc.strategic_values(self.extended_kpis)
+
+    @cached_property
+    def strategic_benchmarks(self) -> DataFrame:
+        return self._materialize(bm.peer_benchmarks(self.strategic_values, self.metadata, kpi_names=list(sc.STRATEGIC_KPIS)))
+
     @cached_property
     def best_benchmarks(self) -> DataFrame:
         return self._materialize(bm.best_benchmark(self.extended_kpis, self.metadata, self.benchmarks))

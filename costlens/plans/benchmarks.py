@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from costlens.functions.codes import hospital_type, normalize_ccn, state_of_ccn
 from costlens.operators.benchmarks import peer_statistics, to_long
 from costlens.operators.neighbours import nearest
+from costlens.operators.quantiles import quantiles
 from costlens.operators.ranking import ranked
 
 PY = ["provider_ccn", "fiscal_year"]
@@ -60,9 +61,9 @@ def kpis_long(kpis: DataFrame, metadata: DataFrame, kpi_names=None) -> DataFrame
 
 
 def peer_benchmarks(kpis: DataFrame, metadata: DataFrame, min_peers: int = 1,
-                    approximate: bool = False, accuracy: int = 1000) -> DataFrame:
+                    approximate: bool = False, accuracy: int = 1000, kpi_names=None) -> DataFrame:
     """Count, quartiles and mean of every benchmarked KPI per year at the four peer levels."""
-    stats = peer_statistics(kpis_long(kpis, metadata), min_peers=min_peers,
+    stats = peer_statistics(kpis_long(kpis, metadata, kpi_names), min_peers=min_peers,
                             approximate=approximate, accuracy=accuracy)
     return stats.select(
         *BENCHMARK_COLUMNS[:-5],
@@ -80,18 +81,13 @@ def _metric_with_state(kpis: DataFrame, metadata: DataFrame, metric: str) -> Dat
 
 
 def state_stats(kpis: DataFrame, metadata: DataFrame, metric: str = "operating_margin_pct") -> DataFrame:
-    """Mean, sample standard deviation and quartiles of one KPI per state and year."""
-    v = _metric_with_state(kpis, metadata, metric)
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return v.groupBy("state_code", "fiscal_year").agg(
-        F.count("value").alias("hospitals"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-        q.alias("q"),
-    ).select(
-        "state_code", "fiscal_year", "hospitals", "mean_value", "std_value",
-        F.col("q")[0].alias("p25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("p75"),
-    )
+    """Mean, sample standard deviation and quartiles of one KPI per state and year; no task holds a whole state."""
+    v, group = _metric_with_state(kpis, metadata, metric), ["state_code", "fiscal_year"]
+    moments = v.groupBy(*group).agg(
+        F.count("value").alias("hospitals"), F.avg("value").alias("mean_value"), F.stddev_samp("value").alias("std_value"))
+    q = F.col("quantiles")
+    return moments.join(quantiles(v, group), group).select(
+        *group, "hospitals", "mean_value", "std_value", q[0].alias("p25"), q[1].alias("median"), q[2].alias("p75"))
 
 
 def peer_compare(kpis: DataFrame, metadata: DataFrame, metric: str = "operating_margin_pct") -> DataFrame:
@@ -130,15 +126,14 @@ def rank_in_state(kpis: DataFrame, metadata: DataFrame, metric: str = "operating
         *PY, "state_code", "state_rank", "state_pct_rank", "national_pct_rank")
 
 
-def best_benchmark(kpis: DataFrame, metadata: DataFrame, benchmarks: DataFrame) -> DataFrame:
+def best_benchmark(kpis: DataFrame, metadata: DataFrame, benchmarks: DataFrame, kpi_names=None) -> DataFrame:
     """For each hospital, year and KPI, the most specific benchmark row that exists.
 
     The benchmark table is keyed by (KPI, year, level, state, type); it is
     joined once per level by equality on that level's keys and the first
     match in order of specificity is kept.
     """
-    long = kpis_long(kpis, metadata)
-    out = long
+    out = kpis_long(kpis, metadata, kpi_names)
     stat_cols = ["provider_count", "p25", "median", "p75"]
     keys_by_level = {
         "State_Hospital_Type": ["state_code", "hospital_type"],
@@ -173,8 +168,8 @@ def _lower_better(c="kpi_name"):
     return F.col(c).isin(LOWER_IS_BETTER)
 
 
-def kpi_quartile(best: DataFrame) -> DataFrame:
-    """Quartile label of each value against its benchmark, swapped where lower is better."""
+def quartile_label() -> F.Column:
+    """Quartile of a value against its benchmark, swapped where lower is better."""
     v, p25, med, p75 = F.col("value"), F.col("p25"), F.col("median"), F.col("p75")
     raw = (
         F.when(v.isNull() | p25.isNull() | med.isNull() | p75.isNull(), F.lit(None))
@@ -189,10 +184,12 @@ def kpi_quartile(best: DataFrame) -> DataFrame:
         .when(raw == "Below Median", "Above Median")
         .when(raw == "Above Median", "Below Median")
     )
-    return best.select(
-        "provider_ccn", "fiscal_year", "kpi_name",
-        F.when(_lower_better(), swapped).otherwise(raw).alias("quartile"),
-    )
+    return F.when(_lower_better(), swapped).otherwise(raw)
+
+
+def kpi_quartile(best: DataFrame) -> DataFrame:
+    """Quartile label of each hospital KPI value."""
+    return best.select("provider_ccn", "fiscal_year", "kpi_name", quartile_label().alias("quartile"))
 
 
 def peer_hierarchy_check(benchmarks: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.codes import hospital_type, state_of_ccn
 from costlens.operators.benchmarks import to_long
-from costlens.plans.benchmarks import BENCHMARK_KPIS, LOWER_IS_BETTER
+from costlens.plans.benchmarks import BENCHMARK_KPIS, LOWER_IS_BETTER, best_benchmark, quartile_label
 
 PY = ["provider_ccn", "fiscal_year"]
 DEFAULT_IMPORTANCE = 25.0
@@ -29,9 +29,9 @@ def _importance(importance: Mapping[str, float] | None) -> F.Column:
     return F.coalesce(m[F.col("kpi_name")], F.lit(DEFAULT_IMPORTANCE))
 
 
-def performance_priority(best: DataFrame, importance: Mapping[str, float] | None = None,
-                         lower: Sequence[str] = LOWER_IS_BETTER) -> DataFrame:
-    """Gap to the peer median, direction-aware signed gap and urgency of each hospital KPI.
+def _prioritised(best: DataFrame, importance: Mapping[str, float] | None = None,
+                 lower: Sequence[str] = LOWER_IS_BETTER) -> DataFrame:
+    """``best`` with the gap to the peer median, the direction-aware signed gap and the urgency.
 
     priority = importance when the gap is unknown; importance x (1 + min(gap, 50%))
     when the hospital does worse than the median; importance x 0.5 otherwise.
@@ -47,8 +47,13 @@ def performance_priority(best: DataFrame, importance: Mapping[str, float] | None
         .otherwise(imp * 0.5)
     )
     signed = F.when(lb, med - v).otherwise(v - med)
-    return best.withColumn("gap_pct", gap).select(
-        *PY, "kpi_name", "gap_pct", signed.alias("signed_gap"), priority.cast("double").alias("priority"))
+    return best.withColumn("gap_pct", gap).withColumns({"signed_gap": signed, "priority": priority.cast("double")})
+
+
+def performance_priority(best: DataFrame, importance: Mapping[str, float] | None = None,
+                         lower: Sequence[str] = LOWER_IS_BETTER) -> DataFrame:
+    """Gap to the peer median, direction-aware signed gap and urgency of each hospital KPI."""
+    return _prioritised(best, importance, lower).select(*PY, "kpi_name", "gap_pct", "signed_gap", "priority")
 
 
 def kpis_long_all(kpis: DataFrame, kpi_names: Sequence[str] = BENCHMARK_KPIS) -> DataFrame:
@@ -121,29 +126,25 @@ STRATEGIC_KPIS = {
 }
 
 
-def hospital_scorecard(best: DataFrame, trends: DataFrame, quartiles: DataFrame,
-                       strategic: Mapping[str, float] | None = None) -> DataFrame:
-    """Ranked scorecard of the strategic KPIs of every hospital's latest year.
+def strategic_values(kpis: DataFrame, names: Sequence[str] = tuple(STRATEGIC_KPIS)) -> DataFrame:
+    """The strategic KPIs of every hospital year that has any of them."""
+    return kpis.select(*PY, *names).filter(F.coalesce(*[F.col(n).cast("double") for n in names]).isNotNull())
+
 
-    One row per hospital and strategic KPI: value, peer median and level,
-    gap, priority, trend, quartile and the KPI's rank within the hospital by
-    priority (highest first, ties by KPI name).
+def hospital_scorecard(values: DataFrame, metadata: DataFrame, benchmarks: DataFrame, strategic: Mapping[str, float] = STRATEGIC_KPIS) -> DataFrame:
+    """Ranked scorecard of the ``strategic`` KPIs of every hospital's latest year in ``values``.
+
+    One row per hospital and KPI with a value: peer median and level, gap,
+    priority, trend since the year before, quartile and the KPI's rank within
+    the hospital by priority (highest first, ties by KPI name). ``benchmarks``
+    are peer benchmarks of these KPIs.
     """
-    strategic = STRATEGIC_KPIS if strategic is None else strategic
     names = list(strategic)
-    b = best.filter(F.col("kpi_name").isin(names))
-    latest_year = F.max("fiscal_year").over(Window.partitionBy("provider_ccn"))
-    b = b.withColumn("__latest", latest_year).filter(F.col("fiscal_year") == F.col("__latest")).drop("__latest")
-    pr = performance_priority(b, importance=strategic)
-    j = (
-        b.select(*PY, "kpi_name", "value", "median", "benchmark_level")
-        .join(pr, [*PY, "kpi_name"])
-        .join(quartiles, [*PY, "kpi_name"], "left")
-        .join(trends.select("provider_ccn", "kpi_name", "trend", "change_pct"), ["provider_ccn", "kpi_name"], "left")
-    )
+    best = best_benchmark(_recent_years(values, 1), metadata, benchmarks, names).withColumn("quartile", quartile_label())
+    trends = performance_trend(values, names).select("provider_ccn", "kpi_name", "trend", "change_pct")
     rank = F.row_number().over(
         Window.partitionBy("provider_ccn").orderBy(F.col("priority").desc(), F.col("kpi_name")))
-    return j.select(
+    return _prioritised(best, strategic).join(trends, ["provider_ccn", "kpi_name"], "left").select(
         *PY, "kpi_name", "value", "median", "benchmark_level", "gap_pct", "signed_gap",
         "priority", "trend", "change_pct", "quartile", rank.alias("rank"))
 
