@@ -3,6 +3,7 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
+from costlens.plans import cells as cell_plans
 from costlens.plans.cells import latest_cells, latest_report, normalized_cells, rolled_latest_cells
 from costlens.sources.feeds import COST_REPORTS, REPORT_CELLS, conform
 
@@ -103,3 +104,10 @@ def test_rolling_keeps_each_report_total(spark):
     assert got[("050850", "00100")] == (7.0, 5)
     assert ("050850", "00101") not in got
     assert got[("014000", "00100")] == (13.0, 3)
+
+
+def test_more_cells_are_resolved_in_more_tasks(spark, monkeypatch):
+    reports, cells = reports_frame(spark, REPORTS), cells_frame(spark, CELLS * 9)
+    monkeypatch.setattr(cell_plans, "CELLS_PER_TASK", 2)
+    for resolve in (latest_cells, rolled_latest_cells, normalized_cells):
+        assert resolve(cells, reports).rdd.getNumPartitions() == -(-len(CELLS) * 9 // 2), resolve.__name__
