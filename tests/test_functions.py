@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from costlens.functions.codes import code_is_valid, hospital_type, normalize_ccn, pad_code, state_of_ccn
+from costlens.functions.codes import code_is_valid, hospital_type, normalize_ccn, pad_code, roll_code, state_of_ccn
 from costlens.functions.labels import clean_label, format_compact, format_millions, is_subtotal
 
 
@@ -62,3 +62,8 @@ def test_prefix_rule_is_offered_separately(spark):
     got = one_col(spark, ["010001", "330001", "130001", "210001", "050001", "x"], hospital_type_prefix, "string")
     assert got == ["Short Term Acute Care", "Critical Access Hospital", "Swing Bed", "Long Term Care",
                    "Psychiatric", "Unknown"]
+
+
+def test_codes_of_any_length_roll_down_to_the_hundred(spark):
+    codes = ["00101", "99999", "0012345", "12345678", "101", "0012\n", "12a45", None]
+    assert one_col(spark, codes, roll_code, "string") == ["00100", "99900", "12300", "12345600", "00100", "00000", None, None]
