@@ -1,5 +1,7 @@
 """Effects of amended filings and the export of all reports, on filings made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from costlens import jobs
 from costlens.plans.amendments import amendment_effects
 from costlens.sinks.versions import StoredTable
@@ -30,7 +32,9 @@ def test_export_is_readable_by_report_and_replaced_by_the_next(spark, odd, tmp_p
     assert folder() != before
 
     for row in first.groupby("report").first().reset_index().itertuples():
-        alone = spark.read.parquet(f"{folder()}/fiscal_year={row.fiscal_year}/provider_ccn={row.provider_ccn}/report={row.report}").toPandas()
+        export = folder() / f"fiscal_year={row.fiscal_year}/provider_ccn={row.provider_ccn}"
+        assert len(list(export.rglob("*.parquet"))) == 1, "creating a file per report takes longer than writing its lines"
+        alone = spark.read.parquet(str(export)).filter(F.col("report") == row.report).drop("report").toPandas()
         assert list(alone.columns) == ["line_code", "col_code", "line_name", "value"]
         assert len(alone) == row.line_count and abs(alone.value.sum() - row.value_total) <= 1e-6 * abs(row.value_total)
         assert row.report == "kpis" or list(alone.line_code) == sorted(alone.line_code)
