@@ -25,3 +25,7 @@ def check_in_place(spark, tmp_path, job, columns, expected):
 
 def test_totals_are_reconciled_without_another_shuffle(spark, tmp_path):
     check_in_place(spark, tmp_path, jobs.reconcile_totals, ["parent_line", "col_code", "detail_sum", "reported", "difference"], [("00100", "00100", 6.0, 5.0, -1.0)])
+
+
+def test_trial_balance_matrix_needs_no_other_shuffle(spark, tmp_path):
+    check_in_place(spark, tmp_path, jobs.worksheet_matrix, ["line_code", "c00100", "c00200"], [("00100", 11.0, None)])
