@@ -3,6 +3,7 @@
 import re
 
 from costlens import jobs
+from costlens.plans.kpis import kpi_inputs
 
 from .test_filings import cells_frame, reports_frame
 
@@ -29,3 +30,15 @@ def test_totals_are_reconciled_without_another_shuffle(spark, tmp_path):
 
 def test_trial_balance_matrix_needs_no_other_shuffle(spark, tmp_path):
     check_in_place(spark, tmp_path, jobs.worksheet_matrix, ["line_code", "c00100", "c00200"], [("00100", 11.0, None)])
+
+
+LABELS = "worksheet string, line_code string, col_code string, report_name string, line_name string, column_name string, level1 string, level2 string, level3 string, acc_name string"
+
+
+def test_kpi_inputs_roll_cells_without_another_shuffle(spark):
+    # Made-up patient revenue whose sub-line rolls into its line.
+    cells = cells_frame(spark, [(2, "G200000", "00100", "00100", 5.0), (2, "G200000", "00101", "00100", 2.0), (1, "G200000", "00100", "00100", 9.0)])
+    inputs = kpi_inputs(cells, reports_frame(spark, REPORTS), spark.createDataFrame([], LABELS))
+    plan = inputs._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(provider_ccn#\d+, fiscal_year#\d+, [a-z_].*ENSURE_REQUIREMENTS", plan), "cells are shuffled again"
+    assert [r.total_revenue for r in inputs.collect()] == [7.0]
