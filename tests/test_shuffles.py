@@ -35,6 +35,20 @@ def test_trial_balance_matrix_needs_no_other_shuffle(spark, tmp_path):
 LABELS = "worksheet string, line_code string, col_code string, report_name string, line_name string, column_name string, level1 string, level2 string, level3 string, acc_name string"
 
 
+def test_statement_book_sums_years_where_their_cells_are_resolved(spark, tmp_path):
+    # Made-up costs and cost allocation of one hospital over two years.
+    reports = [*REPORTS, (3, "010001", 1, "12/31/2021", "03/01/2022")]
+    cells = [*CELLS, (3, "A000000", "00101", "00100", 7.0), (2, "B000001", "00100", "00100", 3.0), (3, "B000001", "00100", "00100", 4.0)]
+    cells_frame(spark, cells).write.parquet(f"{tmp_path}/report_cells.parquet")
+    reports_frame(spark, reports).write.parquet(f"{tmp_path}/cost_reports.parquet")
+    spark.createDataFrame([], LABELS).write.parquet(f"{tmp_path}/code_names.parquet")
+    book = jobs.statement_book(spark, str(tmp_path))
+    plan = book._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(provider_ccn#\d+, statement#.*ENSURE_REQUIREMENTS", plan), "lines are shuffled again"
+    rows = {(r.statement, r.line_code, r.col_code): (r.y2020, r.y2021) for r in book.collect()}
+    assert rows == {("costs", "00100", "00100"): (11.0, 7.0), **{("cost_allocation", "00100", c): (3.0, 4.0) for c in ("00100", "02400", "02600")}}
+
+
 def test_kpi_inputs_roll_cells_without_another_shuffle(spark):
     # Made-up patient revenue whose sub-line rolls into its line.
     cells = cells_frame(spark, [(2, "G200000", "00100", "00100", 5.0), (2, "G200000", "00101", "00100", 2.0), (1, "G200000", "00100", "00100", 9.0)])
