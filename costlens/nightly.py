@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.functions.codes import normalize_ccn, parse_date
-from costlens.loading import PARTITIONS
+from costlens.loading import PARTITIONS, STATEMENTS, load_statement
 from costlens.model import LATE_KPI_WORKSHEETS, CostReportData
 from costlens.plans import benchmarks as bm
 from costlens.plans import expenses as ex
@@ -33,6 +33,11 @@ class Store:
         self.tables[name] = StoredTable(self.spark, f"{self.root}/{name}").replace(table, partition_by)
         return self.tables[name]
 
+    def load(self, feeds: CostReportData, name: str) -> DataFrame:
+        """Publish a statement table in as many tasks as its cells need."""
+        self.tables[name] = load_statement(feeds, name, f"{self.root}/{name}").table
+        return self.tables[name]
+
 
 def _summary(name: str, table: DataFrame) -> DataFrame:
     has = lambda column, value: (value if column in table.columns else F.lit(None))
@@ -52,7 +57,7 @@ def build_database(spark: SparkSession, folder: str, root: str | None = None) ->
     """
     feeds = CostReportData(spark, folder)
     store = Store(spark, root or scratch_path(spark, f"database-{uuid4().hex}"))
-    sheets = {name: store.publish(name, table, PARTITIONS) for name, table in feeds.loaded_tables().items()}
+    sheets = {name: store.load(feeds, name) for name in STATEMENTS}
     store.publish("load_income_statement_wide", feeds.income_statement_wide, PARTITIONS)
     store.publish("load_expense_detail", ex.load_expense_detail(feeds.latest_cells_of(["A000000"])))
     metadata = store.publish("hospital_metadata", feeds.metadata)

@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from costlens import jobs
+from costlens.loading import STATEMENTS
 from costlens.nightly import build_database, refresh_kpis
 from costlens.sinks.versions import StoredTable
 
@@ -22,6 +23,19 @@ def test_database_equals_the_jobs_and_reruns_replace(spark, odd):
         assert_same_rows(table.toPandas(), getattr(jobs, name)(spark, odd).toPandas(), name)
 
 
+def test_statements_are_published_in_as_many_tasks_as_their_rows_need(spark, odd, monkeypatch):
+    known, write = {}, StoredTable.write
+
+    def recorded(self, table, partition_by=(), order_by=(), rows=0):
+        known[self.path.rsplit("/", 1)[-1]] = rows
+        write(self, table, partition_by, order_by, rows)
+
+    monkeypatch.setattr(StoredTable, "write", recorded)
+    report = build_database(spark, odd, tempfile.mkdtemp(prefix="database-test-")).collect()
+    stored = {r.table_name: r.row_count for r in report if r.table_name in STATEMENTS}
+    assert len(stored) == len(STATEMENTS) and all(known[name] > 0 for name in stored)
+
+
 def test_refreshed_kpis_equal_a_full_run(spark, sf001):
     refreshed = refresh_kpis(spark, sf001)
     assert_same_rows(refreshed.drop("change").toPandas(), jobs.hospital_kpis(spark, sf001).toPandas(), "refreshed")
