@@ -7,9 +7,10 @@ into the result table, a Parquet dataset partitioned by fiscal year and state.
 Cells without a header wait in a table that is rewritten by every batch, so a
 cell is held only until its header arrives and Spark keeps no join state.
 
-The upsert reduces the batch to its best row per cell key, reads back only the
-table partitions that the batch touches, merges both by the same total order
-(status, process date, report id, then value) and replaces those partitions.
+The upsert reads back only the table partitions that the batch touches, keeps
+the best row per cell key of both (by status, process date, report id, then
+value) and replaces those partitions. Cells are shuffled once for that, to the
+tasks that write them, so a partition has few files.
 
 A replayed micro-batch writes the same headers, waiting cells and result rows
 again, so a restart from the checkpoint neither loses nor repeats input.
@@ -17,29 +18,30 @@ again, so a restart from the checkpoint neither loses nor repeats input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from costlens.plans.cells import CELL_COLUMNS, CELL_KEY, report_headers, valid_cells
-from costlens.session import checkpoint_dir
+from costlens.plans.cells import CELL_COLUMNS, CELL_KEY, CELLS_PER_TASK, in_tasks, report_headers, valid_cells
 from costlens.sinks.parquet import write_long
 from costlens.sources.feeds import COST_REPORTS, REPORT_CELLS
 
 PARTITIONS = ["fiscal_year", "state_code"]
 
 
-def best_per_key(df: DataFrame) -> DataFrame:
-    """One row per provider-year cell key: highest status, latest process date, largest report, largest value."""
-    order = [
-        F.col("report_status").desc_nulls_last(),
-        F.col("process_date").desc_nulls_last(),
-        F.col("report_id").desc_nulls_last(),
-        F.col("cell_value").desc_nulls_last(),
-    ]
-    w = Window.partitionBy(*CELL_KEY).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
+def best_per_key(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per provider-year cell key: highest status, latest process date, largest report, largest value.
+
+    Nulls count as lowest. ``within`` names columns that the cell key determines
+    and that bring its rows together already.
+    """
+    order = ["report_status", "process_date", "report_id", "cell_value"]
+    keys = list(dict.fromkeys([*within, *CELL_KEY, "state_code"]))
+    return df.groupBy(*keys).agg(F.max(F.struct(*order)).alias("best")).select(*keys, "best.*")
 
 
 def read_table(spark: SparkSession, table_path: str, schema) -> DataFrame | None:
@@ -51,17 +53,31 @@ def read_table(spark: SparkSession, table_path: str, schema) -> DataFrame | None
 
 
 def upsert_latest(batch: DataFrame, table_path: str) -> None:
-    """Merge one micro-batch of joined cells into the partitioned result table."""
+    """Merge one micro-batch of joined cells into the partitioned result table.
+
+    A partition goes to one task, or to several where it has many rows, and each
+    of them writes one file. Spark puts the new files in place when all are
+    written, so the replaced ones can be read until then.
+    """
     spark = batch.sparkSession
-    checkpoint_dir(spark)
-    rows = best_per_key(batch.select(*CELL_COLUMNS)).checkpoint(eager=True)
+    rows = batch.select(*CELL_COLUMNS)
+    # One entry per fiscal year and state, here and in the shares below.
+    arrived = {tuple(r)[:2]: r["count"] for r in rows.groupBy(*PARTITIONS).count().collect()}
+    if not arrived:
+        return
     current = read_table(spark, table_path, rows.schema)
+    held = {}
     if current is not None:
-        touched = rows.select(*PARTITIONS).distinct()
-        old = current.join(touched, PARTITIONS, "left_semi")
-        rows = best_per_key(old.unionByName(rows))
-    merged = rows.checkpoint(eager=True)
-    write_long(merged, table_path, PARTITIONS)
+        years = {year: [s for y, s in arrived if y == year] for year, _ in arrived}
+        old = current.filter(reduce(lambda a, b: a | b, [(F.col("fiscal_year") == year) & F.col("state_code").isin(states) for year, states in years.items()]))
+        held = {tuple(r)[:2]: r["count"] for r in old.groupBy(*PARTITIONS).count().collect()}
+        rows = old.unionByName(rows)
+    sizes = {p: n + held.get(p, 0) for p, n in arrived.items()}
+    shares = spark.createDataFrame([(*p, -(-n // CELLS_PER_TASK)) for p, n in sizes.items()], "fiscal_year int, state_code string, shares long")
+    shared = rows.join(F.broadcast(shares), PARTITIONS).withColumn("share", F.pmod(F.xxhash64(*CELL_KEY), "shares"))
+    together = [*PARTITIONS, "share"]
+    best = best_per_key(in_tasks(shared, sum(sizes.values()), *together), together)
+    write_long(best.select(*CELL_COLUMNS), table_path, PARTITIONS)
 
 
 HEADER_COLUMNS = ["report_id", "provider_ccn", "state_code", "fiscal_year", "report_status", "process_date"]

@@ -55,3 +55,17 @@ def test_matched_cells_stop_waiting(spark):
         take_in(late, 1, table)
         assert [(r.report_id, r.cell_value) for r in latest_filings_table(spark, table).collect()] == [(1, 5.0)]
         assert [r.report_id for r in spark.read.parquet(f"{table}-arrivals/waiting-1").collect()] == [2]
+
+
+def test_partition_is_written_by_one_task(spark, tmp_path):
+    # made-up cells of one report, one line each
+    header = spark.createDataFrame([(1, "010001", "01", 2020, 1, None)], "report_id long, provider_ccn string, state_code string, "
+                                   "fiscal_year int, report_status int, process_date date")
+    cells = spark.range(300).selectExpr("1L report_id", "'G000000' worksheet", "lpad(id, 5, '0') line_code", "'00100' col_code", "1D * id cell_value")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        take_in(cells.unionByName(header, allowMissingColumns=True), 0, f"{tmp_path}/table")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(list(tmp_path.glob("table/fiscal_year=2020/state_code=01/*.parquet"))) == 1
+    assert {r.line_code: r.cell_value for r in latest_filings_table(spark, f"{tmp_path}/table").collect()} == {f"{i:05d}": float(i) for i in range(300)}
