@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costlens.plans.cells import in_tasks
+
 PART_SEPARATOR = "__"
 PARTS = ["fund", "class", "category", "centre", "detail"]
 
@@ -48,14 +50,15 @@ def split_account(name: Column) -> list[Column]:
     return parts + flags
 
 
-def parse_account_labels(balance_sheet: DataFrame, patient_revenue: DataFrame, costs_a000: DataFrame) -> DataFrame:
+def parse_account_labels(balance_sheet: DataFrame, patient_revenue: DataFrame, costs_a000: DataFrame, most_rows: int = 0) -> DataFrame:
     """Distinct composed accounts of the balance, revenue and cost statements, split into parts and flags.
 
     Balance accounts: fund, class, sub-class, account. Revenue accounts: the
     patient revenue line as centre and its column (inpatient, outpatient,
     total) as detail. Cost accounts: the cost centre and the trial-balance
     column. ``rows`` and ``providers`` count the statement rows behind each
-    account.
+    account. With ``most_rows``, the most that the statements can have together,
+    providers are counted in enough tasks to keep each of them small.
     """
     bal = balance_sheet.select(
         F.lit("balance").alias("statement"), "provider_ccn",
@@ -68,6 +71,7 @@ def parse_account_labels(balance_sheet: DataFrame, patient_revenue: DataFrame, c
         F.lit("cost").alias("statement"), "provider_ccn",
         compose_account_name(F.lit("Operating"), F.lit("Expenses"), F.lit(None), "line_name", "column_name")
         .alias("account_name"))
-    accounts = bal.unionByName(rev).unionByName(cost).groupBy("statement", "account_name").agg(
+    rows = in_tasks(bal.unionByName(rev).unionByName(cost), most_rows, "statement", "account_name", "provider_ccn")
+    accounts = rows.groupBy("statement", "account_name").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("provider_ccn").alias("providers"))
     return accounts.select("statement", "account_name", *split_account(F.col("account_name")), "rows", "providers")

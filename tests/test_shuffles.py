@@ -3,6 +3,8 @@
 import re
 
 from costlens import jobs
+from costlens.plans.accounts import parse_account_labels
+from costlens.plans.cells import CELLS_PER_TASK
 from costlens.plans.kpis import kpi_inputs
 
 from .test_filings import cells_frame, reports_frame
@@ -56,3 +58,15 @@ def test_kpi_inputs_roll_cells_without_another_shuffle(spark):
     plan = inputs._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(provider_ccn#\d+, fiscal_year#\d+, [a-z_].*ENSURE_REQUIREMENTS", plan), "cells are shuffled again"
     assert [r.total_revenue for r in inputs.collect()] == [7.0]
+
+
+def test_providers_of_accounts_are_counted_in_tasks_of_a_bounded_size(spark):
+    # Made-up statement rows: two hospitals share an account, one of them in two years.
+    labels = "provider_ccn string, level1 string, level2 string, level3 string, acc_name string, line_name string, column_name string"
+    row = lambda ccn: (ccn, "General", "Assets", "Current", "Cash", "Cash", "Total")
+    rows = spark.createDataFrame([row("010001"), row("010001"), row("010002")], labels)
+    accounts = parse_account_labels(rows, rows.limit(0), rows.limit(0), most_rows=90 * CELLS_PER_TASK)
+    plan = accounts._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(.*provider_ccn#\d+, 90\)", plan), "the number of tasks doesn't follow the rows"
+    assert not re.search(r"hashpartitioning\(.*provider_ccn#.*ENSURE_REQUIREMENTS", plan), "accounts are shuffled again"
+    assert [(r.account_name, r.rows, r.providers) for r in accounts.collect()] == [("General__Assets__Current__Cash__", 3, 2)]
