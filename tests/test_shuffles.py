@@ -5,7 +5,9 @@ import re
 from costlens import jobs
 from costlens.plans.accounts import parse_account_labels
 from costlens.plans.cells import CELLS_PER_TASK
+from costlens.plans.kpi_terms import values_from_terms
 from costlens.plans.kpis import kpi_inputs
+from costlens.plans.registry import hierarchies, kpi_drivers
 
 from .test_filings import cells_frame, reports_frame
 
@@ -60,6 +62,20 @@ def test_kpi_inputs_roll_cells_without_another_shuffle(spark):
     assert [r.total_revenue for r in inputs.collect()] == [7.0]
 
 
+def test_kpis_of_a_provider_are_computed_in_tasks_of_a_bounded_size(spark):
+    # Made-up cells of one hospital and a KPI that is the sum of two lines.
+    cells = spark.createDataFrame([("010001", 2020, "G", line, "00100", 2.0) for line in ("00100", "00200")],
+                                  "provider_ccn string, fiscal_year int, worksheet string, line_code string, col_code string, cell_value double")
+    terms = spark.createDataFrame([("denial_rate", "numerator", "G", "00100", "00200", "00100", 0, 1.0)],
+                                  "kpi_name string, side string, worksheet string, line_from string, line_to string, col_code string, year_shift int, factor double")
+    values = values_from_terms(cells, terms, cells.select("provider_ccn", "fiscal_year").limit(1), most_years=90 * CELLS_PER_TASK)
+    drivers = kpi_drivers(values, hierarchies(spark))
+    plan = drivers._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(provider_ccn#\d+, 90\)", plan), "the number of tasks doesn't follow the rows"
+    assert not re.search(r"hashpartitioning\(provider_ccn#.*ENSURE_REQUIREMENTS", plan), "KPIs are shuffled again"
+    assert [r.child_value for r in drivers.filter("child_kpi = 'denial_rate'").collect()] == [4.0]
+
+
 def test_providers_of_accounts_are_counted_in_tasks_of_a_bounded_size(spark):
     # Made-up statement rows: two hospitals share an account, one of them in two years.
     labels = "provider_ccn string, level1 string, level2 string, level3 string, acc_name string, line_name string, column_name string"
